@@ -1,0 +1,63 @@
+"""A stored table that a stream revises month by month."""
+
+from collections.abc import Callable
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
+
+from accountlens.functions.timing import month_of
+from accountlens.sources.jvm import path_exists
+from accountlens.sources.store import TableStore
+
+
+def months_in(rows: DataFrame, date_column: str) -> list[date]:
+    """The first days of the months in which the rows fall."""
+    return [row[0] for row in rows.select(month_of(date_column)).distinct().collect()]
+
+
+class MonthlyTable:
+    """A Parquet table partitioned by ``month``, so that a batch rewrites only those it touches."""
+
+    def __init__(self, store: TableStore, name: str, schema: StructType, date_column: str):
+        self._store = store
+        self._name = name
+        self._schema = StructType([*schema.fields, StructField("month", DateType())])
+        self._date_column = date_column
+
+    def read(self, since: date = date.min) -> DataFrame:
+        """The rows of the month of ``since`` and all later months."""
+        return self._stored().where(F.col("month") >= since.replace(day=1).isoformat()).drop("month")
+
+    def replace_months(self, rows: DataFrame) -> None:
+        """Make the rows the whole content of the months in which they fall."""
+        self._store.replace_partitions(self._name, self._with_month(rows), ["month"])
+
+    def merge(
+        self, arrivals: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
+    ) -> list[date]:
+        """Replace the months that the arrivals touch by ``combine(stored rows and arrivals)``.
+
+        The outcome is first written aside under the batch's id. A repeated batch finds it there
+        and only copies it again, so arrivals are applied exactly once even if ``combine`` adds, or
+        the table was left half replaced. Returns the months touched.
+        """
+        months = months_in(arrivals, self._date_column)
+        if not months:
+            return months
+        aside = f"_pending/{self._name}"
+        outcome = f"{aside}/batch={batch_id}"
+        store = self._store
+        if not (store.is_complete(aside) and path_exists(store.spark, store.path(outcome))):
+            stored = self._stored().where(F.col("month").isin(months)).drop("month")
+            combined = combine(arrivals.unionByName(stored))
+            store.replace(aside, combined.withColumn("batch", F.lit(batch_id)), ["batch"])
+        self.replace_months(store.read(outcome, arrivals.schema))
+        return months
+
+    def _stored(self) -> DataFrame:
+        return self._store.read(self._name, self._schema)
+
+    def _with_month(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("month", month_of(self._date_column))
