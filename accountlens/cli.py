@@ -11,7 +11,7 @@ from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accountlens.jobs import Job, all_jobs, parameters, summary
+from accountlens.jobs import Job, all_jobs, parameters, required_parameters, summary
 from accountlens.reports.access import visible_tables
 from accountlens.session import build_session
 from accountlens.sources.tables import Source, Tables
@@ -55,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
 def _describe(job: Job) -> None:
     print(inspect.getdoc(job), end="\n\n")
     for name, parameter in parameters(job).items():
-        print(f"  {name}: {'required' if _is_required(parameter) else parameter.default}")
+        print(f"  {name}: {'required' if name in required_parameters(job) else parameter.default}")
 
 
 def _run(job: Job, options: argparse.Namespace) -> None:
@@ -65,7 +65,7 @@ def _run(job: Job, options: argparse.Namespace) -> None:
         raise SystemExit(f"{job.__name__} {'needs' if 'target' in known else 'takes no'} --target")
     if unknown := sorted(set(given) - set(known)):
         raise SystemExit(f"{job.__name__} has no parameter {', '.join(unknown)}")
-    if missing := [name for name in known if _is_required(known[name]) and name not in given]:
+    if missing := [name for name in required_parameters(job) if name not in given]:
         raise SystemExit(f"{job.__name__} needs --set for {', '.join(missing)}")
     if options.user and inspect.signature(job).parameters["source"].annotation != Source:
         raise SystemExit(f"{job.__name__} reads files as they arrive and takes no --user")
@@ -84,10 +84,6 @@ def _run(job: Job, options: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
-def _is_required(parameter: inspect.Parameter) -> bool:
-    return parameter.default is parameter.empty
-
-
 def _parse(spark: SparkSession, text: str, annotation: Any) -> Any:
     kind = get_args(annotation)[0] if isinstance(annotation, UnionType) else annotation
     if kind is str or text in get_args(kind):

@@ -28,6 +28,11 @@ def parameters(job: Job) -> dict[str, inspect.Parameter]:
     return dict(list(inspect.signature(job).parameters.items())[2:])
 
 
+def required_parameters(job: Job) -> list[str]:
+    """The names of those parameters that have no default."""
+    return [name for name, spec in parameters(job).items() if spec.default is spec.empty]
+
+
 def summary(job: Job) -> str:
     """The first line of a job's description."""
     return inspect.getdoc(job).splitlines()[0]

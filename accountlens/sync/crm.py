@@ -37,7 +37,7 @@ DESCRIPTION = (
 
 
 def upsert_crm_accounts(
-    spark: SparkSession, source: Source, target: Target = None, *, existing: DataFrame | None = None
+    spark: SparkSession, source: Source, target: Target = None, *, existing: DataFrame
 ) -> DataFrame:
     """Add every account that sends telemetry to the stored ``crm_accounts`` list.
 
@@ -58,8 +58,8 @@ def upsert_crm_accounts(
             "first_account_id",
         )
 
-    initial = (senders.limit(0) if existing is None else existing).select("account_name")
-    return TableStore(spark, target).update(CRM_ACCOUNTS, upsert, initial.dropna().distinct())
+    initial = existing.select("account_name").dropna().distinct()
+    return TableStore(spark, target).update(CRM_ACCOUNTS, upsert, initial)
 
 
 def crm_case_sync(
