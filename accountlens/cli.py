@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from accountlens.jobs import Job, all_jobs, parameters, required_parameters, summary
 from accountlens.reports.access import visible_tables
 from accountlens.session import build_session
-from accountlens.sources.tables import Source, Tables
+from accountlens.sources.tables import Tables
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -40,7 +40,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--source", required=True, help="folder of the source tables")
     run.add_argument("--target", help="folder for the tables that the job writes")
     run.add_argument("--output", help="new Parquet folder for the result; else it is previewed")
-    run.add_argument("--user", help="use only the rows that this sales user may see")
+    run.add_argument("--user", help="run a report on the rows that this sales user may see")
     run.add_argument("--master", help="Spark master, if not given to spark-submit")
     run.add_argument(
         "--set",
@@ -67,8 +67,8 @@ def _run(job: Job, options: argparse.Namespace) -> None:
         raise SystemExit(f"{job.__name__} has no parameter {', '.join(unknown)}")
     if missing := [name for name in required_parameters(job) if name not in given]:
         raise SystemExit(f"{job.__name__} needs --set for {', '.join(missing)}")
-    if options.user and inspect.signature(job).parameters["source"].annotation != Source:
-        raise SystemExit(f"{job.__name__} reads files as they arrive and takes no --user")
+    if options.user and options.target:
+        raise SystemExit(f"{job.__name__} keeps tables that everyone shares and takes no --user")
 
     spark = build_session(options.master)
     values = {name: _parse(spark, text, known[name].annotation) for name, text in given.items()}

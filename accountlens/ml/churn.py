@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from accountlens.config import DEFAULT_AS_OF
 from accountlens.ml.churn_features import CHURN_MODEL, CHURN_TRAINING_SET, churn_features_build
 from accountlens.ml.registry import DEFAULT_VERSION, ModelRegistry
-from accountlens.ml.training import Classifier, Grid, evaluate, train_classifier
+from accountlens.ml.training import Grid
 from accountlens.operators.accounts import named_accounts
 from accountlens.sources.store import TableStore, Target
 from accountlens.sources.tables import Source, Tables, open_tables
@@ -21,17 +21,6 @@ QUICK_GRID = Grid(trees=[10], learning_rates=[0.2], depths=[3, 4])
 FULL_GRID = Grid(trees=[100, 200, 300], learning_rates=[0.05, 0.1, 0.2], depths=[3, 4, 5])
 
 
-def train_churn_model(
-    tables: Tables, store: TableStore, as_of: date, grid: Grid, version: str
-) -> tuple[Classifier, DataFrame]:
-    """Build the features, then tune, measure and register the model. Returns it and its examples."""
-    churn_features_build(store.spark, tables, store.folder, as_of=as_of, version=version)
-    examples = store.read(f"{CHURN_TRAINING_SET}/{version}")
-    classifier = train_classifier(examples, CHURN_MODEL, grid)
-    ModelRegistry(store).register(CHURN_MODEL, version, classifier, evaluate(classifier, examples))
-    return classifier, examples
-
-
 def churn_model_evaluation(
     spark: SparkSession,
     source: Source,
@@ -43,8 +32,10 @@ def churn_model_evaluation(
 ) -> DataFrame:
     """Train and register the churn model, and return how it does on held-out accounts."""
     store = TableStore(spark, target)
-    train_churn_model(open_tables(spark, source), store, as_of, grid, version)
-    return ModelRegistry(store).metrics(CHURN_MODEL.name, version).drop("auc")
+    examples = _build_examples(open_tables(spark, source), store, as_of, version)
+    registry = ModelRegistry(store)
+    registry.train(CHURN_MODEL, version, examples, grid)
+    return registry.metrics(CHURN_MODEL.name, version).drop("auc")
 
 
 def churn_feature_importance(
@@ -58,8 +49,10 @@ def churn_feature_importance(
 ) -> DataFrame:
     """Train and register the churn model, and return the ten features it relies on most."""
     store = TableStore(spark, target)
-    train_churn_model(open_tables(spark, source), store, as_of, grid, version)
-    return ModelRegistry(store).top_features(CHURN_MODEL.name, version)
+    examples = _build_examples(open_tables(spark, source), store, as_of, version)
+    registry = ModelRegistry(store)
+    registry.train(CHURN_MODEL, version, examples, grid)
+    return registry.top_features(CHURN_MODEL.name, version)
 
 
 def churn_risk_scoring(
@@ -70,15 +63,20 @@ def churn_risk_scoring(
     as_of: date = DEFAULT_AS_OF,
     grid: Grid = QUICK_GRID,
     version: str = DEFAULT_VERSION,
+    use_model: str | None = None,
 ) -> DataFrame:
     """Go from the source tables to ``churn_predictions``, a risk score for each account.
 
-    Only scores marked ``held_out`` come from a model that never saw the account's label.
+    A new model is trained and registered as ``version``, unless ``use_model`` names a registered
+    version to score with. No model is ever trained on the accounts marked ``held_out``.
     """
     tables = open_tables(spark, source)
     store = TableStore(spark, target)
-    classifier, examples = train_churn_model(tables, store, as_of, grid, version)
-    factors = ", ".join(feature for feature, _ in classifier.importances()[:3])
+    examples = _build_examples(tables, store, as_of, version)
+    if use_model:
+        classifier = ModelRegistry(store).load(CHURN_MODEL.name, use_model)
+    else:
+        classifier = ModelRegistry(store).train(CHURN_MODEL, version, examples, grid)
     pattern = F.when(F.col("churn_risk_score") > AT_RISK_ABOVE, "At Risk").otherwise("Stable")
     scored = classifier.score(examples, "churn_risk_score")
     predictions = scored.join(named_accounts(tables), "account_id").select(
@@ -88,7 +86,12 @@ def churn_risk_scoring(
         "held_out",
         "churn_risk_score",
         pattern.alias("predicted_pattern"),
-        F.lit(factors).alias("top_risk_factors"),
+        F.lit(", ".join(classifier.leading_features())).alias("top_risk_factors"),
         F.lit(as_of).alias("prediction_date"),
     )
     return store.replace(CHURN_PREDICTIONS, predictions)
+
+
+def _build_examples(tables: Tables, store: TableStore, as_of: date, version: str) -> DataFrame:
+    churn_features_build(store.spark, tables, store.folder, as_of=as_of, version=version)
+    return store.read(f"{CHURN_TRAINING_SET}/{version}")

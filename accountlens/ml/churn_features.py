@@ -123,5 +123,5 @@ def _telemetry_features(tables: Tables, as_of: date) -> DataFrame:
         *(F.avg(recent[gauge]).alias(f"avg_{gauge}") for gauge in _GAUGES),
         *(F.stddev_samp(recent[gauge]).alias(f"stddev_{gauge}") for gauge in _SPREAD_GAUGES),
         *(signals.daily_slope(gauge).alias(f"slope_{gauge}") for gauge in _GAUGES),
-    )
-    return summary.where("reports_recently").withColumn("dominant_signal", signals.dominant_signal())
+    ).where("reports_recently")
+    return summary.withColumn("dominant_signal", signals.dominant_signal())

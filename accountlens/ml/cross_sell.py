@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accountlens.concurrency import side_by_side
 from accountlens.config import DEFAULT_AS_OF
 from accountlens.functions import deals
 from accountlens.functions.columns import recode
-from accountlens.functions.text import dollars, render
 from accountlens.ml.cross_sell_features import (
     ACCOUNT_FEATURES,
     PAIR_FEATURES,
@@ -16,9 +16,10 @@ from accountlens.ml.cross_sell_features import (
     PairFeatures,
     cross_sell_account_features,
 )
+from accountlens.ml.pitch import rationale, recommendation_type
 from accountlens.ml.registry import DEFAULT_VERSION, FeatureRegistry, FeatureSet, ModelRegistry
 from accountlens.ml.splitting import hold_out_stratified
-from accountlens.ml.training import Classifier, Grid, ModelSpec, evaluate, train_classifier
+from accountlens.ml.training import Classifier, Grid, ModelSpec
 from accountlens.operators.accounts import named_accounts
 from accountlens.operators.joins import lookup
 from accountlens.operators.ranking import top_per_group
@@ -28,7 +29,6 @@ from accountlens.sources.tables import Source, Tables, open_tables
 LABELS, TRAINING_SET = "cross_sell_labels", "cross_sell_training_set"
 INFERENCE_SET, RECOMMENDATIONS = "cross_sell_inference_set", "cross_sell_recommendations"
 RECOMMENDATIONS_PER_ACCOUNT = 5
-NEEDS_CAPACITY_ABOVE = 0.8
 
 # The routine grid, and the thorough one for an occasional full search.
 QUICK_GRID = Grid(trees=[10], learning_rates=[0.1], depths=[4, 5])
@@ -55,38 +55,6 @@ CROSS_SELL_MODEL = ModelSpec(
     weight="weight",
 )
 
-# How a recommendation is put to a seller.
-RATIONALE = (
-    "{product_name} ({family}) has a {confidence}% chance of a win, judged mainly by {factors}. "
-    "{pitch} It lists at {price}."
-)
-PITCHES = {
-    "cross-sell": "It would bring a new product family to the account.",
-    "capacity": "It would add capacity where the account is near its limits.",
-    "upsell": "It would be an upgrade within a family the account already owns.",
-}
-PLAIN_WORDS = {
-    "products_owned": "the number of products owned",
-    "appliance_count": "the appliances owned",
-    "cloud_count": "the cloud products owned",
-    "proxy_count": "the proxy products owned",
-    "ai_count": "the AI products owned",
-    "total_spend": "spending so far",
-    "avg_http_lb": "load balancers in use",
-    "avg_waf": "firewall rules in use",
-    "avg_bot_txn": "bot checks per day",
-    "avg_endpoints": "endpoints in use",
-    "avg_dns_zones": "DNS zones in use",
-    "case_count": "cases filed lately",
-    "high_cases": "severe cases filed lately",
-    "max_utilization": "how much of the entitlement is used",
-    "min_months_left": "the time left to renewal",
-    "list_price": "the product's price",
-    "popularity": "how widely the product is owned",
-    "owns_same_family": "owning others of its family",
-    "co_purchase_score": "what similar owners bought",
-}
-
 
 def expansion_labels(tables: Tables) -> DataFrame:
     """Pairs from closed expansion deals: ``target`` 1 if won, 0 if lost, a row for each if both."""
@@ -105,12 +73,15 @@ class CrossSellRun:
     def __init__(self, tables: Tables, store: TableStore, as_of: date, version: str):
         self._tables, self._store, self._as_of, self._version = tables, store, as_of, version
         self._features = FeatureRegistry(store)
-        self._pairs = PairFeatures(tables)
         accounts = cross_sell_account_features(store.spark, tables, as_of=as_of)
-        self._accounts = self._features.register(ACCOUNT_FEATURE_SET, version, accounts)
+        self._pairs, self._accounts = side_by_side(
+            store.spark,
+            lambda: PairFeatures(tables),
+            lambda: self._features.register(ACCOUNT_FEATURE_SET, version, accounts),
+        )
 
     def build_training_set(self) -> DataFrame:
-        """Labelled pairs with their features, a stratified split and weights that even the classes."""
+        """Labelled pairs with their features, a stratified split and class weights."""
         labels = self._store.replace(LABELS, expansion_labels(self._tables))
         described = self._pairs.describe(labels.select(*PAIR_KEYS).distinct(), self._accounts)
         self._features.register(PAIR_FEATURE_SET, self._version, described)
@@ -129,26 +100,24 @@ class CrossSellRun:
     def train(self, grid: Grid) -> Classifier:
         """Tune the model on a new training set, measure it and register it."""
         examples = self.build_training_set()
-        classifier = train_classifier(examples, CROSS_SELL_MODEL, grid)
-        metrics = evaluate(classifier, examples)
-        ModelRegistry(self._store).register(CROSS_SELL_MODEL, self._version, classifier, metrics)
-        return classifier
-
-    def recommend(self, classifier: Classifier, limit: int) -> DataFrame:
-        """Score a new inference set and keep each account's best products, with reasons."""
-        scored = classifier.score(self.build_inference_set(), "confidence_score")
+        return ModelRegistry(self._store).train(CROSS_SELL_MODEL, self._version, examples, grid)
+
+    def recommend(self, classifier: Classifier, candidates: DataFrame, limit: int) -> DataFrame:
+        """Score the inference set and keep each account's best products, with reasons."""
+        scored = classifier.score(candidates, "confidence_score")
         best_first = [F.desc("confidence_score"), "candidate_sku"]
         best = top_per_group(scored, "account_id", limit, *best_first, name="priority_rank")
         names = self._tables.products.select(F.col("sku").alias("candidate_sku"), "product_name")
-        named = lookup(best, names, "candidate_sku").join(named_accounts(self._tables), "account_id")
-        recommendations = named.withColumn("recommendation_type", _recommendation_type()).select(
+        accounts = named_accounts(self._tables)
+        named = lookup(best, names, "candidate_sku").join(accounts, "account_id")
+        recommendations = named.withColumn("recommendation_type", recommendation_type()).select(
             "account_id",
             "priority_rank",
             "account_name",
             F.col("candidate_sku").alias("recommended_sku"),
             "recommendation_type",
             "confidence_score",
-            _rationale(classifier).alias("rationale"),
+            rationale(classifier.leading_features()).alias("rationale"),
             F.lit(self._as_of).alias("prediction_date"),
         )
         return self._store.replace(RECOMMENDATIONS, recommendations)
@@ -210,27 +179,20 @@ def cross_sell_recommendations(
     grid: Grid = QUICK_GRID,
     version: str = DEFAULT_VERSION,
     limit: int = RECOMMENDATIONS_PER_ACCOUNT,
+    use_model: str | None = None,
 ) -> DataFrame:
-    """Go from the source tables to ``cross_sell_recommendations``, five products per account."""
-    run = CrossSellRun(open_tables(spark, source), TableStore(spark, target), as_of, version)
-    return run.recommend(run.train(grid), limit)
-
-
-def _recommendation_type() -> Column:
-    return (
-        F.when(F.col("owns_same_family") == 0, "cross-sell")
-        .when(F.col("max_utilization") > NEEDS_CAPACITY_ABOVE, "capacity")
-        .otherwise("upsell")
-    )
-
-
-def _rationale(classifier: Classifier) -> Column:
-    leading = [feature for feature, _ in classifier.importances()[:3]]
-    factors = ", ".join(PLAIN_WORDS.get(name, name.replace("_", " ")) for name in leading)
-    return render(
-        RATIONALE,
-        confidence=F.bround(F.col("confidence_score") * 100).cast("int"),
-        factors=F.lit(factors),
-        pitch=recode("recommendation_type", PITCHES),
-        price=dollars("list_price"),
-    )
+    """Go from the source tables to ``cross_sell_recommendations``, five products per account.
+
+    A new model is trained and registered as ``version``, unless ``use_model`` names a registered
+    version to score with.
+    """
+    store = TableStore(spark, target)
+    run = CrossSellRun(open_tables(spark, source), store, as_of, version)
+
+    def get_classifier() -> Classifier:
+        if use_model:
+            return ModelRegistry(store).load(CROSS_SELL_MODEL.name, use_model)
+        return run.train(grid)
+
+    classifier, candidates = side_by_side(spark, get_classifier, run.build_inference_set)
+    return run.recommend(classifier, candidates, limit)

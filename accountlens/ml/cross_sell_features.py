@@ -4,7 +4,6 @@ An account counts as owning every sku on its deal lines, whatever became of the
 """
 
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,25 +82,19 @@ def cross_sell_account_features(
 
 def co_purchase_rates(spark: SparkSession, source: Source) -> DataFrame:
     """For every two products, the share of one's owners who own the other, and its popularity."""
-    return PairFeatures(open_tables(spark, source)).co_purchases()
+    tables = open_tables(spark, source)
+    return _co_purchases(materialize(owned_skus(tables)), _count_buyers(tables))
 
 
 class PairFeatures:
-    """Describes account-product pairs. Training and scoring share it, so they cannot drift apart."""
+    """Describes account-product pairs. Training and scoring share it, so they cannot drift."""
 
     def __init__(self, tables: Tables):
+        buyers = _count_buyers(tables)
         self._tables = tables
         self._owned = materialize(owned_skus(tables))
-
-    def co_purchases(self) -> DataFrame:
-        """One row per ordered pair of skus that have an owner in common."""
-        return shared_holders(self._owned, "account_id", "sku").select(
-            F.col("item").alias("owned_sku"),
-            F.col("other_item").alias("candidate_sku"),
-            F.col("shared_holders").alias("both_owners"),
-            ratio("shared_holders", "item_holders").alias("co_purchase_rate"),
-            ratio("other_holders", F.lit(self._buyers)).alias("candidate_popularity"),
-        )
+        self._rates = materialize(_co_purchases(self._owned, buyers))
+        self._products = materialize(_product_features(tables.products, self._owned, buyers))
 
     def candidates(self) -> DataFrame:
         """Every account with each product that it could still buy. Services are never pitched."""
@@ -129,27 +122,10 @@ class PairFeatures:
             .select(*pairs.columns, *PAIR_FEATURES, *ACCOUNT_FEATURES)
         )
 
-    @cached_property
-    def _buyers(self) -> int:
-        return self._tables.opportunity_lines.select("account_id").dropna().distinct().count()
-
-    @cached_property
-    def _rates(self) -> DataFrame:
-        return materialize(self.co_purchases())
-
-    @cached_property
-    def _products(self) -> DataFrame:
-        """Every sku that is in the catalogue or has an owner."""
-        catalogue = self._tables.products.select("sku", "family", "line_type", "list_price")
-        popularity = self._owned.groupBy("sku").agg(
-            ratio(F.count("*"), F.lit(self._buyers)).alias("popularity")
-        )
-        products = catalogue.join(popularity, "sku", "full")
-        return materialize(products.withColumnRenamed("sku", "candidate_sku"))
-
     def _affinities(self) -> DataFrame:
         """The mean co-purchase rate from an account's skus to each other sku."""
-        owned = self._owned.withColumnRenamed("sku", "owned_sku")
+        # Gathering an account's skus first lets the multiplied rows be averaged where they arise.
+        owned = self._owned.repartition("account_id").withColumnRenamed("sku", "owned_sku")
         return (
             lookup(owned, self._rates, "owned_sku", "inner")
             .groupBy(*PAIR_KEYS)
@@ -157,6 +133,28 @@ class PairFeatures:
         )
 
 
+def _count_buyers(tables: Tables) -> int:
+    return tables.opportunity_lines.select("account_id").dropna().distinct().count()
+
+
+def _co_purchases(owned: DataFrame, buyers: int) -> DataFrame:
+    return shared_holders(owned, "account_id", "sku").select(
+        F.col("item").alias("owned_sku"),
+        F.col("other_item").alias("candidate_sku"),
+        F.col("shared_holders").alias("both_owners"),
+        ratio("shared_holders", "item_holders").alias("co_purchase_rate"),
+        ratio("other_holders", F.lit(buyers)).alias("candidate_popularity"),
+    )
+
+
+def _product_features(products: DataFrame, owned: DataFrame, buyers: int) -> DataFrame:
+    """One row for every sku that is in the catalogue or has an owner."""
+    popularity = owned.groupBy("sku").agg(ratio(F.count("*"), F.lit(buyers)).alias("popularity"))
+    return products.join(popularity, "sku", "full").select(
+        F.col("sku").alias("candidate_sku"), "family", "line_type", "list_price", "popularity"
+    )
+
+
 def _holdings(tables: Tables) -> DataFrame:
     spend = (
         tables.opportunity_lines.where(F.col("sku").isNotNull())

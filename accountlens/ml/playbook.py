@@ -79,10 +79,14 @@ def top_expansion_leads(
     They can be narrowed to one account, one type of recommendation or one product family.
     """
     tables = open_tables(spark, source)
-    products = tables.products.select(F.col("sku").alias("recommended_sku"), "product_name", "family")
+    products = tables.products.selectExpr("sku AS recommended_sku", "product_name", "family")
     recommendations = _recommendations(TableStore(spark, target), tables, as_of)
     leads = lookup(recommendations, products, "recommended_sku")
-    wanted = {"account_id": account_id, "recommendation_type": recommendation_type, "family": family}
+    wanted = {
+        "account_id": account_id,
+        "recommendation_type": recommendation_type,
+        "family": family,
+    }
     for column, value in wanted.items():
         if value is not None:
             leads = leads.where(F.col(column) == value)

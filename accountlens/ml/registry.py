@@ -7,7 +7,15 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accountlens.ml.training import EVALUATION_SCHEMA, Classifier, ModelSpec
+from accountlens.concurrency import side_by_side
+from accountlens.ml.training import (
+    EVALUATION_SCHEMA,
+    Classifier,
+    Grid,
+    ModelSpec,
+    evaluate,
+    train_classifier,
+)
 from accountlens.sources.literals import literal_rows
 from accountlens.sources.store import TableStore
 
@@ -60,16 +68,19 @@ class FeatureRegistry:
 
 
 class ModelRegistry:
-    """Trained classifiers by name and version. Registering a version again replaces it."""
+    """Trained classifiers by name and version. Training a version again replaces it."""
 
     def __init__(self, store: TableStore):
         self._store = store
 
-    def register(
-        self, spec: ModelSpec, version: str, classifier: Classifier, metrics: Mapping
-    ) -> None:
-        """Save the model, and then list it with its held-out metrics and feature importances."""
-        classifier.model.write().overwrite().save(self._folder(spec.name, version))
+    def train(self, spec: ModelSpec, version: str, examples: DataFrame, grid: Grid) -> Classifier:
+        """Tune a model and save it, then list it with its held-out metrics and importances."""
+        classifier = train_classifier(examples, spec, grid)
+        metrics, _ = side_by_side(
+            self._store.spark,
+            lambda: evaluate(classifier, examples),
+            lambda: classifier.model.write().overwrite().save(self._folder(spec.name, version)),
+        )
         importances = [
             {"rank": rank, "feature": feature, "importance": importance}
             for rank, (feature, importance) in enumerate(classifier.importances(), 1)
@@ -82,6 +93,7 @@ class ModelRegistry:
             "importances": importances,
         }
         _record(self._store, _MODELS, entry, _MODEL_SCHEMA)
+        return classifier
 
     def load(self, name: str, version: str) -> Classifier:
         """A registered model, ready to score new rows."""

@@ -23,7 +23,7 @@ from accountlens.ml.encoding import FeatureEncoder
 from accountlens.ml.splitting import random_bucket
 
 FOLDS = 5
-ROWS_PER_TASK = 50_000
+ROWS_PER_TASK = 25_000
 
 EVALUATION_SCHEMA = """
     total_rows bigint, positive_rows bigint, test_rows bigint,
@@ -65,7 +65,8 @@ class Grid:
 
     def settings(self) -> list[Setting]:
         """Every combination of the values."""
-        return [Setting(*values) for values in product(self.trees, self.learning_rates, self.depths)]
+        combinations = product(self.trees, self.learning_rates, self.depths)
+        return [Setting(*values) for values in combinations]
 
 
 @dataclass(frozen=True)
@@ -90,6 +91,10 @@ class Classifier:
         shares = zip(encoder.feature_names(), trees.featureImportances.toArray().tolist())
         return sorted(shares, key=lambda pair: (-pair[1], pair[0]))
 
+    def leading_features(self) -> list[str]:
+        """The names of the three most important features."""
+        return [feature for feature, _ in self.importances()[:3]]
+
 
 def train_classifier(examples: DataFrame, spec: ModelSpec, grid: Grid) -> Classifier:
     """Fit the grid's best setting, chosen by cross-validation. Held-out rows influence nothing."""
@@ -104,8 +109,8 @@ def train_classifier(examples: DataFrame, spec: ModelSpec, grid: Grid) -> Classi
     # Trees sample each partition for their split points, so a fixed layout makes them repeatable.
     tasks = math.ceil(sum(fold_sizes.values()) / ROWS_PER_TASK)
     laid_out = training.repartition(tasks, *spec.keys).sortWithinPartitions(*spec.keys, "target")
-    weight = F.col(spec.weight) if spec.weight else F.lit(1.0)
-    vectors = encoder.transform(laid_out).select("features", "target", "fold", weight.alias("weight"))
+    weight = (F.col(spec.weight) if spec.weight else F.lit(1.0)).alias("weight")
+    vectors = encoder.transform(laid_out).select("features", "target", "fold", weight)
     vectors.cache().count()
     try:
         best = _best_setting(vectors, sorted(fold_sizes), grid.settings(), spec.tuned_for)

@@ -47,7 +47,7 @@ def account_signals(
 
 def account_day_totals(telemetry: DataFrame) -> DataFrame:
     """Row counts and gauge sums per account and day. Totals of separate batches can be added."""
-    sums = [F.sum(F.col(gauge).cast("double")).alias(f"sum_{gauge}") for gauge in SIGNAL_GAUGES]
+    sums = [F.sum(gauge).alias(f"sum_{gauge}") for gauge in SIGNAL_GAUGES]
     readings = [F.count(gauge).alias(f"readings_{gauge}") for gauge in SIGNAL_GAUGES]
     return (
         telemetry.where(F.col("account_id").isNotNull())
@@ -59,15 +59,17 @@ def account_day_totals(telemetry: DataFrame) -> DataFrame:
 def rolling_means(day_totals: DataFrame, days: int = SIGNAL_DAYS) -> DataFrame:
     """Gauge means over the ``days`` calendar days that end on each day an account reported.
 
-    The window runs over daily totals, so even the largest account has one row per day in it.
+    The window runs over daily totals, so even the largest account has one row per day in it. Each
+    sum is the difference of two running totals: Spark would add up a sliding frame anew for every
+    row.
     """
-    window = (
-        Window.partitionBy("account_id")
-        .orderBy(F.unix_date("observation_date"))
-        .rangeBetween(1 - days, 0)
-    )
+    by_day = Window.partitionBy("account_id").orderBy("day")
+    to_date = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    expired = by_day.rangeBetween(Window.unboundedPreceding, -days)
     totals = [name for name in day_totals.columns if name not in ("account_id", "observation_date")]
-    in_window = day_totals.withColumns({name: F.sum(name).over(window) for name in totals})
+    in_window = day_totals.withColumn("day", F.unix_date("observation_date")).withColumns(
+        {name: F.sum(name).over(to_date) - or_zero(F.sum(name).over(expired)) for name in totals}
+    )
     return in_window.select(
         "account_id",
         "observation_date",
@@ -76,21 +78,33 @@ def rolling_means(day_totals: DataFrame, days: int = SIGNAL_DAYS) -> DataFrame:
     )
 
 
-def signal_detections(
-    daily_means: DataFrame, rules: Sequence[SignalRule] = SIGNAL_RULES
+def signal_changes(
+    daily_means: DataFrame,
+    rules: Sequence[SignalRule] = SIGNAL_RULES,
+    earlier_changes: DataFrame | None = None,
 ) -> DataFrame:
-    """The days on which an account shows another signal than on the last day it reported."""
-    by_day = Window.partitionBy("account_id").orderBy("detected_on")
+    """The days on which an account's signal, or lack of one, differs from its last reported day.
+
+    The changes say all that matters about the days they cover, so a result can be extended by
+    passing it as ``earlier_changes`` with the means of later days.
+    """
     days = daily_means.select(
         "account_id",
         F.col("observation_date").alias("detected_on"),
         signals.elevated_signal(rules).alias("signal"),
         signals.elevated_mean(rules).alias("mean_value"),
-    ).withColumn("previous_signal", F.lag("signal").over(by_day))
-    is_new = F.col("signal").isNotNull() & ~F.col("signal").eqNullSafe(F.col("previous_signal"))
-    return days.where(is_new).select(
-        "account_id", "detected_on", "signal", "previous_signal", "mean_value"
     )
+    if earlier_changes is not None:
+        days = days.unionByName(earlier_changes.drop("previous_signal"))
+    previous = F.lag("signal").over(Window.partitionBy("account_id").orderBy("detected_on"))
+    return days.select(
+        "account_id", "detected_on", "signal", previous.alias("previous_signal"), "mean_value"
+    ).where(~F.col("signal").eqNullSafe(F.col("previous_signal")))
+
+
+def signal_detections(changes: DataFrame) -> DataFrame:
+    """The signal changes that raise an alert: all but those back to no signal."""
+    return changes.where(F.col("signal").isNotNull())
 
 
 def last_observations(telemetry: DataFrame) -> DataFrame:

@@ -133,7 +133,7 @@ class SemanticModel:
     def _summary(
         self, shown: list[Dimension], metrics: list[Metric], tests: dict[Dimension, Test]
     ) -> DataFrame:
-        """Each entity is totalled on its own, so metrics of two entities never weight each other."""
+        """Each entity is totalled on its own, so two entities never weight each other."""
         subtotals = union_all(
             self._rows(entity, shown, tests, [m for m in metrics if m.entity == entity])
             for entity in dict.fromkeys(metric.entity for metric in metrics)
@@ -213,7 +213,8 @@ class SemanticModel:
         for route in self.relationships:
             if len(route.columns) != len(self.entities[route.parent].key):
                 raise ValueError(f"{route.child} does not point to the whole key of {route.parent}")
-            self._reach(route.child)
+        for entity in self.entities:
+            self._reach(entity)
 
 
 def _resolve(name: str, fields: Sequence[Field]) -> Field:

@@ -30,7 +30,8 @@ def visible_tables(tables: Tables, user_id: str) -> Tables:
     """All tables as one user may see them. Pass the result as the ``source`` of any report.
 
     Bot traffic follows its tenant's accounts, and a call the account in its file name. The staff
-    list and the product catalogue are open to everyone.
+    list and the product catalogue are open to everyone. Tables that jobs have stored in a target
+    are not covered: filter those with :func:`visible_rows`.
     """
     accounts = _visible_accounts(tables, user_id)
     if accounts is None:

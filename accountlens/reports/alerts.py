@@ -16,6 +16,7 @@ from accountlens.operators.telemetry import (
     account_day_totals,
     recent_telemetry,
     rolling_means,
+    signal_changes,
     signal_detections,
 )
 from accountlens.operators.unions import union_all
@@ -35,7 +36,7 @@ def alert_feedback_rates(
     daily case counts share one timeline per account and signal, so neither is paired with the
     other and each counts once.
     """
-    timeline = Window.partitionBy("account_id", "signal").orderBy(F.unix_date("day"))
+    timeline = Window.partitionBy("account_id", "signal").orderBy("day")
     cases_after = F.sum("cases").over(timeline.rangeBetween(1, follow_up_days))
     detections_before = F.sum("detections").over(timeline.rangeBetween(-follow_up_days, -1))
     events = _detections_and_cases(open_tables(spark, source)).select(
@@ -88,14 +89,17 @@ def signal_threshold_tuning(
 
 def _detections_and_cases(tables: Tables) -> DataFrame:
     daily_means = rolling_means(account_day_totals(tables.telemetry_daily))
-    detections = signal_detections(daily_means).select(
-        "account_id", "signal", F.col("detected_on").alias("day"), F.lit(1).alias("detections")
+    detections = signal_detections(signal_changes(daily_means)).select(
+        "account_id",
+        "signal",
+        F.unix_date("detected_on").alias("day"),
+        F.lit(1).alias("detections"),
     )
     filed = (
         tables.support_cases.select(
             "account_id",
             case_category().alias("signal"),
-            F.col("created_at").cast("date").alias("day"),
+            F.unix_date(F.col("created_at").cast("date")).alias("day"),
         )
         .dropna()
         .groupBy("account_id", "signal", "day")

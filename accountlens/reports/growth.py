@@ -63,7 +63,7 @@ def product_gap_accounts(
         named_accounts(tables),
         tables.call_files,
         F.max("call_date").alias("latest_call_date"),
-        F.count_if(F.lower("content").contains("security")).alias("security_calls"),
+        F.count_if(F.col("content").rlike("(?i)security")).alias("security_calls"),
     )
     return attach(accounts, holdings, account_signals(tables, as_of)).select(
         "account_id",

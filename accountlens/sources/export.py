@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from accountlens.concurrency import run_concurrently
 from accountlens.functions.columns import as_rows
 from accountlens.operators.unions import labelled_union
+from accountlens.sources.jvm import full_path
 from accountlens.sources.schemas import TABLE_NAMES
 from accountlens.sources.store import TableStore, Target
 from accountlens.sources.tables import Source, open_tables
@@ -21,6 +22,8 @@ def export_tables_to_folders(
     """
     tables = open_tables(spark, source)
     store = TableStore(spark, target)
+    if tables is not source and full_path(spark, str(source)) == full_path(spark, store.folder):
+        raise ValueError("an export into its own source folder would overwrite the tables")
 
     def export(name: str) -> DataFrame:
         return _column_counts(store.replace(name, tables[name]))

@@ -11,6 +11,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path in the absolute form, with scheme, in which Spark reports it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def empty_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
     """The path and modification time, in milliseconds, of each empty file below a folder."""
     file_system, location = _locate(spark, folder)

@@ -8,7 +8,7 @@ from accountlens.concurrency import run_concurrently
 from accountlens.sources.census import row_counts
 from accountlens.sources.schemas import SCHEMAS, TABLE_NAMES
 from accountlens.sources.store import TableStore, Target
-from accountlens.sources.tables import Folder, table_path
+from accountlens.sources.tables import Folder, arriving_files, table_path
 
 
 def load_table(store: TableStore, table: str, deliveries: str) -> DataFrame:
@@ -23,9 +23,9 @@ def load_table(store: TableStore, table: str, deliveries: str) -> DataFrame:
     spark = store.spark
     if spark.conf.get("spark.sql.caseSensitive").lower() == "true":
         raise ValueError("matching columns in any letter case needs spark.sql.caseSensitive=false")
-    arrivals = spark.readStream.schema(SCHEMAS[table]).parquet(deliveries, recursiveFileLookup=True)
     (
-        arrivals.writeStream.format("parquet")
+        arriving_files(spark, deliveries, table)
+        .writeStream.format("parquet")
         .option("checkpointLocation", store.path(f"_checkpoints/load_{table}"))
         .trigger(availableNow=True)
         .start(store.path(table))

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from accountlens.sources.jvm import path_exists
+from accountlens.sources.jvm import full_path, path_exists
 from accountlens.sources.scratch import scratch_folder
 from accountlens.sources.tables import Folder
 
@@ -27,9 +27,13 @@ class TableStore:
         """The folder of a table."""
         return f"{self.folder}/{name}"
 
+    def exists(self, name: str) -> bool:
+        """Whether anything of a table has been written."""
+        return path_exists(self.spark, self.path(name))
+
     def is_complete(self, name: str) -> bool:
         """Whether the last write of the whole table ran to its end."""
-        return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
+        return self.exists(f"{name}/_SUCCESS")
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A table's rows. With a schema, a table that was never written reads as empty."""
@@ -37,7 +41,7 @@ class TableStore:
             return self.spark.read.parquet(self.path(name))
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
-        if not path_exists(self.spark, self.path(name)):
+        if not self.exists(name):
             return self.spark.read.schema(schema).parquet().limit(0)
         return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
@@ -58,13 +62,26 @@ class TableStore:
     ) -> DataFrame:
         """Replace a table by ``change(table)``. A table not stored yet starts as ``initial``.
 
-        The new content is written aside before the table is touched, so one complete copy exists
-        at every moment. A call after a stop carries on from that copy.
+        The old content is stored aside before the table is touched, so one complete copy exists at
+        every moment. A call after a stop halfway carries on from that copy.
         """
-        aside = f"_pending/{name}"
-        if not self.is_complete(name):
-            self.replace(name, self.read(aside) if self.is_complete(aside) else initial)
-        return self.replace(name, self.replace(aside, change(self.read(name))))
+        aside = f"_previous/{name}"
+        if self.is_complete(name):
+            previous = self.replace(aside, self.read(name))
+        elif self.is_complete(aside):
+            previous = self.read(aside)
+        elif self.exists(name):
+            raise ValueError(f"{self.path(name)} is incomplete or was not written by this store")
+        else:
+            previous = self.replace(aside, initial)
+        return self.replace(name, change(previous))
+
+    def publish(self, name: str, database: str = "default") -> None:
+        """Make an unpartitioned table known to the session's catalog, without copying it."""
+        catalog, qualified = self.spark.catalog, f"{database}.{name}"
+        if not catalog.tableExists(qualified):
+            catalog.createTable(qualified, full_path(self.spark, self.path(name)), "parquet")
+        catalog.refreshTable(qualified)
 
     def _overwrite(
         self, name: str, rows: DataFrame, partition_by: Sequence[str], scope: str

@@ -58,6 +58,17 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     return source if isinstance(source, Tables) else Tables.in_folder(spark, source)
 
 
+def arriving_files(
+    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files at or below a path, as a stream with the declared schema of a table."""
+    # By default Spark silently skips a file whose timestamp is a week older than the newest seen.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path, recursiveFileLookup=True)
+
+
 def table_path(spark: SparkSession, folder: Folder, name: str) -> str:
     """Where a table lies in a folder: at ``<name>.parquet``, or else at ``<name>``."""
     path = f"{os.fspath(folder).rstrip('/')}/{name}"

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountlens.sources.jvm import empty_files
+from accountlens.sources.jvm import empty_files, full_path
 from accountlens.sources.literals import literal_rows
 from accountlens.sources.tables import Folder
 
@@ -13,10 +13,10 @@ from accountlens.sources.tables import Folder
 def read_text_files(spark: SparkSession, folder: Folder) -> DataFrame:
     """All UTF-8 files below a folder, with the columns of ``call_files`` and ``size_bytes``.
 
-    A query that does not use ``content`` opens no file. Spark's readers skip empty files, so those
-    are added from the folder listing: an empty upload is something a check must see.
+    Paths are relative to the folder. A query that does not use ``content`` opens no file. Spark's
+    readers skip empty files, so those are added from the listing: a check must see an empty upload.
     """
-    folder = os.fspath(folder)
+    folder = full_path(spark, os.fspath(folder))
     filled = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
     empty = literal_rows(
         spark,
@@ -29,7 +29,7 @@ def read_text_files(spark: SparkSession, folder: Folder) -> DataFrame:
         F.lit(b"").alias("content"),
     )
     return filled.unionByName(empty).select(
-        F.col("path").alias("file_path"),
+        F.substr("path", F.lit(len(folder) + 2)).alias("file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("content").cast("string").alias("content"),
         F.col("length").alias("size_bytes"),

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from accountlens.functions.timing import month_of
-from accountlens.sources.jvm import path_exists
 from accountlens.sources.store import TableStore
 
 
@@ -26,38 +25,48 @@ class MonthlyTable:
         self._schema = StructType([*schema.fields, StructField("month", DateType())])
         self._date_column = date_column
 
-    def read(self, since: date = date.min) -> DataFrame:
-        """The rows of the month of ``since`` and all later months."""
-        return self._stored().where(F.col("month") >= since.replace(day=1).isoformat()).drop("month")
+    def read(self, since: date | None = None) -> DataFrame:
+        """All rows, or those of the month of ``since`` and later months."""
+        rows = self._stored()
+        if since:
+            rows = rows.where(F.col("month") >= since.replace(day=1))
+        return rows.drop("month")
 
     def replace_months(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the months in which they fall."""
-        self._store.replace_partitions(self._name, self._with_month(rows), ["month"])
+        by_month = rows.withColumn("month", month_of(self._date_column))
+        self._store.replace_partitions(self._name, by_month, ["month"])
 
     def merge(
         self, arrivals: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
     ) -> list[date]:
         """Replace the months that the arrivals touch by ``combine(stored rows and arrivals)``.
 
-        The outcome is first written aside under the batch's id. A repeated batch finds it there
-        and only copies it again, so arrivals are applied exactly once even if ``combine`` adds, or
-        the table was left half replaced. Returns the months touched.
+        Arrivals are applied exactly once, even if ``combine`` adds and the batch is repeated after
+        a stop. Returns the months touched.
         """
         months = months_in(arrivals, self._date_column)
-        if not months:
-            return months
-        aside = f"_pending/{self._name}"
-        outcome = f"{aside}/batch={batch_id}"
-        store = self._store
-        if not (store.is_complete(aside) and path_exists(store.spark, store.path(outcome))):
+        if self._is_founding_batch(batch_id):
+            self.replace_months(combine(arrivals))
+        elif months:
             stored = self._stored().where(F.col("month").isin(months)).drop("month")
-            combined = combine(arrivals.unionByName(stored))
-            store.replace(aside, combined.withColumn("batch", F.lit(batch_id)), ["batch"])
-        self.replace_months(store.read(outcome, arrivals.schema))
+            self.replace_months(self._set_aside(combine(arrivals.unionByName(stored)), batch_id))
         return months
 
+    def _is_founding_batch(self, batch_id: int) -> bool:
+        """Whether there was no table before this batch. Such a backfill is written only once."""
+        store, marker = self._store, f"_founded/{self._name}/{batch_id}"
+        if not store.exists(self._name):
+            store.replace(marker, store.spark.range(0))
+        return store.is_complete(marker)
+
+    def _set_aside(self, outcome: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's outcome before the table is touched, unless an earlier attempt did."""
+        store, aside = self._store, f"_pending/{self._name}"
+        of_batch = f"{aside}/batch={batch_id}"
+        if not (store.is_complete(aside) and store.exists(of_batch)):
+            store.replace(aside, outcome.withColumn("batch", F.lit(batch_id)), ["batch"])
+        return store.read(of_batch, outcome.schema)
+
     def _stored(self) -> DataFrame:
         return self._store.read(self._name, self._schema)
-
-    def _with_month(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("month", month_of(self._date_column))

@@ -5,9 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accountlens.sources.schemas import SCHEMAS
 from accountlens.sources.store import TableStore
-from accountlens.sources.tables import Folder, table_path
+from accountlens.sources.tables import Folder, arriving_files, table_path
 
 
 @dataclass(frozen=True)
@@ -27,11 +26,8 @@ CATCH_UP = Pace()
 
 
 def arriving_rows(spark: SparkSession, folder: Folder, table: str, pace: Pace) -> DataFrame:
-    """A table's Parquet files, in folders of any depth, as a stream with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    return reader.parquet(table_path(spark, folder, table), recursiveFileLookup=True)
+    """One table of a source folder as a stream."""
+    return arriving_files(spark, table_path(spark, folder, table), table, pace.files_per_batch)
 
 
 def run_stream(
@@ -44,7 +40,7 @@ def run_stream(
 ) -> None:
     """Call ``on_batch(rows, batch_id)`` for each batch until the stream ends.
 
-    After a stop, Spark repeats the last batch under the same id, so ``on_batch`` must be repeatable.
+    After a stop, Spark repeats the last batch under the same id; ``on_batch`` must allow for that.
     """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     (

@@ -14,6 +14,7 @@ from accountlens.operators.telemetry import (
     account_day_totals,
     last_observations,
     rolling_means,
+    signal_changes,
     signal_detections,
     silent_tenants,
 )
@@ -24,7 +25,7 @@ from accountlens.streaming.runner import CATCH_UP, Pace, arriving_rows, run_stre
 
 CURRENT_TELEMETRY = "current_telemetry"
 DAILY_SIGNALS = "daily_signals"
-SIGNAL_DETECTIONS = "signal_detections"
+SIGNAL_CHANGES, SIGNAL_DETECTIONS = "signal_changes", "signal_detections"
 LAST_OBSERVATIONS, TELEMETRY_GAPS = "last_observations", "telemetry_gaps"
 
 
@@ -38,12 +39,15 @@ def stream_telemetry_upsert(
     """
     store = TableStore(spark, target)
     telemetry = arriving_rows(spark, source, "telemetry_daily", pace)
-    keys = ["tenant_id", "observation_date"]
+    # The date leads because tenant ids begin alike, which makes them slow to sort.
+    keys = ["observation_date", "tenant_id"]
     precedence = ["loaded_at", *GAUGES, "account_id", "current_flag"]
     table = MonthlyTable(store, CURRENT_TELEMETRY, telemetry.schema, "observation_date")
     upsert = partial(table.merge, combine=lambda rows: newest_version(rows, keys, precedence))
     run_stream(telemetry, upsert, store, CURRENT_TELEMETRY, pace)
-    return table.read().select(*keys, "account_id", "current_flag", *GAUGES, "loaded_at")
+    return table.read().select(
+        "tenant_id", "observation_date", "account_id", "current_flag", *GAUGES, "loaded_at"
+    )
 
 
 def stream_rolling_signal(
@@ -57,9 +61,17 @@ def stream_rolling_signal(
     """Keep in ``daily_signals`` each account's 60-day gauge means and signal, day by day."""
     telemetry = arriving_rows(spark, source, "telemetry_daily", pace)
     store = TableStore(spark, target)
-    signals = _RollingSignals(store, DAILY_SIGNALS, telemetry, thresholds)
-    run_stream(telemetry, signals.absorb, store, DAILY_SIGNALS, pace)
-    return signals.read()
+    totals = _DayTotals(store, f"{DAILY_SIGNALS}_totals", telemetry)
+    signal = dominant_signal(signal_rules(thresholds)).alias("dominant_signal")
+    schema = totals.rolling_means().select("*", signal).schema
+    table = MonthlyTable(store, DAILY_SIGNALS, schema, "observation_date")
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        if since := totals.add(batch, batch_id):
+            table.replace_months(totals.rolling_means(since).select("*", signal))
+
+    run_stream(telemetry, revise, store, DAILY_SIGNALS, pace)
+    return table.read()
 
 
 def stream_signal_detections(
@@ -72,22 +84,26 @@ def stream_signal_detections(
 ) -> DataFrame:
     """Keep in ``signal_detections`` the days on which an account newly crossed a threshold.
 
-    A late row can move or withdraw a detection, so after each batch the detections are derived
-    afresh from the stored daily means. Old telemetry is never read again.
+    A late row can move or withdraw a detection, so each batch derives the detections afresh from
+    its earliest month on. Run daily with the same target, it reads only the files that are new.
     """
     telemetry = arriving_rows(spark, source, "telemetry_daily", pace)
     store = TableStore(spark, target)
-    signals = _RollingSignals(store, f"{SIGNAL_DETECTIONS}_means", telemetry, thresholds)
+    totals = _DayTotals(store, f"{SIGNAL_DETECTIONS}_totals", telemetry)
+    rules = signal_rules(thresholds)
+    no_changes = signal_changes(totals.rolling_means(), rules).limit(0)
 
-    def detections() -> DataFrame:
-        return signal_detections(signals.read(), signal_rules(thresholds))
+    def revise(stored: DataFrame, since: date) -> DataFrame:
+        still_valid = stored.where(F.col("detected_on") < since)
+        return signal_changes(totals.rolling_means(since), rules, still_valid)
 
     def detect(batch: DataFrame, batch_id: int) -> None:
-        signals.absorb(batch, batch_id)
-        store.replace(SIGNAL_DETECTIONS, detections())
+        if since := totals.add(batch, batch_id):
+            changes = store.update(SIGNAL_CHANGES, partial(revise, since=since), no_changes)
+            store.replace(SIGNAL_DETECTIONS, signal_detections(changes))
 
     run_stream(telemetry, detect, store, SIGNAL_DETECTIONS, pace)
-    return store.read(SIGNAL_DETECTIONS, detections().schema)
+    return store.read(SIGNAL_DETECTIONS, no_changes.schema)
 
 
 def stream_telemetry_gaps(
@@ -121,33 +137,21 @@ def stream_telemetry_gaps(
     return list_gaps()
 
 
-class _RollingSignals:
-    """Stored totals per account and day, and the table of sliding means that follows from them."""
-
-    def __init__(
-        self,
-        store: TableStore,
-        name: str,
-        telemetry: DataFrame,
-        thresholds: Mapping[str, float] | None,
-    ):
-        self._rules = signal_rules(thresholds)
-        totals = account_day_totals(telemetry)
-        self._totals = MonthlyTable(store, f"{name}_totals", totals.schema, "observation_date")
-        self._signals = MonthlyTable(store, name, self._derive(totals).schema, "observation_date")
-
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Add a batch to the totals, and redo the windows from its earliest month on."""
-        add_totals = partial(add_up, keys=["account_id", "observation_date"])
-        months = self._totals.merge(account_day_totals(batch), batch_id, add_totals)
-        if months:
-            since = min(months)
-            signals = self._derive(self._totals.read(since - timedelta(days=SIGNAL_DAYS)))
-            self._signals.replace_months(signals.where(F.col("observation_date") >= since))
-
-    def read(self) -> DataFrame:
-        """The means and dominant signal of every account and day."""
-        return self._signals.read()
-
-    def _derive(self, totals: DataFrame) -> DataFrame:
-        return rolling_means(totals).withColumn("dominant_signal", dominant_signal(self._rules))
+class _DayTotals:
+    """Stored telemetry totals per account and day, from which any sliding mean can be redone."""
+
+    def __init__(self, store: TableStore, name: str, telemetry: DataFrame):
+        schema = account_day_totals(telemetry).schema
+        self._table = MonthlyTable(store, name, schema, "observation_date")
+
+    def add(self, batch: DataFrame, batch_id: int) -> date | None:
+        """Add a batch of telemetry, and return the first day whose means it may have changed."""
+        combine = partial(add_up, keys=["account_id", "observation_date"])
+        return min(self._table.merge(account_day_totals(batch), batch_id, combine), default=None)
+
+    def rolling_means(self, since: date | None = None) -> DataFrame:
+        """The 60-day means of all days, or of those from ``since`` on."""
+        if since is None:
+            return rolling_means(self._table.read())
+        means = rolling_means(self._table.read(since - timedelta(days=SIGNAL_DAYS)))
+        return means.where(F.col("observation_date") >= since)

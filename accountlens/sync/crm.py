@@ -1,20 +1,26 @@
 """Accounts and cases for the CRM."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accountlens.config import DEFAULT_AS_OF
 from accountlens.functions import cases
 from accountlens.functions.columns import recode
 from accountlens.functions.numbers import or_zero
+from accountlens.functions.signals import SIGNAL_RULES
 from accountlens.functions.text import render
 from accountlens.functions.timing import to_the_second
 from accountlens.operators.accounts import named_accounts, with_known_account
 from accountlens.operators.joins import lookup
+from accountlens.reports.signals import elevated_signal_case_coverage
 from accountlens.sources.store import TableStore, Target
 from accountlens.sources.tables import Source, Tables, open_tables
 from accountlens.sync.pending import CRM_PREFIX, SyncMode, cases_to_send
 
 CRM_ACCOUNTS, CRM_OUTBOX, CRM_SKIPPED = "crm_accounts", "crm_outbox", "crm_skipped_cases"
+CRM_PROACTIVE_OUTBOX = "crm_proactive_outbox"
 
 # The CRM's statuses, priorities, field lengths and description layout.
 CRM_STATUSES = {
@@ -35,6 +41,13 @@ DESCRIPTION = (
     "Issue: {title}"
 )
 
+URGENT_THRESHOLD_MULTIPLE = 2
+PROACTIVE_SUBJECT = "Proactive check: elevated {signal} signal"
+PROACTIVE_DESCRIPTION = (
+    "The recent mean is {mean} against a threshold of {threshold}. "
+    "Earlier cases of this kind: {matching_cases}."
+)
+
 
 def upsert_crm_accounts(
     spark: SparkSession, source: Source, target: Target = None, *, existing: DataFrame
@@ -89,6 +102,29 @@ def crm_case_sync(
     return store.replace(CRM_OUTBOX, records)
 
 
+def crm_proactive_cases(
+    spark: SparkSession, source: Source, target: Target = None, *, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Fill ``crm_proactive_outbox`` with a case for each elevated signal nobody is working on.
+
+    ``request_key`` is the same for an account and signal throughout a month, so the CRM can ignore
+    a request that a daily run repeats.
+    """
+    coverage = elevated_signal_case_coverage(spark, source, as_of=as_of)
+    threshold = recode("signal", {rule.signal: rule.threshold for rule in SIGNAL_RULES})
+    is_urgent = F.col("mean_value") > URGENT_THRESHOLD_MULTIPLE * threshold
+    figures = {"mean": F.ceil("mean_value"), "threshold": threshold}
+    requests = coverage.where(F.col("open_matching_cases") == 0).select(
+        render(f"{as_of:%Y-%m}/{{account_id}}/{{signal}}").alias("request_key"),
+        "account_id",
+        "account_name",
+        render(PROACTIVE_SUBJECT).alias("subject"),
+        F.when(is_urgent, "High").otherwise("Medium").alias("crm_priority"),
+        render(PROACTIVE_DESCRIPTION, **figures).alias("description"),
+    )
+    return TableStore(spark, target).replace(CRM_PROACTIVE_OUTBOX, requests)
+
+
 def _telemetry_senders(tables: Tables) -> DataFrame:
     reporting = tables.telemetry_daily.select("account_id").distinct()
     return (

@@ -10,9 +10,10 @@ from accountlens.transcripts.terms import words
 TRANSCRIPT_INDEX = "transcript_index"
 
 _SCHEMA = """
-    term string, file_path string, occurrences bigint, length int, modified_at timestamp_ntz,
+    term string, file_path string, occurrences int, length int, modified_at timestamp_ntz,
     account_name string, call_date date, batch bigint
 """
+_FILE_COLUMNS = ("file_path", "length", "modified_at", "account_name", "call_date", "batch")
 _FILE_MARK = ""
 
 
@@ -63,14 +64,23 @@ class TranscriptIndex:
 
 
 def _index_rows(files: DataFrame, batch: int) -> DataFrame:
-    details = ["file_path", "length", "modified_at", "account_name", "call_date"]
+    """A file's terms are counted within its own row, as runs in sorted order, with no shuffle."""
+    terms, starts = F.col("terms"), F.col("run_starts")
+    run_starts = F.filter(
+        F.sequence(F.lit(0), F.size(terms) - 1), lambda i: (i == 0) | (terms[i] != terms[i - 1])
+    )
+    runs = F.transform(
+        starts,
+        lambda start, run: F.struct(
+            terms[start].alias("term"),
+            (F.coalesce(F.get(starts, run + 1), F.size(terms)) - start).alias("occurrences"),
+        ),
+    )
+    marked = F.array_append(F.transform(words("content"), F.lower), _FILE_MARK)
     return (
         with_call_details(files)
-        .withColumn("words", words("content"))
-        .withColumn("length", F.size("words"))
-        .select(*details, F.explode(F.array_append("words", _FILE_MARK)).alias("word"))
-        .groupBy(F.lower("word").alias("term"), *details)
-        .agg(F.count("*").alias("occurrences"))
-        .withColumn("batch", F.lit(batch))
+        .withColumn("terms", F.sort_array(marked))
+        .withColumns({"run_starts": run_starts, "length": F.size(terms) - 1, "batch": F.lit(batch)})
+        .select(F.inline(runs), *_FILE_COLUMNS)
         .sortWithinPartitions("batch", "term")
     )

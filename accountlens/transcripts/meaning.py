@@ -13,7 +13,6 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountlens.functions.columns import ColumnOrName
 from accountlens.operators.joins import lookup
 from accountlens.operators.ranking import top_per_group
 from accountlens.sources.literals import literal_rows
@@ -23,7 +22,7 @@ from accountlens.sources.tables import Source, open_tables
 from accountlens.transcripts.captions import caption_lines
 from accountlens.transcripts.search import HITS_PER_REQUEST, passes_request_filters, search_requests
 from accountlens.transcripts.source import with_call_details
-from accountlens.transcripts.terms import words
+from accountlens.transcripts.terms import stems_of
 
 SENTENCES, SENTENCE_STEMS = "transcript_sentences", "transcript_stems"
 
@@ -51,7 +50,6 @@ MIN_COMPANION_SIMILARITY = 0.3
 MIN_SHARED_SENTENCES = 2
 
 _SENTENCE_END = r"(?<=[.?!])\s+"
-_INFLECTION = r"(?<=\p{L}{4})(?:ions?|ing|ed|es|e|(?<!s)s)(?![\p{L}\p{N}])"
 
 
 class SentenceIndex:
@@ -71,7 +69,7 @@ class SentenceIndex:
             "line_no",
             F.posexplode(F.split("text", _SENTENCE_END)).alias("sentence_no", "sentence"),
         )
-        stored = self._store.replace(SENTENCES, sentences.withColumn("stems", _stems("sentence")))
+        stored = self._store.replace(SENTENCES, sentences.withColumn("stems", stems_of("sentence")))
         counts = _by_stem(stored).groupBy("stem").agg(F.count("*").alias("sentences"))
         rarity = F.log1p(stored.agg(F.count("*")).scalar() / F.col("sentences"))
         self._store.replace(SENTENCE_STEMS, counts.withColumn("rarity", rarity))
@@ -118,9 +116,8 @@ def search_by_meaning(
     eligible = lookup(with_call_details(by_call), asked, "request_id", "inner")
     order = [F.desc("score"), F.desc("related_sentences"), "file_path"]
     best = top_per_group(eligible.where(passes_request_filters()), "request_id", limit, *order)
-    return best.select(
-        "request_id", "question", "rank", "file_path", "account_name", "call_date", "score", "answer"
-    )
+    call = ["file_path", "account_name", "call_date"]
+    return best.select("request_id", "question", "rank", *call, "score", "answer")
 
 
 def ask_transcripts(
@@ -146,14 +143,9 @@ def ask_transcripts(
     return search_by_meaning(index, search_requests(spark, [request]), limit).drop("request_id")
 
 
-def _stems(text: ColumnOrName) -> Column:
-    """The different content words of a text, without their common English endings."""
+def _is_content_word(stem: str) -> Column:
     stop_words = F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english")))
-    return F.array_except(_stemmed_words(text), _stemmed_words(stop_words))
-
-
-def _stemmed_words(text: ColumnOrName) -> Column:
-    return words(F.regexp_replace(F.lower(text), _INFLECTION, ""))
+    return ~F.array_contains(stems_of(stop_words), F.col(stem))
 
 
 def _by_stem(sentences: DataFrame) -> DataFrame:
@@ -164,8 +156,9 @@ def _direct_cues(questions: DataFrame, thesaurus: Sequence[str], stems: DataFram
     """Each concept's own stem and its synonyms, as far as they occur in the calls."""
     groups = literal_rows(
         questions.sparkSession, ({"group": group} for group in thesaurus), "group string"
-    ).select(_stems("group").alias("synonyms"))
-    concepts = questions.select("request_id", F.explode(_stems("text")).alias("concept"))
+    ).select(stems_of("group").alias("synonyms"))
+    concepts = questions.select("request_id", F.explode(stems_of("text")).alias("concept"))
+    concepts = concepts.where(_is_content_word("concept"))
     wordings = concepts.join(groups.withColumn("concept", F.explode("synonyms")), "concept", "left")
     closeness = F.when(F.col("stem") == F.col("concept"), 1.0).otherwise(SYNONYM_WEIGHT)
     return (
@@ -187,7 +180,7 @@ def _companion_cues(cues: DataFrame, sentence_stems: DataFrame, stems: DataFrame
         .select("stem", F.explode("stems").alias("companion"))
         .groupBy("stem", "companion")
         .count()
-        .where(F.col("count") >= MIN_SHARED_SENTENCES)
+        .where((F.col("count") >= MIN_SHARED_SENTENCES) & _is_content_word("companion"))
         .join(companion_sizes, "companion")
         .join(cues.join(stems, "stem"), "stem")
         .withColumn("similarity", F.col("count") / F.sqrt(sizes))

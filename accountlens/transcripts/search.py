@@ -87,13 +87,14 @@ def search_transcripts(
     since: date | None = None,
     until: date | None = None,
     limit: int = HITS_PER_REQUEST,
+    reindex: bool = False,
 ) -> DataFrame:
     """The calls that best match some keywords, optionally of one account or period.
 
-    Uses the index in ``target``, which is built first if it holds no files.
+    Uses the index in ``target``, which is built first if it holds no files or on ``reindex``.
     """
     index = TranscriptIndex(TableStore(spark, target))
-    if index.files().isEmpty():
+    if reindex or index.files().isEmpty():
         index.rebuild(open_tables(spark, source).call_files)
     request = {"text": text, "account": account, "since": since, "until": until}
     return search(index, search_requests(spark, [request]), limit).drop("request_id")

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from accountlens.functions.columns import ColumnOrName
 
-_TERM = r"[\p{L}\p{N}]+"
+_LETTER = r"[\p{L}\p{N}]"
+_ENDING = "(?:ions?|ing|ed|es|e|(?<!s)s)"
+_STEM_AND_ENDING = f"({_LETTER}{{4,}}?|{_LETTER}+){_ENDING}?(?!{_LETTER})"
 
 
 def words(text: ColumnOrName) -> Column:
@@ -13,4 +15,9 @@ def words(text: ColumnOrName) -> Column:
 
     Lower-case them after cutting: lower-casing can add combining marks, which would cut a word.
     """
-    return F.regexp_extract_all(text, F.lit(_TERM), 0)
+    return F.regexp_extract_all(text, F.lit(f"{_LETTER}+"), 0)
+
+
+def stems_of(text: ColumnOrName) -> Column:
+    """The different words in lower case, less a common English ending if four letters remain."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_STEM_AND_ENDING), 1))
