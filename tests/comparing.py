@@ -1,7 +1,9 @@
 """Compare Spark results with DuckDB's and with each other."""
 
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
+from statistics import fmean
 
 import duckdb
 import pytest
@@ -38,6 +40,20 @@ def column(result: DataFrame, name: str, by: str) -> dict:
     return dict(result.select(by, name).collect())
 
 
+def area_under_roc(outcomes: list[tuple[float, int]]) -> float:
+    """The share of (positive, negative) pairs that the scores put in the right order."""
+    positives = [score for score, target in outcomes if target == 1]
+    negatives = [score for score, target in outcomes if target == 0]
+    return fmean((high > low) + (high == low) / 2 for high in positives for low in negatives)
+
+
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, overrides: dict[str, str]):
     """Change session settings for the length of a block."""

@@ -1,15 +1,20 @@
 """Build source folders for tests."""
 
 import shutil
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from accountlens.sources.literals import literal_rows
 from accountlens.sources.schemas import SCHEMAS, TABLE_NAMES
 
 NEVER_NULL = {
@@ -34,6 +39,38 @@ MAY_REPEAT_ROWS = {
     "bot_traffic",
 }
 
+# Values on which rules go wrong first: the edges of look-back windows, an hour that summer time
+# skips, halves, negatives, and text made up for the test.
+EDGE_DAYS = [
+    date(2025, 7, 1),
+    date(2026, 1, 1),
+    date(2026, 1, 2),
+    date(2026, 4, 2),
+    date(2026, 5, 2),
+    date(2026, 6, 1),
+    date(2026, 6, 29),
+    date(2026, 7, 1),
+    date(2026, 9, 29),
+]
+EDGE_MIDNIGHTS = [datetime(day.year, day.month, day.day) for day in EDGE_DAYS]
+AWKWARD_VALUES = {
+    pa.date32(): EDGE_DAYS + [day - timedelta(days=1) for day in EDGE_DAYS],
+    pa.timestamp("us"): [
+        *EDGE_MIDNIGHTS,
+        *(midnight - timedelta(microseconds=1) for midnight in EDGE_MIDNIGHTS),
+        datetime(2026, 3, 8, 2, 30),
+    ],
+    pa.decimal128(18, 2): [Decimal(text) for text in ("0", "2.5", "-1235.5", "30", "0.8")],
+    pa.int64(): [0, 7, 25],
+    pa.string(): ["", " ", "null", 'Zoë & "Co." \\ 🙂\n'],
+}
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A small DataFrame from tuples."""
+    names = StructType.fromDDL(schema).names
+    return literal_rows(spark, (dict(zip(names, row)) for row in rows), schema)
+
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """The rows with a source table's schema; missing columns are null."""
@@ -62,20 +99,29 @@ def copy_tables(source: Path, folder: Path, *names: str) -> None:
 
 
 def write_rough_copy(source: Path, folder: Path) -> Path:
-    """Copy the tables with nulls, repeated rows, and a third of all rows moved to one account."""
+    """Copy the tables, adding nulls, awkward values, repeats and one very large account."""
     random = np.random.default_rng(7)
     hot_account = pq.read_table(source / "accounts.parquet")["account_id"][1]
     for name in TABLE_NAMES:
         table = pq.read_table(source / f"{name}.parquet")
+        size = len(table)
+        fixed = ["month_start"] if name in MAY_REPEAT_ROWS else table.column_names[:1]
         columns = {}
         for column, values in zip(table.column_names, table.columns):
             if column == "account_id" and name != "accounts":
-                values = pc.if_else(random.random(len(table)) < 1 / 3, hot_account, values)
+                values = pc.if_else(random.random(size) < 1 / 3, hot_account, values)
+            if column not in fixed and values.type in AWKWARD_VALUES:
+                choices = pa.array(AWKWARD_VALUES[values.type], values.type)
+                awkward = choices.take(random.integers(len(choices), size=size))
+                values = pc.if_else(random.random(size) < 0.04, awkward, values)
             if column not in NEVER_NULL[name]:
-                values = pc.if_else(random.random(len(table)) < 0.04, None, values)
+                values = pc.if_else(random.random(size) < 0.04, None, values)
             columns[column] = values
         table = pa.table(columns)
         if name in MAY_REPEAT_ROWS:
-            table = pa.concat_tables([table, table.filter(random.random(len(table)) < 0.1)])
+            table = pa.concat_tables([table, table.filter(random.random(size) < 0.1)])
+        if name == "telemetry_daily":
+            falls_silent = pc.ends_with(pc.field("tenant_id"), "7")
+            table = table.filter(~falls_silent | (pc.field("observation_date") < date(2026, 6, 24)))
         pq.write_table(table, folder / f"{name}.parquet")
     return folder
