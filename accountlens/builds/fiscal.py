@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from accountlens.config import DEFAULT_AS_OF
 from accountlens.functions import deals
 from accountlens.functions.text import compose, serial_code
+from accountlens.functions.timing import month_of
 from accountlens.sources.store import TableStore, Target
 from accountlens.sources.tables import Source, Tables, open_tables
 
@@ -47,12 +48,32 @@ def fiscal_calendar(
     )
 
 
+def with_calendar_details(calendar: DataFrame, as_of: date) -> DataFrame:
+    """Add the date parts and further "current" flags by which reporting tools filter."""
+    day, today = F.col("calendar_date"), F.lit(as_of)
+    return calendar.withColumns(
+        {
+            "day_of_week": F.dayofweek(day) - 1,
+            "day_of_month": F.day(day),
+            "month": F.month(day),
+            "month_name": F.monthname(day),
+            "quarter": F.quarter(day),
+            "year": F.year(day),
+            "is_current_week": F.trunc(day, "week") == F.trunc(today, "week"),
+            "is_current_month": month_of(day) == month_of(today),
+            "is_current_year": F.col("fiscal_year") == F.year(F.add_months(today, _FISCAL_SHIFT)),
+        }
+    )
+
+
 def fiscal_calendar_bookings(
     spark: SparkSession, source: Source, target: Target = None, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Write ``fiscal_calendar``, and return it with the deals won and booked on each day."""
-    calendar = TableStore(spark, target).replace(FISCAL_CALENDAR, fiscal_calendar(spark, as_of))
-    return _with_bookings(calendar, open_tables(spark, source))
+    calendar = fiscal_calendar(spark, as_of)
+    detailed = with_calendar_details(calendar, as_of)
+    stored = TableStore(spark, target).replace(FISCAL_CALENDAR, detailed)
+    return _with_bookings(stored.select(*calendar.columns), open_tables(spark, source))
 
 
 def bookings_by_fiscal_quarter(

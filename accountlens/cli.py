@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import is_dataclass
 from datetime import date
@@ -12,19 +13,26 @@ from typing import Any, get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from accountlens.jobs import Job, all_jobs, parameters, required_parameters, summary
+from accountlens.ml.registry import ModelRegistry
 from accountlens.reports.access import visible_tables
 from accountlens.session import build_session
+from accountlens.sources.store import TableStore
 from accountlens.sources.tables import Tables
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command given in ``arguments``, or else on the command line."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("accountlens").setLevel(logging.INFO)
     if options.command == "list":
         for name, job in sorted(all_jobs().items()):
             print(f"{name:36}{summary(job)}")
     elif options.command == "describe":
         _describe(all_jobs()[options.job])
+    elif options.command == "models":
+        models = ModelRegistry(TableStore(build_session(), options.target)).entries()
+        models.select("name", "version", "comment", "metrics.*").show(100, False, vertical=True)
     else:
         _run(all_jobs()[options.job], options)
 
@@ -34,6 +42,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list all reports and jobs")
     describe = commands.add_parser("describe", help="show what a job does and what can be set")
+    models = commands.add_parser("models", help="list the registered models and their metrics")
+    models.add_argument("--target", required=True, help="folder that the model jobs wrote to")
     run = commands.add_parser("run", help="run a job")
     for command in (describe, run):
         command.add_argument("job", choices=all_jobs(), metavar="JOB")

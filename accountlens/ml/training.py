@@ -3,6 +3,7 @@
 Examples are rows with the model's keys and features, a ``target`` of 0 or 1, and ``held_out``.
 """
 
+import logging
 import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
@@ -22,8 +23,10 @@ from accountlens.config import SEED
 from accountlens.ml.encoding import FeatureEncoder
 from accountlens.ml.splitting import random_bucket
 
+logger = logging.getLogger(__name__)
+
 FOLDS = 5
-ROWS_PER_TASK = 25_000
+ROWS_PER_TASK, MAX_TASKS = 25_000, 20_000
 
 EVALUATION_SCHEMA = """
     total_rows bigint, positive_rows bigint, test_rows bigint,
@@ -107,7 +110,7 @@ def train_classifier(examples: DataFrame, spec: ModelSpec, grid: Grid) -> Classi
     encoder = FeatureEncoder.fitted_on(training, spec.numeric, spec.categorical)
 
     # Trees sample each partition for their split points, so a fixed layout makes them repeatable.
-    tasks = math.ceil(sum(fold_sizes.values()) / ROWS_PER_TASK)
+    tasks = min(math.ceil(sum(fold_sizes.values()) / ROWS_PER_TASK), MAX_TASKS)
     laid_out = training.repartition(tasks, *spec.keys).sortWithinPartitions(*spec.keys, "target")
     weight = (F.col(spec.weight) if spec.weight else F.lit(1.0)).alias("weight")
     vectors = encoder.transform(laid_out).select("features", "target", "fold", weight)
@@ -171,7 +174,9 @@ def _best_setting(
 
     trials = list(product(settings, folds))
     scores = dict(zip(trials, run_concurrently(vectors.sparkSession, validate, trials)))
-    return max(settings, key=lambda setting: fmean(scores[setting, fold] for fold in folds))
+    means = {setting: fmean(scores[setting, fold] for fold in folds) for setting in settings}
+    logger.info("cross-validated %s: %s", metric, means)
+    return max(means, key=means.get)
 
 
 def _fit_trees(vectors: DataFrame, setting: Setting) -> GBTClassificationModel:

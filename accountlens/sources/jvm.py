@@ -11,6 +11,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_partitioned(spark: SparkSession, path: str) -> bool:
+    """Whether a folder keeps a column in the names of its subfolders, as ``column=value``."""
+    file_system, pattern = _locate(spark, f"{path}/*=*")
+    return len(file_system.globStatus(pattern) or ()) > 0
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """A path in the absolute form, with scheme, in which Spark reports it."""
     file_system, location = _locate(spark, path)

@@ -5,6 +5,10 @@ Only the first column of ``accounts``, ``sales_users``, ``products``, ``opportun
 rows, and any id that points to another table may be null or match nothing.
 """
 
+from functools import cache
+
+from pyspark.sql.types import StructType
+
 SCHEMAS = {
     "accounts": """
         account_id bigint, account_name string, parent_account_id bigint, industry string,
@@ -64,3 +68,16 @@ SCHEMAS = {
 }
 
 TABLE_NAMES = tuple(SCHEMAS)
+
+# The column by which each time series is best partitioned.
+DATE_COLUMNS = {
+    "telemetry_daily": "observation_date",
+    "usage_monthly": "month_start",
+    "bot_traffic": "event_date",
+}
+
+
+@cache
+def column_names(table: str) -> list[str]:
+    """A table's columns, in their declared order."""
+    return StructType.fromDDL(SCHEMAS[table]).names

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from accountlens.concurrency import run_concurrently
 from accountlens.sources.census import row_counts
-from accountlens.sources.schemas import SCHEMAS, TABLE_NAMES
+from accountlens.sources.schemas import DATE_COLUMNS, SCHEMAS, TABLE_NAMES
 from accountlens.sources.store import TableStore, Target
 from accountlens.sources.tables import Folder, arriving_files, table_path
 
 
-def load_table(store: TableStore, table: str, deliveries: str) -> DataFrame:
+def load_table(store: TableStore, table: str, deliveries: str, by_date: bool = False) -> DataFrame:
     """Append the files below ``deliveries`` that were not loaded before, and return the table.
 
     The table is created with its declared schema on the first load. Columns are matched by name in
@@ -23,10 +23,11 @@ def load_table(store: TableStore, table: str, deliveries: str) -> DataFrame:
     spark = store.spark
     if spark.conf.get("spark.sql.caseSensitive").lower() == "true":
         raise ValueError("matching columns in any letter case needs spark.sql.caseSensitive=false")
+    writer = arriving_files(spark, deliveries, table).writeStream.format("parquet")
+    if by_date and table in DATE_COLUMNS:
+        writer = writer.partitionBy(DATE_COLUMNS[table])
     (
-        arriving_files(spark, deliveries, table)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", store.path(f"_checkpoints/load_{table}"))
+        writer.option("checkpointLocation", store.path(f"_checkpoints/load_{table}"))
         .trigger(availableNow=True)
         .start(store.path(table))
         .awaitTermination()
@@ -40,10 +41,16 @@ def load_staged_tables(
     target: Target = None,
     *,
     tables: Sequence[str] = TABLE_NAMES,
+    by_date: bool = False,
 ) -> DataFrame:
-    """Load the new deliveries of each table from its folder, and count the loaded tables' rows."""
+    """Load the new deliveries of each table from its folder, and count the loaded tables' rows.
+
+    ``by_date`` partitions the time series by their date, so that look-back windows list and read
+    only their own days. It suits large tables, and must be the same for every load of a target.
+    """
     store = TableStore(spark, target)
-    loaded = run_concurrently(
-        spark, lambda table: load_table(store, table, table_path(spark, source, table)), tables
-    )
-    return row_counts(dict(zip(tables, loaded)))
+
+    def load(table: str) -> DataFrame:
+        return load_table(store, table, table_path(spark, source, table), by_date)
+
+    return row_counts(dict(zip(tables, run_concurrently(spark, load, tables))))

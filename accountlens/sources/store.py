@@ -1,5 +1,6 @@
 """The folder into which a job writes its tables."""
 
+import logging
 import os
 from collections.abc import Callable, Sequence
 
@@ -12,6 +13,8 @@ from accountlens.sources.tables import Folder
 
 Target = Folder | None
 
+logger = logging.getLogger(__name__)
+
 
 class TableStore:
     """Named tables, each a plain Parquet folder below ``folder``.
@@ -88,3 +91,4 @@ class TableStore:
     ) -> None:
         writer = rows.write.option("partitionOverwriteMode", scope)
         writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
+        logger.info("wrote %s", self.path(name))

@@ -6,8 +6,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accountlens.sources.jvm import path_exists
-from accountlens.sources.schemas import SCHEMAS, TABLE_NAMES
+from accountlens.sources.jvm import is_partitioned, path_exists
+from accountlens.sources.schemas import SCHEMAS, TABLE_NAMES, column_names
 
 Folder = str | os.PathLike
 
@@ -21,9 +21,12 @@ class Tables:
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: Folder) -> "Tables":
         """Tables kept as Parquet. The declared schemas spare Spark a pass over the files."""
-        return cls(
-            lambda name: spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, folder, name))
-        )
+
+        def open_table(name: str) -> DataFrame:
+            rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, folder, name))
+            return _in_declared_order(rows, name)
+
+        return cls(open_table)
 
     @classmethod
     def in_database(cls, spark: SparkSession, database: str) -> "Tables":
@@ -66,10 +69,17 @@ def arriving_files(
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path, recursiveFileLookup=True)
+    rows = reader.parquet(path, recursiveFileLookup=not is_partitioned(spark, path))
+    return _in_declared_order(rows, name)
 
 
 def table_path(spark: SparkSession, folder: Folder, name: str) -> str:
     """Where a table lies in a folder: at ``<name>.parquet``, or else at ``<name>``."""
     path = f"{os.fspath(folder).rstrip('/')}/{name}"
     return f"{path}.parquet" if path_exists(spark, f"{path}.parquet") else path
+
+
+def _in_declared_order(rows: DataFrame, name: str) -> DataFrame:
+    """Spark moves partition columns to the end; this moves them back."""
+    declared = column_names(name)
+    return rows if rows.columns == declared else rows.select(*declared)

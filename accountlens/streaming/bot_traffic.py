@@ -21,16 +21,19 @@ def stream_bot_traffic_ingest(
 ) -> DataFrame:
     """Append to ``distinct_bot_traffic`` every arriving row that it does not hold yet.
 
-    A batch is compared with the stored rows of its own months only, and is written to partitions of
-    its own, which a repeat of the batch replaces.
+    A repeat has the same event date and load time as its original, so a batch is compared only with
+    the stored rows that could match. It goes to partitions of its own, which a retry replaces.
     """
     store = TableStore(spark, target)
     traffic = arriving_rows(spark, source, "bot_traffic", pace)
     stored_schema = f"{SCHEMAS['bot_traffic']}, month date, batch bigint"
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
+        first_load = batch.agg(F.min("loaded_at").cast("string")).first()[0]
         earlier = store.read(DISTINCT_BOT_TRAFFIC, stored_schema).where(
-            F.col("month").isin(months_in(batch, "event_date")) & (F.col("batch") != batch_id)
+            F.col("month").isin(months_in(batch, "event_date"))
+            & (F.col("loaded_at") >= F.lit(first_load).cast("timestamp_ntz"))
+            & (F.col("batch") != batch_id)
         )
         new_rows = join_null_safe(batch.distinct(), earlier, traffic.columns, "anti")
         partitions = {"month": month_of("event_date"), "batch": F.lit(batch_id)}

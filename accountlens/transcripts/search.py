@@ -88,16 +88,20 @@ def search_transcripts(
     until: date | None = None,
     limit: int = HITS_PER_REQUEST,
     reindex: bool = False,
+    as_json: bool = False,
 ) -> DataFrame:
     """The calls that best match some keywords, optionally of one account or period.
 
     Uses the index in ``target``, which is built first if it holds no files or on ``reindex``.
+    With ``as_json`` the hits come as one JSON document.
     """
     index = TranscriptIndex(TableStore(spark, target))
     if reindex or index.files().isEmpty():
         index.rebuild(open_tables(spark, source).call_files)
     request = {"text": text, "account": account, "since": since, "until": until}
-    return search(index, search_requests(spark, [request]), limit).drop("request_id")
+    requests = search_requests(spark, [request])
+    hits = search(index, requests, limit)
+    return (hits_to_json(hits, requests) if as_json else hits).drop("request_id")
 
 
 def _postings_of(index: TranscriptIndex, asked: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date
 
 from accountlens import Tables, TableStore
 from accountlens.builds import assets, deals, support, teams, territories
-from accountlens.builds.fiscal import fiscal_calendar
+from accountlens.builds.fiscal import fiscal_calendar_bookings
 from accountlens.builds.rebuild import derived_tables_rebuild
 from accountlens.jobs import equivalent_sql
 from tests.comparing import assert_matches_sql, assert_same_rows, column
@@ -77,9 +77,12 @@ def test_snapshots_follow_the_as_of_date(spark, make_source):
     assert list(stages.values()) == expected
 
 
-def test_fiscal_year_turns_in_february(spark):
-    calendar = fiscal_calendar(spark, as_of=date(2024, 2, 29))
-    months = column(calendar, "fiscal_month", by="calendar_date")
+def test_fiscal_year_turns_in_february(spark, make_source, tmp_path):
+    fiscal_calendar_bookings(spark, make_source(), tmp_path, as_of=date(2024, 2, 29))
+    days = TableStore(spark, tmp_path).read("fiscal_calendar").collect()
+    months = {day.calendar_date: day.fiscal_month for day in days}
     assert months[date(2024, 1, 31)] == "FY2024-M12"
     assert months[date(2024, 2, 29)] == "FY2025-M01"
-    assert calendar.where("is_current_quarter").count() == 29 + 31 + 30
+    lengths = {"week": 7, "month": 29, "quarter": 29 + 31 + 30, "year": 366}
+    for period, length in lengths.items():
+        assert sum(day[f"is_current_{period}"] for day in days) == length

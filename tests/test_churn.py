@@ -5,6 +5,7 @@ import shutil
 import pytest
 
 from accountlens import Tables, TableStore
+from accountlens.cli import main
 from accountlens.jobs import equivalent_sql
 from accountlens.ml import churn
 from accountlens.ml.churn_features import churn_features_build, churn_features_prepared
@@ -84,6 +85,11 @@ def test_registered_model_reproduces_scores_and_metrics(store):
     assert "target" not in FeatureRegistry(store).entries().first().features
 
 
+def test_command_line_lists_the_model(store, capsys):
+    main(["models", "--target", store.folder])
+    assert "consumption is declining" in capsys.readouterr().out
+
+
 def test_a_registered_model_scores_other_tables_without_training(spark, tiny_dir, store, tmp_path):
     shutil.copytree(store.path("models"), tmp_path / "models")
     predictions = churn.churn_risk_scoring(spark, tiny_dir, tmp_path, use_model="v1")

@@ -30,6 +30,14 @@ def test_scratch_lies_in_the_shared_checkpoint_folder():
     assert scratch_folder(session) != scratch_folder(session)
 
 
+def test_a_local_session_without_the_setting_gets_a_folder_of_its_own():
+    session, chosen = cluster_session({}), [None]
+    session.sparkContext.master = "local[2]"
+    session.sparkContext.setCheckpointDir = chosen.append
+    session.sparkContext.getCheckpointDir = lambda: chosen[-1]
+    assert scratch_folder(session).startswith(chosen[-1])
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster_session({}))

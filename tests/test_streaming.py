@@ -1,5 +1,7 @@
 """Streams end with the batch answer, whatever the order of arrival and wherever they stop."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import numpy as np
@@ -7,13 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from accountlens import TableStore
+from accountlens import Tables, TableStore
 from accountlens.jobs import equivalent_sql
+from accountlens.sources.staged import load_staged_tables
 from accountlens.streaming import bot_traffic, telemetry
 from accountlens.streaming.runner import Pace
 from accountlens.streaming.transcripts import stream_transcript_index
 from accountlens.transcripts.search import search_transcripts
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows, column
 from tests.datasets import arrow_table, copy_tables, deliver
 
 STREAMS = {
@@ -85,6 +88,34 @@ def test_a_stop_in_the_very_first_batch_doubles_nothing(spark, tiny_dir, tmp_pat
     assert_matches_sql(stream(spark, tiny_dir, tmp_path), tiny_dir, equivalent_sql(stream))
 
 
+def test_a_table_partitioned_by_date_reads_and_streams_alike(spark, tmp_path):
+    landing, raw = tmp_path / "landing", tmp_path / "raw"
+    deliver_readings(landing, (date(2026, 3, 1), 30), (date(2026, 3, 2), 10))
+    load_staged_tables(spark, landing, raw, tables=["telemetry_daily"], by_date=True)
+    assert (raw / "telemetry_daily" / "observation_date=2026-03-02").is_dir()
+
+    delivered, loaded = (Tables.in_folder(spark, folder) for folder in (landing, raw))
+    assert_same_rows(loaded.telemetry_daily.collect(), delivered.telemetry_daily.collect())
+    means = column(telemetry.stream_rolling_signal(spark, raw), "avg_waf", by="observation_date")
+    assert means == {date(2026, 3, 1): 30, date(2026, 3, 2): 20}
+
+
+def test_a_continuous_stream_keeps_its_list_until_stopped(spark, tiny_dir, tmp_path):
+    options = {"as_of": lambda: date(2026, 8, 1), "pace": Pace(every="1 second")}
+    store, deadline = TableStore(spark, tmp_path), time.monotonic() + 120
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(telemetry.stream_telemetry_gaps, spark, tiny_dir, tmp_path, **options)
+        while not any(query.lastProgress for query in spark.streams.active):
+            if running.done() or time.monotonic() > deadline:
+                break
+            time.sleep(0.2)
+        listed_while_running = store.is_complete("telemetry_gaps") and not running.done()
+        for query in spark.streams.active:
+            query.stop()
+    assert listed_while_running
+    assert running.result().count() > 0
+
+
 def test_a_late_row_withdraws_a_detection(spark, tmp_path):
     source, target = tmp_path / "source", tmp_path / "target"
     deliver_readings(source, (date(2026, 3, 1), 30))

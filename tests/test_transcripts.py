@@ -3,6 +3,7 @@
 All speakers, companies and dialogue in this module are made up for the tests.
 """
 
+import json
 import math
 import random
 import re
@@ -12,6 +13,7 @@ from datetime import date, datetime
 import pytest
 
 from accountlens import Tables, TableStore
+from accountlens.jobs import equivalent_sql
 from accountlens.transcripts import search as keywords
 from accountlens.transcripts.calls import account_call_history
 from accountlens.transcripts.captions import transcript_lines_parse
@@ -19,7 +21,7 @@ from accountlens.transcripts.index import TranscriptIndex
 from accountlens.transcripts.meaning import SentenceIndex, ask_transcripts, search_by_meaning
 from accountlens.transcripts.source import transcript_file_listing, transcript_source_build
 from accountlens.transcripts.themes import transcript_theme_tags
-from tests.comparing import assert_same_rows, column
+from tests.comparing import assert_matches_sql, assert_same_rows, column
 
 
 def call_files(contents):
@@ -85,6 +87,22 @@ def test_caption_lines_take_the_nearest_timing_above(spark, make_source):
     assert_same_rows(parsed, [(path, *line) for path in ("lf", "crlf") for line in expected])
 
 
+@pytest.mark.parametrize("job", [transcript_lines_parse, transcript_source_build])
+def test_randomly_garbled_files_parse_as_in_sql(spark, make_source, job):
+    draw = random.Random(11)
+    pieces = [
+        *("\n", "\n", "\n", "\r\n", "\r", " ", "\t", "\u00a0", "\u2028", ":", "-->", "WEBVTT"),
+        *("http", "Zoë 🙂", "00:00:01.500", "\n99:59:59.999 --> 00:00:02.000"),
+    ]
+    name_pieces = ["/", "_", " ", "Oak", ".txt", "2026-01-31", "_2026-02-31.txt", "_2024-02-29.txt"]
+    files = {
+        f"{number}x" + "".join(draw.choices(name_pieces, k=4)): "".join(draw.choices(pieces, k=25))
+        for number in range(400)
+    }
+    source = make_source(call_files=call_files(files))
+    assert_matches_sql(job(spark, source), source, equivalent_sql(job))
+
+
 def test_themes_match_whole_words_up_to_the_end_of_a_long_call(spark, make_source):
     content = "budgets rebudget " * 20_000 + "BUDGET, budget_code and Fiscal"
     tags = transcript_theme_tags(spark, make_source(call_files=call_files({"f": content})))
@@ -153,6 +171,9 @@ def test_filters_narrow_hits_without_changing_scores(spark, make_source, tmp_pat
     march, january = "Oak_2026-03-01.txt", "Oak_2026-01-01.txt"
     assert found(account="Oak", since=date(2026, 3, 1)) == pytest.approx({march: scores[march]})
     assert found(until=date(2026, 1, 1)) == pytest.approx({january: scores[january]})
+    document = keywords.search_transcripts(spark, source, tmp_path, text="outage", as_json=True)
+    results = json.loads(document.first().document)["results"]
+    assert [hit["file_path"] for hit in results] == list(scores)
 
 
 def test_meaning_search_finds_calls_that_share_no_word_with_the_question(spark, make_source):
