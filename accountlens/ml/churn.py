@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens.config import DEFAULT_AS_OF
-from accountlens.ml.churn_features import CHURN_MODEL, CHURN_TRAINING_SET, churn_features_build
+from accountlens.ml.churn_features import (
+    CHURN_FEATURES,
+    CHURN_MODEL,
+    CHURN_TRAINING_SET,
+    churn_features,
+    churn_features_build,
+)
 from accountlens.ml.registry import DEFAULT_VERSION, ModelRegistry
-from accountlens.ml.training import Grid
+from accountlens.ml.splitting import hold_out
+from accountlens.ml.training import Classifier, Grid
 from accountlens.operators.accounts import named_accounts
 from accountlens.sources.store import TableStore, Target
 from accountlens.sources.tables import Source, Tables, open_tables
@@ -32,10 +39,8 @@ def churn_model_evaluation(
 ) -> DataFrame:
     """Train and register the churn model, and return how it does on held-out accounts."""
     store = TableStore(spark, target)
-    examples = _build_examples(open_tables(spark, source), store, as_of, version)
-    registry = ModelRegistry(store)
-    registry.train(CHURN_MODEL, version, examples, grid)
-    return registry.metrics(CHURN_MODEL.name, version).drop("auc")
+    _train(open_tables(spark, source), store, as_of, grid, version)
+    return ModelRegistry(store).metrics(CHURN_MODEL.name, version).drop("auc")
 
 
 def churn_feature_importance(
@@ -49,10 +54,8 @@ def churn_feature_importance(
 ) -> DataFrame:
     """Train and register the churn model, and return the ten features it relies on most."""
     store = TableStore(spark, target)
-    examples = _build_examples(open_tables(spark, source), store, as_of, version)
-    registry = ModelRegistry(store)
-    registry.train(CHURN_MODEL, version, examples, grid)
-    return registry.top_features(CHURN_MODEL.name, version)
+    _train(open_tables(spark, source), store, as_of, grid, version)
+    return ModelRegistry(store).top_features(CHURN_MODEL.name, version)
 
 
 def churn_risk_scoring(
@@ -72,11 +75,12 @@ def churn_risk_scoring(
     """
     tables = open_tables(spark, source)
     store = TableStore(spark, target)
-    examples = _build_examples(tables, store, as_of, version)
     if use_model:
         classifier = ModelRegistry(store).load(CHURN_MODEL.name, use_model)
+        store.replace(CHURN_FEATURES, churn_features(tables, as_of))
     else:
-        classifier = ModelRegistry(store).train(CHURN_MODEL, version, examples, grid)
+        classifier = _train(tables, store, as_of, grid, version)
+    examples = hold_out(store.read(CHURN_FEATURES), CHURN_MODEL.keys)
     pattern = F.when(F.col("churn_risk_score") > AT_RISK_ABOVE, "At Risk").otherwise("Stable")
     scored = classifier.score(examples, "churn_risk_score")
     predictions = scored.join(named_accounts(tables), "account_id").select(
@@ -92,6 +96,7 @@ def churn_risk_scoring(
     return store.replace(CHURN_PREDICTIONS, predictions)
 
 
-def _build_examples(tables: Tables, store: TableStore, as_of: date, version: str) -> DataFrame:
+def _train(tables: Tables, store: TableStore, as_of: date, grid: Grid, version: str) -> Classifier:
     churn_features_build(store.spark, tables, store.folder, as_of=as_of, version=version)
-    return store.read(f"{CHURN_TRAINING_SET}/{version}")
+    examples = store.read(f"{CHURN_TRAINING_SET}/{version}")
+    return ModelRegistry(store).train(CHURN_MODEL, version, examples, grid)

@@ -23,6 +23,7 @@ from accountlens.ml.training import Classifier, Grid, ModelSpec
 from accountlens.operators.accounts import named_accounts
 from accountlens.operators.joins import lookup
 from accountlens.operators.ranking import top_per_group
+from accountlens.sources.scratch import materialize
 from accountlens.sources.store import TableStore, Target
 from accountlens.sources.tables import Source, Tables, open_tables
 
@@ -31,7 +32,7 @@ INFERENCE_SET, RECOMMENDATIONS = "cross_sell_inference_set", "cross_sell_recomme
 RECOMMENDATIONS_PER_ACCOUNT = 5
 
 # The routine grid, and the thorough one for an occasional full search.
-QUICK_GRID = Grid(trees=[10], learning_rates=[0.1], depths=[4, 5])
+QUICK_GRID = Grid(trees=[15], learning_rates=[0.1], depths=[4, 5])
 FULL_GRID = Grid(trees=[100, 200], learning_rates=[0.05, 0.1], depths=[3, 4, 5])
 
 ACCOUNT_FEATURE_SET = FeatureSet(
@@ -53,6 +54,9 @@ CROSS_SELL_MODEL = ModelSpec(
     categorical=_CATEGORIES,
     tuned_for="f1",
     weight="weight",
+    # Account features would win nearly every split and leave an account's products tied. Offering
+    # each split only some features, in bins fine enough for single products, tells them apart.
+    tree_options={"featureSubsetStrategy": "onethird", "maxBins": 64},
 )
 
 
@@ -67,29 +71,36 @@ def expansion_labels(tables: Tables) -> DataFrame:
     return pairs.dropna().distinct()
 
 
+def with_class_weights(labels: DataFrame) -> DataFrame:
+    """Add a ``weight`` with which the won pairs together count as much as the lost ones."""
+    sizes = dict(labels.groupBy("target").count().collect())
+    weight = F.when(F.col("target") == 1, sizes.get(0, 0) / sizes.get(1, 1)).otherwise(1.0)
+    return labels.withColumn("weight", weight)
+
+
 class CrossSellRun:
     """The steps of the cross-sell job. Each writes its table to the store and returns it."""
 
-    def __init__(self, tables: Tables, store: TableStore, as_of: date, version: str):
-        self._tables, self._store, self._as_of, self._version = tables, store, as_of, version
-        self._features = FeatureRegistry(store)
-        accounts = cross_sell_account_features(store.spark, tables, as_of=as_of)
+    def __init__(self, tables: Tables, store: TableStore, as_of: date):
+        self._tables, self._store, self._as_of = tables, store, as_of
         self._pairs, self._accounts = side_by_side(
             store.spark,
             lambda: PairFeatures(tables),
-            lambda: self._features.register(ACCOUNT_FEATURE_SET, version, accounts),
+            lambda: materialize(cross_sell_account_features(store.spark, tables, as_of=as_of)),
         )
 
-    def build_training_set(self) -> DataFrame:
-        """Labelled pairs with their features, a stratified split and class weights."""
+    def build_training_set(self, version: str) -> DataFrame:
+        """Labelled pairs with their registered features, a stratified split and class weights."""
         labels = self._store.replace(LABELS, expansion_labels(self._tables))
         described = self._pairs.describe(labels.select(*PAIR_KEYS).distinct(), self._accounts)
-        self._features.register(PAIR_FEATURE_SET, self._version, described)
-
-        sizes = dict(labels.groupBy("target").count().collect())
-        weight = F.when(F.col("target") == 1, sizes.get(0, 0) / sizes.get(1, 1)).otherwise(1.0)
-        split = hold_out_stratified(labels.withColumn("weight", weight), PAIR_KEYS, "target")
-        examples = self._features.with_features(split, PAIR_FEATURE_SET, self._version)
+        registry = FeatureRegistry(self._store)
+        split, _ = side_by_side(
+            self._store.spark,
+            lambda: hold_out_stratified(with_class_weights(labels), PAIR_KEYS, "target"),
+            lambda: registry.register(PAIR_FEATURE_SET, version, described),
+        )
+        registry.register(ACCOUNT_FEATURE_SET, version, self._accounts)
+        examples = registry.with_features(split, PAIR_FEATURE_SET, version)
         return self._store.replace(TRAINING_SET, examples)
 
     def build_inference_set(self) -> DataFrame:
@@ -97,10 +108,10 @@ class CrossSellRun:
         candidates = self._pairs.describe(self._pairs.candidates(), self._accounts)
         return self._store.replace(INFERENCE_SET, candidates)
 
-    def train(self, grid: Grid) -> Classifier:
+    def train(self, grid: Grid, version: str) -> Classifier:
         """Tune the model on a new training set, measure it and register it."""
-        examples = self.build_training_set()
-        return ModelRegistry(self._store).train(CROSS_SELL_MODEL, self._version, examples, grid)
+        examples = self.build_training_set(version)
+        return ModelRegistry(self._store).train(CROSS_SELL_MODEL, version, examples, grid)
 
     def recommend(self, classifier: Classifier, candidates: DataFrame, limit: int) -> DataFrame:
         """Score the inference set and keep each account's best products, with reasons."""
@@ -132,21 +143,17 @@ def cross_sell_training_set(
     version: str = DEFAULT_VERSION,
 ) -> DataFrame:
     """Write the labels and the training set, and return its pairs without the account features."""
-    run = CrossSellRun(open_tables(spark, source), TableStore(spark, target), as_of, version)
+    run = CrossSellRun(open_tables(spark, source), TableStore(spark, target), as_of)
     shown = [name for name in PAIR_FEATURES if name != "line_type"]
-    return run.build_training_set().select(*PAIR_KEYS, "target", *shown, "weight", "held_out")
+    examples = run.build_training_set(version)
+    return examples.select(*PAIR_KEYS, "target", *shown, "weight", "held_out")
 
 
 def cross_sell_candidates(
-    spark: SparkSession,
-    source: Source,
-    target: Target = None,
-    *,
-    as_of: date = DEFAULT_AS_OF,
-    version: str = DEFAULT_VERSION,
+    spark: SparkSession, source: Source, target: Target = None, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Write the inference set, and return its pairs without the account features."""
-    run = CrossSellRun(open_tables(spark, source), TableStore(spark, target), as_of, version)
+    run = CrossSellRun(open_tables(spark, source), TableStore(spark, target), as_of)
     return run.build_inference_set().select(*PAIR_KEYS, *PAIR_FEATURES)
 
 
@@ -164,7 +171,7 @@ def cross_sell_model_evaluation(
     Its ten most important features are written to ``cross_sell_top_features``.
     """
     store = TableStore(spark, target)
-    CrossSellRun(open_tables(spark, source), store, as_of, version).train(grid)
+    CrossSellRun(open_tables(spark, source), store, as_of).train(grid, version)
     registry = ModelRegistry(store)
     store.replace("cross_sell_top_features", registry.top_features(CROSS_SELL_MODEL.name, version))
     return registry.metrics(CROSS_SELL_MODEL.name, version)
@@ -187,12 +194,12 @@ def cross_sell_recommendations(
     version to score with.
     """
     store = TableStore(spark, target)
-    run = CrossSellRun(open_tables(spark, source), store, as_of, version)
+    run = CrossSellRun(open_tables(spark, source), store, as_of)
 
     def get_classifier() -> Classifier:
         if use_model:
             return ModelRegistry(store).load(CROSS_SELL_MODEL.name, use_model)
-        return run.train(grid)
+        return run.train(grid, version)
 
     classifier, candidates = side_by_side(spark, get_classifier, run.build_inference_set)
     return run.recommend(classifier, candidates, limit)

@@ -11,7 +11,7 @@ from accountlens.functions.text import dollars, render
 NEEDS_CAPACITY_ABOVE = 0.8
 
 RATIONALE = (
-    "{product_name} ({family}) has a {confidence}% chance of a win, judged mainly by {factors}. "
+    "{product_name} ({family}) is {confidence}% likely to sell, judged mainly by {factors}. "
     "{pitch} It lists at {price}."
 )
 PITCHES = {

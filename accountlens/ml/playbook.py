@@ -20,7 +20,7 @@ from accountlens.operators.telemetry import recent_telemetry
 from accountlens.plans.sales import sales_model, with_recommendations
 from accountlens.sources.store import TableStore, Target
 from accountlens.sources.tables import Source, Tables, open_tables
-from accountlens.transcripts.calls import with_call_summary
+from accountlens.transcripts.calls import latest_call_file, with_call_summary
 
 UNSTABLE_ABOVE_CASES = 5
 CONFIDENT_ABOVE = 0.5
@@ -94,7 +94,7 @@ def top_expansion_leads(
         top(leads, limit, F.desc("confidence_score"), "account_id", "priority_rank"),
         tables.call_files,
         F.max("call_date").alias("latest_call_date"),
-        F.max_by("file_path", F.struct("call_date", "file_path")).alias("latest_call_file"),
+        latest_call_file().alias("latest_call_file"),
     )
 
 

@@ -7,7 +7,7 @@ import logging
 import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from itertools import product
 from statistics import fmean
 
@@ -38,7 +38,10 @@ EVALUATION_SCHEMA = """
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """What a model learns from, and the metric (``accuracy`` or ``f1``) it is tuned for."""
+    """What a model learns from, and the metric (``accuracy`` or ``f1``) it is tuned for.
+
+    ``tree_options`` are further ``GBTClassifier`` parameters, which are not tuned.
+    """
 
     name: str
     comment: str
@@ -47,6 +50,7 @@ class ModelSpec:
     categorical: Mapping[str, str]
     tuned_for: str
     weight: str | None = None
+    tree_options: Mapping[str, object] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -116,8 +120,8 @@ def train_classifier(examples: DataFrame, spec: ModelSpec, grid: Grid) -> Classi
     vectors = encoder.transform(laid_out).select("features", "target", "fold", weight)
     vectors.cache().count()
     try:
-        best = _best_setting(vectors, sorted(fold_sizes), grid.settings(), spec.tuned_for)
-        return Classifier(PipelineModel([encoder, _fit_trees(vectors, best)]))
+        best = _best_setting(vectors, spec, sorted(fold_sizes), grid.settings())
+        return Classifier(PipelineModel([encoder, _fit_trees(vectors, spec, best)]))
     finally:
         vectors.unpersist()
 
@@ -157,7 +161,7 @@ def classification_metrics(predictions: DataFrame) -> dict[str, float]:
 
 
 def _best_setting(
-    vectors: DataFrame, folds: list[int], settings: list[Setting], metric: str
+    vectors: DataFrame, spec: ModelSpec, folds: list[int], settings: list[Setting]
 ) -> Setting:
     """The setting with the best mean score over the folds; the first one wins a tie.
 
@@ -169,17 +173,18 @@ def _best_setting(
 
     def validate(trial: tuple[Setting, int]) -> float:
         setting, fold = trial
-        trees = _fit_trees(vectors.where(F.col("fold") != fold), setting)
-        return classification_metrics(trees.transform(vectors.where(F.col("fold") == fold)))[metric]
+        trees = _fit_trees(vectors.where(F.col("fold") != fold), spec, setting)
+        predictions = trees.transform(vectors.where(F.col("fold") == fold))
+        return classification_metrics(predictions)[spec.tuned_for]
 
     trials = list(product(settings, folds))
     scores = dict(zip(trials, run_concurrently(vectors.sparkSession, validate, trials)))
     means = {setting: fmean(scores[setting, fold] for fold in folds) for setting in settings}
-    logger.info("cross-validated %s: %s", metric, means)
+    logger.info("cross-validated %s: %s", spec.tuned_for, means)
     return max(means, key=means.get)
 
 
-def _fit_trees(vectors: DataFrame, setting: Setting) -> GBTClassificationModel:
+def _fit_trees(vectors: DataFrame, spec: ModelSpec, setting: Setting) -> GBTClassificationModel:
     return GBTClassifier(
         labelCol="target",
         weightCol="weight",
@@ -187,6 +192,7 @@ def _fit_trees(vectors: DataFrame, setting: Setting) -> GBTClassificationModel:
         stepSize=setting.learning_rate,
         maxDepth=setting.max_depth,
         seed=SEED,
+        **spec.tree_options,
     ).fit(vectors)
 
 

@@ -15,6 +15,9 @@ Target = Folder | None
 
 logger = logging.getLogger(__name__)
 
+# Recovery relies on the _SUCCESS marker, which some clusters switch off by default.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class TableStore:
     """Named tables, each a plain Parquet folder below ``folder``.
@@ -89,6 +92,6 @@ class TableStore:
     def _overwrite(
         self, name: str, rows: DataFrame, partition_by: Sequence[str], scope: str
     ) -> None:
-        writer = rows.write.option("partitionOverwriteMode", scope)
+        writer = rows.write.options(partitionOverwriteMode=scope, **_MARK_SUCCESS)
         writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
         logger.info("wrote %s", self.path(name))

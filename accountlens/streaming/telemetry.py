@@ -116,8 +116,9 @@ def stream_telemetry_gaps(
 ) -> DataFrame:
     """Keep in ``telemetry_gaps`` the tenants that should report but are silent for over a week.
 
-    The streaming state is one date per tenant. The list is also refreshed when no file has arrived,
-    because that is when gaps grow. A stream that runs for days takes ``as_of=date.today``.
+    The streaming state is one date per tenant. A run that finds no new file still refreshes the
+    list, because that is when gaps grow. A continuous stream refreshes it with each batch, and
+    should be given ``as_of=date.today``.
     """
     store = TableStore(spark, target)
     last_seen = last_observations(arriving_rows(spark, source, "telemetry_daily", pace))

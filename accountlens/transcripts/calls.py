@@ -23,6 +23,12 @@ def with_call_summary(accounts: DataFrame, files: DataFrame, *measures: Column)
     return lookup(accounts.withColumn("stem", account_stem()), summary, "stem").drop("stem")
 
 
+def latest_call_file() -> Column:
+    """Aggregate: the path of the call that comes first in :func:`account_call_history`."""
+    newest_first = F.struct(F.isnull("call_date"), -F.unix_date("call_date"), "file_path")
+    return F.min_by("file_path", newest_first)
+
+
 def account_call_history(spark: SparkSession, source: Source) -> DataFrame:
     """Each account's recorded calls, newest first, and how many there are."""
     tables = open_tables(spark, source)

@@ -95,7 +95,8 @@ def test_a_registered_model_scores_other_tables_without_training(spark, tiny_dir
     predictions = churn.churn_risk_scoring(spark, tiny_dir, tmp_path, use_model="v1")
     factors = store.read("churn_predictions").first().top_risk_factors
     assert predictions.first().top_risk_factors == factors
-    assert ModelRegistry(TableStore(spark, tmp_path)).entries().isEmpty()
+    written = {path.name for path in tmp_path.iterdir()}
+    assert written == {"models", "churn_features", "churn_predictions"}
 
 
 def test_versions_train_on_rough_tables_and_are_listed(spark, rough_dir, tmp_path):

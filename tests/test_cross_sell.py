@@ -2,6 +2,7 @@
 
 import shutil
 from collections import Counter
+from statistics import fmean
 
 import pytest
 
@@ -82,10 +83,17 @@ def test_recommendations_are_the_five_best_scored_candidates(store):
     assert_same_rows(shown.collect(), expected)
 
 
+def test_scores_tell_an_accounts_products_apart(store):
+    rows = store.read("cross_sell_recommendations").select("account_id", "confidence_score")
+    different_scores = Counter(account_id for account_id, _ in set(rows.collect()))
+    assert fmean(scores > 1 for scores in different_scores.values()) > 0.9
+
+
 def test_a_registered_model_gives_the_same_recommendations(spark, sample_dir, store, tmp_path):
     shutil.copytree(store.path("models"), tmp_path / "models")
     again = cross_sell.cross_sell_recommendations(spark, sample_dir, tmp_path, use_model="v1")
     assert_same_rows(again.collect(), store.read("cross_sell_recommendations").collect())
+    assert not TableStore(spark, tmp_path).exists("features")
 
 
 def test_rationale_names_product_confidence_and_price(spark, sample_dir, store):
