@@ -7,6 +7,8 @@ import logging
 from collections.abc import Sequence
 from dataclasses import is_dataclass
 from datetime import date
+from itertools import groupby
+from operator import attrgetter
 from types import UnionType
 from typing import Any, get_args
 
@@ -26,8 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("accountlens").setLevel(logging.INFO)
     if options.command == "list":
-        for name, job in sorted(all_jobs().items()):
-            print(f"{name:36}{summary(job)}")
+        _list_jobs()
     elif options.command == "describe":
         _describe(all_jobs()[options.job])
     elif options.command == "models":
@@ -62,6 +63,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _list_jobs() -> None:
+    jobs = sorted(all_jobs().values(), key=attrgetter("__module__", "__name__"))
+    for module, members in groupby(jobs, attrgetter("__module__")):
+        print(module)
+        for job in members:
+            print(f"  {job.__name__:34}{summary(job)}")
+
+
 def _describe(job: Job) -> None:
     print(inspect.getdoc(job), end="\n\n")
     for name, parameter in parameters(job).items():

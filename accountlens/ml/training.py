@@ -22,10 +22,12 @@ from accountlens.concurrency import run_concurrently
 from accountlens.config import SEED
 from accountlens.ml.encoding import FeatureEncoder
 from accountlens.ml.splitting import random_bucket
+from accountlens.sources.scratch import checkpoint
 
 logger = logging.getLogger(__name__)
 
 FOLDS = 5
+TREES_PER_CHECKPOINT = 20
 ROWS_PER_TASK, MAX_TASKS = 25_000, 20_000
 
 EVALUATION_SCHEMA = """
@@ -117,13 +119,10 @@ def train_classifier(examples: DataFrame, spec: ModelSpec, grid: Grid) -> Classi
     tasks = min(math.ceil(sum(fold_sizes.values()) / ROWS_PER_TASK), MAX_TASKS)
     laid_out = training.repartition(tasks, *spec.keys).sortWithinPartitions(*spec.keys, "target")
     weight = (F.col(spec.weight) if spec.weight else F.lit(1.0)).alias("weight")
-    vectors = encoder.transform(laid_out).select("features", "target", "fold", weight)
-    vectors.cache().count()
-    try:
-        best = _best_setting(vectors, spec, sorted(fold_sizes), grid.settings())
-        return Classifier(PipelineModel([encoder, _fit_trees(vectors, spec, best)]))
-    finally:
-        vectors.unpersist()
+    vectors = checkpoint(encoder.transform(laid_out).select("features", "target", "fold", weight))
+
+    best = _best_setting(vectors, spec, sorted(fold_sizes), grid.settings())
+    return Classifier(PipelineModel([encoder, _fit_trees(vectors, spec, best)]))
 
 
 def evaluate(classifier: Classifier, examples: DataFrame) -> dict[str, float | None]:
@@ -191,6 +190,7 @@ def _fit_trees(vectors: DataFrame, spec: ModelSpec, setting: Setting) -> GBTClas
         maxIter=setting.trees,
         stepSize=setting.learning_rate,
         maxDepth=setting.max_depth,
+        checkpointInterval=TREES_PER_CHECKPOINT,
         seed=SEED,
         **spec.tree_options,
     ).fit(vectors)

@@ -23,12 +23,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage like :func:`materialize`, but keep the partitions and their order."""
+    _shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def _shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder. A local session that has none is given one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="accountlens-"))
-    return context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="accountlens-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder

@@ -14,7 +14,8 @@ from tests.comparing import assert_same_rows
 
 def test_list_and_describe(capsys):
     main(["list"])
-    assert len(capsys.readouterr().out.splitlines()) == len(all_jobs())
+    lines = capsys.readouterr().out.splitlines()
+    assert sorted(line.split()[0] for line in lines if line.startswith(" ")) == sorted(all_jobs())
     main(["describe", "search_transcripts"])
     assert "text: required" in capsys.readouterr().out
 

@@ -18,29 +18,32 @@ from tests.comparing import assert_same_rows, column
 from tests.datasets import deliver
 
 
-def cluster_session(configuration):
-    """As much of a session on a cluster as is needed to choose a scratch folder."""
-    context = SimpleNamespace(master="yarn", applicationId="app-1", getCheckpointDir=lambda: None)
+def stub_session(master, configuration):
+    """As much of a session as is needed to choose a scratch folder."""
+    folders = [None]
+    context = SimpleNamespace(
+        master=master,
+        applicationId="app-1",
+        getCheckpointDir=lambda: folders[-1],
+        setCheckpointDir=folders.append,
+    )
     return SimpleNamespace(conf=configuration, sparkContext=context)
 
 
 def test_scratch_lies_in_the_shared_checkpoint_folder():
-    session = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
+    session = stub_session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
     assert scratch_folder(session).startswith("hdfs:///shared/accountlens-app-1/")
     assert scratch_folder(session) != scratch_folder(session)
 
 
 def test_a_local_session_without_the_setting_gets_a_folder_of_its_own():
-    session, chosen = cluster_session({}), [None]
-    session.sparkContext.master = "local[2]"
-    session.sparkContext.setCheckpointDir = chosen.append
-    session.sparkContext.getCheckpointDir = lambda: chosen[-1]
-    assert scratch_folder(session).startswith(chosen[-1])
+    session = stub_session("local[2]", {})
+    assert scratch_folder(session).startswith(session.sparkContext.getCheckpointDir())
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster_session({}))
+        scratch_folder(stub_session("yarn", {}))
 
 
 def test_tables_can_be_queried_with_sql_and_opened_from_a_database(spark, tiny_dir):
