@@ -92,7 +92,7 @@ class CrossSellRun:
     def build_training_set(self, version: str) -> DataFrame:
         """Labelled pairs with their registered features, a stratified split and class weights."""
         labels = self._store.replace(LABELS, expansion_labels(self._tables))
-        described = self._pairs.describe(labels.select(*PAIR_KEYS).distinct(), self._accounts)
+        described = self._pairs.owned(self._accounts).join(labels, PAIR_KEYS, "semi")
         registry = FeatureRegistry(self._store)
         split, _ = side_by_side(
             self._store.spark,
@@ -105,8 +105,7 @@ class CrossSellRun:
 
     def build_inference_set(self) -> DataFrame:
         """Every product that an account could still buy, with the same features."""
-        candidates = self._pairs.describe(self._pairs.candidates(), self._accounts)
-        return self._store.replace(INFERENCE_SET, candidates)
+        return self._store.replace(INFERENCE_SET, self._pairs.candidates(self._accounts))
 
     def train(self, grid: Grid, version: str) -> Classifier:
         """Tune the model on a new training set, measure it and register it."""

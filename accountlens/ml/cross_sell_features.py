@@ -5,7 +5,7 @@ An account counts as owning every sku on its deal lines, whatever became of the
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens.config import DEFAULT_AS_OF, HALF_YEAR_DAYS
@@ -15,13 +15,15 @@ from accountlens.functions.numbers import or_zero, ratio
 from accountlens.operators.accounts import owned_skus, per_account
 from accountlens.operators.cooccurrence import shared_holders
 from accountlens.operators.joins import attach, lookup
-from accountlens.operators.ranking import number_rows
+from accountlens.operators.partitioning import spread
 from accountlens.operators.telemetry import account_signals, latest_usage
+from accountlens.operators.unions import union_all
 from accountlens.sources.scratch import materialize
 from accountlens.sources.tables import Source, Tables, open_tables
 
 PAIR_KEYS = ["account_id", "candidate_sku"]
 SERVICE_SKUS = ("SUP-GOLD", "SUP-BASE", "SVC-SETUP", "SVC-CLASS")
+STARTS_PER_TASK = 10_000
 
 # The feature that counts an account's products of each family.
 FAMILY_COUNTS = {
@@ -87,50 +89,68 @@ def co_purchase_rates(spark: SparkSession, source: Source) -> DataFrame:
 
 
 class PairFeatures:
-    """Describes account-product pairs. Training and scoring share it, so they cannot drift."""
+    """Describes account-product pairs. Training and scoring share it, so they cannot drift.
 
-    def __init__(self, tables: Tables):
-        buyers = _count_buyers(tables)
-        self._tables = tables
-        self._owned = materialize(owned_skus(tables))
-        self._rates = materialize(_co_purchases(self._owned, buyers))
-        self._products = materialize(_product_features(tables.products, self._owned, buyers))
-
-    def candidates(self) -> DataFrame:
-        """Every account with each product that it could still buy. Services are never pitched."""
-        offered = self._tables.products.where(~F.col("sku").isin(*SERVICE_SKUS)).select("sku")
-        offered = materialize(number_rows(offered, "sku", name="offer"))
-        each_offer = F.explode(F.sequence(F.lit(1), F.lit(max(offered.count(), 1))))
-        slots = self._tables.accounts.select("account_id", each_offer.alias("offer"))
-        return (
-            lookup(slots, offered, "offer", "inner")
-            .join(self._owned, ["account_id", "sku"], "anti")
-            .select("account_id", F.col("sku").alias("candidate_sku"))
-        )
+    An account is linked to a product by owning it, by owning a sku that is bought with it, or by
+    the catalogue. Accounts are shuffled first and their links followed afterwards, so the pairs,
+    which are many times as numerous, are never shuffled.
+    """
 
-    def describe(self, pairs: DataFrame, account_features: DataFrame) -> DataFrame:
-        """Add the pair's and the account's features to rows that have ``PAIR_KEYS``."""
-        described = (
-            lookup(pairs, self._products, "candidate_sku")
-            .join(self._affinities(), PAIR_KEYS, "left")
+    def __init__(self, tables: Tables):
+        owned, buyers = materialize(owned_skus(tables)), _count_buyers(tables)
+        self._products = materialize(_product_features(tables.products, owned, buyers))
+        self._links = materialize(_links(tables, self._products, _co_purchases(owned, buyers)))
+        self._holdings = owned.select("account_id", _via_sku("sku"))
+        self._shoppers = tables.accounts.select("account_id", _via_catalogue())
+
+    def owned(self, account_features: DataFrame) -> DataFrame:
+        """Every account with each sku that it owns, and all their features."""
+        return self._describe(self._holdings, F.col("is_owned"), account_features)
+
+    def candidates(self, account_features: DataFrame) -> DataFrame:
+        """Every account with each product that it could still buy, and all their features."""
+        starts = self._holdings.unionByName(self._shoppers)
+        return self._describe(starts, F.col("is_offered") & F.isnull("is_owned"), account_features)
+
+    def _describe(self, starts: DataFrame, keep: Column, account_features: DataFrame) -> DataFrame:
+        pairs = (
+            lookup(spread(starts, ["account_id"], STARTS_PER_TASK), self._links, "via", "inner")
+            .groupBy(*PAIR_KEYS)
+            .agg(
+                F.avg("co_purchase_rate").alias("co_purchase_score"),
+                F.bool_or("is_owned").alias("is_owned"),
+                F.bool_or("is_offered").alias("is_offered"),
+            )
+            .where(keep)
             .join(account_features, "account_id", "left")
         )
         owned_in_family = recode("family", {f: F.col(count) for f, count in FAMILY_COUNTS.items()})
         return (
-            described.withColumn("owns_same_family", (or_zero(owned_in_family) > 0).cast("int"))
+            lookup(pairs, self._products, "candidate_sku")
+            .withColumn("owns_same_family", (or_zero(owned_in_family) > 0).cast("int"))
             .fillna({**ACCOUNT_DEFAULTS, "list_price": 0, "popularity": 0, "co_purchase_score": 0})
-            .select(*pairs.columns, *PAIR_FEATURES, *ACCOUNT_FEATURES)
+            .select(*PAIR_KEYS, *PAIR_FEATURES, *ACCOUNT_FEATURES)
         )
 
-    def _affinities(self) -> DataFrame:
-        """The mean co-purchase rate from an account's skus to each other sku."""
-        # Gathering an account's skus first lets the multiplied rows be averaged where they arise.
-        owned = self._owned.repartition("account_id").withColumnRenamed("sku", "owned_sku")
-        return (
-            lookup(owned, self._rates, "owned_sku", "inner")
-            .groupBy(*PAIR_KEYS)
-            .agg(F.avg("co_purchase_rate").alias("co_purchase_score"))
-        )
+
+def _links(tables: Tables, all_skus: DataFrame, co_purchases: DataFrame) -> DataFrame:
+    """The products reached ``via`` each sku and via the catalogue. Services are never offered."""
+    offers = tables.products.where(~F.col("sku").isin(*SERVICE_SKUS)).select(
+        _via_catalogue(), F.col("sku").alias("candidate_sku"), F.lit(True).alias("is_offered")
+    )
+    selves = all_skus.select(
+        _via_sku("candidate_sku"), "candidate_sku", F.lit(True).alias("is_owned")
+    )
+    companions = co_purchases.select(_via_sku("owned_sku"), "candidate_sku", "co_purchase_rate")
+    return union_all([offers, selves, companions])
+
+
+def _via_sku(sku: str) -> Column:
+    return F.concat(F.lit("sku "), sku).alias("via")
+
+
+def _via_catalogue() -> Column:
+    return F.lit("catalogue").alias("via")
 
 
 def _count_buyers(tables: Tables) -> int:

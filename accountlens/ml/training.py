@@ -4,7 +4,6 @@ Examples are rows with the model's keys and features, a ``target`` of 0 or 1, an
 """
 
 import logging
-import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -22,13 +21,14 @@ from accountlens.concurrency import run_concurrently
 from accountlens.config import SEED
 from accountlens.ml.encoding import FeatureEncoder
 from accountlens.ml.splitting import random_bucket
+from accountlens.operators.partitioning import spread
 from accountlens.sources.scratch import checkpoint
 
 logger = logging.getLogger(__name__)
 
 FOLDS = 5
 TREES_PER_CHECKPOINT = 20
-ROWS_PER_TASK, MAX_TASKS = 25_000, 20_000
+ROWS_PER_TASK = 25_000
 
 EVALUATION_SCHEMA = """
     total_rows bigint, positive_rows bigint, test_rows bigint,
@@ -110,18 +110,17 @@ def train_classifier(examples: DataFrame, spec: ModelSpec, grid: Grid) -> Classi
     training = examples.where(~F.col("held_out")).withColumn(
         "fold", random_bucket(spec.keys, FOLDS, "fold")
     )
-    fold_sizes = dict(training.groupBy("fold").count().collect())
-    if not fold_sizes:
+    folds = sorted(row.fold for row in training.select("fold").distinct().collect())
+    if not folds:
         raise ValueError(f"there are no rows to train {spec.name} on")
     encoder = FeatureEncoder.fitted_on(training, spec.numeric, spec.categorical)
 
     # Trees sample each partition for their split points, so a fixed layout makes them repeatable.
-    tasks = min(math.ceil(sum(fold_sizes.values()) / ROWS_PER_TASK), MAX_TASKS)
-    laid_out = training.repartition(tasks, *spec.keys).sortWithinPartitions(*spec.keys, "target")
+    laid_out = spread(training, spec.keys, ROWS_PER_TASK).sortWithinPartitions(*spec.keys, "target")
     weight = (F.col(spec.weight) if spec.weight else F.lit(1.0)).alias("weight")
     vectors = checkpoint(encoder.transform(laid_out).select("features", "target", "fold", weight))
 
-    best = _best_setting(vectors, spec, sorted(fold_sizes), grid.settings())
+    best = _best_setting(vectors, spec, folds, grid.settings())
     return Classifier(PipelineModel([encoder, _fit_trees(vectors, spec, best)]))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from accountlens.sources.jvm import broadcast_limit, input_bytes
 
-ROWS_PER_SPLIT = 100_000
+ROWS_PER_SPLIT = 10_000
 MAX_SPLITS = 4096
 MAX_HOT_KEYS = 10_000
 
@@ -52,9 +52,11 @@ def salted_join(
         .select(*keys, splits.cast("int").alias("_splits"))
     )
     ways = F.coalesce("_splits", F.lit(1))
-    # The input partition decides the salt: it separates even identical rows, and unlike a random
-    # number it is the same when a lost task runs again.
-    dealt = join_null_safe(rows, hot_keys, keys).withColumn("_salt", F.spark_partition_id() % ways)
+    # One more column separates different rows, and the input partition even identical ones. Unlike
+    # a random number, both are the same when a lost task runs again.
+    one_more = [name for name in rows.columns if name not in keys][:1]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *one_more), ways)
+    dealt = join_null_safe(rows, hot_keys, keys).withColumn("_salt", salt)
     copied = join_null_safe(dimension, hot_keys, keys).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
     )
