@@ -109,7 +109,11 @@ def line_items_flat_build(spark: SparkSession, source: Source, target: Target =
 def weekly_deal_snapshots(
     spark: SparkSession, source: Source, target: Target = None, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Write ``deal_snapshots``: twelve weekly pictures of the deal lines in play."""
+    """Write ``deal_snapshots``: twelve weekly pictures of the deal lines in play.
+
+    There is one row per line and Sunday. Open deals appear in every week, and closed ones up to
+    their close date. The table is replaced whole, so a rerun doubles no week.
+    """
     rows = deal_snapshots(open_tables(spark, source), as_of)
     return TableStore(spark, target).replace(DEAL_SNAPSHOTS, rows)
 

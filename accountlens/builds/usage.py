@@ -30,7 +30,11 @@ def measured_usage(tables: Tables) -> DataFrame:
 
 
 def monthly_usage_build(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Write ``measured_usage``: telemetry per tenant, month and feature against the entitlement."""
+    """Write ``measured_usage``: telemetry per tenant, month and feature against the entitlement.
+
+    It gives a reading that is independent of billing's own. Every delivered row counts in the mean,
+    but a day counts once in ``days_reported``.
+    """
     rows = measured_usage(open_tables(spark, source))
     return TableStore(spark, target).replace(MEASURED_USAGE, rows)
 

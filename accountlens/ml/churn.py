@@ -37,7 +37,11 @@ def churn_model_evaluation(
     grid: Grid = QUICK_GRID,
     version: str = DEFAULT_VERSION,
 ) -> DataFrame:
-    """Train and register the churn model, and return how it does on held-out accounts."""
+    """Train and register the churn model, and return how it does on held-out accounts.
+
+    About a fifth of the accounts are held out. On the rest, 5-fold cross-validated accuracy picks a
+    setting from ``grid``.
+    """
     store = TableStore(spark, target)
     _train(open_tables(spark, source), store, as_of, grid, version)
     return ModelRegistry(store).metrics(CHURN_MODEL.name, version).drop("auc")

@@ -86,7 +86,11 @@ def churn_features_build(
     as_of: date = DEFAULT_AS_OF,
     version: str = DEFAULT_VERSION,
 ) -> DataFrame:
-    """Write ``churn_features``, register them, and write that version's training set."""
+    """Write ``churn_features``, register them, and write that version's training set.
+
+    The label ``target`` is 1 where the account's subscription health says that consumption is
+    declining. It is kept out of the registered features.
+    """
     store = TableStore(spark, target)
     features = store.replace(CHURN_FEATURES, churn_features(open_tables(spark, source), as_of))
     registry = FeatureRegistry(store)

@@ -141,7 +141,11 @@ def cross_sell_training_set(
     as_of: date = DEFAULT_AS_OF,
     version: str = DEFAULT_VERSION,
 ) -> DataFrame:
-    """Write the labels and the training set, and return its pairs without the account features."""
+    """Write the labels and the training set, and return its pairs without the account features.
+
+    A fifth of the won and of the lost pairs are ``held_out``, and ``weight`` evens out the two
+    classes.
+    """
     run = CrossSellRun(open_tables(spark, source), TableStore(spark, target), as_of)
     shown = [name for name in PAIR_FEATURES if name != "line_type"]
     examples = run.build_training_set(version)
@@ -151,7 +155,10 @@ def cross_sell_training_set(
 def cross_sell_candidates(
     spark: SparkSession, source: Source, target: Target = None, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Write the inference set, and return its pairs without the account features."""
+    """Write the inference set, and return its pairs without the account features.
+
+    It holds every product, retired ones too, that an account does not own yet, apart from services.
+    """
     run = CrossSellRun(open_tables(spark, source), TableStore(spark, target), as_of)
     return run.build_inference_set().select(*PAIR_KEYS, *PAIR_FEATURES)
 

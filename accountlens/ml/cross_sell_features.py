@@ -65,7 +65,11 @@ PAIR_FEATURES = [
 def cross_sell_account_features(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Each account's products, telemetry, recent cases and latest utilisation, as features."""
+    """Each account's products, telemetry, recent cases and latest utilisation, as features.
+
+    Every account gets a row. Missing numbers are 0, except that an unknown renewal is taken to be
+    twelve months away; without telemetry the signal is ``unknown``.
+    """
     tables = open_tables(spark, source)
     support = per_account(
         tables.support_cases.where(cases.created_in_last(HALF_YEAR_DAYS, as_of)),
@@ -83,7 +87,11 @@ def cross_sell_account_features(
 
 
 def co_purchase_rates(spark: SparkSession, source: Source) -> DataFrame:
-    """For every two products, the share of one's owners who own the other, and its popularity."""
+    """For every two products, the share of one's owners who own the other, and its popularity.
+
+    The rate is directed: it runs from ``owned_sku`` to ``candidate_sku``. Popularity is the share
+    of all accounts with deal lines that own the candidate.
+    """
     tables = open_tables(spark, source)
     return _co_purchases(materialize(owned_skus(tables)), _count_buyers(tables))
 

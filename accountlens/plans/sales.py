@@ -122,12 +122,19 @@ def ask_sales_model(
 
 
 def semantic_sales_by_region(spark: SparkSession, source: Source) -> DataFrame:
-    """The eight headline sales metrics for each region."""
+    """The eight headline sales metrics for each region.
+
+    Deals and lines fall under their account's region, or under null if it is unknown. ``win_rate``
+    is the won share of closed deals, from 0 to 1.
+    """
     return ask_sales_model(spark, source, dimensions=["region"], metrics=SALES_METRICS)
 
 
 def semantic_line_value_by_brand(spark: SparkSession, source: Source) -> DataFrame:
-    """Deal-line value by brand, industry and executive, asked for in everyday words."""
+    """Deal-line value by brand, industry and executive, asked for in everyday words.
+
+    A line reaches its account through its deal, not through its own account id.
+    """
     return ask_sales_model(
         spark,
         source,

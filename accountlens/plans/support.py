@@ -64,6 +64,10 @@ def ask_support_model(
 
 
 def semantic_support_metrics(spark: SparkSession, source: Source) -> DataFrame:
-    """Backlog, resolution speed, breach rate and bot traffic for each industry."""
+    """Backlog, resolution speed, breach rate and bot traffic for each industry.
+
+    Cases and telemetry are totalled separately, so an account with many of one does not weigh more
+    in the other.
+    """
     metrics = ["open_case_count", "avg_resolution_hours", "sla_breach_rate", "avg_bot_transactions"]
     return ask_support_model(spark, source, dimensions=["industry"], metrics=metrics)

@@ -52,7 +52,11 @@ def visible_tables(tables: Tables, user_id: str) -> Tables:
 
 
 def row_level_access_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """For every sales user, how many accounts, cases, deals and telemetry rows they may see."""
+    """For every sales user, how many accounts, cases, deals and telemetry rows they may see.
+
+    Comparing these totals between roles is the quickest check that the access rules work as
+    intended.
+    """
     tables = open_tables(spark, source)
     measures = {
         "accounts": [F.count("*").alias("accounts")],

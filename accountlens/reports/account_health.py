@@ -25,7 +25,11 @@ LOW_UTILIZATION_PCT = 30
 
 
 def account_risk_scorecard(spark: SparkSession, source: Source) -> DataFrame:
-    """For accounts with open cases, the risks that compound: load, slowness, breaches, usage."""
+    """For accounts with open cases, the risks that compound: load, slowness, breaches, usage.
+
+    Only ``open_cases`` is limited to open cases; the other support figures cover the account's
+    whole history, which shows whether the trouble is new.
+    """
     tables = open_tables(spark, source)
     support = per_account(
         tables.support_cases,
@@ -51,7 +55,11 @@ def account_health_watchlist(spark: SparkSession, source: Source, *, limit: int
 def churn_risk_indicators(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Accounts with many recent cases or little use, once for each consumption pattern."""
+    """Accounts with many recent cases or little use, once for each consumption pattern.
+
+    Many is more than three in 180 days, and little a mean utilisation below 30%. Unlike the churn
+    model, this also covers accounts that send no telemetry.
+    """
     tables = open_tables(spark, source)
     patterns = tables.tenant_subscriptions.groupBy("account_id", "consumption_pattern").agg(
         decimal_mean("utilization_pct").alias("avg_utilization")
@@ -76,7 +84,11 @@ def churn_risk_indicators(
 
 
 def account_lifecycle_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """One line for executives on each account that has contacted support."""
+    """One line for executives on each account that has contacted support.
+
+    It has the team, lifetime cases, hardware returns, lost deals and consumption health.
+    ``lost_deals`` goes by a deal's stage and ``lost_amount`` by its flags, so the two can disagree.
+    """
     return _lifecycles(open_tables(spark, source))
 
 

@@ -15,7 +15,11 @@ ATTACK_SUB_AREAS = ("DDoS", "WAF Policy", BOT_SUB_AREA)
 
 
 def bot_block_anomalies(spark: SparkSession, source: Source, *, limit: int = 20) -> DataFrame:
-    """The largest tenant-days on which more than half of the screened traffic was blocked."""
+    """The largest tenant-days on which more than half of the screened traffic was blocked.
+
+    Such a day points to an attack or to an overeager rule. Days are ranked by their blocked
+    requests.
+    """
     days = with_block_rate(tenant_day_traffic(open_tables(spark, source).bot_traffic))
     anomalies = days.where("is_anomaly").select(
         "tenant_id", "event_date", "blocked", "allowed", "block_rate_pct"

@@ -20,7 +20,10 @@ OLDEST_BAND = "60+ days"
 def executive_support_kpis(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The headline support figures for cases of the last twelve months, in one row."""
+    """The headline support figures for cases of the last twelve months, in one row.
+
+    As in the board's figures, resolution time is counted in clock hours, not in minutes.
+    """
     support_cases = open_tables(spark, source).support_cases
     return support_cases.where(in_last_months("created_at", 12, as_of)).agg(
         cases.total_cases(),
@@ -62,7 +65,11 @@ def monthly_case_growth(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def monthly_case_trend(spark: SparkSession, source: Source) -> DataFrame:
-    """Monthly case growth beside this and last month's telemetry, to see whether load leads."""
+    """Monthly case growth beside this and last month's telemetry, to see whether load leads.
+
+    There is one row per month that had cases. The ``prev_`` columns come from the row before, even
+    if months without cases lie between.
+    """
     tables = open_tables(spark, source)
     levels = tables.telemetry_daily.groupBy(month_of("observation_date").alias("month")).agg(
         *signals.gauge_means(["bot_txn", "waf", "endpoints"])

@@ -20,7 +20,11 @@ REPEAT_CALLER_ABOVE = 5
 def customer_effort_by_account(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Days open, priority changes, repeat contacts and one-day fixes, given three cases or more."""
+    """Days open, priority changes, repeat contacts and one-day fixes, given three cases or more.
+
+    These stand in for a satisfaction poll. A ``repeat_caller`` filed more than five cases in the
+    last 90 days.
+    """
     tables = open_tables(spark, source)
     recent = F.count_if(cases.created_in_last(QUARTER_DAYS, as_of))
     effort = per_account(
@@ -73,7 +77,11 @@ def largest_account_backlogs(
 def top_accounts_rankings(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, limit: int = 10
 ) -> DataFrame:
-    """The leading accounts by open cases, by breaches in six months and by recurring revenue."""
+    """The leading accounts by open cases, by breaches in six months and by recurring revenue.
+
+    There is one ranking per ``measure``. It holds only values above zero, and ties go to the lower
+    account id.
+    """
     tables = open_tables(spark, source)
     recent_breach = cases.is_breach() & in_last_months("created_at", 6, as_of)
     support = per_account(

@@ -81,7 +81,11 @@ def account_health_snapshot(
 def account_portfolio(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """For each account and product, the money on its deal lines and the units it has deployed."""
+    """For each account and product, the money on its deal lines and the units it has deployed.
+
+    ``investment`` includes credits and deals that were not won. ``next_service_end`` is the nearest
+    end of a support contract that has not passed.
+    """
     tables = open_tables(spark, source)
     bought = tables.opportunity_lines.select("account_id", "sku", "total_price")
     deployed = tables.install_base.select("account_id", "sku", "serial_num", "service_end_at")
@@ -151,7 +155,10 @@ def account_open_deals(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def account_deal_history(spark: SparkSession, source: Source) -> DataFrame:
-    """Each account's closed deals as won or lost according to their stage, largest first."""
+    """Each account's closed deals as won or lost according to their stage, largest first.
+
+    ``position`` follows the numeric amount, and ``amount_text`` is that amount ready for display.
+    """
     tables = open_tables(spark, source)
     result = F.when(F.col("stage").contains("Won"), "Won").otherwise("Lost")
     closed = tables.opportunities.where(deals.is_closed()).withColumn("result", result)

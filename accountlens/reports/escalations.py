@@ -18,7 +18,11 @@ _CASE_DETAILS = ("case_num", "account_id", "priority", "title")
 def escalation_audit(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """One row per case and audit finding: ``stale``, ``slow_response`` or ``escalated``."""
+    """One row per case and audit finding: ``stale``, ``slow_response`` or ``escalated``.
+
+    A severe case is stale after 48 hours open, and escalated if it began at a low priority. A
+    critical case was answered slowly if it waited more than an hour.
+    """
     findings = {
         "stale": _is_stale(as_of),
         "slow_response": _was_answered_slowly(),

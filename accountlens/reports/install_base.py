@@ -25,7 +25,10 @@ MIN_UNITS_PER_VERSION = 3
 
 
 def cases_per_asset_top(spark: SparkSession, source: Source, *, limit: int = 20) -> DataFrame:
-    """The accounts that file the most cases for each unit they run."""
+    """The accounts that file the most cases for each unit they run.
+
+    A unit is a distinct serial number. Accounts without units have no ratio and come last.
+    """
     tables = open_tables(spark, source)
     load = count_per_account(tables.support_cases, "total_cases")
     units = per_account(
@@ -40,7 +43,11 @@ def cases_per_asset_top(spark: SparkSession, source: Source, *, limit: int = 20)
 
 
 def rma_rate_by_platform(spark: SparkSession, source: Source) -> DataFrame:
-    """Hardware returns per hundred deployed units, by product family and platform."""
+    """Hardware returns per hundred deployed units, by product family and platform.
+
+    Groups of fewer than six units are left out as too noisy. The rate can exceed 100, because an
+    account's returns count for every platform it runs.
+    """
     tables = open_tables(spark, source)
     returns = _returns_per_account(tables)
     return (
@@ -51,7 +58,10 @@ def rma_rate_by_platform(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def version_case_rates(spark: SparkSession, source: Source) -> DataFrame:
-    """Cases per hundred deployed units of each software release, to spot troubled ones."""
+    """Cases per hundred deployed units of each software release, to spot troubled ones.
+
+    Releases are kept apart by product family, and need three units to be listed.
+    """
     tables = open_tables(spark, source)
     load = per_account(
         tables.support_cases,
@@ -85,7 +95,11 @@ def returns_by_symptom(spark: SparkSession, source: Source) -> DataFrame:
 def service_coverage_and_returns(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Units with a running and with a lapsed contract, and the accounts and returns behind them."""
+    """Units with a running and with a lapsed contract, and the accounts and returns behind them.
+
+    A unit without an end date counts as lapsed. An account with both kinds appears, with its
+    returns, in both rows.
+    """
     tables = open_tables(spark, source)
     is_covered = F.col("service_end_at") > midnight(as_of)
     status = F.when(is_covered, "Active Support").otherwise("Lapsed").alias("support_status")
@@ -104,7 +118,11 @@ def service_coverage_and_returns(
 def expiring_service_open_cases(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, days: int = QUARTER_DAYS
 ) -> DataFrame:
-    """Severe open cases at accounts that must decide on a support contract within 90 days."""
+    """Severe open cases at accounts that must decide on a support contract within 90 days.
+
+    There is one row per case, with the number of units that expire and the first date on which one
+    does.
+    """
     tables = open_tables(spark, source)
     horizon = midnight(as_of + timedelta(days=days))
     expiring = per_account(

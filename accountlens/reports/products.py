@@ -19,7 +19,11 @@ _PRODUCT_AREA = ("product_name", "area", "sub_area")
 
 
 def product_reliability_scorecard(spark: SparkSession, source: Source) -> DataFrame:
-    """Products compared by case load, customers affected, severity and missed targets."""
+    """Products compared by case load, customers affected, severity and missed targets.
+
+    ``sla_breach_pct`` is taken among cases that have a resolution time, so a large backlog does not
+    flatter a product.
+    """
     support_cases = open_tables(spark, source).support_cases
     return support_cases.groupBy("product_name").agg(
         cases.total_cases(),
@@ -66,7 +70,11 @@ def cases_by_delivery_model(
 
 
 def case_drivers(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Product areas with at least five cases: how many, at how many customers, for how long."""
+    """Product areas with at least five cases: how many, at how many customers, for how long.
+
+    They show product managers where a fix would save the most effort. An unresolved case counts
+    with its days so far.
+    """
     areas = _effort_by_area(open_tables(spark, source), as_of)
     return areas.where(F.col("case_count") >= MIN_CASES_PER_AREA)
 

@@ -38,7 +38,11 @@ def open_cases_with_open_deals(spark: SparkSession, source: Source) -> DataFrame
 def revenue_at_risk(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Recurring revenue at accounts with a large backlog, or open cases and weak consumption."""
+    """Recurring revenue at accounts with a large backlog, or open cases and weak consumption.
+
+    A backlog is large above five open cases. Consumption is weak if any subscription is declining
+    or still new. ``active_arr`` covers deals, won or not, with a close date from a year ago on.
+    """
     tables = open_tables(spark, source)
     backlog = count_per_account(tables.support_cases.where(cases.is_open()), "open_cases")
     weak = per_account(
@@ -60,7 +64,11 @@ def revenue_at_risk(
 def support_cost_vs_arr(
     spark: SparkSession, source: Source, *, cost_per_case: int = COST_PER_CASE
 ) -> DataFrame:
-    """Each account's support cost, at a flat rate per case, against its recurring revenue."""
+    """Each account's support cost, at a flat rate per case, against its recurring revenue.
+
+    ``account_arr`` covers all its deals and ``won_arr`` the won ones. The ratios show which
+    accounts cost more to support than they bring in.
+    """
     tables = open_tables(spark, source)
     revenue = per_account(tables.opportunities, F.sum("arr").alias("account_arr"), deals.won_arr())
     load = count_per_account(tables.support_cases, "total_cases")
@@ -100,7 +108,10 @@ def returns_vs_lost_deals(spark: SparkSession, source: Source, *, limit: int = 1
 
 
 def renewal_win_rate_by_p1(spark: SparkSession, source: Source) -> DataFrame:
-    """The renewal win rate of accounts that ever had a critical case, against all others."""
+    """The renewal win rate of accounts that ever had a critical case, against all others.
+
+    It shows whether critical cases cost renewals. Only closed renewal deals count, each once.
+    """
     tables = open_tables(spark, source)
     renewals = (
         tables.opportunities.where(deals.is_of_type(deals.RENEWAL) & deals.is_closed())

@@ -17,7 +17,11 @@ ACCOUNT_SEGMENTS = ("region", "territory", "industry")
 
 
 def support_segment_scorecards(spark: SparkSession, source: Source) -> DataFrame:
-    """Volume, severity, speed and breaches by region, territory, industry and service level."""
+    """Volume, severity, speed and breaches by region, territory, industry and service level.
+
+    There is one row per ``dimension`` and ``segment``. Every case of a known account counts once
+    under each dimension, so the four breakdowns have the same total.
+    """
     segments = as_rows(
         {"dimension": name, "segment": F.col(name)} for name in (*ACCOUNT_SEGMENTS, "service_level")
     )

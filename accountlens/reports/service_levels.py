@@ -13,7 +13,11 @@ CLOSE_TIME_PERCENTILES = (50, 75, 90, 95)
 
 
 def sla_by_priority(spark: SparkSession, source: Source) -> DataFrame:
-    """Compliance with the resolution target, and average speed, of resolved cases by priority."""
+    """Compliance with the resolution target, and average speed, of resolved cases by priority.
+
+    The target is 4, 8, 24 or 48 hours by priority. A case counts if it has a resolution time, even
+    if it was reopened since.
+    """
     return (
         _resolved_cases(spark, source)
         .groupBy("priority")

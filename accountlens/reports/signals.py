@@ -58,7 +58,10 @@ def account_dominant_signal(
     days: int = SIGNAL_DAYS,
     thresholds: Thresholds = None,
 ) -> DataFrame:
-    """Each account's recent gauge means and dominant signal, and how many accounts share it."""
+    """Each account's recent gauge means and dominant signal, and how many accounts share it.
+
+    There is one row per account id with telemetry in the window, even if the account is unknown.
+    """
     tables = open_tables(spark, source)
     signals = _named_signals(tables, as_of, days, thresholds)
     sizes = accounts_per_signal(spark, tables, as_of=as_of, days=days, thresholds=thresholds)

@@ -27,7 +27,11 @@ RENEWAL_SOON_MONTHS = 6
 
 
 def heavy_users_without_cases(spark: SparkSession, source: Source) -> DataFrame:
-    """Accounts that run many load balancers today and have never contacted support."""
+    """Accounts that run many load balancers today and have never contacted support.
+
+    Nobody hears from them, so they are worth a call. An account has one row for each different pair
+    of readings among its tenants' newest days.
+    """
     tables = open_tables(spark, source)
     heavy = _current_telemetry(tables).where(F.col("http_lb") > HEAVY_HTTP_LB_ABOVE)
     callers = tables.support_cases.select("account_id").distinct()
@@ -47,7 +51,11 @@ def waf_use_vs_security_cases(spark: SparkSession, source: Source, *, limit: int
 
 
 def entitlement_pressure(spark: SparkSession, source: Source) -> DataFrame:
-    """Features above 80% of their entitlement in the newest billing month, marked near renewal."""
+    """Features above 80% of their entitlement in the newest billing month, marked near renewal.
+
+    These are the candidates for a capacity upgrade. Billing rows are kept as they are, repeats
+    included, and ``renewal_soon`` means at most six months are left.
+    """
     tables = open_tables(spark, source)
     strained = latest_usage(tables).where(F.col("utilization") > HIGH_UTILIZATION)
     return with_account(strained, tables, "account_name").select(

@@ -46,7 +46,11 @@ def stream_bot_traffic_ingest(
 def stream_daily_block_rate(
     spark: SparkSession, source: Folder, target: Target = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep in ``daily_block_rates`` each tenant's daily traffic by action, and its block rate."""
+    """Keep in ``daily_block_rates`` each tenant's daily traffic by action, and its block rate.
+
+    A late row counts toward the day on which it happened. A day is an anomaly if more than half of
+    its traffic was blocked.
+    """
     store = TableStore(spark, target)
     traffic = arriving_rows(spark, source, "bot_traffic", pace)
     totals = tenant_day_traffic(traffic)

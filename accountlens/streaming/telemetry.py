@@ -58,7 +58,11 @@ def stream_rolling_signal(
     thresholds: Mapping[str, float] | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep in ``daily_signals`` each account's 60-day gauge means and signal, day by day."""
+    """Keep in ``daily_signals`` each account's 60-day gauge means and signal, day by day.
+
+    An account has a row for each day on which it reported. A late row revises every window that it
+    falls in.
+    """
     telemetry = arriving_rows(spark, source, "telemetry_daily", pace)
     store = TableStore(spark, target)
     totals = _DayTotals(store, f"{DAILY_SIGNALS}_totals", telemetry)

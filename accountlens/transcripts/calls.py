@@ -30,7 +30,10 @@ def latest_call_file() -> Column:
 
 
 def account_call_history(spark: SparkSession, source: Source) -> DataFrame:
-    """Each account's recorded calls, newest first, and how many there are."""
+    """Each account's recorded calls, newest first, and how many there are.
+
+    Calls whose file name holds an impossible date come last.
+    """
     tables = open_tables(spark, source)
     calls = _calls(tables.call_files).select("stem", "file_path", "call_date")
     ranked = number_within(calls, "stem", F.desc("call_date"), "file_path", name="recency_rank")
