@@ -1,6 +1,6 @@
 """Streams over arriving bot traffic."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens.functions.timing import month_of
@@ -10,7 +10,7 @@ from accountlens.operators.telemetry import tenant_day_traffic, with_block_rate
 from accountlens.sources.schemas import SCHEMAS
 from accountlens.sources.store import TableStore, Target
 from accountlens.sources.tables import Folder
-from accountlens.streaming.monthly_table import MonthlyTable, months_in
+from accountlens.streaming.monthly_table import MonthlyTable
 from accountlens.streaming.runner import CATCH_UP, Pace, arriving_rows, run_stream
 
 DISTINCT_BOT_TRAFFIC, DAILY_BLOCK_RATES = "distinct_bot_traffic", "daily_block_rates"
@@ -29,15 +29,12 @@ def stream_bot_traffic_ingest(
     stored_schema = f"{SCHEMAS['bot_traffic']}, month date, batch bigint"
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        first_load = batch.agg(F.min("loaded_at").cast("string")).first()[0]
-        earlier = store.read(DISTINCT_BOT_TRAFFIC, stored_schema).where(
-            F.col("month").isin(months_in(batch, "event_date"))
-            & (F.col("loaded_at") >= F.lit(first_load).cast("timestamp_ntz"))
-            & (F.col("batch") != batch_id)
-        )
+        stored = store.read(DISTINCT_BOT_TRAFFIC, stored_schema)
+        earlier = stored.where(_could_be_repeated_in(batch) & (F.col("batch") != batch_id))
         new_rows = join_null_safe(batch.distinct(), earlier, traffic.columns, "anti")
         partitions = {"month": month_of("event_date"), "batch": F.lit(batch_id)}
-        store.replace_partitions(DISTINCT_BOT_TRAFFIC, new_rows.withColumns(partitions), partitions)
+        placed = new_rows.withColumns(partitions)
+        store.replace_partitions(DISTINCT_BOT_TRAFFIC, placed, list(partitions))
 
     run_stream(traffic, append_new, store, DISTINCT_BOT_TRAFFIC, pace)
     return store.read(DISTINCT_BOT_TRAFFIC, traffic.schema)
@@ -64,3 +61,12 @@ def stream_daily_block_rate(
 
     run_stream(traffic, absorb, store, DAILY_BLOCK_RATES, pace)
     return table.read()
+
+
+def _could_be_repeated_in(batch: DataFrame) -> Column:
+    """Whether a stored row lies in the batch's months and is no older than its first load."""
+    months, first_load = batch.agg(
+        F.collect_set(month_of("event_date")), F.min("loaded_at").cast("string")
+    ).first()
+    loaded_since = F.col("loaded_at") >= F.lit(first_load).cast("timestamp_ntz")
+    return F.col("month").isin(months) & loaded_since

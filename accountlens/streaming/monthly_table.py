@@ -11,11 +11,6 @@ from accountlens.functions.timing import month_of
 from accountlens.sources.store import TableStore
 
 
-def months_in(rows: DataFrame, date_column: str) -> list[date]:
-    """The first days of the months in which the rows fall."""
-    return [row[0] for row in rows.select(month_of(date_column)).distinct().collect()]
-
-
 class MonthlyTable:
     """A Parquet table partitioned by ``month``, so that a batch rewrites only those it touches."""
 
@@ -45,7 +40,8 @@ class MonthlyTable:
         Arrivals are applied exactly once, even if ``combine`` adds and the batch is repeated after
         a stop. Returns the months touched.
         """
-        months = months_in(arrivals, self._date_column)
+        touched = arrivals.select(month_of(self._date_column)).distinct()
+        months = [row[0] for row in touched.collect()]
         if self._is_founding_batch(batch_id):
             self.replace_months(combine(arrivals))
         elif months:
