@@ -71,6 +71,17 @@ def test_percentiles_lie_within_a_point_of_their_rank(spark, rough_dir):
         assert 100 * sum(value < estimate for value in minutes) / cases <= percentile + 1
 
 
+def test_percentiles_count_negative_and_equal_times_but_not_missing_ones(spark, make_source):
+    opened = datetime(2026, 1, 1)
+    closings = [opened + timedelta(minutes=m) for m in [-5] * 11 + [7] * 5 + [900] * 4] + [None]
+    cases = [
+        {"case_id": key, "opened_at": opened, "closed_at": closed}
+        for key, closed in enumerate(closings)
+    ]
+    estimates = close_time_percentiles(spark, make_source(support_cases=cases)).collect()
+    assert estimates == [(50, -5, 20), (75, 7, 20), (90, 900, 20), (95, 900, 20)]
+
+
 def test_reports_of_fixed_shape_keep_it_on_empty_tables(spark, make_source):
     source = make_source()
     assert close_time_percentiles(spark, source).collect()[0] == (50, None, 0)
