@@ -29,6 +29,7 @@ from accountlens.sources.tables import Source, Tables, open_tables
 
 LABELS, TRAINING_SET = "cross_sell_labels", "cross_sell_training_set"
 INFERENCE_SET, RECOMMENDATIONS = "cross_sell_inference_set", "cross_sell_recommendations"
+TOP_FEATURES = "cross_sell_top_features"
 RECOMMENDATIONS_PER_ACCOUNT = 5
 
 # The routine grid, and the thorough one for an occasional full search.
@@ -179,7 +180,7 @@ def cross_sell_model_evaluation(
     store = TableStore(spark, target)
     CrossSellRun(open_tables(spark, source), store, as_of).train(grid, version)
     registry = ModelRegistry(store)
-    store.replace("cross_sell_top_features", registry.top_features(CROSS_SELL_MODEL.name, version))
+    store.replace(TOP_FEATURES, registry.top_features(CROSS_SELL_MODEL.name, version))
     return registry.metrics(CROSS_SELL_MODEL.name, version)
 
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from accountlens.sources.jvm import is_partitioned, path_exists
 from accountlens.sources.schemas import SCHEMAS, TABLE_NAMES, column_names
@@ -61,14 +62,18 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     return source if isinstance(source, Tables) else Tables.in_folder(spark, source)
 
 
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every arriving file once, however old its timestamp."""
+    # By default Spark silently skips a file whose timestamp is a week older than the newest seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def arriving_files(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files at or below a path, as a stream with the declared schema of a table."""
-    # By default Spark silently skips a file whose timestamp is a week older than the newest seen.
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, SCHEMAS[name], files_per_batch)
     rows = reader.parquet(path, recursiveFileLookup=not is_partitioned(spark, path))
     return _in_declared_order(rows, name)
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from accountlens.sources.jvm import empty_files, full_path
 from accountlens.sources.literals import literal_rows
-from accountlens.sources.tables import Folder
+from accountlens.sources.tables import Folder, file_stream
+
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_text_files(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -28,7 +30,20 @@ def read_text_files(spark: SparkSession, folder: Folder) -> DataFrame:
         F.lit(0).alias("length"),
         F.lit(b"").alias("content"),
     )
-    return filled.unionByName(empty).select(
+    return _as_call_files(filled.unionByName(empty), folder)
+
+
+def arriving_text_files(
+    spark: SparkSession, folder: Folder, files_per_batch: int | None = None
+) -> DataFrame:
+    """The rows of :func:`read_text_files` as a stream, without the empty files."""
+    folder = full_path(spark, os.fspath(folder))
+    reader = file_stream(spark, _BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile")
+    return _as_call_files(reader.load(folder, recursiveFileLookup=True), folder)
+
+
+def _as_call_files(files: DataFrame, folder: str) -> DataFrame:
+    return files.select(
         F.substr("path", F.lit(len(folder) + 2)).alias("file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("content").cast("string").alias("content"),

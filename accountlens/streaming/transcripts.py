@@ -4,16 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from accountlens.sources.store import TableStore, Target
 from accountlens.sources.tables import Folder
+from accountlens.sources.text_files import arriving_text_files
 from accountlens.streaming.runner import CATCH_UP, Pace, arriving_rows, run_stream
 from accountlens.transcripts.index import TRANSCRIPT_INDEX, TranscriptIndex
 
 
 def stream_transcript_index(
-    spark: SparkSession, source: Folder, target: Target = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: Folder,
+    target: Target = None,
+    *,
+    from_text_files: bool = False,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Add each new call file to the keyword index, once, and return the index's vocabulary."""
+    """Add each new call file to the keyword index, once, and return the index's vocabulary.
+
+    It follows the ``call_files`` table, or with ``from_text_files`` takes ``source`` as the folder
+    to which the text files themselves are uploaded.
+    """
     store = TableStore(spark, target)
     index = TranscriptIndex(store)
-    files = arriving_rows(spark, source, "call_files", pace)
+    if from_text_files:
+        files = arriving_text_files(spark, source, pace.files_per_batch)
+    else:
+        files = arriving_rows(spark, source, "call_files", pace)
     run_stream(files, index.add, store, TRANSCRIPT_INDEX, pace)
     return index.vocabulary()

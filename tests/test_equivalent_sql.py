@@ -1,11 +1,12 @@
 """Every job that has plain SQL beside it gives the same rows as that SQL does in DuckDB."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from accountlens.jobs import all_jobs, equivalent_sql
-from tests.comparing import assert_same_rows, run_sql, settings
+from accountlens.jobs import all_jobs, equivalent_sql, parameters
+from tests.comparing import assert_same_rows, physical_plan, run_sql, settings
 
 JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
 
@@ -34,7 +35,7 @@ def started_jobs(request, spark):
 
     def run(name):
         result = JOBS[name](spark, folder)
-        return result.columns, result.collect()
+        return result, result.collect()
 
     with settings(spark, SESSION_SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
         yield folder, {name: pool.submit(run, name) for name in selected}
@@ -44,8 +45,16 @@ def started_jobs(request, spark):
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_its_sql(started_jobs, name):
     folder, outcomes = started_jobs
-    columns, rows = outcomes[name].result()
+    result, rows = outcomes[name].result()
     expected_columns, expected_rows = run_sql(folder, equivalent_sql(JOBS[name]))
     assert expected_rows
-    assert columns == expected_columns
+    assert result.columns == expected_columns
     assert_same_rows(rows, expected_rows)
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if "target" not in parameters(JOBS[name])])
+def test_report_joins_on_keys_and_keeps_rows_in_the_jvm(started_jobs, name):
+    _, outcomes = started_jobs
+    result, _ = outcomes[name].result()
+    plan = physical_plan(result)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|ExistingRDD", plan)

@@ -64,7 +64,7 @@ def test_null_safe_join_matches_null_keys(spark, dimension):
 
 
 def test_rows_are_numbered_without_gaps_across_slices(spark):
-    ids = random.Random(1).sample(range(-10**12, 10**12), 500)
+    ids = random.Random(1).sample(range(-(10**12), 10**12), 500)
     numbered = number_rows(frame(spark, zip(ids), "id bigint"), F.desc("id"), name="n")
     assert column(numbered, "id", by="n") == dict(enumerate(sorted(ids, reverse=True), 1))
 

@@ -1,20 +1,13 @@
 """Plans keep the shape they need when no table is small."""
 
-import re
-
 import pytest
 
-from accountlens.jobs import all_jobs, parameters, required_parameters
+from accountlens import Tables
+from accountlens.ml.cross_sell_features import PairFeatures, cross_sell_account_features
 from accountlens.reports.signals import signal_open_cases
 from accountlens.transcripts.captions import transcript_lines_parse
 from tests.comparing import physical_plan, settings
 
-READ_ONLY_JOBS = [
-    job
-    for job in all_jobs().values()
-    if "target" not in parameters(job) and not required_parameters(job)
-]
-
 
 @pytest.fixture(autouse=True)
 def nothing_is_small(spark):
@@ -26,12 +19,6 @@ def nothing_is_small(spark):
         yield
 
 
-@pytest.mark.parametrize("job", READ_ONLY_JOBS)
-def test_joins_have_keys_and_rows_stay_in_the_jvm(spark, tiny_dir, job):
-    plan = physical_plan(job(spark, tiny_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|ExistingRDD", plan)
-
-
 def test_flagship_pushes_filters_and_columns_into_the_scans(spark, tiny_dir):
     plan = physical_plan(signal_open_cases(spark, tiny_dir))
     assert "GreaterThanOrEqual(observation_date,2026-05-02)" in plan
@@ -41,3 +28,13 @@ def test_flagship_pushes_filters_and_columns_into_the_scans(spark, tiny_dir):
 
 def test_captions_are_parsed_without_a_shuffle(spark, tiny_dir):
     assert "Exchange" not in physical_plan(transcript_lines_parse(spark, tiny_dir))
+
+
+def test_account_product_pairs_are_never_shuffled(spark, tiny_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):
+        pairs = PairFeatures(Tables.in_folder(spark, tiny_dir))
+        candidates = pairs.candidates(cross_sell_account_features(spark, tiny_dir))
+    plan = physical_plan(candidates)
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert "SortMergeJoin" in plan and "NestedLoopJoin" not in plan
+    assert not any("candidate_sku" in shuffle for shuffle in shuffles)

@@ -155,3 +155,15 @@ def test_a_call_delivered_again_is_indexed_once_and_can_be_searched(spark, tmp_p
         vocabulary = stream_transcript_index(spark, source, target)
         assert vocabulary.collect() == [("a", 1, 2, uploaded)]
     assert search_transcripts(spark, source, target, text="a").first().account_name == "Oak"
+
+
+def test_uploaded_text_files_are_indexed_as_they_come(spark, tmp_path):
+    uploads, target = tmp_path / "uploads", tmp_path / "target"
+    (uploads / "june").mkdir(parents=True)
+    # These two calls are made up for the test.
+    for name, text in {"Oak Inc_2026-06-01.txt": "Zoë", "Elm_2026-06-02.txt": "ZOË\nlate"}.items():
+        (uploads / "june" / name).write_bytes(text.encode())
+        vocabulary = stream_transcript_index(spark, uploads, target, from_text_files=True)
+    assert column(vocabulary, "files", by="term") == {"zoë": 2, "late": 1}
+    best = search_transcripts(spark, uploads, target, text="zoë").first()
+    assert (best.file_path, best.call_date) == ("june/Oak Inc_2026-06-01.txt", date(2026, 6, 1))
