@@ -21,7 +21,8 @@ def caption_lines(files: DataFrame) -> DataFrame:
     A file is cut into cues, each a timing line and what follows it, so the timing reaches its lines
     within the file's own row: there is no window and no shuffle.
     """
-    spoken = F.flatten(F.transform(F.split("content", _BEFORE_TIMING_LINE), _spoken_lines))
+    cues = F.transform(F.split("content", _BEFORE_TIMING_LINE), _parse_cue)
+    spoken = F.flatten(F.transform(cues, _timed_lines))
     lines = files.select("file_path", F.posexplode(spoken).alias("index", "spoken"))
     line, timing = F.col("spoken.line"), F.col("spoken.timing")
     colon = F.instr(line, ":")
@@ -41,15 +42,20 @@ def transcript_lines_parse(spark: SparkSession, source: Source) -> DataFrame:
     return caption_lines(open_tables(spark, source).call_files)
 
 
-def _spoken_lines(cue: Column) -> Column:
-    """A cue's lines of speech, each with the cue's timing line if that is well formed."""
+def _parse_cue(cue: Column) -> Column:
+    """A cue's ``lines`` of speech, and its ``timing`` line if that is well formed."""
     opening = _strip(F.substring_index(cue, "\n", 1))
     timing = F.when(opening.rlike(_TIMING), opening)
     lines = F.filter(
         F.transform(F.split(cue, "\n"), _strip),
         lambda line: ~line.isin("", _HEADER) & ~line.contains(_ARROW),
     )
-    return F.transform(lines, lambda line: F.struct(timing.alias("timing"), line.alias("line")))
+    return F.struct(timing.alias("timing"), lines.alias("lines"))
+
+
+def _timed_lines(cue: Column) -> Column:
+    timing = cue["timing"].alias("timing")
+    return F.transform(cue["lines"], lambda line: F.struct(timing, line.alias("line")))
 
 
 def _strip(text: Column) -> Column:

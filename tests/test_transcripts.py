@@ -87,6 +87,12 @@ def test_caption_lines_take_the_nearest_timing_above(spark, make_source):
     assert_same_rows(parsed, [(path, *line) for path in ("lf", "crlf") for line in expected])
 
 
+def test_a_long_cue_is_parsed_to_its_last_line(spark, make_source):
+    content = "x" * 200_000 + "".join(f"\nBo: line {number}" for number in range(100_000))
+    lines = transcript_lines_parse(spark, make_source(call_files=call_files({"long": content})))
+    assert lines.tail(1) == [("long", 100_001, None, None, "Bo", "line 99999")]
+
+
 @pytest.mark.parametrize("job", [transcript_lines_parse, transcript_source_build])
 def test_randomly_garbled_files_parse_as_in_sql(spark, make_source, job):
     draw = random.Random(11)
