@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accountlens.operators.joins import lookup
-from accountlens.operators.unions import union_all
 from accountlens.sources.scratch import materialize
 
 
@@ -18,13 +17,11 @@ def find_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     takes about log2(n) passes. While any node with a root is unfinished, the one nearest to its
     root finishes in the next pass; a pass that finishes none proves that only cycles remain.
     """
-    latest = materialize(_first_links(nodes, key, parent))
-    finished = [latest.where("at_root")]
-    while _worth_another_pass(latest):
-        climbing = latest.where(~F.col("at_root"))
-        latest = materialize(_jump(climbing, union_all([climbing, *finished])))
-        finished.append(latest.where("at_root"))
-    return union_all(finished).select(
+    links = materialize(_first_links(nodes, key, parent))
+    unfinished_before = None
+    while (unfinished := links.where(~F.col("at_root")).count()) not in (0, unfinished_before):
+        links, unfinished_before = materialize(_jump(links)), unfinished
+    return links.where("at_root").select(
         F.col("node").alias(key), F.col("ancestor").alias("root"), "depth"
     )
 
@@ -41,21 +38,13 @@ def _first_links(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     )
 
 
-def _jump(climbing: DataFrame, all_nodes: DataFrame) -> DataFrame:
-    ancestors = all_nodes.select(
-        F.col("node").alias("ancestor"),
-        F.col("ancestor").alias("next_ancestor"),
-        F.col("depth").alias("further"),
-        "at_root",
-    )
-    return lookup(climbing.drop("at_root"), ancestors, "ancestor", "inner").select(
+def _jump(links: DataFrame) -> DataFrame:
+    climbing = links.where(~F.col("at_root")).drop("at_root")
+    ancestors = links.withColumnsRenamed({"ancestor": "next_ancestor", "depth": "further"})
+    jumped = lookup(climbing, ancestors.withColumnRenamed("node", "ancestor"), "ancestor").select(
         "node",
         F.col("next_ancestor").alias("ancestor"),
         (F.col("depth") + F.col("further")).alias("depth"),
         "at_root",
     )
-
-
-def _worth_another_pass(latest: DataFrame) -> bool:
-    """Whether the last pass finished some nodes but not all."""
-    return bool(latest.agg(F.bool_or("at_root") & ~F.bool_and("at_root")).first()[0])
+    return links.where("at_root").unionByName(jumped)
