@@ -1,6 +1,7 @@
 """Report behaviour that their SQL does not cover: parameters, estimates and the catalogue."""
 
 from datetime import date, datetime, timedelta
+from inspect import isfunction
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from accountlens import Tables, TableStore
 from accountlens.config import DEFAULT_AS_OF
 from accountlens.jobs import equivalent_sql
-from accountlens.reports import alerts, case_volume, install_base, revenue, signals, usage
+from accountlens.reports import alerts, case_volume, install_base, signals, usage
 from accountlens.reports.catalogue import CATALOGUE, analyst_catalogue_run
 from accountlens.reports.service_levels import close_time_percentiles
 from tests.comparing import assert_matches_sql, assert_same_rows, column, run_sql
@@ -102,8 +103,20 @@ def test_catalogue_writes_every_report_for_the_as_of_date(spark, tiny_dir, tmp_p
     gaps = usage.telemetry_gaps(spark, tiny_dir, as_of=as_of).collect()
     assert len(gaps) > usage.telemetry_gaps(spark, tiny_dir).count()
     assert_same_rows(store.read("telemetry_gaps").collect(), gaps)
-    costliest = f"""
-        SELECT row_number() OVER (ORDER BY cost_pct_of_arr DESC, account_id) AS rank, *
-        FROM ({equivalent_sql(revenue.support_cost_vs_arr)}) QUALIFY rank <= 20
-    """
-    assert_matches_sql(store.read("costliest_accounts"), tiny_dir, costliest)
+
+
+def test_every_catalogue_report_is_the_stated_part_of_its_sql(spark, rough_dir, tmp_path):
+    analyst_catalogue_run(spark, rough_dir, tmp_path)
+    reports = [report for topic in CATALOGUE.values() for report in topic]
+    with_sql = [each for each in reports if isfunction(each.job) and equivalent_sql(each.job)]
+    assert len(with_sql) == 66
+    for report in with_sql:
+        columns = ", ".join(report.columns)
+        sql = f"SELECT {columns} FROM ({equivalent_sql(report.job)}) WHERE {report.where}"
+        if report.leading:
+            rank = f"row_number() OVER (ORDER BY {report.leading} DESC, whole_row)"
+            sql = f"SELECT {rank} AS rank, * FROM ({sql}) whole_row QUALIFY rank <= {report.limit}"
+        written = run_sql(rough_dir, f"FROM '{tmp_path / report.name}/*.parquet'")
+        expected = run_sql(rough_dir, sql)
+        assert written[0] == expected[0]
+        assert_same_rows(written[1], expected[1])
