@@ -25,7 +25,7 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if input_bytes(dimension) <= broadcast_limit(dimension.sparkSession):
         return rows.join(F.broadcast(dimension), keys, how)
-    return salted_join(rows, dimension, keys, how)
+    return salted_join(rows, dimension, keys, how, rows_per_split=ROWS_PER_SPLIT)
 
 
 def salted_join(
@@ -33,7 +33,8 @@ def salted_join(
     dimension: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    rows_per_split: int = ROWS_PER_SPLIT,
+    *,
+    rows_per_split: int,
 ) -> DataFrame:
     """A shuffle join that deals the rows of each hot key, null included, over many tasks.
 
