@@ -3,21 +3,24 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = ("builds", "ml", "plans", "reports", "sources", "streaming", "sync", "transcripts")
+
 
 @cache
 def all_jobs() -> dict[str, Job]:
     """Every public function whose parameters begin with ``spark, source``."""
     jobs = {}
-    for module in pkgutil.walk_packages([str(Path(__file__).parent)], f"{__package__}."):
-        for name, function in inspect.getmembers(importlib.import_module(module.name), _is_job):
+    for module in _job_modules():
+        for name, function in inspect.getmembers(module, _is_job):
             if jobs.setdefault(name, function) is not function:
                 raise ValueError(f"two jobs are called {name}")
     return jobs
@@ -47,6 +50,12 @@ def equivalent_sql(job: Job) -> str | None:
     return path.read_text(encoding="utf-8") if path.exists() else None
 
 
+def _job_modules() -> Iterator[ModuleType]:
+    for package in JOB_PACKAGES:
+        for module in pkgutil.iter_modules([str(Path(__file__).parent / package)]):
+            yield importlib.import_module(f"{__package__}.{package}.{module.name}")
+
+
 def _is_job(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False

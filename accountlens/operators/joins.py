@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountlens.sources.jvm import broadcast_limit, input_bytes
+from accountlens.sources.jvm import broadcast_limit, input_bytes, is_plain_scan
 
 ROWS_PER_SPLIT = 10_000
 MAX_SPLITS = 4096
@@ -18,13 +18,19 @@ def lookup(
 ) -> DataFrame:
     """Join many rows to a dimension that has one row, or a few, per key.
 
-    A dimension whose input files fit the session's broadcast threshold is broadcast; any other goes
-    through :func:`salted_join`. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. A dimension
-    that is larger than its inputs, as after an explode, must be materialized first.
+    A dimension whose input files fit the session's broadcast threshold is broadcast. A larger one
+    that is a stored table is joined plainly: adaptive execution splits the hot keys of such a join,
+    and ``rows`` is computed once. Any other goes through :func:`salted_join`.
+
+    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. A dimension that is larger than its inputs,
+    as after an explode, must be materialized first.
     """
+    spark = dimension.sparkSession
     keys = [on] if isinstance(on, str) else list(on)
-    if input_bytes(dimension) <= broadcast_limit(dimension.sparkSession):
+    if input_bytes(dimension) <= broadcast_limit(spark):
         return rows.join(F.broadcast(dimension), keys, how)
+    if is_plain_scan(dimension) and _splits_skewed_joins(spark):
+        return rows.join(dimension, keys, how)
     return salted_join(rows, dimension, keys, how, rows_per_split=ROWS_PER_SPLIT)
 
 
@@ -79,3 +85,8 @@ def attach(base: DataFrame, *summaries: DataFrame, on: str = "account_id") -> Da
     Summarising each table before joining keeps rows from multiplying and leaves no hot key.
     """
     return reduce(lambda joined, summary: joined.join(summary, on, "left"), summaries, base)
+
+
+def _splits_skewed_joins(spark: SparkSession) -> bool:
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    return all(spark.conf.get(switch).lower() == "true" for switch in switches)

@@ -1,6 +1,8 @@
 """The few questions that PySpark has no Python call for. No other module touches the JVM."""
 
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +25,18 @@ def full_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name below ``parent``, and remove it when the block ends."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def empty_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
     """The path and modification time, in milliseconds, of each empty file below a folder."""
     file_system, location = _locate(spark, folder)
@@ -45,6 +59,14 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether a DataFrame only picks rows and columns from one stored table."""
+    step = rows._jdf.queryExecution().analyzed()
+    while step.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        step = step.child()
+    return step.nodeName() == "LogicalRelation"
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is off."""
     return spark._jconf.autoBroadcastJoinThreshold()

@@ -2,14 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from accountlens.sources.jvm import temporary_folder
+
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new path below the shared folder that the cluster names in ``spark.checkpoint.dir``."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark).rstrip('/')}/accountlens-{application}/{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -17,10 +22,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, computes a shared input once, and gives later joins its true size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[Keep]:
+    """A function like :func:`materialize` whose tables are removed when the block ends.
+
+    Whatever is needed afterwards must be written elsewhere before then.
+    """
+    with temporary_folder(spark, _application_folder(spark)) as folder:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -29,6 +41,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark).rstrip('/')}/accountlens-{spark.sparkContext.applicationId}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder. A local session that has none is given one."""
     context = spark.sparkContext

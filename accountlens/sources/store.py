@@ -49,7 +49,9 @@ class TableStore:
             schema = StructType.fromDDL(schema)
         if not self.exists(name):
             return self.spark.read.schema(schema).parquet().limit(0)
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+        # Spark moves partition columns to the end; this moves them back.
+        quoted = ["`" + column.replace("`", "``") + "`" for column in schema.names]
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*quoted)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make the rows the table's whole content, and return them as read back.

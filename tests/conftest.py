@@ -9,6 +9,12 @@ from accountlens import build_session
 from tests.datasets import write_rough_copy, write_tables
 
 
+def samples(size: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / size
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -23,12 +29,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    return samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
