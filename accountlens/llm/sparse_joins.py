@@ -1,0 +1,51 @@
+"""Joins in which few rows of a huge table find a partner, so that most need not be shuffled."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from accountlens.llm.corpus import document_key
+from accountlens.operators.joins import lookup
+
+# A Bloom filter has at most 2 ** BLOCK_BITS rows of two longs, however many keys go into it.
+BLOCK_BITS = 19
+
+
+def might_match(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows that have a partner in ``keys``, and some that have none, without a shuffle.
+
+    The keys are folded into a blocked Bloom filter of bounded size, which is broadcast. Beyond some
+    ten million keys it lets most rows pass; an exact join must always follow.
+    """
+    return _through_filter(rows, keys, on, "semi")
+
+
+def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Left-join documents to a stored table that has one row per ``doc`` key, for a few of them.
+
+    Returns the documents that surely have no finding, as they came, and all others as ``doc``,
+    ``row`` (a struct of their columns) and the columns of their finding, if any.
+    """
+    keyed = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
+    untouched = _through_filter(keyed, findings, ["doc"], "anti").select("row.*")
+    return untouched, lookup(might_match(keyed, findings, ["doc"]), findings, "doc")
+
+
+def _through_filter(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    block = F.shiftrightunsigned("_hash", 64 - BLOCK_BITS)
+    mask = _bit(0).bitwiseOR(_bit(6)).bitwiseOR(_bit(12))
+    blocks = (
+        keys.select(F.xxhash64(*on).alias("_hash"))
+        .groupBy(block.alias("_block"))
+        .agg(F.bit_or(mask).alias("_bits"))
+    )
+    is_set = (block == F.col("_block")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    hashed = rows.withColumn("_hash", F.xxhash64(*on))
+    return hashed.join(F.broadcast(blocks), is_set, how).drop("_hash")
+
+
+def _bit(offset: int) -> Column:
+    """A long with one bit set, chosen by six bits of the hash."""
+    place = F.shiftrightunsigned("_hash", offset).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)

@@ -1,0 +1,22 @@
+"""The Bloom filter never loses a row, however full it is."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from accountlens.llm import sparse_joins
+from accountlens.llm.corpus import document_key
+
+
+def test_rows_without_a_partner_are_held_back(spark):
+    passed = sparse_joins.might_match(spark.range(100_000), spark.range(0, 100_000, 100), ["id"])
+    assert passed.where("id % 100 = 0").count() == 1000 > passed.count() - 10
+
+
+@pytest.mark.parametrize("block_bits", [1, 3, 19])
+def test_every_document_comes_out_once(make_docs, monkeypatch, block_bits):
+    monkeypatch.setattr(sparse_joins, "BLOCK_BITS", block_bits)
+    docs = make_docs([(n, None) for n in range(1000)])
+    findings = docs.where("doc_id < 200").select(document_key().alias("doc"), F.lit(1).alias("mark"))
+    untouched, joined = sparse_joins.with_findings(docs, findings)
+    assert untouched.count() + joined.count() == 1000
+    assert joined.where("mark = 1 AND row.doc_id < 200").count() == 200
