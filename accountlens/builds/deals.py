@@ -13,6 +13,7 @@ from accountlens.functions.timing import in_last_days
 from accountlens.operators.accounts import with_known_account
 from accountlens.operators.joins import lookup
 from accountlens.operators.ranking import number_rows
+from accountlens.sources.scratch import releases_scratch
 from accountlens.sources.store import TableStore, Target
 from accountlens.sources.tables import Source, Tables, open_tables
 
@@ -118,6 +119,7 @@ def weekly_deal_snapshots(
     return TableStore(spark, target).replace(DEAL_SNAPSHOTS, rows)
 
 
+@releases_scratch
 def quotes_build(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Write ``quotes``: a consecutively numbered quote for each proposed or ended deal."""
     return TableStore(spark, target).replace(QUOTES, quotes(open_tables(spark, source)))

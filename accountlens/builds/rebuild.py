@@ -9,10 +9,12 @@ from accountlens.builds import assets, deals, support, teams, territories
 from accountlens.concurrency import run_concurrently
 from accountlens.config import DEFAULT_AS_OF
 from accountlens.sources.census import row_counts
+from accountlens.sources.scratch import releases_scratch
 from accountlens.sources.store import TableStore, Target
 from accountlens.sources.tables import Source, open_tables
 
 
+@releases_scratch
 def derived_tables_rebuild(
     spark: SparkSession, source: Source, target: Target = None, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from accountlens.functions.timing import month_of
 from accountlens.operators.accounts import with_known_account, with_staff_names
 from accountlens.operators.joins import lookup
 from accountlens.operators.ranking import number_rows
+from accountlens.sources.scratch import releases_scratch
 from accountlens.sources.store import TableStore, Target
 from accountlens.sources.tables import Source, Tables, open_tables
 
@@ -91,6 +92,7 @@ def case_flat_rebuild(
     return TableStore(spark, target).replace(CASE_FLAT, rows)
 
 
+@releases_scratch
 def rma_orders_build(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Write ``rma_orders``: a consecutively numbered return order for each hardware case."""
     return TableStore(spark, target).replace(RMA_ORDERS, rma_orders(open_tables(spark, source)))

@@ -7,6 +7,7 @@ from accountlens.functions.text import compose, hash_bucket, serial_code
 from accountlens.operators.accounts import covered_accounts
 from accountlens.operators.joins import lookup
 from accountlens.operators.ranking import number_rows, number_within
+from accountlens.sources.scratch import releases_scratch
 from accountlens.sources.store import TableStore, Target
 from accountlens.sources.tables import Source, Tables, open_tables
 
@@ -61,6 +62,7 @@ def with_territory_codes(accounts: DataFrame) -> DataFrame:
     )
 
 
+@releases_scratch
 def territory_hierarchy_build(
     spark: SparkSession, source: Source, target: Target = None
 ) -> DataFrame:
@@ -78,8 +80,9 @@ def territory_access_build(spark: SparkSession, source: Source, target: Target =
 def territory_code_update(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Spread each region's stored accounts evenly over five territories, and return the codes.
 
-    The target's ``accounts`` table is updated; it starts as a copy of the source's.
+    The target's ``accounts`` table is brought up to the source's, so new accounts get codes too.
+    An account's codes follow from its id and region alone, and so stay the same from run to run.
     """
     accounts = open_tables(spark, source).accounts
-    updated = TableStore(spark, target).update("accounts", with_territory_codes, initial=accounts)
+    updated = TableStore(spark, target).replace("accounts", with_territory_codes(accounts))
     return updated.select("account_id", "account_name", "region", *TERRITORY_CODES)

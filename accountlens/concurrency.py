@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,11 +19,14 @@ def run_concurrently(
 ) -> list[Result]:
     """Apply ``action`` to every item and return the results in the items' order.
 
-    The threads inherit the caller's job group, so cancelling it cancels them. If an action fails,
-    the others still finish before the first error is raised.
+    The threads inherit the caller's scratch folder and job group, so cancelling it cancels them.
+    If an action fails, the others still finish before the first error is raised.
     """
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
     return [future.result() for future in futures]
 
 

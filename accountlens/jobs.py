@@ -46,7 +46,7 @@ def equivalent_sql(job: Job) -> str | None:
 
     It lies in the ``sql`` folder beside the job's module, and the tests compare the two.
     """
-    path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
+    path = Path(inspect.getfile(inspect.unwrap(job))).parent / "sql" / f"{job.__name__}.sql"
     return path.read_text(encoding="utf-8") if path.exists() else None
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accountlens.operators.joins import lookup
-from accountlens.sources.scratch import materialize
+from accountlens.sources.scratch import intermediates, materialize
 
 
 def find_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
@@ -15,15 +15,21 @@ def find_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
 
     Each pass lets every unfinished node jump to its ancestor's ancestor, so a chain of n links
     takes about log2(n) passes. While any node with a root is unfinished, the one nearest to its
-    root finishes in the next pass; a pass that finishes none proves that only cycles remain.
+    root finishes in the next pass; a pass that finishes none proves that only cycles remain. A
+    pass writes only the nodes that were still climbing.
     """
-    links = materialize(_first_links(nodes, key, parent))
-    unfinished_before = None
-    while (unfinished := links.where(~F.col("at_root")).count()) not in (0, unfinished_before):
-        links, unfinished_before = materialize(_jump(links)), unfinished
-    return links.where("at_root").select(
-        F.col("node").alias(key), F.col("ancestor").alias("root"), "depth"
-    )
+    with intermediates(nodes.sparkSession) as keep:
+        links = keep(_first_links(nodes, key, parent))
+        finished, unfinished_before = links.where("at_root"), None
+        while True:
+            climbing = links.where(~F.col("at_root"))
+            unfinished = climbing.count()
+            if unfinished in (0, unfinished_before):
+                break
+            links, unfinished_before = keep(_jump(climbing, finished)), unfinished
+            finished = finished.unionByName(links.where("at_root"))
+        roots = finished.select(F.col("node").alias(key), F.col("ancestor").alias("root"), "depth")
+        return materialize(roots)
 
 
 def _first_links(nodes: DataFrame, key: str, parent: str) -> DataFrame:
@@ -38,13 +44,16 @@ def _first_links(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     )
 
 
-def _jump(links: DataFrame) -> DataFrame:
-    climbing = links.where(~F.col("at_root")).drop("at_root")
-    ancestors = links.withColumnsRenamed({"ancestor": "next_ancestor", "depth": "further"})
-    jumped = lookup(climbing, ancestors.withColumnRenamed("node", "ancestor"), "ancestor").select(
+def _jump(climbing: DataFrame, finished: DataFrame) -> DataFrame:
+    ancestors = climbing.unionByName(finished).select(
+        F.col("node").alias("ancestor"),
+        F.col("ancestor").alias("next_ancestor"),
+        F.col("depth").alias("further"),
+        "at_root",
+    )
+    return lookup(climbing.drop("at_root"), ancestors, "ancestor").select(
         "node",
         F.col("next_ancestor").alias("ancestor"),
         (F.col("depth") + F.col("further")).alias("depth"),
         "at_root",
     )
-    return links.where("at_root").unionByName(jumped)

@@ -22,8 +22,8 @@ def lookup(
     that is a stored table is joined plainly: adaptive execution splits the hot keys of such a join,
     and ``rows`` is computed once. Any other goes through :func:`salted_join`.
 
-    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. A dimension that is larger than its inputs,
-    as after an explode, must be materialized first.
+    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. A dimension that is larger than its
+    inputs, as after an explode, must be materialized first.
     """
     spark = dimension.sparkSession
     keys = [on] if isinstance(on, str) else list(on)
@@ -79,7 +79,7 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def attach(base: DataFrame, *summaries: DataFrame, on: str = "account_id") -> DataFrame:
+def attach(base: DataFrame, *summaries: DataFrame, on: str | list[str] = "account_id") -> DataFrame:
     """Left-join summaries that, like ``base``, have about one row per key.
 
     Summarising each table before joining keeps rows from multiplying and leaves no hot key.

@@ -29,7 +29,7 @@ from accountlens.reports import (
     usage,
 )
 from accountlens.sources.literals import literal_rows
-from accountlens.sources.scratch import materialize
+from accountlens.sources.scratch import materialize, releases_scratch
 from accountlens.sources.store import TableStore, Target
 from accountlens.sources.tables import Source, open_tables
 
@@ -215,6 +215,7 @@ CATALOGUE = {
 }
 
 
+@releases_scratch
 def analyst_catalogue_run(
     spark: SparkSession, source: Source, target: Target = None, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

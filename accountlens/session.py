@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accountlens.functions.numbers import or_zero
+from accountlens.operators.bloom import might_match
 from accountlens.operators.unions import labelled_union
 from accountlens.sources.schemas import TABLE_NAMES
 from accountlens.sources.tables import Source, open_tables
@@ -40,8 +42,13 @@ def _actual_and_expected(rows: DataFrame, announced: int | None) -> DataFrame:
         return rows.agg(
             F.count("*").alias("actual_rows"), F.lit(announced).cast("long").alias("expected_rows")
         )
-    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    return copies.agg(
-        F.coalesce(F.sum("copies"), F.lit(0)).alias("actual_rows"),
-        F.count("*").alias("expected_rows"),
-    )
+    surplus = _repeated_rows(rows).agg(or_zero(F.sum(F.col("count") - 1))).scalar()
+    actual = rows.agg(F.count("*").alias("actual_rows"))
+    return actual.withColumn("expected_rows", F.col("actual_rows") - surplus)
+
+
+def _repeated_rows(rows: DataFrame) -> DataFrame:
+    """The ``count`` of each row that may occur twice. Of all others, only a hash is shuffled."""
+    hashed = rows.withColumn("_digest", F.xxhash64(*rows.columns))
+    repeated = hashed.groupBy("_digest").count().where(F.col("count") > 1)
+    return might_match(hashed, repeated, ["_digest"]).groupBy(*rows.columns).count()

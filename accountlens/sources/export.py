@@ -18,12 +18,14 @@ def export_tables_to_folders(
     """Write each table to a Parquet folder of its name, replacing an earlier export.
 
     Returns the row and null counts of every column as read back, for the receiver to check.
-    The target can be used as the ``source`` of any other job.
+    The target can be used as the ``source`` of any other job. An export that would overwrite one
+    of its own tables is refused before anything is written.
     """
     tables = open_tables(spark, source)
     store = TableStore(spark, target)
     if tables is not source and full_path(spark, str(source)) == full_path(spark, store.folder):
         raise ValueError("an export into its own source folder would overwrite the tables")
+    store.require_apart(TABLE_NAMES, [tables[name] for name in TABLE_NAMES])
 
     def export(name: str) -> DataFrame:
         return _column_counts(store.replace(name, tables[name]))

@@ -1,9 +1,11 @@
 """The few questions that PySpark has no Python call for. No other module touches the JVM."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -37,17 +39,21 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def empty_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
-    """The path and modification time, in milliseconds, of each empty file below a folder."""
-    file_system, location = _locate(spark, folder)
-    listing = file_system.listStatusIterator(location)
-    while listing.hasNext():
-        entry = listing.next()
-        if entry.isDirectory():
-            if _is_visible(entry):
-                yield from empty_files(spark, entry.getPath().toString())
-        elif entry.getLen() == 0 and _is_visible(entry):
-            yield entry.getPath().toString(), entry.getModificationTime()
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob. Each costs a call, so there should be few."""
+    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or ()]
+
+
+def input_locations(rows: DataFrame) -> list[str]:
+    """The full paths from which the stored tables behind a DataFrame were opened."""
+    locations = []
+    for leaf in _leaves(rows):
+        if leaf.nodeName() == "LogicalRelation":
+            if leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+                locations += leaf.relation().location().rootPaths().mkString("\n").splitlines()
+    return locations
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -55,8 +61,7 @@ def input_bytes(rows: DataFrame) -> int:
 
     Inputs of unknown size count as huge.
     """
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
+    return sum(int(str(leaf.stats().sizeInBytes())) for leaf in _leaves(rows))
 
 
 def is_plain_scan(rows: DataFrame) -> bool:
@@ -72,11 +77,22 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
+def first_trees(
+    spark: SparkSession, model: GBTClassificationModel, count: int
+) -> GBTClassificationModel:
+    """A boosted model as it was after ``count`` trees."""
+    whole = model._java_obj
+    part = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        whole.uid(), whole.trees()[:count], whole.treeWeights()[:count]
+    )
+    return GBTClassificationModel(part)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _is_visible(entry) -> bool:
-    """Whether Spark would read the entry; it skips markers such as ``_SUCCESS``."""
-    return not entry.getPath().getName().startswith(("_", "."))
+def _leaves(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(number) for number in range(leaves.size())]

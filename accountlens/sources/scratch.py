@@ -4,6 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,8 @@ from accountlens.sources.jvm import temporary_folder
 
 Keep = Callable[[DataFrame], DataFrame]
 
+_running_job: ContextVar[Keep | None] = ContextVar("running_job", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new path below the shared folder that the cluster names in ``spark.checkpoint.dir``."""
@@ -20,9 +24,26 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to a scratch table and read them back.
 
-    This cuts the lineage, computes a shared input once, and gives later joins its true size.
+    This cuts the lineage, computes a shared input once, and gives later joins its true size. The
+    table lasts until a job marked :func:`releases_scratch` returns; outside one, it stays.
     """
-    return _written(rows, scratch_folder(rows.sparkSession))
+    keep = _running_job.get()
+    return keep(rows) if keep else _written(rows, scratch_folder(rows.sparkSession))
+
+
+def releases_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a job whose result is read from its target, so that its scratch tables can go."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with intermediates(spark) as keep:
+            outer = _running_job.set(keep)
+            try:
+                return job(spark, *arguments, **options)
+            finally:
+                _running_job.reset(outer)
+
+    return run
 
 
 @contextmanager

@@ -2,12 +2,12 @@
 
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from accountlens.sources.jvm import full_path, path_exists
+from accountlens.sources.jvm import full_path, input_locations, path_exists
 from accountlens.sources.scratch import scratch_folder
 from accountlens.sources.tables import Folder
 
@@ -56,11 +56,21 @@ class TableStore:
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make the rows the table's whole content, and return them as read back.
 
-        Repeating the call, also after a stop halfway, leaves the same table.
+        Repeating the call, also after a stop halfway, leaves the same table. Rows that are read
+        from the table itself are refused; :meth:`update` is for those.
         """
+        self.require_apart([name], [rows])
         self._overwrite(name, rows, partition_by, "static")
         return self.read(name, rows.schema)
 
+    def require_apart(self, names: Iterable[str], inputs: Iterable[DataFrame]) -> None:
+        """Raise ``ValueError`` if replacing one of these tables would destroy one of the inputs."""
+        sources = [f"{location}/" for rows in inputs for location in input_locations(rows)]
+        for name in names:
+            table = f"{full_path(self.spark, self.path(name))}/"
+            if any(source.startswith(table) for source in sources):
+                raise ValueError(f"writing {self.path(name)} would overwrite its own source")
+
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions in which the rows fall, and leave the others alone."""
         self._overwrite(name, rows, partition_by, "dynamic")

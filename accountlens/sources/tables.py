@@ -14,10 +14,15 @@ Folder = str | os.PathLike
 
 
 class Tables:
-    """The source tables as DataFrames, opened on first use: ``tables.accounts`` and so on."""
+    """The source tables as DataFrames, opened on first use: ``tables.accounts`` and so on.
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    Where they are one user's view, ``shared`` is the whole from which they were cut. Models and
+    indexes that serve everyone are built from that.
+    """
+
+    def __init__(self, open_table: Callable[[str], DataFrame], shared: "Tables | None" = None):
         self._open_table = cache(open_table)
+        self.shared = shared or self
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: Folder) -> "Tables":
@@ -36,7 +41,10 @@ class Tables:
 
     def replacing(self, **replacements: DataFrame) -> "Tables":
         """The same tables, with the named ones swapped for other rows."""
-        return Tables(lambda name: replacements[name] if name in replacements else self[name])
+        return Tables(
+            lambda name: replacements[name] if name in replacements else self[name],
+            shared=None if self.shared is self else self.shared,
+        )
 
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""

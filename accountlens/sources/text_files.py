@@ -1,12 +1,18 @@
 """Read a folder of text files as a table with one row per file."""
 
 import os
+from collections.abc import Iterator
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountlens.sources.jvm import empty_files, full_path
+from accountlens.operators.unions import union_all
+from accountlens.sources.jvm import full_path
 from accountlens.sources.literals import literal_rows
+from accountlens.sources.scratch import materialize
 from accountlens.sources.tables import Folder, file_stream
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -20,17 +26,7 @@ def read_text_files(spark: SparkSession, folder: Folder) -> DataFrame:
     """
     folder = full_path(spark, os.fspath(folder))
     filled = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    empty = literal_rows(
-        spark,
-        ({"path": path, "millis": millis} for path, millis in empty_files(spark, folder)),
-        "path string, millis bigint",
-    ).select(
-        "path",
-        F.timestamp_millis("millis").alias("modificationTime"),
-        F.lit(0).alias("length"),
-        F.lit(b"").alias("content"),
-    )
-    return _as_call_files(filled.unionByName(empty), folder)
+    return _as_call_files(filled.unionByName(_empty_files(spark, folder)), folder)
 
 
 def arriving_text_files(
@@ -42,6 +38,40 @@ def arriving_text_files(
     return _as_call_files(reader.load(folder, recursiveFileLookup=True), folder)
 
 
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """List the folders level by level, each in a task. Nothing of it passes through the driver."""
+
+    # Defined in here, it travels with the tasks, and executors need not have this package.
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parent in (path for batch in batches for path in batch["path"].to_pylist()):
+            file_system, path = FileSystem.from_uri(quote(parent, ":/@").replace("s3a:", "s3:", 1))
+            entries = [
+                {
+                    "path": f"{parent}/{entry.base_name}",
+                    "is_file": entry.is_file,
+                    "millis": (entry.mtime_ns or 0) // 1_000_000,
+                }
+                for entry in file_system.get_file_info(FileSelector(path))
+                if not entry.size and not entry.base_name.startswith(("_", "."))
+            ]
+            if entries:
+                yield pa.RecordBatch.from_pylist(entries)
+
+    folders, levels = literal_rows(spark, [{"path": folder}], "path string"), []
+    while count := folders.count():
+        tasks = folders.repartition(min(count, spark.sparkContext.defaultParallelism))
+        listed = tasks.mapInArrow(list_folders, "path string, is_file boolean, millis bigint")
+        levels.append(materialize(listed))
+        folders = levels[-1].where(~F.col("is_file")).select("path")
+    files = union_all(levels).where("is_file")
+    return files.select(
+        "path",
+        F.timestamp_millis("millis").alias("modificationTime"),
+        F.lit(0).alias("length"),
+        F.lit(b"").alias("content"),
+    )
+
+
 def _as_call_files(files: DataFrame, folder: str) -> DataFrame:
     return files.select(
         F.substr("path", F.lit(len(folder) + 2)).alias("file_path"),

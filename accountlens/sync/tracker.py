@@ -10,12 +10,13 @@ from accountlens.config import DEFAULT_AS_OF
 from accountlens.functions import cases
 from accountlens.functions.text import render
 from accountlens.operators.accounts import with_known_account
-from accountlens.operators.merging import apply_updates
+from accountlens.operators.merging import apply_updates, newest_version
 from accountlens.sources.store import TableStore, Target
 from accountlens.sources.tables import Source, open_tables
 from accountlens.sync.pending import TRACKER_PREFIX, SyncMode, cases_to_send
 
 TRACKER_OUTBOX = "tracker_outbox"
+ISSUED_NUMBERS, UNMATCHED_RECEIPTS = "issued_case_numbers", "unmatched_receipts"
 
 # The tracker's summary length and ticket layout.
 SUMMARY_LENGTH = 255
@@ -64,18 +65,23 @@ def write_back_case_numbers(
 ) -> DataFrame:
     """Merge the numbers that an outside system issued into the stored cases, in one pass.
 
-    ``receipts`` has ``case_id`` and the issued ``case_num``, which is null for a failed call. The
-    target's ``support_cases`` table, at first a copy of the source's, is updated and ``case_flat``
-    is rebuilt from it. Returns every case, marked if its number now differs from the source's.
+    ``receipts`` has ``case_id`` and the issued ``case_num``, which is null for a failed call. They
+    are added to ``issued_case_numbers``, and all numbers issued so far are applied to the source's
+    present cases to give the target's ``support_cases`` and ``case_flat``. Numbers whose case the
+    source lacks are listed in ``unmatched_receipts``, and take effect once it appears.
+
+    Returns every case, marked if its number now differs from the source's.
     """
     tables = open_tables(spark, source)
     store = TableStore(spark, target)
-    issued = receipts.select("case_id", "case_num")
-    merged = store.update(
-        "support_cases",
-        lambda stored: apply_updates(stored, issued, "case_id"),
-        initial=tables.support_cases,
+    new = newest_version(receipts.dropna(subset=["case_id", "case_num"]), ["case_id"], ["case_num"])
+    issued = store.update(
+        ISSUED_NUMBERS,
+        lambda earlier: earlier.join(new, "case_id", "anti").unionByName(new),
+        initial=new.limit(0),
     )
+    merged = store.replace("support_cases", apply_updates(tables.support_cases, issued, "case_id"))
+    store.replace(UNMATCHED_RECEIPTS, issued.join(merged, "case_id", "anti"))
     store.replace(CASE_FLAT, case_flat(tables.replacing(support_cases=merged), as_of))
 
     before = tables.support_cases.select("case_id", F.col("case_num").alias("source_num"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens.operators.ranking import top
+from accountlens.sources.scratch import releases_scratch
 from accountlens.sources.store import TableStore, Target
 from accountlens.sources.tables import Source, open_tables
 from accountlens.sources.text_files import read_text_files
@@ -23,6 +24,7 @@ def with_call_details(files: DataFrame) -> DataFrame:
     )
 
 
+@releases_scratch
 def transcript_source_build(
     spark: SparkSession, source: Source, target: Target = None, *, from_text_files: bool = False
 ) -> DataFrame:

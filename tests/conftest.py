@@ -11,7 +11,7 @@ from tests.datasets import write_rough_copy, write_tables
 
 def samples(size: str) -> Path:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"]) / size
 
 
@@ -37,6 +37,11 @@ def sample_dir() -> Path:
     return samples("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> Path:
+    return samples("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def rough_dir(sample_dir, tmp_path_factory) -> Path:
     return write_rough_copy(sample_dir, tmp_path_factory.mktemp("rough"))

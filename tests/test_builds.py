@@ -53,6 +53,17 @@ def test_territory_update_keeps_other_columns_and_can_be_repeated(spark, tiny_di
     assert_same_rows(stored.select(*accounts.columns).collect(), accounts.collect())
 
 
+def test_territory_update_takes_in_new_accounts(spark, make_source, tmp_path):
+    def codes(*ids):
+        source = make_source(accounts=[{"account_id": id_, "region": "West"} for id_ in ids])
+        updated = territories.territory_code_update(spark, source, tmp_path)
+        return dict(updated.select("account_id", "territory_code").collect())
+
+    # The MD5 digests of "1" and "2" begin with c4ca4238 and c81e728d.
+    assert codes(1) == {1: f"AMER-West-00{0xC4CA4238 % 5 + 1}"}
+    assert codes(1, 2)[2] == f"AMER-West-00{0xC81E728D % 5 + 1}"
+
+
 def test_team_coverage_adds_up_to_the_assigned_accounts(spark, sample_dir, tmp_path):
     assigned = teams.account_team_assignment(spark, sample_dir, tmp_path).count()
     everyone = Tables.in_folder(spark, sample_dir).accounts.count()

@@ -7,8 +7,10 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
+from accountlens.operators.bloom import cannot_match, might_match
 from accountlens.operators.cooccurrence import shared_holders
 from accountlens.operators.hierarchy import find_roots
+from accountlens.operators.history import totals_before
 from accountlens.operators.joins import join_null_safe, lookup, salted_join
 from accountlens.operators.merging import apply_updates, newest_version
 from accountlens.operators.ranking import number_rows, number_within, top_per_group
@@ -122,3 +124,21 @@ def test_updates_neither_add_nor_lose_rows(spark):
     updates = frame(spark, [(1, "a"), (1, "b"), (2, None), (4, "stray")], schema)
     merged = apply_updates(rows, updates, "id")
     assert_same_rows(merged.collect(), [(1, "b"), (2, "old"), (3, None)])
+
+
+def test_a_bloom_filter_holds_back_most_rows_without_a_partner_and_no_others(spark):
+    rows, keys = spark.range(100_000), spark.range(0, 100_000, 100)
+    passed = might_match(rows, keys, ["id"])
+    assert passed.where("id % 100 = 0").count() == 1000 > passed.count() - 10
+    assert passed.count() + cannot_match(rows, keys, ["id"]).count() == 100_000
+
+
+def test_totals_before_leave_out_the_day_itself_and_expired_days(spark):
+    days = spark.range(5).selectExpr(
+        "1 AS key", "date_add(DATE '2026-01-01', int(id)) AS day", "id"
+    )
+    daily = days.selectExpr("key", "day", "shiftleft(1, int(id)) AS amount")
+    moments = days.selectExpr("key", "day AS as_of")
+    for window, expected in {None: [0, 1, 3, 7, 15], 2: [0, 1, 3, 6, 12]}.items():
+        totals = totals_before(moments.union(moments), daily, ["key"], window).orderBy("as_of")
+        assert [row.amount for row in totals.collect()] == expected

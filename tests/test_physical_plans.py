@@ -3,6 +3,7 @@
 import pytest
 
 from accountlens import Tables
+from accountlens.builds.deals import line_items_flat
 from accountlens.ml.cross_sell_features import PairFeatures, cross_sell_account_features
 from accountlens.reports.signals import signal_open_cases
 from accountlens.transcripts.captions import transcript_lines_parse
@@ -26,6 +27,11 @@ def test_flagship_pushes_filters_and_columns_into_the_scans(spark, tiny_dir):
     assert "tenant_id" not in plan and "resolved_at" not in plan
 
 
+def test_chained_lookups_scan_each_table_once(spark, tiny_dir):
+    plan = physical_plan(line_items_flat(Tables.in_folder(spark, tiny_dir)))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (3, 4)
+
+
 def test_captions_are_parsed_without_a_shuffle(spark, tiny_dir):
     assert "Exchange" not in physical_plan(transcript_lines_parse(spark, tiny_dir))
 

@@ -1,7 +1,9 @@
 """Opening, storing, loading and exporting tables."""
 
 import os
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
@@ -9,10 +11,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from accountlens import Tables, TableStore
+from accountlens.concurrency import side_by_side
 from accountlens.sources.census import load_census_check
 from accountlens.sources.export import export_tables_to_folders
 from accountlens.sources.schemas import TABLE_NAMES
-from accountlens.sources.scratch import scratch_folder
+from accountlens.sources.scratch import materialize, releases_scratch, scratch_folder
 from accountlens.sources.staged import load_staged_tables, load_table
 from tests.comparing import assert_same_rows, column
 from tests.datasets import deliver
@@ -105,6 +108,30 @@ def test_export_refuses_to_overwrite_its_source(spark, tmp_path):
         export_tables_to_folders(spark, tmp_path, f"file:{tmp_path}/")
 
 
+def test_export_onto_its_own_tables_is_refused_before_any_write(spark, tiny_dir, tmp_path):
+    export_tables_to_folders(spark, tiny_dir, tmp_path)
+    files = set(tmp_path.rglob("*"))
+    with pytest.raises(ValueError, match="own source"):
+        export_tables_to_folders(spark, Tables.in_folder(spark, tmp_path), tmp_path)
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_a_job_releases_its_own_scratch_tables_and_no_others(spark, tmp_path):
+    def folder_of(rows):
+        return Path(urlparse(rows.inputFiles()[0]).path).parent
+
+    @releases_scratch
+    def job(spark):
+        (inner,) = side_by_side(spark, lambda: materialize(outer))
+        folders.append(folder_of(inner))
+        return TableStore(spark, tmp_path).replace("result", inner)
+
+    outer = materialize(spark.range(3))
+    folders = [folder_of(outer)]
+    assert job(spark).count() == 3
+    assert [folder.exists() for folder in folders] == [True, False]
+
+
 def test_load_matches_columns_by_name_and_takes_each_file_once(spark, tmp_path):
     stage, store = tmp_path / "stage", TableStore(spark, tmp_path / "warehouse")
     deliveries = str(stage / "sales_users")
