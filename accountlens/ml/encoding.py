@@ -9,8 +9,6 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_CATEGORIES = 1000
-
 # Stands for null in the vector. It lies outside the scaled range, so a tree can split on it.
 MISSING = -1.0
 
@@ -38,10 +36,8 @@ class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         bounds = rows.selectExpr(
             *(f"array(double(min(`{name}`)), double(max(`{name}`)))" for name in numeric)
         ).first()
-        found = rows.unpivot([], list(categorical), "name", "value").dropna().distinct()
-        found = found.take(MAX_CATEGORIES + 1)
-        if len(found) > MAX_CATEGORIES:
-            raise ValueError(f"more than {MAX_CATEGORIES} categories in {list(categorical)}")
+        values = rows.unpivot([], list(categorical), "name", "value")
+        found = values.dropna().distinct().collect()
         indicators = [
             [f"{prefix}_{value}", name, value]
             for name, prefix in categorical.items()

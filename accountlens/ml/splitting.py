@@ -6,19 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountlens.config import SEED
+from accountlens.operators.partitioning import spread
 from accountlens.operators.ranking import number_within
 
 HELD_OUT_PCT = 20
 
 
-def random_bucket(keys: Sequence[str], buckets: int, purpose: str) -> Column:
-    """A bucket from 0 to ``buckets - 1``. Draws for different purposes are independent."""
-    return F.pmod(_draw(keys, purpose), F.lit(buckets))
-
-
 def hold_out(rows: DataFrame, keys: Sequence[str], pct: int = HELD_OUT_PCT) -> DataFrame:
     """Add ``held_out``, true for about ``pct`` percent of the rows."""
-    return rows.withColumn("held_out", random_bucket(keys, 100, "hold out") < pct)
+    return rows.withColumn("held_out", F.pmod(_draw(keys, "hold out"), F.lit(100)) < pct)
 
 
 def hold_out_stratified(
@@ -34,5 +30,15 @@ def hold_out_stratified(
     return shuffled.withColumn("held_out", is_step).drop("_draw", "_place")
 
 
+def deal_folds(rows: DataFrame, keys: Sequence[str], folds: int, rows_per_task: int) -> DataFrame:
+    """Add a ``fold`` from 0: each task shuffles its rows and deals them out like cards.
+
+    The tasks and the order within them follow from the keys alone.
+    """
+    shuffled = spread(rows, keys, rows_per_task).sortWithinPartitions(_draw(keys, "fold"), *keys)
+    return shuffled.withColumn("fold", F.monotonically_increasing_id() % folds)
+
+
 def _draw(keys: Sequence[str], purpose: str) -> Column:
+    """Draws for different purposes are independent."""
     return F.xxhash64(F.lit(SEED), F.lit(purpose), *keys)

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from accountlens.concurrency import run_concurrently
 from accountlens.config import SEED
 from accountlens.ml.encoding import FeatureEncoder
-from accountlens.ml.splitting import random_bucket
-from accountlens.operators.partitioning import spread
+from accountlens.ml.splitting import deal_folds
+from accountlens.sources.jvm import first_trees
 from accountlens.sources.scratch import checkpoint
 
 logger = logging.getLogger(__name__)
@@ -106,24 +106,60 @@ class Classifier:
 
 
 def train_classifier(examples: DataFrame, spec: ModelSpec, grid: Grid) -> Classifier:
-    """Fit the grid's best setting, chosen by cross-validation. Held-out rows influence nothing."""
-    training = examples.where(~F.col("held_out")).withColumn(
-        "fold", random_bucket(spec.keys, FOLDS, "fold")
-    )
-    folds = sorted(row.fold for row in training.select("fold").distinct().collect())
-    if not folds:
+    """Fit the grid's best setting, chosen by cross-validation. Held-out rows influence nothing.
+
+    The first setting wins a tie. Raises ``ValueError`` if there are too few rows for the folds.
+    """
+    training, settings = examples.where(~F.col("held_out")), grid.settings()
+    rows = len(training.take(FOLDS))
+    if not rows:
         raise ValueError(f"there are no rows to train {spec.name} on")
+    if rows < FOLDS and len(settings) > 1:
+        raise ValueError(
+            f"{rows} rows cannot fill {FOLDS} folds; give {spec.name} a single setting"
+        )
     encoder = FeatureEncoder.fitted_on(training, spec.numeric, spec.categorical)
 
     # Trees sample each partition for their split points, so a fixed layout makes them repeatable.
-    laid_out = spread(training, spec.keys, ROWS_PER_TASK).sortWithinPartitions(*spec.keys, "target")
+    dealt = deal_folds(training, [*spec.keys, "target"], FOLDS, ROWS_PER_TASK)
     weight = (F.col(spec.weight) if spec.weight else F.lit(1.0)).alias("weight")
-    vectors = checkpoint(encoder.transform(laid_out).select("features", "target", "fold", weight))
+    vectors = checkpoint(encoder.transform(dealt).select("features", "target", "fold", weight))
 
-    best = _best_setting(vectors, spec, folds, grid.settings())
+    best = settings[0]
+    if len(settings) > 1:
+        best = max(settings, key=cross_validate(vectors, spec, grid).get)
     return Classifier(PipelineModel([encoder, _fit_trees(vectors, spec, best)]))
 
 
+def cross_validate(vectors: DataFrame, spec: ModelSpec, grid: Grid) -> dict[Setting, float]:
+    """Each setting's mean score over the folds of (features, target, fold, weight).
+
+    Boosting only ever adds trees, so the largest count is fitted once and the smaller ones are
+    scored on its first trees. ``CrossValidator`` would fit each anew, and one fold after another.
+    """
+    spark = vectors.sparkSession
+
+    def validate(trial: tuple[float, int, int]) -> dict[Setting, float]:
+        rate, depth, fold = trial
+        largest = Setting(max(grid.trees), rate, depth)
+        model = _fit_trees(vectors.where(F.col("fold") != fold), spec, largest)
+        unseen = vectors.where(F.col("fold") == fold)
+        scores = {}
+        for trees in grid.trees:
+            metrics = classification_metrics(first_trees(spark, model, trees).transform(unseen))
+            scores[Setting(trees, rate, depth)] = metrics[spec.tuned_for]
+        return scores
+
+    trials = product(grid.learning_rates, grid.depths, range(FOLDS))
+    outcomes = run_concurrently(spark, validate, trials)
+    means = {
+        setting: fmean(scores[setting] for scores in outcomes if setting in scores)
+        for setting in grid.settings()
+    }
+    logger.info("cross-validated %s: %s", spec.tuned_for, means)
+    return means
+
+
 def evaluate(classifier: Classifier, examples: DataFrame) -> dict[str, float | None]:
     """The fields of ``EVALUATION_SCHEMA``: sizes, chosen setting and metrics on held-out rows."""
     sizes = Counter(dict(examples.groupBy("target").count().collect()))
@@ -158,30 +194,6 @@ def classification_metrics(predictions: DataFrame) -> dict[str, float]:
     }
 
 
-def _best_setting(
-    vectors: DataFrame, spec: ModelSpec, folds: list[int], settings: list[Setting]
-) -> Setting:
-    """The setting with the best mean score over the folds; the first one wins a tie.
-
-    ``CrossValidator`` takes the folds one after another. Boosting is a long chain of short jobs, so
-    running the folds side by side as well is several times faster.
-    """
-    if len(settings) == 1 or len(folds) == 1:
-        return settings[0]
-
-    def validate(trial: tuple[Setting, int]) -> float:
-        setting, fold = trial
-        trees = _fit_trees(vectors.where(F.col("fold") != fold), spec, setting)
-        predictions = trees.transform(vectors.where(F.col("fold") == fold))
-        return classification_metrics(predictions)[spec.tuned_for]
-
-    trials = list(product(settings, folds))
-    scores = dict(zip(trials, run_concurrently(vectors.sparkSession, validate, trials)))
-    means = {setting: fmean(scores[setting, fold] for fold in folds) for setting in settings}
-    logger.info("cross-validated %s: %s", spec.tuned_for, means)
-    return max(means, key=means.get)
-
-
 def _fit_trees(vectors: DataFrame, spec: ModelSpec, setting: Setting) -> GBTClassificationModel:
     return GBTClassifier(
         labelCol="target",

@@ -110,3 +110,12 @@ def test_versions_train_on_rough_tables_and_are_listed(spark, rough_dir, tmp_pat
     assert 0 < sum(row.importance for row in ranking) <= 1 + 1e-12
     listed = ModelRegistry(TableStore(spark, tmp_path)).entries().select("name", "version")
     assert_same_rows(listed.collect(), [("churn", "a"), ("churn", "b")])
+
+
+def test_the_model_is_good_on_the_largest_sample_and_relies_on_trends(spark, large_dir, tmp_path):
+    metrics = churn.churn_model_evaluation(spark, large_dir, tmp_path).first()
+    assert metrics.test_rows >= 200 and metrics.f1 >= 0.6
+    leading = ModelRegistry(TableStore(spark, tmp_path)).top_features(
+        churn.CHURN_MODEL.name, "v1", 3
+    )
+    assert any(row.feature.startswith("slope_") for row in leading.collect())

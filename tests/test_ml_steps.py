@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from accountlens import TableStore
 from accountlens.ml.encoding import MISSING, FeatureEncoder
 from accountlens.ml.registry import FeatureRegistry, FeatureSet
-from accountlens.ml.splitting import hold_out, hold_out_stratified
-from accountlens.ml.training import Grid, ModelSpec, evaluate, train_classifier
+from accountlens.ml.splitting import deal_folds, hold_out, hold_out_stratified
+from accountlens.ml.training import Grid, ModelSpec, cross_validate, evaluate, train_classifier
+from accountlens.sources.scratch import checkpoint
 from tests.comparing import assert_same_rows, column
 from tests.datasets import frame
 
@@ -64,6 +65,32 @@ def test_cross_validation_picks_the_setting_that_can_learn_the_rule(examples):
     assert classifier.importances()[-1] == ("noise", 0)
 
 
+def test_scoring_the_first_trees_equals_separate_fits(examples):
+    blurred = F.when(F.col("id") % 11 == 0, 1 - F.col("target")).otherwise(F.col("target"))
+    encoder = FeatureEncoder.fitted_on(examples, SPEC.numeric, SPEC.categorical)
+    vectors = encoder.transform(deal_folds(examples, ["id"], 5, 1000))
+    vectors = checkpoint(vectors.withColumns({"target": blurred, "weight": F.lit(1.0)}))
+    together = cross_validate(vectors, SPEC, Grid([1, 6], [0.5], [1]))
+    short, long = (cross_validate(vectors, SPEC, Grid([trees], [0.5], [1])) for trees in (1, 6))
+    assert together == short | long
+    assert len(set(together.values())) == 2
+
+
+def test_every_fold_is_filled_or_tuning_is_refused(examples):
+    five = examples.where("id < 5").withColumn("held_out", F.lit(False))
+    assert sorted(
+        row.fold for row in deal_folds(five, ["id"], 5, 1000).collect()
+    ) == [0, 1, 2, 3, 4]
+    with pytest.raises(ValueError, match="4 rows cannot fill 5 folds"):
+        train_classifier(five.where("id < 4"), SPEC, Grid([1], [0.2], [1, 2]))
+
+
+def test_any_number_of_categories_is_encoded(spark):
+    rows = spark.range(1002).withColumn("kind", F.format_string("%04d", "id"))
+    encoder = FeatureEncoder.fitted_on(rows, ["id"], {"kind": "is"})
+    assert list(encoder.transform(rows.where("id = 1001")).first().features) == [1, *[0] * 1000, 1]
+
+
 def test_held_out_rows_never_influence_the_model(examples):
     spoiled = examples.withColumns(
         {
