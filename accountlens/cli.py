@@ -51,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--source", required=True, help="folder of the source tables")
     run.add_argument("--target", help="folder for the tables that the job writes")
     run.add_argument("--output", help="new Parquet folder for the result; else it is previewed")
-    run.add_argument("--user", help="run a report on the rows that this sales user may see")
+    run.add_argument("--user", help="show only the rows that this sales user may see")
     run.add_argument("--master", help="Spark master, if not given to spark-submit")
     run.add_argument(
         "--set",
@@ -86,7 +86,7 @@ def _run(job: Job, options: argparse.Namespace) -> None:
         raise SystemExit(f"{job.__name__} has no parameter {', '.join(unknown)}")
     if missing := [name for name in required_parameters(job) if name not in given]:
         raise SystemExit(f"{job.__name__} needs --set for {', '.join(missing)}")
-    if options.user and options.target:
+    if options.user and options.target and "user_id" not in known:
         raise SystemExit(f"{job.__name__} keeps tables that everyone shares and takes no --user")
 
     spark = build_session(options.master)

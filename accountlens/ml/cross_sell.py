@@ -1,6 +1,7 @@
 """Learn from won and lost expansion deals which product to offer each account next."""
 
 from datetime import date
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,18 +21,22 @@ from accountlens.ml.pitch import rationale, recommendation_type
 from accountlens.ml.registry import DEFAULT_VERSION, FeatureRegistry, FeatureSet, ModelRegistry
 from accountlens.ml.splitting import hold_out_stratified
 from accountlens.ml.training import Classifier, Grid, ModelSpec
-from accountlens.operators.accounts import named_accounts
+from accountlens.operators.accounts import named_accounts, with_known_account
 from accountlens.operators.joins import lookup
 from accountlens.operators.ranking import top_per_group
-from accountlens.sources.scratch import materialize
+from accountlens.reports.access import tables_for
+from accountlens.sources.scratch import materialize, releases_scratch
 from accountlens.sources.store import TableStore, Target
 from accountlens.sources.tables import Source, Tables, open_tables
 
 LABELS, TRAINING_SET = "cross_sell_labels", "cross_sell_training_set"
 INFERENCE_SET, RECOMMENDATIONS = "cross_sell_inference_set", "cross_sell_recommendations"
-TOP_FEATURES = "cross_sell_top_features"
+SCORES, TOP_FEATURES = "cross_sell_scores", "cross_sell_top_features"
 RECOMMENDATIONS_PER_ACCOUNT = 5
 
+# What becomes of a pair that was both won and lost: a row for each outcome, or one as won.
+Resolve = Literal["both", "max"]
+
 # The routine grid, and the thorough one for an occasional full search.
 QUICK_GRID = Grid(trees=[15], learning_rates=[0.1], depths=[4, 5])
 FULL_GRID = Grid(trees=[100, 200], learning_rates=[0.05, 0.1], depths=[3, 4, 5])
@@ -46,6 +51,16 @@ PAIR_FEATURE_SET = FeatureSet(
     keys=PAIR_KEYS,
     description="A product's price, popularity and fit, with the account's features.",
 )
+_SCORE_COLUMNS = (
+    *PAIR_KEYS,
+    "confidence_score",
+    "prediction_date",
+    "family",
+    "list_price",
+    "owns_same_family",
+    "max_utilization",
+    "min_months_left",
+)
 _CATEGORIES = {"dominant_signal": "signal", "family": "family", "line_type": "line_type"}
 CROSS_SELL_MODEL = ModelSpec(
     name="cross_sell",
@@ -61,17 +76,28 @@ CROSS_SELL_MODEL = ModelSpec(
 )
 
 
-def expansion_labels(tables: Tables) -> DataFrame:
-    """Pairs from closed expansion deals: ``target`` 1 if won, 0 if lost, a row for each if both."""
+def expansion_labels(tables: Tables, resolve: Resolve = "both") -> DataFrame:
+    """Pairs from closed expansion deals: ``target`` 1 if won, 0 if lost."""
+    if resolve not in ("both", "max"):
+        raise ValueError(f"resolve must be 'both' or 'max', not {resolve!r}")
     outcome = recode("stage", {deals.WON_STAGE: 1, deals.LOST_STAGE: 0})
     closed = tables.opportunities.where(
         deals.is_of_type(deals.EXPANSION) & F.col("stage").isin(deals.WON_STAGE, deals.LOST_STAGE)
     ).select("opportunity_id", outcome.alias("target"))
     lines = lookup(tables.opportunity_lines, closed, "opportunity_id", "inner")
     pairs = lines.select("account_id", F.col("sku").alias("candidate_sku"), "target")
+    if resolve == "max":
+        return pairs.dropna().groupBy(*PAIR_KEYS).agg(F.max("target").alias("target"))
     return pairs.dropna().distinct()
 
 
+def with_won_lines_only(tables: Tables) -> Tables:
+    """The tables without the lines of lost and open deals, so that those count as not owned."""
+    won = tables.opportunities.where(F.col("stage") == deals.WON_STAGE).select("opportunity_id")
+    lines = lookup(tables.opportunity_lines, won, "opportunity_id", "semi")
+    return tables.replacing(opportunity_lines=lines)
+
+
 def with_class_weights(labels: DataFrame) -> DataFrame:
     """Add a ``weight`` with which the won pairs together count as much as the lost ones."""
     sizes = dict(labels.groupBy("target").count().collect())
@@ -82,18 +108,19 @@ def with_class_weights(labels: DataFrame) -> DataFrame:
 class CrossSellRun:
     """The steps of the cross-sell job. Each writes its table to the store and returns it."""
 
-    def __init__(self, tables: Tables, store: TableStore, as_of: date):
+    def __init__(self, tables: Tables, store: TableStore, as_of: date, won_only: bool = False):
         self._tables, self._store, self._as_of = tables, store, as_of
+        owning = with_won_lines_only(tables) if won_only else tables
         self._pairs, self._accounts = side_by_side(
             store.spark,
-            lambda: PairFeatures(tables),
-            lambda: materialize(cross_sell_account_features(store.spark, tables, as_of=as_of)),
+            lambda: PairFeatures(owning),
+            lambda: materialize(cross_sell_account_features(store.spark, owning, as_of=as_of)),
         )
 
-    def build_training_set(self, version: str) -> DataFrame:
+    def build_training_set(self, version: str, resolve: Resolve = "both") -> DataFrame:
         """Labelled pairs with their registered features, a stratified split and class weights."""
-        labels = self._store.replace(LABELS, expansion_labels(self._tables))
-        described = self._pairs.owned(self._accounts).join(labels, PAIR_KEYS, "semi")
+        labels = self._store.replace(LABELS, expansion_labels(self._tables, resolve))
+        described = self._pairs.chosen(labels, self._accounts)
         registry = FeatureRegistry(self._store)
         split, _ = side_by_side(
             self._store.spark,
@@ -108,14 +135,16 @@ class CrossSellRun:
         """Every product that an account could still buy, with the same features."""
         return self._store.replace(INFERENCE_SET, self._pairs.candidates(self._accounts))
 
-    def train(self, grid: Grid, version: str) -> Classifier:
+    def train(self, grid: Grid, version: str, resolve: Resolve = "both") -> Classifier:
         """Tune the model on a new training set, measure it and register it."""
-        examples = self.build_training_set(version)
+        examples = self.build_training_set(version, resolve)
         return ModelRegistry(self._store).train(CROSS_SELL_MODEL, version, examples, grid)
 
     def recommend(self, classifier: Classifier, candidates: DataFrame, limit: int) -> DataFrame:
         """Score the inference set and keep each account's best products, with reasons."""
-        scored = classifier.score(candidates, "confidence_score")
+        dated = candidates.withColumn("prediction_date", F.lit(self._as_of))
+        scored = classifier.score(dated, "confidence_score").select(*_SCORE_COLUMNS)
+        scored = self._store.replace(SCORES, scored)
         best_first = [F.desc("confidence_score"), "candidate_sku"]
         best = top_per_group(scored, "account_id", limit, *best_first, name="priority_rank")
         names = self._tables.products.select(F.col("sku").alias("candidate_sku"), "product_name")
@@ -129,11 +158,12 @@ class CrossSellRun:
             "recommendation_type",
             "confidence_score",
             rationale(classifier.leading_features()).alias("rationale"),
-            F.lit(self._as_of).alias("prediction_date"),
+            "prediction_date",
         )
         return self._store.replace(RECOMMENDATIONS, recommendations)
 
 
+@releases_scratch
 def cross_sell_training_set(
     spark: SparkSession,
     source: Source,
@@ -141,18 +171,22 @@ def cross_sell_training_set(
     *,
     as_of: date = DEFAULT_AS_OF,
     version: str = DEFAULT_VERSION,
+    won_only: bool = False,
+    resolve: Resolve = "both",
 ) -> DataFrame:
     """Write the labels and the training set, and return its pairs without the account features.
 
     A fifth of the won and of the lost pairs are ``held_out``, and ``weight`` evens out the two
-    classes.
+    classes. With ``won_only``, an account owns only what it has bought, not all it was offered.
+    With ``resolve="max"``, a pair that was both won and lost counts as won.
     """
-    run = CrossSellRun(open_tables(spark, source), TableStore(spark, target), as_of)
+    run = CrossSellRun(open_tables(spark, source), TableStore(spark, target), as_of, won_only)
     shown = [name for name in PAIR_FEATURES if name != "line_type"]
-    examples = run.build_training_set(version)
+    examples = run.build_training_set(version, resolve)
     return examples.select(*PAIR_KEYS, "target", *shown, "weight", "held_out")
 
 
+@releases_scratch
 def cross_sell_candidates(
     spark: SparkSession, source: Source, target: Target = None, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -164,6 +198,7 @@ def cross_sell_candidates(
     return run.build_inference_set().select(*PAIR_KEYS, *PAIR_FEATURES)
 
 
+@releases_scratch
 def cross_sell_model_evaluation(
     spark: SparkSession,
     source: Source,
@@ -172,18 +207,21 @@ def cross_sell_model_evaluation(
     as_of: date = DEFAULT_AS_OF,
     grid: Grid = QUICK_GRID,
     version: str = DEFAULT_VERSION,
+    won_only: bool = False,
+    resolve: Resolve = "both",
 ) -> DataFrame:
     """Train and register the cross-sell model, and return how it does on held-out pairs.
 
     Its ten most important features are written to ``cross_sell_top_features``.
     """
     store = TableStore(spark, target)
-    CrossSellRun(open_tables(spark, source), store, as_of).train(grid, version)
+    CrossSellRun(open_tables(spark, source), store, as_of, won_only).train(grid, version, resolve)
     registry = ModelRegistry(store)
     store.replace(TOP_FEATURES, registry.top_features(CROSS_SELL_MODEL.name, version))
     return registry.metrics(CROSS_SELL_MODEL.name, version)
 
 
+@releases_scratch
 def cross_sell_recommendations(
     spark: SparkSession,
     source: Source,
@@ -194,19 +232,24 @@ def cross_sell_recommendations(
     version: str = DEFAULT_VERSION,
     limit: int = RECOMMENDATIONS_PER_ACCOUNT,
     use_model: str | None = None,
+    won_only: bool = False,
+    resolve: Resolve = "both",
+    user_id: str | None = None,
 ) -> DataFrame:
     """Go from the source tables to ``cross_sell_recommendations``, five products per account.
 
     A new model is trained and registered as ``version``, unless ``use_model`` names a registered
-    version to score with.
+    version to score with. ``won_only`` and ``resolve`` are as for the training set. The model and
+    the stored table cover all accounts, whoever asks; a user is returned the rows they may see.
     """
-    store = TableStore(spark, target)
-    run = CrossSellRun(open_tables(spark, source), store, as_of)
+    tables, store = tables_for(spark, source, user_id), TableStore(spark, target)
+    run = CrossSellRun(tables.shared, store, as_of, won_only)
 
     def get_classifier() -> Classifier:
         if use_model:
             return ModelRegistry(store).load(CROSS_SELL_MODEL.name, use_model)
-        return run.train(grid, version)
+        return run.train(grid, version, resolve)
 
     classifier, candidates = side_by_side(spark, get_classifier, run.build_inference_set)
-    return run.recommend(classifier, candidates, limit)
+    recommendations = run.recommend(classifier, candidates, limit)
+    return with_known_account(recommendations, tables)

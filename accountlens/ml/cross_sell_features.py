@@ -60,6 +60,7 @@ PAIR_FEATURES = [
     "owns_same_family",
     "co_purchase_score",
 ]
+PAIR_DEFAULTS = {"list_price": 0, "popularity": 0, "co_purchase_score": 0}
 
 
 def cross_sell_account_features(
@@ -111,17 +112,20 @@ class PairFeatures:
         self._holdings = owned.select("account_id", _via_sku("sku"))
         self._shoppers = tables.accounts.select("account_id", _via_catalogue())
 
-    def owned(self, account_features: DataFrame) -> DataFrame:
-        """Every account with each sku that it owns, and all their features."""
-        return self._describe(self._holdings, F.col("is_owned"), account_features)
+    def chosen(self, pairs: DataFrame, account_features: DataFrame) -> DataFrame:
+        """Each of the given pairs once, owned or not, with all its features."""
+        wanted = pairs.select(*PAIR_KEYS).distinct()
+        linked = self._linked(self._holdings.join(wanted, "account_id", "semi"))
+        return self._describe(wanted.join(linked, PAIR_KEYS, "left"), account_features)
 
     def candidates(self, account_features: DataFrame) -> DataFrame:
         """Every account with each product that it could still buy, and all their features."""
-        starts = self._holdings.unionByName(self._shoppers)
-        return self._describe(starts, F.col("is_offered") & F.isnull("is_owned"), account_features)
+        linked = self._linked(self._holdings.unionByName(self._shoppers))
+        offered = linked.where(F.col("is_offered") & F.isnull("is_owned"))
+        return self._describe(offered, account_features)
 
-    def _describe(self, starts: DataFrame, keep: Column, account_features: DataFrame) -> DataFrame:
-        pairs = (
+    def _linked(self, starts: DataFrame) -> DataFrame:
+        return (
             lookup(spread(starts, ["account_id"], STARTS_PER_TASK), self._links, "via", "inner")
             .groupBy(*PAIR_KEYS)
             .agg(
@@ -129,17 +133,19 @@ class PairFeatures:
                 F.bool_or("is_owned").alias("is_owned"),
                 F.bool_or("is_offered").alias("is_offered"),
             )
-            .where(keep)
-            .join(account_features, "account_id", "left")
-        )
-        owned_in_family = recode("family", {f: F.col(count) for f, count in FAMILY_COUNTS.items()})
-        return (
-            lookup(pairs, self._products, "candidate_sku")
-            .withColumn("owns_same_family", (or_zero(owned_in_family) > 0).cast("int"))
-            .fillna({**ACCOUNT_DEFAULTS, "list_price": 0, "popularity": 0, "co_purchase_score": 0})
-            .select(*PAIR_KEYS, *PAIR_FEATURES, *ACCOUNT_FEATURES)
         )
 
+    def _describe(self, pairs: DataFrame, account_features: DataFrame) -> DataFrame:
+        described = lookup(attach(pairs, account_features), self._products, "candidate_sku")
+        return with_defaults(described).select(*PAIR_KEYS, *PAIR_FEATURES, *ACCOUNT_FEATURES)
+
+
+def with_defaults(pairs: DataFrame) -> DataFrame:
+    """Fill in the features that pairs lack, and derive ``owns_same_family`` from the others."""
+    owned_in_family = recode("family", {f: F.col(count) for f, count in FAMILY_COUNTS.items()})
+    completed = pairs.withColumn("owns_same_family", (or_zero(owned_in_family) > 0).cast("int"))
+    return completed.fillna(ACCOUNT_DEFAULTS | PAIR_DEFAULTS)
+
 
 def _links(tables: Tables, all_skus: DataFrame, co_purchases: DataFrame) -> DataFrame:
     """The products reached ``via`` each sku and via the catalogue. Services are never offered."""

@@ -1,7 +1,8 @@
 """What sellers should know before they act on a cross-sell recommendation.
 
-These reports read the recommendations in ``target``, and run the cross-sell job first if there are
-none yet.
+These reports share the recommendations in ``target``, and run the cross-sell job first if there are
+none for the as-of date. Each shows only the accounts of its own source, or of the ``user_id``
+given.
 """
 
 from datetime import date
@@ -11,30 +12,40 @@ from pyspark.sql import functions as F
 
 from accountlens.config import DEFAULT_AS_OF, QUARTER_DAYS
 from accountlens.functions import cases
+from accountlens.functions.columns import labels_that_apply
 from accountlens.functions.signals import daily_slope
-from accountlens.ml.cross_sell import RECOMMENDATIONS, cross_sell_recommendations
-from accountlens.operators.accounts import per_account
+from accountlens.ml.cross_sell import RECOMMENDATIONS, SCORES, cross_sell_recommendations
+from accountlens.ml.cross_sell_features import PAIR_KEYS, SERVICE_SKUS
+from accountlens.ml.pitch import recommendation_type as type_of_pitch
+from accountlens.operators.accounts import owned_skus, per_account, with_known_account
 from accountlens.operators.joins import attach, lookup
-from accountlens.operators.ranking import top
+from accountlens.operators.ranking import top, top_per_group
 from accountlens.operators.telemetry import recent_telemetry
 from accountlens.plans.sales import sales_model, with_recommendations
+from accountlens.reports.access import account_scopes, each_scope, for_each_user, tables_for
 from accountlens.sources.store import TableStore, Target
 from accountlens.sources.tables import Source, Tables, open_tables
 from accountlens.transcripts.calls import latest_call_file, with_call_summary
+from accountlens.transcripts.mentions import mention_summaries, product_mentions
 
 UNSTABLE_ABOVE_CASES = 5
 CONFIDENT_ABOVE = 0.5
 
 
 def recommendation_risk_review(
-    spark: SparkSession, source: Source, target: Target = None, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    user_id: str | None = None,
 ) -> DataFrame:
     """Each account's recommendations checked against its last 90 days of cases and usage.
 
     ``is_declining`` warns of falling use, ``stabilize_first`` of a confident pitch to an account
     with many cases, and ``capacity_confirmed`` says that performance cases back a capacity pitch.
     """
-    tables = open_tables(spark, source)
+    tables = tables_for(spark, source, user_id)
     recommendations = _recommendations(TableStore(spark, target), tables, as_of)
     model = with_recommendations(sales_model(tables), recommendations)
     counts = model.query(["account_id"], ["recommendation_count"])
@@ -63,25 +74,22 @@ def recommendation_risk_review(
     return reviewed.drop("pitches_capacity")
 
 
-def top_expansion_leads(
+def list_recommendations(
     spark: SparkSession,
     source: Source,
     target: Target = None,
     *,
     as_of: date = DEFAULT_AS_OF,
+    user_id: str | None = None,
     account_id: int | None = None,
     recommendation_type: str | None = None,
     family: str | None = None,
-    limit: int = 10,
 ) -> DataFrame:
-    """The most confident recommendations, each with its product and the account's latest call.
-
-    They can be narrowed to one account, one type of recommendation or one product family.
-    """
-    tables = open_tables(spark, source)
+    """Every recommendation with its product, or all of one account, type or product family."""
+    tables = tables_for(spark, source, user_id)
     products = tables.products.selectExpr("sku AS recommended_sku", "product_name", "family")
     recommendations = _recommendations(TableStore(spark, target), tables, as_of)
-    leads = lookup(recommendations, products, "recommended_sku")
+    listed = lookup(recommendations, products, "recommended_sku")
     wanted = {
         "account_id": account_id,
         "recommendation_type": recommendation_type,
@@ -89,7 +97,36 @@ def top_expansion_leads(
     }
     for column, value in wanted.items():
         if value is not None:
-            leads = leads.where(F.col(column) == value)
+            listed = listed.where(F.col(column) == value)
+    return listed
+
+
+def top_expansion_leads(
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    user_id: str | None = None,
+    account_id: int | None = None,
+    recommendation_type: str | None = None,
+    family: str | None = None,
+    limit: int = 10,
+) -> DataFrame:
+    """The most confident recommendations, each with its product and the account's latest call.
+
+    They can be narrowed to one account, one type of recommendation or one product family.
+    """
+    tables = tables_for(spark, source, user_id)
+    leads = list_recommendations(
+        spark,
+        tables,
+        target,
+        as_of=as_of,
+        account_id=account_id,
+        recommendation_type=recommendation_type,
+        family=family,
+    )
     return with_call_summary(
         top(leads, limit, F.desc("confidence_score"), "account_id", "priority_rank"),
         tables.call_files,
@@ -98,7 +135,145 @@ def top_expansion_leads(
     )
 
 
+def row_level_recommendations(
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    limit: int = 10,
+) -> DataFrame:
+    """For every sales user, the most confident recommendations among the accounts they may see.
+
+    Leads are ranked once per scope of access, however many users share it.
+    """
+    tables = open_tables(spark, source)
+    recommendations = _recommendations(TableStore(spark, target), tables, as_of)
+    scoped = attach(recommendations, account_scopes(tables)).withColumn("scope", each_scope())
+    totals = scoped.groupBy("scope").agg(
+        F.count("*").alias("visible_recommendations"),
+        F.count_if(F.col("priority_rank") == 1).alias("visible_accounts"),
+    )
+    order = [F.desc("confidence_score"), "account_id", "recommended_sku"]
+    best = top_per_group(scoped, "scope", limit, *order).join(totals, "scope")
+    return for_each_user(best, tables).select(
+        "user_id",
+        "rank",
+        "account_id",
+        "account_name",
+        "recommended_sku",
+        "recommendation_type",
+        "confidence_score",
+        "prediction_date",
+        "visible_recommendations",
+        "visible_accounts",
+    )
+
+
+def recommendation_account_lists(
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    user_id: str | None = None,
+) -> DataFrame:
+    """All prospects for a first AI product or for a capacity upgrade, with the best one to pitch.
+
+    The lists draw on every scored product, so ``priority_rank`` is null where the best one is not
+    among the account's recommendations.
+    """
+    tables, store = tables_for(spark, source, user_id), TableStore(spark, target)
+    ranks = _priority_ranks(store, tables, as_of)
+    lists = {
+        "ai": (F.col("family") == "AI") & (F.col("owns_same_family") == 0),
+        "capacity": type_of_pitch() == "capacity",
+    }
+    best_first = F.struct(-F.col("confidence_score"), "candidate_sku")
+    prospects = (
+        store.read(SCORES)
+        .withColumn("list_name", labels_that_apply(lists))
+        .groupBy("list_name", "account_id", "max_utilization", "min_months_left")
+        .agg(
+            F.count("*").alias("candidates"),
+            F.min_by("candidate_sku", best_first).alias("candidate_sku"),
+            F.max("confidence_score").alias("confidence_score"),
+        )
+    )
+    named = with_known_account(prospects, tables, "account_name")
+    return named.join(ranks, PAIR_KEYS, "left").select(
+        "list_name",
+        "account_id",
+        "account_name",
+        "candidates",
+        F.col("candidate_sku").alias("recommended_sku"),
+        "confidence_score",
+        "priority_rank",
+        "max_utilization",
+        "min_months_left",
+    )
+
+
+def recommendation_call_evidence(
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    user_id: str | None = None,
+) -> DataFrame:
+    """The products that an account could still buy and has named on its calls, with a passage.
+
+    ``project_calls`` and ``pain_calls`` count those of the calls that also raise a technology
+    change or a complaint. ``priority_rank`` is null if the product is not recommended.
+    """
+    tables = tables_for(spark, source, user_id)
+    named = mention_summaries(tables).where(~F.col("sku").isin(*SERVICE_SKUS))
+    candidates = named.join(owned_skus(tables), ["account_id", "sku"], "anti")
+    ranks = _priority_ranks(TableStore(spark, target), tables, as_of)
+    return candidates.withColumnRenamed("sku", "candidate_sku").join(ranks, PAIR_KEYS, "left")
+
+
+def recommendation_passages(
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    account_id: int,
+    as_of: date = DEFAULT_AS_OF,
+    user_id: str | None = None,
+) -> DataFrame:
+    """One account's recommendations, each with every line of its calls that names the product.
+
+    A recommendation that no call backs has one row without a passage.
+    """
+    tables = tables_for(spark, source, user_id)
+    recommendations = list_recommendations(
+        spark, tables, target, as_of=as_of, account_id=account_id
+    )
+    account = tables.accounts.where(F.col("account_id") == account_id)
+    passages = product_mentions(tables.replacing(accounts=account)).select(
+        F.col("sku").alias(
+            "recommended_sku"
+        ), "file_path", "call_date", "line_no", "speaker", "passage"
+    )
+    return recommendations.join(passages, "recommended_sku", "left")
+
+
 def _recommendations(store: TableStore, tables: Tables, as_of: date) -> DataFrame:
-    if store.is_complete(RECOMMENDATIONS):
-        return store.read(RECOMMENDATIONS)
-    return cross_sell_recommendations(store.spark, tables, store.folder, as_of=as_of)
+    """The shared recommendations of that date, for the accounts in these tables."""
+
+    def is_current(name: str) -> bool:
+        if not store.is_complete(name):
+            return False
+        return store.read(name).select("prediction_date").take(1) == [(as_of,)]
+
+    if not (is_current(RECOMMENDATIONS) and is_current(SCORES)):
+        cross_sell_recommendations(store.spark, tables.shared, store.folder, as_of=as_of)
+    return with_known_account(store.read(RECOMMENDATIONS), tables)
+
+
+def _priority_ranks(store: TableStore, tables: Tables, as_of: date) -> DataFrame:
+    return _recommendations(store, tables, as_of).select(
+        "account_id", F.col("recommended_sku").alias("candidate_sku"), "priority_rank"
+    )

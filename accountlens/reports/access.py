@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from accountlens.functions import deals
 from accountlens.functions.text import compose
-from accountlens.operators.joins import lookup
+from accountlens.operators.joins import attach, lookup
 from accountlens.operators.merging import add_up
 from accountlens.operators.unions import union_all
 from accountlens.sources.tables import Source, Tables, open_tables
@@ -30,8 +30,9 @@ def visible_tables(tables: Tables, user_id: str) -> Tables:
     """All tables as one user may see them. Pass the result as the ``source`` of any report.
 
     Bot traffic follows its tenant's accounts, and a call the account in its file name. The staff
-    list and the product catalogue are open to everyone. Tables that jobs have stored in a target
-    are not covered: filter those with :func:`visible_rows`.
+    list and the product catalogue are open to everyone. Recommendations and call searches are
+    still built from all rows, and then narrowed to these. Any other job stores what it is given, so
+    it needs a target of the user's own.
     """
     accounts = _visible_accounts(tables, user_id)
     if accounts is None:
@@ -48,7 +49,38 @@ def visible_tables(tables: Tables, user_id: str) -> Tables:
             return lookup(calls, stems, "stem", "semi").select(*rows.columns)
         return rows if name in ("sales_users", "products") else _restrict(rows, accounts)
 
-    return Tables(open_table)
+    return Tables(open_table, shared=tables.shared)
+
+
+def tables_for(spark: SparkSession, source: Source, user_id: str | None) -> Tables:
+    """A job's source, as :func:`visible_tables` if a user is named."""
+    tables = open_tables(spark, source)
+    return tables if user_id is None else visible_tables(tables, user_id)
+
+
+def account_scopes(tables: Tables) -> DataFrame:
+    """Each ``account_id`` with its ``scopes``."""
+    return tables.accounts.select("account_id", _account_scopes().alias("scopes"))
+
+
+def each_scope() -> Column:
+    """A generator of the scopes in which a row lies: its ``scopes``, if any, and everything."""
+    return F.explode(F.array_append(F.coalesce("scopes", F.array()), EVERYTHING))
+
+
+def calls_by_scope(calls: DataFrame, tables: Tables) -> DataFrame:
+    """Rows that have a ``file_path``, once for each ``scope`` that may see the call."""
+    stems = tables.accounts.select(
+        account_stem().alias("stem"), F.explode(_account_scopes()).alias("scope")
+    )
+    matched = lookup(calls.withColumn("stem", file_stem()), stems.distinct(), "stem", "inner")
+    return matched.drop("stem").unionByName(calls.withColumn("scope", F.lit(EVERYTHING)))
+
+
+def for_each_user(by_scope: DataFrame, tables: Tables) -> DataFrame:
+    """Rows that have a ``scope``, once for each ``user_id`` of that scope."""
+    users = tables.sales_users.select("user_id", _user_scope().alias("scope"))
+    return lookup(by_scope, users, "scope", "inner").drop("scope")
 
 
 def row_level_access_totals(spark: SparkSession, source: Source) -> DataFrame:
@@ -67,11 +99,7 @@ def row_level_access_totals(spark: SparkSession, source: Source) -> DataFrame:
     by_account = union_all(
         tables[name].groupBy("account_id").agg(*totals) for name, totals in measures.items()
     )
-    scopes = tables.accounts.select("account_id", _account_scopes().alias("scopes"))
-    with_everything = F.array_append(F.coalesce("scopes", F.array()), EVERYTHING)
-    scoped = by_account.join(scopes, "account_id", "left").withColumn(
-        "scope", F.explode(with_everything)
-    )
+    scoped = attach(by_account, account_scopes(tables)).withColumn("scope", each_scope())
     by_scope = add_up(scoped.drop("account_id", "scopes"), ["scope"])
     users = tables.sales_users.select("user_id", _user_scope().alias("scope"))
     return (

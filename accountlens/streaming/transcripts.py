@@ -1,4 +1,6 @@
-"""The stream over arriving call files."""
+"""Streams over arriving call files."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,6 +9,9 @@ from accountlens.sources.tables import Folder
 from accountlens.sources.text_files import arriving_text_files
 from accountlens.streaming.runner import CATCH_UP, Pace, arriving_rows, run_stream
 from accountlens.transcripts.index import TRANSCRIPT_INDEX, TranscriptIndex
+from accountlens.transcripts.meaning import closest_by_wording
+from accountlens.transcripts.search import HITS_PER_REQUEST, search_requests
+from accountlens.transcripts.vectors import MeaningIndex
 
 
 def stream_transcript_index(
@@ -24,9 +29,38 @@ def stream_transcript_index(
     """
     store = TableStore(spark, target)
     index = TranscriptIndex(store)
+    _feed(index, store, source, from_text_files, pace)
+    return index.vocabulary()
+
+
+def stream_topic_watch(
+    spark: SparkSession,
+    source: Folder,
+    target: Target = None,
+    *,
+    topics: Sequence[str],
+    limit: int = HITS_PER_REQUEST,
+    from_text_files: bool = False,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Keep search by meaning current as calls arrive, and return the closest calls on some topics.
+
+    Each batch extends the keyword index and the word vectors, which ``ask_transcripts`` can use
+    from the same target. For each topic, the calls that use its words and those that do not are
+    ranked apart.
+    """
+    store = TableStore(spark, target)
+    index = MeaningIndex(store)
+    _feed(index, store, source, from_text_files, pace)
+    requests = search_requests(spark, ({"text": topic} for topic in topics))
+    return closest_by_wording(index.learn_the_rest(), requests, limit)
+
+
+def _feed(
+    index: TranscriptIndex, store: TableStore, source: Folder, from_text_files: bool, pace: Pace
+) -> None:
     if from_text_files:
-        files = arriving_text_files(spark, source, pace.files_per_batch)
+        files = arriving_text_files(store.spark, source, pace.files_per_batch)
     else:
-        files = arriving_rows(spark, source, "call_files", pace)
+        files = arriving_rows(store.spark, source, "call_files", pace)
     run_stream(files, index.add, store, TRANSCRIPT_INDEX, pace)
-    return index.vocabulary()

@@ -19,14 +19,18 @@ def with_call_summary(accounts: DataFrame, files: DataFrame, *measures: Column)
 
     The aggregates may use ``call_date`` and the files' columns. They are null without calls.
     """
-    summary = _calls(files).groupBy("stem").agg(*measures)
+    summary = dated_calls(files).groupBy("stem").agg(*measures)
     return lookup(accounts.withColumn("stem", account_stem()), summary, "stem").drop("stem")
 
 
 def latest_call_file() -> Column:
     """Aggregate: the path of the call that comes first in :func:`account_call_history`."""
-    newest_first = F.struct(F.isnull("call_date"), -F.unix_date("call_date"), "file_path")
-    return F.min_by("file_path", newest_first)
+    return F.min_by("file_path", newest_first())
+
+
+def newest_first() -> Column:
+    """A key that sorts calls as :func:`account_call_history` does."""
+    return F.struct(F.isnull("call_date"), -F.unix_date("call_date"), "file_path")
 
 
 def account_call_history(spark: SparkSession, source: Source) -> DataFrame:
@@ -35,7 +39,7 @@ def account_call_history(spark: SparkSession, source: Source) -> DataFrame:
     Calls whose file name holds an impossible date come last.
     """
     tables = open_tables(spark, source)
-    calls = _calls(tables.call_files).select("stem", "file_path", "call_date")
+    calls = dated_calls(tables.call_files).select("stem", "file_path", "call_date")
     ranked = number_within(calls, "stem", F.desc("call_date"), "file_path", name="recency_rank")
     totals = ranked.groupBy("stem").agg(F.count("*").alias("calls_on_file"))
     accounts = named_accounts(tables).withColumn("stem", account_stem())
@@ -49,6 +53,7 @@ def account_call_history(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _calls(files: DataFrame) -> DataFrame:
+def dated_calls(files: DataFrame) -> DataFrame:
+    """The files whose name can match an account, with their ``stem`` and ``call_date``."""
     calls = files.withColumns({"stem": file_stem(), "call_date": date_in_ending()})
     return calls.where(F.col("stem").isNotNull())

@@ -15,20 +15,21 @@ _TIME_FIELDS = ((0, 2, 3_600_000), (3, 2, 60_000), (6, 2, 1000), (9, 3, 1))
 _START_AT, _END_AT = 1, 18
 
 
-def caption_lines(files: DataFrame) -> DataFrame:
-    """One row per spoken line of each file, with its number, timing and speaker.
+def caption_lines(files: DataFrame, *carried: str) -> DataFrame:
+    """One row per spoken line of each file, with its number, timing, speaker and ``carried``.
 
     A file is cut into cues, each a timing line and what follows it, so the timing reaches its lines
     within the file's own row: there is no window and no shuffle.
     """
     cues = F.transform(F.split("content", _BEFORE_TIMING_LINE), _parse_cue)
     spoken = F.flatten(F.transform(cues, _timed_lines))
-    lines = files.select("file_path", F.posexplode(spoken).alias("index", "spoken"))
+    lines = files.select("file_path", *carried, F.posexplode(spoken).alias("index", "spoken"))
     line, timing = F.col("spoken.line"), F.col("spoken.timing")
     colon = F.instr(line, ":")
     has_speaker = (colon > 0) & ~line.startswith("http")
     return lines.select(
         "file_path",
+        *carried,
         (F.col("index") + 1).alias("line_no"),
         _milliseconds(timing, _START_AT).alias("start_ms"),
         _milliseconds(timing, _END_AT).alias("end_ms"),

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accountlens.operators.joins import lookup
 from accountlens.sources.store import TableStore
 from accountlens.transcripts.source import with_call_details
 from accountlens.transcripts.terms import words
 
 TRANSCRIPT_INDEX = "transcript_index"
+MAX_TERMS_IN_SCAN_FILTER = 1000
 
 _SCHEMA = """
     term string, file_path string, occurrences int, length int, modified_at timestamp_ntz,
@@ -28,17 +30,25 @@ class TranscriptIndex:
     def __init__(self, store: TableStore):
         self._store = store
 
-    def rebuild(self, files: DataFrame) -> "TranscriptIndex":
-        """Replace the index by one of these files."""
-        self._store.replace(TRANSCRIPT_INDEX, _index_rows(files, batch=-1), ["batch"])
-        return self
-
     def add(self, files: DataFrame, batch: int) -> None:
         """Index the files that no other batch holds. Repeating a batch replaces its rows."""
         indexed = self.files().where(F.col("batch") != batch)
         new_files = files.join(indexed, "file_path", "anti").dropDuplicates(["file_path"])
         self._store.replace_partitions(TRANSCRIPT_INDEX, _index_rows(new_files, batch), ["batch"])
 
+    def catch_up(self, files: DataFrame) -> "TranscriptIndex":
+        """Index those of the files that are not indexed yet.
+
+        They become a batch with a negative number, which no batch of a stream will ever have.
+        """
+        if not files.select("file_path").join(self.files(), "file_path", "anti").isEmpty():
+            self.add(files, batch=min([0, *self.batches()]) - 1)
+        return self
+
+    def batches(self) -> set[int]:
+        """The numbers of the batches that hold files."""
+        return {row.batch for row in self._rows().select("batch").distinct().collect()}
+
     def files(self) -> DataFrame:
         """One row per indexed file, with its ``length`` in terms."""
         return self._rows().where(F.col("term") == _FILE_MARK).drop("term", "occurrences")
@@ -47,6 +57,14 @@ class TranscriptIndex:
         """One row per term and file that has it."""
         return self._rows().where(F.col("term") != _FILE_MARK)
 
+    def postings_of(self, terms: DataFrame) -> DataFrame:
+        """The postings of each ``term``. A short list of terms is handed to the Parquet scan."""
+        terms = terms.select("term").distinct()
+        listed = [row.term for row in terms.take(MAX_TERMS_IN_SCAN_FILTER + 1)]
+        if len(listed) <= MAX_TERMS_IN_SCAN_FILTER:
+            return self.postings().where(F.col("term").isin(listed))
+        return lookup(self.postings(), terms, "term", "semi")
+
     def vocabulary(self) -> DataFrame:
         """Each term's files and occurrences, and the newest upload that has it."""
         return (

@@ -1,123 +1,107 @@
 """Find the calls that answer a question, even where they put it in other words.
 
-Each content word of a question stands for a concept. A sentence can express the concept by that
-word in any inflection, by a near-synonym from the thesaurus, or by a word that the calls themselves
-keep using together with one of those. A sentence scores for each concept it expresses, more for
-rare ones, and a call is as good as its best sentence. No pretrained model is needed.
+Each content word of a question stands for a concept. A call expresses the concept directly, by that
+word in any inflection or by one that the lexicon lists with it, which earns its BM25 weight. It
+also earns a part of that weight for its share of the concept's neighbours: the words whose vectors
+show that the calls keep using them together. No pretrained model is needed.
 """
 
-from collections.abc import Sequence
+import math
 from datetime import date
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from accountlens.functions.numbers import or_zero, sum_if
 from accountlens.operators.joins import lookup
 from accountlens.operators.ranking import top_per_group
-from accountlens.sources.literals import literal_rows
 from accountlens.sources.scratch import materialize
 from accountlens.sources.store import TableStore, Target
-from accountlens.sources.tables import Source, open_tables
+from accountlens.sources.tables import Source
 from accountlens.transcripts.captions import caption_lines
-from accountlens.transcripts.search import HITS_PER_REQUEST, passes_request_filters, search_requests
-from accountlens.transcripts.source import with_call_details
-from accountlens.transcripts.terms import stems_of
-
-SENTENCES, SENTENCE_STEMS = "transcript_sentences", "transcript_stems"
-
-# Groups of words that mean much the same on a sales call.
-THESAURUS = (
-    "competitor competition competing rival alternative vendor supplier",
-    "budget money spending funding funds cost price afford financial fiscal",
-    "constraint limit tight frozen shortage",
-    "procurement purchasing buying invoice billing",
-    "restructuring reorg reorganization reorganisation merger acquisition",
-    "layoffs redundancies downsizing dismissals",
-    "migration modernization modernisation replatforming containers",
-    "delighted happy pleased satisfied impressed praise",
-    "reliable stable dependable",
-    "frustrated unhappy angry upset annoyed complaint complain",
-    "outage downtime incident disruption",
-    "latency slow sluggish lag delay",
-    "security attack breach hack threat intrusion",
-    "workshop training seminar",
-    "tried trial pilot evaluation",
+from accountlens.transcripts.lexicon import FRAMING_WORDS, default_lexicon
+from accountlens.transcripts.search import (
+    HIT_COLUMNS,
+    HITS_PER_REQUEST,
+    best_hits,
+    bm25,
+    passes_request_filters,
+    restricted_to,
+    search_requests,
+    searchable_files,
 )
-SYNONYM_WEIGHT = 0.8
-COMPANION_WEIGHT = 0.5
-MIN_COMPANION_SIMILARITY = 0.3
-MIN_SHARED_SENTENCES = 2
-
-_SENTENCE_END = r"(?<=[.?!])\s+"
+from accountlens.transcripts.terms import ENDINGS, stem_of, stems_of, words
+from accountlens.transcripts.vectors import MeaningIndex
 
+SYNONYM_WEIGHT = 0.8
+NEIGHBOUR_WEIGHT = 0.8
+NEIGHBOURS_PER_CONCEPT = 20
 
-class SentenceIndex:
-    """The stored sentences of all calls with their word stems, and how common each stem is."""
+# A neighbour must go with a word this strongly, and by this many standard errors more than chance.
+MIN_SIMILARITY = 0.2
+MIN_STANDARD_ERRORS = 1.5
+MIN_SHARED_CALLS = 2
 
-    def __init__(self, store: TableStore):
-        self._store = store
+# A call without a concept's own words expresses it if it has this share of the neighbours' weight.
+MIN_NEIGHBOUR_SHARE = 0.2
 
-    def exists(self) -> bool:
-        """Whether a rebuild has run to its end."""
-        return self._store.is_complete(SENTENCES) and self._store.is_complete(SENTENCE_STEMS)
+_SENTENCE_END = r"(?<=[.?!])\s+"
+_CONCEPT = ["request_id", "concept", "is_topic", "concepts"]
+_CALL = ["file_path", "account_name", "call_date"]
 
-    def rebuild(self, files: DataFrame) -> "SentenceIndex":
-        """Replace the index by one of these files."""
-        sentences = caption_lines(files).select(
-            "file_path",
-            "line_no",
-            F.posexplode(F.split("text", _SENTENCE_END)).alias("sentence_no", "sentence"),
-        )
-        stored = self._store.replace(SENTENCES, sentences.withColumn("stems", stems_of("sentence")))
-        counts = _by_stem(stored).groupBy("stem").agg(F.count("*").alias("sentences"))
-        rarity = F.log1p(stored.agg(F.count("*")).scalar() / F.col("sentences"))
-        self._store.replace(SENTENCE_STEMS, counts.withColumn("rarity", rarity))
-        return self
 
-    def sentences(self) -> DataFrame:
-        """One row per sentence, with its ``stems``."""
-        return self._store.read(SENTENCES)
+def search_by_meaning(
+    index: MeaningIndex,
+    questions: DataFrame,
+    files: DataFrame,
+    limit: int = HITS_PER_REQUEST,
+    lexicon: DataFrame | None = None,
+) -> DataFrame:
+    """Those of the indexed ``files`` that best answer each question, with the sentence that does.
 
-    def stems(self) -> DataFrame:
-        """One row per stem, with its number of ``sentences`` and its ``rarity``."""
-        return self._store.read(SENTENCE_STEMS)
+    ``questions`` has the columns of a keyword search request, filters included. One incidental word
+    makes no hit: a call must express a topic of the lexicon, or most of the question's concepts.
+    """
+    cues = _cues(index, questions, lexicon)
+    scores = restricted_to(_scores(index, questions, cues).where("is_answer"), files)
+    hits = materialize(best_hits(scores, "request_id", limit))
+    asked = questions.select("request_id", F.col("text").alias("question"))
+    answered = hits.join(_answers(hits, files, cues), ["request_id", "file_path"], "left")
+    return answered.join(asked, "request_id").select(
+        "request_id", "question", *HIT_COLUMNS, "answer"
+    )
 
 
-def search_by_meaning(
-    index: SentenceIndex,
-    questions: DataFrame,
+def closest_by_wording(
+    index: MeaningIndex,
+    requests: DataFrame,
     limit: int = HITS_PER_REQUEST,
-    thesaurus: Sequence[str] = THESAURUS,
+    lexicon: DataFrame | None = None,
 ) -> DataFrame:
-    """The calls that best answer each question, with the sentence that does so.
+    """Per request, the closest calls among those that use one of its terms and among all others.
 
-    ``questions`` has the columns of a keyword search request, filters included.
+    The two lists have the ``wording`` "same" and "other". The second shows what a keyword search
+    would miss, and is filled up with calls of score 0 if too few are related.
     """
-    sentence_stems, stems = _by_stem(index.sentences()), index.stems()
-    cues = materialize(_direct_cues(questions, thesaurus, stems))
-    cues = materialize(cues.unionByName(_companion_cues(cues, sentence_stems, stems)))
-
-    sentence = ["request_id", "file_path", "line_no", "sentence_no", "sentence"]
-    by_sentence = (
-        lookup(sentence_stems.drop("stems"), cues, "stem", "inner")
-        .groupBy(*sentence, "concept")
-        .agg(F.max("weight").alias("weight"))
-        .groupBy(*sentence)
-        .agg(F.round(F.sum("weight"), 9).alias("score"))
+    scores = _scores(index, requests, _cues(index, requests, lexicon))
+    asked = requests.withColumn("term", F.explode(F.transform(words("text"), F.lower)))
+    literal = lookup(index.postings_of(asked), asked, "term", "inner").select(
+        "request_id", "file_path"
     )
-    best_then_first = F.struct("score", -F.col("line_no"), -F.col("sentence_no"))
-    by_call = by_sentence.groupBy("request_id", "file_path").agg(
-        F.max("score").alias("score"),
-        F.count("*").alias("related_sentences"),
-        F.max_by("sentence", best_then_first).alias("answer"),
+    literal = literal.distinct().withColumn("wording", F.lit("same"))
+
+    every_request = requests.agg(F.collect_list(F.struct("*"))).scalar()
+    calls = index.files().where(F.col("length") > 0).select(*_CALL, every_request.alias("requests"))
+    eligible = calls.select(*_CALL, F.inline("requests")).where(passes_request_filters())
+    pair = ["request_id", "file_path"]
+    scored = (
+        eligible.join(scores.select(*pair, "score"), pair, "left")
+        .join(literal, pair, "left")
+        .fillna({"score": 0.0, "wording": "other"})
+        .withColumn("list", F.struct("request_id", "wording"))
     )
-    asked = questions.withColumnRenamed("text", "question")
-    eligible = lookup(with_call_details(by_call), asked, "request_id", "inner")
-    order = [F.desc("score"), F.desc("related_sentences"), "file_path"]
-    best = top_per_group(eligible.where(passes_request_filters()), "request_id", limit, *order)
-    call = ["file_path", "account_name", "call_date"]
-    return best.select("request_id", "question", "rank", *call, "score", "answer")
+    return best_hits(scored, "list", limit).select("request_id", "wording", *HIT_COLUMNS)
 
 
 def ask_transcripts(
@@ -130,63 +114,118 @@ def ask_transcripts(
     since: date | None = None,
     until: date | None = None,
     limit: int = HITS_PER_REQUEST,
-    reindex: bool = False,
+    user_id: str | None = None,
+    lexicon: DataFrame | None = None,
+    from_text_files: bool = False,
 ) -> DataFrame:
     """The calls that best answer a question in plain words, optionally of one account or period.
 
-    Uses the sentence index in ``target``, which is built first if it is missing or on ``reindex``.
+    All users share the index in ``target``, to which calls that it lacks are added first.
+    ``lexicon`` has a row per ``topic`` and ``word``, and replaces the built-in one.
     """
-    index = SentenceIndex(TableStore(spark, target))
-    if reindex or not index.exists():
-        index.rebuild(open_tables(spark, source).call_files)
+    files, visible = searchable_files(spark, source, user_id, from_text_files)
+    index = MeaningIndex(TableStore(spark, target)).catch_up(files)
     request = {"text": question, "account": account, "since": since, "until": until}
-    return search_by_meaning(index, search_requests(spark, [request]), limit).drop("request_id")
+    hits = search_by_meaning(index, search_requests(spark, [request]), visible, limit, lexicon)
+    return hits.drop("request_id")
 
 
 def _is_content_word(stem: str) -> Column:
-    stop_words = F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english")))
-    return ~F.array_contains(stems_of(stop_words), F.col(stem))
-
+    others = " ".join([*StopWordsRemover.loadDefaultStopWords("english"), FRAMING_WORDS])
+    return ~F.array_contains(stems_of(F.lit(others)), F.col(stem))
 
-def _by_stem(sentences: DataFrame) -> DataFrame:
-    return sentences.withColumn("stem", F.explode("stems"))
 
+def _cues(index: MeaningIndex, questions: DataFrame, lexicon: DataFrame | None) -> DataFrame:
+    """The stems that point to each concept, ``direct`` or not, with their ``weight``."""
+    lexicon = default_lexicon(questions.sparkSession) if lexicon is None else lexicon
+    direct = materialize(_direct_cues(questions, lexicon))
 
-def _direct_cues(questions: DataFrame, thesaurus: Sequence[str], stems: DataFrame) -> DataFrame:
-    """Each concept's own stem and its synonyms, as far as they occur in the calls."""
-    groups = literal_rows(
-        questions.sparkSession, ({"group": group} for group in thesaurus), "group string"
-    ).select(stems_of("group").alias("synonyms"))
-    concepts = questions.select("request_id", F.explode(stems_of("text")).alias("concept"))
-    concepts = concepts.where(_is_content_word("concept"))
-    wordings = concepts.join(groups.withColumn("concept", F.explode("synonyms")), "concept", "left")
-    closeness = F.when(F.col("stem") == F.col("concept"), 1.0).otherwise(SYNONYM_WEIGHT)
-    return (
-        wordings.withColumn("stem", F.explode(F.coalesce("synonyms", F.array("concept"))))
-        .join(stems, "stem")
-        .select("request_id", "concept", "stem", (closeness * F.col("rarity")).alias("weight"))
+    chance = MIN_STANDARD_ERRORS / math.sqrt(max(index.files().count(), 1))
+    similar = index.similarities(direct).where(
+        (F.col("similarity") >= max(MIN_SIMILARITY, chance))
+        & (F.col("shared") >= MIN_SHARED_CALLS)
+        & _is_content_word("neighbour")
+    )
+    neighbours = (
+        direct.join(similar, "stem")
+        .groupBy(*_CONCEPT, F.col("neighbour").alias("stem"))
+        .agg(F.max(F.col("weight") * F.col("similarity") ** 2).alias("closeness"))
+        .join(direct, [*_CONCEPT, "stem"], "anti")
+        .withColumn("key", F.struct(*_CONCEPT))
+    )
+    nearest = top_per_group(neighbours, "key", NEIGHBOURS_PER_CONCEPT, F.desc("closeness"), "stem")
+    share = F.col("closeness") / F.sum("closeness").over(Window.partitionBy("key"))
+    learnt = nearest.select(*_CONCEPT, "stem", share.alias("weight"), F.lit(False).alias("direct"))
+    return materialize(direct.unionByName(learnt))
+
+
+def _direct_cues(questions: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Each concept's own stem, and those that share a topic with it."""
+    listed = lexicon.select("topic", F.explode(stems_of("word")).alias("stem"))
+    synonyms = listed.withColumnRenamed("stem", "concept").join(listed, "topic")
+    concepts = (
+        questions.select("request_id", F.explode(stems_of("text")).alias("concept"))
+        .where(_is_content_word("concept"))
+        .withColumn("concepts", F.count("*").over(Window.partitionBy("request_id")))
+    )
+    stem = F.coalesce("stem", "concept")
+    cues = concepts.join(synonyms, "concept", "left").withColumn("is_topic", F.isnotnull("topic"))
+    return cues.select(
+        *_CONCEPT,
+        stem.alias("stem"),
+        F.when(stem == F.col("concept"), 1.0).otherwise(SYNONYM_WEIGHT).alias("weight"),
+        F.lit(True).alias("direct"),
+    ).distinct()
+
+
+def _scores(index: MeaningIndex, questions: DataFrame, cues: DataFrame) -> DataFrame:
+    """Each related call's score. Only the postings of the cues' inflections are read."""
+    inflections = F.array(*(F.concat("stem", F.lit(ending)) for ending in ("", *ENDINGS)))
+    terms = cues.select("stem", F.explode(inflections).alias("term"))
+    postings = materialize(
+        index.postings_of(terms.where(stem_of("term") == F.col("stem")))
+        .groupBy(stem_of("term").alias("stem"), *_CALL, "length")
+        .agg(F.sum("occurrences").alias("occurrences"))
+    )
+    spread = postings.groupBy("stem").agg(F.count("*").alias("files_with_term"))
+    asked = cues.join(spread, "stem").join(questions, "request_id")
+
+    direct, earned = F.col("direct"), F.col("earned")
+    is_expressed = F.bool_or(direct) | (or_zero(sum_if(~direct, "weight")) >= MIN_NEIGHBOUR_SHARE)
+    directly = or_zero(F.max(F.when(direct, earned)))
+    by_neighbours = or_zero(sum_if(~direct, earned))
+    by_concept = (
+        lookup(postings, asked, "stem", "inner")
+        .where(passes_request_filters())
+        .withColumn("earned", F.col("weight") * bm25(index.files()))
+        .groupBy(*_CONCEPT, *_CALL)
+        .agg(
+            (directly + NEIGHBOUR_WEIGHT * by_neighbours).alias("score"),
+            is_expressed.alias("is_expressed"),
+        )
+    )
+    has_topic = F.bool_or(F.col("is_expressed") & F.col("is_topic"))
+    has_most = 2 * F.count_if("is_expressed") > F.max("concepts")
+    return by_concept.groupBy("request_id", *_CALL).agg(
+        F.sum("score").alias("score"), (has_topic | has_most).alias("is_answer")
     )
 
 
-def _companion_cues(cues: DataFrame, sentence_stems: DataFrame, stems: DataFrame) -> DataFrame:
-    """Stems that share many of their sentences with a direct cue, by cosine similarity."""
-    cue_stems = cues.select("stem").distinct()
-    companion_sizes = stems.select(
-        F.col("stem").alias("companion"), F.col("sentences").alias("companion_sentences")
-    )
-    sizes = F.col("sentences").cast("double") * F.col("companion_sentences")
-    companions = (
-        lookup(sentence_stems.select("stem", "stems"), cue_stems, "stem", "semi")
-        .select("stem", F.explode("stems").alias("companion"))
-        .groupBy("stem", "companion")
-        .count()
-        .where((F.col("count") >= MIN_SHARED_SENTENCES) & _is_content_word("companion"))
-        .join(companion_sizes, "companion")
-        .join(cues.join(stems, "stem"), "stem")
-        .withColumn("similarity", F.col("count") / F.sqrt(sizes))
-        .where(F.col("similarity") >= MIN_COMPANION_SIMILARITY)
+def _answers(hits: DataFrame, files: DataFrame, cues: DataFrame) -> DataFrame:
+    """The first of each hit's sentences that has the greatest weight of cues."""
+    calls = lookup(files, hits.select("request_id", "file_path"), "file_path", "inner")
+    sentences = caption_lines(calls, "request_id").select(
+        "request_id",
+        "file_path",
+        "line_no",
+        F.posexplode(F.split("text", _SENTENCE_END)).alias("sentence_no", "sentence"),
     )
-    weight = F.col("weight") * F.col("similarity") * COMPANION_WEIGHT
-    return companions.select(
-        "request_id", "concept", F.col("companion").alias("stem"), weight.alias("weight")
+    best_then_first = F.struct(-F.col("weight"), "line_no", "sentence_no")
+    return (
+        sentences.withColumn("stem", F.explode(stems_of("sentence")))
+        .join(cues, ["request_id", "stem"])
+        .groupBy(*sentences.columns)
+        .agg(F.round(F.sum("weight"), 9).alias("weight"))
+        .groupBy("request_id", "file_path")
+        .agg(F.min_by("sentence", best_then_first).alias("answer"))
     )

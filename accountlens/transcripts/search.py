@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 
 from accountlens.operators.joins import lookup
 from accountlens.operators.ranking import top_per_group
+from accountlens.reports.access import calls_by_scope, for_each_user, tables_for
 from accountlens.sources.literals import literal_rows
 from accountlens.sources.store import TableStore, Target
 from accountlens.sources.tables import Source, open_tables
+from accountlens.sources.text_files import read_text_files
 from accountlens.transcripts.index import TranscriptIndex
 from accountlens.transcripts.terms import words
 
 # A request is its text and three optional filters; a null filter lets every call through.
 REQUEST_SCHEMA = "request_id int, text string, account string, since date, until date"
 HIT_SCHEMA = "rank int, file_path string, account_name string, call_date date, score double"
+HIT_COLUMNS = ("rank", "file_path", "account_name", "call_date", "score")
 HITS_PER_REQUEST = 5
 
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
-MAX_TERMS_IN_SCAN_FILTER = 1000
 
 
 def search_requests(spark: SparkSession, requests: Iterable[Mapping[str, Any]]) -> DataFrame:
@@ -39,26 +41,57 @@ def passes_request_filters() -> Column:
     )
 
 
-def search(index: TranscriptIndex, requests: DataFrame, limit: int = HITS_PER_REQUEST) -> DataFrame:
+def search(
+    index: TranscriptIndex,
+    requests: DataFrame,
+    limit: int = HITS_PER_REQUEST,
+    among: DataFrame | None = None,
+) -> DataFrame:
     """The best files for each of any number of requests, in one pass over the index.
 
-    Filters narrow the hits but not the statistics, so they never change a file's score.
+    Only files ``among`` the given ones are ranked. That and the filters narrow the hits but not the
+    statistics, so they never change a file's score.
     """
-    asked = requests.withColumn(
-        "term", F.explode(F.array_distinct(F.transform(words("text"), F.lower)))
-    )
-    postings = _postings_of(index, asked)
-    spread = postings.groupBy("term").agg(F.count("*").alias("files_with_term"))
-    scores = (
-        lookup(postings, asked.join(spread, "term"), "term", "inner")
-        .where(passes_request_filters())
-        .withColumn("weight", _bm25(index.files()))
-        .groupBy("request_id", "file_path", "account_name", "call_date")
-        .agg(F.sum("weight").alias("score"))
-    )
-    # Rounding keeps the order in which the weights were added from deciding a tie.
-    best = top_per_group(scores, "request_id", limit, F.round("score", 9).desc(), "file_path")
-    return best.select("request_id", "rank", "file_path", "account_name", "call_date", "score")
+    scores = restricted_to(_matches(index, requests), among)
+    return best_hits(scores, "request_id", limit).select("request_id", *HIT_COLUMNS)
+
+
+def restricted_to(rows: DataFrame, files: DataFrame | None) -> DataFrame:
+    """The rows about one of the files; all rows if no files are given."""
+    return rows if files is None else rows.join(files.select("file_path"), "file_path", "semi")
+
+
+def best_hits(scores: DataFrame, group: str, limit: int) -> DataFrame:
+    """Rank each group's files. Rounding keeps the order of additions from deciding a tie."""
+    return top_per_group(scores, group, limit, F.round("score", 9).desc(), "file_path")
+
+
+def bm25(files: DataFrame) -> Column:
+    """The weight of a posting that has ``files_with_term``, in an index of these files."""
+    mean_length = files.agg(F.avg("length")).scalar()
+    occurrences = F.col("occurrences")
+    relative_length = 1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / mean_length
+    saturated = (SATURATION + 1) * occurrences / (occurrences + SATURATION * relative_length)
+    return rarity(files) * saturated
+
+
+def rarity(files: DataFrame) -> Column:
+    """The inverse document frequency that goes with ``files_with_term``."""
+    all_files, with_term = files.agg(F.count("*")).scalar(), F.col("files_with_term")
+    return F.log1p((all_files - with_term + 0.5) / (with_term + 0.5))
+
+
+def searchable_files(
+    spark: SparkSession, source: Source, user_id: str | None, from_text_files: bool
+) -> tuple[DataFrame, DataFrame]:
+    """All call files, which the shared index must hold, and those that may be shown."""
+    if from_text_files:
+        if user_id is not None:
+            raise ValueError("a folder of text files has no accounts to tell what a user may see")
+        files = read_text_files(spark, source)
+        return files, files
+    tables = tables_for(spark, source, user_id)
+    return tables.shared.call_files, tables.call_files
 
 
 def hits_to_json(hits: DataFrame, requests: DataFrame) -> DataFrame:
@@ -87,36 +120,55 @@ def search_transcripts(
     since: date | None = None,
     until: date | None = None,
     limit: int = HITS_PER_REQUEST,
-    reindex: bool = False,
+    user_id: str | None = None,
+    from_text_files: bool = False,
     as_json: bool = False,
 ) -> DataFrame:
-    """The calls that best match some keywords, optionally of one account or period.
+    """The calls that best match some keywords, optionally of one account, period or user.
 
-    Uses the index in ``target``, which is built first if it holds no files or on ``reindex``.
-    With ``as_json`` the hits come as one JSON document.
+    All users share the index in ``target``, to which calls that it lacks are added first. With
+    ``as_json`` the hits come as one JSON document.
     """
-    index = TranscriptIndex(TableStore(spark, target))
-    if reindex or index.files().isEmpty():
-        index.rebuild(open_tables(spark, source).call_files)
+    files, visible = searchable_files(spark, source, user_id, from_text_files)
+    index = TranscriptIndex(TableStore(spark, target)).catch_up(files)
     request = {"text": text, "account": account, "since": since, "until": until}
     requests = search_requests(spark, [request])
-    hits = search(index, requests, limit)
+    hits = search(index, requests, limit, among=visible)
     return (hits_to_json(hits, requests) if as_json else hits).drop("request_id")
 
 
-def _postings_of(index: TranscriptIndex, asked: DataFrame) -> DataFrame:
-    """The postings of the asked terms. A short list of terms is handed to the Parquet scan."""
-    terms = asked.select("term").distinct()
-    listed = [row.term for row in terms.take(MAX_TERMS_IN_SCAN_FILTER + 1)]
-    if len(listed) <= MAX_TERMS_IN_SCAN_FILTER:
-        return index.postings().where(F.col("term").isin(listed))
-    return lookup(index.postings(), terms, "term", "semi")
+def search_for_all_users(
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    text: str,
+    limit: int = HITS_PER_REQUEST,
+) -> DataFrame:
+    """For every sales user, the best calls for some keywords among those that they may see.
 
+    Files are scored once, and ranked once per scope of access, however many users share it.
+    """
+    tables = open_tables(spark, source)
+    index = TranscriptIndex(TableStore(spark, target)).catch_up(tables.shared.call_files)
+    matches = _matches(index, search_requests(spark, [{"text": text}]))
+    scoped = calls_by_scope(restricted_to(matches, tables.call_files), tables)
+    totals = scoped.groupBy("scope").agg(F.count("*").alias("visible_matches"))
+    best = best_hits(scoped, "scope", limit).join(totals, "scope")
+    return for_each_user(best, tables).select("user_id", *HIT_COLUMNS, "visible_matches")
 
-def _bm25(files: DataFrame) -> Column:
-    all_files = files.agg(F.count("*")).scalar()
-    mean_length = files.agg(F.avg("length")).scalar()
-    with_term, occurrences = F.col("files_with_term"), F.col("occurrences")
-    rarity = F.log1p((all_files - with_term + 0.5) / (with_term + 0.5))
-    relative_length = 1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / mean_length
-    return rarity * (SATURATION + 1) * occurrences / (occurrences + SATURATION * relative_length)
+
+def _matches(index: TranscriptIndex, requests: DataFrame) -> DataFrame:
+    """The score of every file that has one of a request's terms and passes its filters."""
+    asked = requests.withColumn(
+        "term", F.explode(F.array_distinct(F.transform(words("text"), F.lower)))
+    )
+    postings = index.postings_of(asked)
+    spread = postings.groupBy("term").agg(F.count("*").alias("files_with_term"))
+    return (
+        lookup(postings, asked.join(spread, "term"), "term", "inner")
+        .where(passes_request_filters())
+        .withColumn("weight", bm25(index.files()))
+        .groupBy("request_id", "file_path", "account_name", "call_date")
+        .agg(F.sum("weight").alias("score"))
+    )

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from accountlens.functions.columns import ColumnOrName
 
+# The endings that a stem can lose. A word that ends in "ss" keeps it.
+ENDINGS = ("ions", "ion", "ing", "ed", "es", "e", "s")
+
 _LETTER = r"[\p{L}\p{N}]"
-_ENDING = "(?:ions?|ing|ed|es|e|(?<!s)s)"
+_ENDING = f"(?:(?:{'|'.join(ENDINGS)})(?<!ss))"
 _STEM_AND_ENDING = f"({_LETTER}{{4,}}?|{_LETTER}+){_ENDING}?(?!{_LETTER})"
 
 
@@ -21,3 +24,8 @@ def words(text: ColumnOrName) -> Column:
 def stems_of(text: ColumnOrName) -> Column:
     """The different words in lower case, less a common English ending if four letters remain."""
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_STEM_AND_ENDING), 1))
+
+
+def stem_of(term: ColumnOrName) -> Column:
+    """The stem of a single lower-case word."""
+    return F.regexp_extract(term, _STEM_AND_ENDING, 1)

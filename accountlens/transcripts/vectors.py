@@ -1,0 +1,90 @@
+"""Word vectors learnt from all calls by random indexing (Kanerva et al., 2000).
+
+Each call is hashed to one dimension and a sign, and a stem's vector is the sum of its calls' signs.
+The dot product of two vectors then estimates how many calls the stems share. Being sums, the
+vectors are extended batch by batch and never retrained, and late calls count exactly like early
+ones.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from accountlens.operators.joins import lookup
+from accountlens.operators.merging import add_up
+from accountlens.sources.scratch import materialize
+from accountlens.transcripts.index import TranscriptIndex
+from accountlens.transcripts.terms import stem_of
+
+WORD_VECTORS = "transcript_word_vectors"
+DIMENSIONS = 1 << 14
+
+_SCHEMA = "stem string, dimension int, value bigint, files bigint, batch bigint"
+
+
+class MeaningIndex(TranscriptIndex):
+    """The keyword index, and beside each of its batches that batch's part of the word vectors."""
+
+    def add(self, files: DataFrame, batch: int) -> None:
+        """Index the files that no other batch holds, and learn from them."""
+        super().add(files, batch)
+        self._learn({batch})
+
+    def catch_up(self, files: DataFrame) -> "MeaningIndex":
+        """Index the files that are not indexed yet, and learn from all that is indexed."""
+        super().catch_up(files)
+        return self.learn_the_rest()
+
+    def learn_the_rest(self) -> "MeaningIndex":
+        """Learn from the batches that were added for keyword search alone."""
+        learnt = {row.batch for row in self._vectors().select("batch").distinct().collect()}
+        if unlearnt := self.batches() - learnt:
+            self._learn(unlearnt)
+        return self
+
+    def similarities(self, stems: DataFrame) -> DataFrame:
+        """How strongly each ``stem`` goes with every ``neighbour`` that shares calls with it.
+
+        ``similarity`` is the correlation between a call having the one and having the other, and
+        ``shared`` the estimated number of calls that have both.
+        """
+        vectors = self._vectors()
+        own = lookup(vectors, stems.select("stem"), "stem", "semi")
+        own = materialize(add_up(own.select("stem", "dimension", "value"), ["stem", "dimension"]))
+        others = vectors.selectExpr("stem AS neighbour", "dimension", "value AS other_value")
+        products = (
+            lookup(others, own, "dimension", "inner")
+            .groupBy("stem", "neighbour")
+            .agg(F.sum(F.col("value") * F.col("other_value")).alias("shared"))
+        )
+
+        calls = self.files().count()
+        shares = vectors.groupBy("stem").agg((F.sum("files") / calls).alias("share"))
+        share, other_share = F.col("share"), F.col("other_share")
+        covariance = F.least(F.col("shared") / calls, share, other_share) - share * other_share
+        spread = F.sqrt(share * (1 - share) * other_share * (1 - other_share))
+        return (
+            products.join(shares, "stem")
+            .join(shares.toDF("neighbour", "other_share"), "neighbour")
+            .select(
+                "stem", "neighbour", "shared", F.try_divide(covariance, spread).alias("similarity")
+            )
+        )
+
+    def _learn(self, batches: set[int]) -> None:
+        draw = F.xxhash64("file_path")
+        dimension = F.pmod(draw, F.lit(DIMENSIONS)).cast("int").alias("dimension")
+        vectors = (
+            self.postings()
+            .where(F.col("batch").isin(batches))
+            .select("batch", stem_of("term").alias("stem"), "file_path")
+            .distinct()
+            .groupBy("batch", "stem", dimension)
+            .agg(
+                F.sum(F.when(draw < 0, -1).otherwise(1)).alias("value"), F.count("*").alias("files")
+            )
+            .sortWithinPartitions("batch", "stem")
+        )
+        self._store.replace_partitions(WORD_VECTORS, vectors, ["batch"])
+
+    def _vectors(self) -> DataFrame:
+        return self._store.read(WORD_VECTORS, _SCHEMA)

@@ -3,10 +3,13 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from accountlens import Tables
 from accountlens.reports.access import row_level_access_totals, visible_rows, visible_tables
 from accountlens.reports.case_volume import cases_by_area
+from accountlens.transcripts.meaning import ask_transcripts
+from accountlens.transcripts.search import search_for_all_users, search_transcripts
 from tests.comparing import column
 
 VISIBLE_CASES = {
@@ -54,7 +57,7 @@ def tables(spark, make_source):
             for tenant in ("t1", "t2")
         ],
         call_files=[
-            {"file_path": path, "modified_at": now, "content": ""}
+            {"file_path": path, "modified_at": now, "content": "an outage"}
             for path in ("x/AandB_Ltd_2026-06-01.txt", "x/Other_2026-06-01.txt")
         ],
     )
@@ -78,3 +81,31 @@ def test_restriction_reaches_every_table_and_report(spark, tables):
     assert cases_by_area(spark, restricted).first().total_cases == 1
     assert restricted.bot_traffic.select("tenant_id").collect() == [("t1",)]
     assert restricted.call_files.select("file_path").collect() == [("x/AandB_Ltd_2026-06-01.txt",)]
+
+
+@pytest.mark.parametrize(
+    ("search", "request_"),
+    [(search_transcripts, {"text": "outage"}), (ask_transcripts, {"question": "Any downtime?"})],
+)
+def test_one_index_serves_every_user_and_takes_in_new_calls(
+    spark, tables, tmp_path, search, request_
+):
+    def scores(source, **options):
+        return column(
+            search(spark, source, tmp_path, **request_, **options), "score", by="file_path"
+        )
+
+    own = scores(visible_tables(tables, "executive"))
+    everyone = scores(tables)
+    assert list(own) == ["x/AandB_Ltd_2026-06-01.txt"] and own.items() < everyone.items()
+
+    later = tables.call_files.withColumn("file_path", F.regexp_replace("file_path", "^x", "y"))
+    grown = tables.replacing(call_files=tables.call_files.union(later))
+    assert set(scores(grown, user_id="executive")) == {*own, "y/AandB_Ltd_2026-06-01.txt"}
+
+
+def test_a_search_for_all_users_counts_what_each_may_see(spark, tables):
+    matches = column(
+        search_for_all_users(spark, tables, text="OUTAGE"), "visible_matches", "user_id"
+    )
+    assert matches == {"executive": 1, "manager": 1, "head": 1, "operations": 2}

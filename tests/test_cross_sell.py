@@ -2,18 +2,22 @@
 
 import shutil
 from collections import Counter
+from datetime import date
 from statistics import fmean
 
 import pytest
 
 from accountlens import Tables, TableStore
+from accountlens.cli import main
 from accountlens.jobs import equivalent_sql
-from accountlens.ml import cross_sell
+from accountlens.ml import cross_sell, playbook
 from accountlens.ml.cross_sell_features import co_purchase_rates
 from accountlens.ml.playbook import recommendation_risk_review, top_expansion_leads
 from accountlens.ml.registry import ModelRegistry
 from accountlens.ml.training import Grid
+from accountlens.reports.access import visible_rows, visible_tables
 from accountlens.transcripts.calls import account_call_history
+from accountlens.transcripts.mentions import mention_summaries
 from tests.comparing import assert_matches_sql, assert_same_rows, column
 
 
@@ -145,3 +149,97 @@ def test_leads_are_the_most_confident_of_their_kind_with_the_latest_call(spark,
     latest = column(newest, "file_path", by="account_id")
     assert any(lead.latest_call_file for lead in leads)
     assert all(lead.latest_call_file == latest.get(lead.account_id) for lead in leads)
+
+
+def test_each_user_gets_the_best_of_what_they_may_see(spark, sample_dir, store):
+    tables = Tables.in_folder(spark, sample_dir)
+    leads = playbook.row_level_recommendations(spark, sample_dir, store.folder).collect()
+    by_role = {(user.role_name or " ").split(" ")[0]: user for user in tables.sales_users.collect()}
+    for user_id in (user.user_id for user in by_role.values()):
+        seen = visible_rows(store.read("cross_sell_recommendations"), tables, user_id).collect()
+        ranked = sorted(
+            (-row.confidence_score, row.account_id, row.recommended_sku) for row in seen
+        )
+        totals = len(seen), len({row.account_id for row in seen})
+        assert sorted(
+            (lead.rank, lead.account_id, lead.recommended_sku, *lead[-2:])
+            for lead in leads
+            if lead.user_id == user_id
+        ) == [(rank, *pair, *totals) for rank, (_, *pair) in enumerate(ranked[:10], 1)]
+
+
+def test_a_restricted_user_who_comes_first_neither_sees_nor_hides_others(spark, tiny_dir, tmp_path):
+    tables, target = Tables.in_folder(spark, tiny_dir), str(tmp_path / "shared")
+    user_id = tables.accounts.dropna(subset="ae_user_id").first().ae_user_id
+    restricted = visible_tables(tables, user_id)
+
+    def accounts(rows):
+        return {row.account_id for row in rows.collect()}
+
+    own, everyone = accounts(restricted.accounts), accounts(tables.accounts)
+    assert set() < accounts(top_expansion_leads(spark, restricted, target)) <= own < everyone
+    assert accounts(playbook.list_recommendations(spark, tables, target)) == everyone
+    assert accounts(recommendation_risk_review(spark, tables, target, user_id=user_id)) == own
+
+    places = ["--source", str(tiny_dir), "--target", target, "--output", str(tmp_path / "mine")]
+    main(["run", "list_recommendations", *places, "--user", user_id, "--set", "as_of=2026-08-01"])
+    later = spark.read.parquet(str(tmp_path / "mine"))
+    assert accounts(later) == own
+    assert {row.prediction_date for row in later.collect()} == {date(2026, 8, 1)}
+
+
+def test_prospect_lists_are_whole(spark, sample_dir, store):
+    classifier = ModelRegistry(store).load("cross_sell", "v1")
+    pairs = classifier.score(store.read("cross_sell_inference_set"), "score").collect()
+    offers = {}
+    for pair in sorted(pairs, key=lambda pair: (-pair.score, pair.candidate_sku)):
+        if pair.family == "AI" and pair.ai_count == 0:
+            offers.setdefault(("ai", pair.account_id), []).append(pair)
+        if pair.owns_same_family and pair.max_utilization > 0.8:
+            offers.setdefault(("capacity", pair.account_id), []).append(pair)
+    expected = [(*key, len(own), own[0].candidate_sku, own[0].score) for key, own in offers.items()]
+
+    lists = playbook.recommendation_account_lists(spark, sample_dir, store.folder).collect()
+    assert_same_rows([(*row[:2], *row[3:6]) for row in lists], expected)
+    ranked = {row.account_id for row in lists if row.list_name == "capacity" and row.priority_rank}
+    upgrades = playbook.list_recommendations(
+        spark, sample_dir, store.folder, recommendation_type="capacity"
+    )
+    assert len(ranked) > 10 and ranked == {row.account_id for row in upgrades.collect()}
+
+
+def test_call_evidence_covers_the_candidates_that_calls_name(spark, sample_dir, store):
+    candidates = {row[:2] for row in store.read("cross_sell_inference_set").collect()}
+    recommendations = store.read("cross_sell_recommendations").collect()
+    ranks = {(row.account_id, row.recommended_sku): row.priority_rank for row in recommendations}
+    named = mention_summaries(Tables.in_folder(spark, sample_dir)).collect()
+    evidence = playbook.recommendation_call_evidence(spark, sample_dir, store.folder).collect()
+    assert_same_rows(
+        evidence, [(*row, ranks.get(row[:2])) for row in named if row[:2] in candidates]
+    )
+
+    backed = next(row for row in evidence if row.priority_rank)
+    passages = playbook.recommendation_passages(
+        spark, sample_dir, store.folder, account_id=backed.account_id
+    ).collect()
+    assert {row.priority_rank for row in passages} == {1, 2, 3, 4, 5}
+    assert sum(row.recommended_sku == backed.candidate_sku for row in passages) == backed.mentions
+
+
+def test_ownership_can_follow_won_deals_and_a_pair_can_have_one_label(spark, make_source):
+    offers = [("CLD-A", "Closed Won"), ("CLD-A", "Closed Lost"), ("AI-B", "Closed Lost")]
+    source = make_source(
+        accounts=[{"account_id": 1}],
+        products=[{"sku": "CLD-A", "family": "Cloud"}, {"sku": "AI-B", "family": "AI"}],
+        opportunities=[
+            {"opportunity_id": id_, "deal_type": "Expansion", "stage": stage}
+            for id_, (_, stage) in enumerate(offers)
+        ],
+        opportunity_lines=[
+            {"line_id": id_, "opportunity_id": id_, "account_id": 1, "sku": sku}
+            for id_, (sku, _) in enumerate(offers)
+        ],
+    )
+    examples = cross_sell.cross_sell_training_set(spark, source, won_only=True, resolve="max")
+    shown = examples.select("candidate_sku", "target", "family", "owns_same_family", "popularity")
+    assert_same_rows(shown.collect(), [("CLD-A", 1, "Cloud", 1, 1.0), ("AI-B", 0, "AI", 0, 0.0)])

@@ -18,10 +18,13 @@ from accountlens.transcripts import search as keywords
 from accountlens.transcripts.calls import account_call_history
 from accountlens.transcripts.captions import transcript_lines_parse
 from accountlens.transcripts.index import TranscriptIndex
-from accountlens.transcripts.meaning import SentenceIndex, ask_transcripts, search_by_meaning
+from accountlens.transcripts.meaning import ask_transcripts, search_by_meaning
+from accountlens.transcripts.mentions import mention_summaries
 from accountlens.transcripts.source import transcript_file_listing, transcript_source_build
 from accountlens.transcripts.themes import transcript_theme_tags
+from accountlens.transcripts.vectors import MeaningIndex
 from tests.comparing import assert_matches_sql, assert_same_rows, column
+from tests.datasets import frame
 
 
 def call_files(contents):
@@ -142,12 +145,12 @@ def brute_force_bm25(contents, text):
 
 @pytest.mark.parametrize("scan_filter_limit", [1000, 1])
 def test_keyword_search_equals_brute_force(spark, rough_dir, monkeypatch, scan_filter_limit):
-    monkeypatch.setattr(keywords, "MAX_TERMS_IN_SCAN_FILTER", scan_filter_limit)
+    monkeypatch.setattr("accountlens.transcripts.index.MAX_TERMS_IN_SCAN_FILTER", scan_filter_limit)
     files = Tables.in_folder(spark, rough_dir).call_files
     contents = column(files, "content", by="file_path")
     texts = ["Budget budget COMPETITOR", "zürnhof 第二拠点 outage", "unheardof", ""]
     requests = keywords.search_requests(spark, [{"text": text} for text in texts])
-    hits = keywords.search(TranscriptIndex(TableStore(spark)).rebuild(files), requests, limit=7)
+    hits = keywords.search(TranscriptIndex(TableStore(spark)).catch_up(files), requests, limit=7)
     expected = [
         (request_id, rank, path, score)
         for request_id, text in enumerate(texts, 1)
@@ -199,7 +202,8 @@ def test_meaning_search_finds_calls_that_share_no_word_with_the_question(spark,
     }
     files = Tables.in_folder(spark, make_source(call_files=call_files(contents))).call_files
     questions = keywords.search_requests(spark, [{"text": text} for text in [*planted, "Who?", ""]])
-    hits = search_by_meaning(SentenceIndex(TableStore(spark)).rebuild(files), questions).collect()
+    index = MeaningIndex(TableStore(spark)).catch_up(files)
+    hits = search_by_meaning(index, questions, files).collect()
     assert len(hits) == 5 * len(planted)
     assert all(hit.answer == planted[hit.question] for hit in hits)
     assert all(hit.file_path.startswith(f"topic{hit.request_id}/") for hit in hits)
@@ -212,3 +216,40 @@ def test_meaning_search_learns_jargon_from_the_calls(spark, make_source):
     hits = ask_transcripts(spark, source, question="Who uses Kubernetes?", limit=10)
     ranking = [hit.file_path for hit in hits.orderBy("rank").collect()]
     assert ranking == ["both0", "both1", "both2", "both3", "jargon"]
+
+
+def test_one_incidental_word_makes_no_hit_but_a_lexicon_can_add_topics(
+    spark, make_source, tmp_path
+):
+    contents = {"list": "Ann: The agenda is short.", "poor": "Bo: Our coffers are bare."}
+    source = make_source(call_files=call_files(contents))
+
+    def answers(**options):
+        hits = ask_transcripts(spark, source, tmp_path, question="Who is short of dosh?", **options)
+        return column(hits, "answer", by="file_path")
+
+    assert answers() == {}
+    lexicon = frame(spark, [("funds", "dosh"), ("funds", "coffer")], "topic string, word string")
+    assert answers(lexicon=lexicon) == {"poor": "Our coffers are bare."}
+
+
+def test_a_product_is_named_in_whole_words_outside_longer_names(spark, make_source):
+    names = {"R": "Relay", "RH": "Relay Hub", "BR": "Big Relay (2+)", "EMPTY": "", "NONE": None}
+    contents = {
+        "Oak_2026-01-01.txt": "Ann: RELAY HUB hit an outage.\nBo: relay hubs\nrelay hub or relay",
+        "Oak_2026-02-01.txt": "Relay: prerelay, relay2\nCy: a big relay (2+)\nCy: Relay migration",
+        "Elm_2026-02-01.txt": "Ann: Relay",
+    }
+    source = make_source(
+        accounts=[{"account_id": 1, "account_name": "Oak"}],
+        products=[{"sku": sku, "product_name": name} for sku, name in names.items()],
+        call_files=call_files(contents),
+    )
+    summaries = mention_summaries(Tables.in_folder(spark, source)).drop("account_id", "file_path")
+    january, february = date(2026, 1, 1), date(2026, 2, 1)
+    expected = [
+        ("R", 3, 2, 1, 1, february, 3, "Cy", "Relay migration"),
+        ("RH", 2, 1, 0, 1, january, 1, "Ann", "RELAY HUB hit an outage."),
+        ("BR", 1, 1, 1, 0, february, 2, "Cy", "a big relay (2+)"),
+    ]
+    assert_same_rows(summaries.collect(), expected)
