@@ -1,6 +1,7 @@
 """Jobs that keep tables current as new files arrive.
 
 No job uses a watermark, so no row is ever too late: history lives in the stored tables instead of
-in streaming state. Each job keeps its checkpoint in its target folder, and when started again with
-the same target it carries on without losing or doubling a row.
+in streaming state. A batch writes only the rows that it changes. Each job keeps its checkpoint in
+its target folder, and when started again with the same target it carries on without losing or
+doubling a row.
 """

@@ -10,10 +10,23 @@ from accountlens.operators.telemetry import tenant_day_traffic, with_block_rate
 from accountlens.sources.schemas import SCHEMAS
 from accountlens.sources.store import TableStore, Target
 from accountlens.sources.tables import Folder
-from accountlens.streaming.monthly_table import MonthlyTable
+from accountlens.streaming.revised_table import RevisedTable
 from accountlens.streaming.runner import CATCH_UP, Pace, arriving_rows, run_stream
 
-DISTINCT_BOT_TRAFFIC, DAILY_BLOCK_RATES = "distinct_bot_traffic", "daily_block_rates"
+DISTINCT_BOT_TRAFFIC = "distinct_bot_traffic"
+
+
+def _added_up(rates: DataFrame) -> DataFrame:
+    totals = rates.drop("block_rate_pct", "is_anomaly", "batch")
+    return with_block_rate(add_up(totals, ["tenant_id", "event_date"]))
+
+
+DAILY_BLOCK_RATES = RevisedTable(
+    "daily_block_rates",
+    """tenant_id string, event_date date, blocked bigint, allowed bigint, challenged bigint,
+       monitored bigint, total bigint, block_rate_pct double, is_anomaly boolean""",
+    _added_up,
+)
 
 
 def stream_bot_traffic_ingest(
@@ -50,17 +63,12 @@ def stream_daily_block_rate(
     """
     store = TableStore(spark, target)
     traffic = arriving_rows(spark, source, "bot_traffic", pace)
-    totals = tenant_day_traffic(traffic)
-    table = MonthlyTable(store, DAILY_BLOCK_RATES, with_block_rate(totals).schema, "event_date")
-
-    def recompute(rows: DataFrame) -> DataFrame:
-        return with_block_rate(add_up(rows.select(*totals.columns), ["tenant_id", "event_date"]))
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        table.merge(with_block_rate(tenant_day_traffic(batch)), batch_id, recompute)
+        DAILY_BLOCK_RATES.append(store, with_block_rate(tenant_day_traffic(batch)), batch_id)
 
-    run_stream(traffic, absorb, store, DAILY_BLOCK_RATES, pace)
-    return table.read()
+    run_stream(traffic, absorb, store, DAILY_BLOCK_RATES.name, pace)
+    return DAILY_BLOCK_RATES.read(store)
 
 
 def _could_be_repeated_in(batch: DataFrame) -> Column:

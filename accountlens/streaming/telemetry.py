@@ -2,13 +2,19 @@
 
 from collections.abc import Callable, Mapping
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens.config import DEFAULT_AS_OF, SIGNAL_DAYS
-from accountlens.functions.signals import GAUGES, dominant_signal, signal_rules
+from accountlens.functions.signals import (
+    GAUGES,
+    SIGNAL_GAUGES,
+    SIGNAL_MEANS,
+    dominant_signal,
+    signal_rules,
+)
+from accountlens.operators.joins import join_null_safe, lookup
 from accountlens.operators.merging import add_up, newest_version
 from accountlens.operators.telemetry import (
     account_day_totals,
@@ -18,15 +24,49 @@ from accountlens.operators.telemetry import (
     signal_detections,
     silent_tenants,
 )
+from accountlens.operators.unions import union_all
+from accountlens.sources.schemas import SCHEMAS
+from accountlens.sources.scratch import Keep, intermediates
 from accountlens.sources.store import TableStore, Target
 from accountlens.sources.tables import Folder, Tables
-from accountlens.streaming.monthly_table import MonthlyTable
+from accountlens.streaming.revised_table import RevisedTable, latest_revision
 from accountlens.streaming.runner import CATCH_UP, Pace, arriving_rows, run_stream
 
-CURRENT_TELEMETRY = "current_telemetry"
-DAILY_SIGNALS = "daily_signals"
-SIGNAL_CHANGES, SIGNAL_DETECTIONS = "signal_changes", "signal_detections"
-LAST_OBSERVATIONS, TELEMETRY_GAPS = "last_observations", "telemetry_gaps"
+TELEMETRY_GAPS = "telemetry_gaps"
+
+
+def _newest_readings(telemetry: DataFrame) -> DataFrame:
+    # The date leads because tenant ids begin alike, which makes them slow to sort.
+    keys = ["observation_date", "tenant_id"]
+    return newest_version(telemetry, keys, ["loaded_at", *GAUGES, "account_id", "current_flag"])
+
+
+def _day_totals_for(name: str) -> RevisedTable:
+    """Telemetry totals per account and day, from which any sliding mean can be redone."""
+    totals = [f"{kind}_{gauge} bigint" for kind in ("sum", "readings") for gauge in SIGNAL_GAUGES]
+    return RevisedTable(
+        f"{name}_totals",
+        f"account_id bigint, observation_date date, day_rows bigint, {', '.join(totals)}",
+        lambda rows: add_up(rows.drop("batch"), ["account_id", "observation_date"]),
+    )
+
+
+CURRENT_TELEMETRY = RevisedTable("current_telemetry", SCHEMAS["telemetry_daily"], _newest_readings)
+DAILY_SIGNALS = RevisedTable(
+    "daily_signals",
+    f"""account_id bigint, observation_date date, window_rows bigint,
+        {", ".join(f"{mean} double" for mean in SIGNAL_MEANS)}, dominant_signal string""",
+    latest_revision("account_id", "observation_date"),
+)
+# A withdrawn change is overwritten by one from no signal to no signal.
+SIGNAL_CHANGES = RevisedTable(
+    "signal_changes",
+    "account_id bigint, detected_on date, signal string, previous_signal string, mean_value double",
+    latest_revision("account_id", "detected_on"),
+)
+LAST_OBSERVATIONS = RevisedTable(
+    "last_observations", "tenant_id string, last_observation date", latest_revision("tenant_id")
+)
 
 
 def stream_telemetry_upsert(
@@ -39,13 +79,12 @@ def stream_telemetry_upsert(
     """
     store = TableStore(spark, target)
     telemetry = arriving_rows(spark, source, "telemetry_daily", pace)
-    # The date leads because tenant ids begin alike, which makes them slow to sort.
-    keys = ["observation_date", "tenant_id"]
-    precedence = ["loaded_at", *GAUGES, "account_id", "current_flag"]
-    table = MonthlyTable(store, CURRENT_TELEMETRY, telemetry.schema, "observation_date")
-    upsert = partial(table.merge, combine=lambda rows: newest_version(rows, keys, precedence))
-    run_stream(telemetry, upsert, store, CURRENT_TELEMETRY, pace)
-    return table.read().select(
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        CURRENT_TELEMETRY.append(store, _newest_readings(batch), batch_id)
+
+    run_stream(telemetry, upsert, store, CURRENT_TELEMETRY.name, pace)
+    return CURRENT_TELEMETRY.read(store).select(
         "tenant_id", "observation_date", "account_id", "current_flag", *GAUGES, "loaded_at"
     )
 
@@ -65,17 +104,21 @@ def stream_rolling_signal(
     """
     telemetry = arriving_rows(spark, source, "telemetry_daily", pace)
     store = TableStore(spark, target)
-    totals = _DayTotals(store, f"{DAILY_SIGNALS}_totals", telemetry)
-    signal = dominant_signal(signal_rules(thresholds)).alias("dominant_signal")
-    schema = totals.rolling_means().select("*", signal).schema
-    table = MonthlyTable(store, DAILY_SIGNALS, schema, "observation_date")
+    totals = _day_totals_for(DAILY_SIGNALS.name)
+    signal = dominant_signal(signal_rules(thresholds))
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        if since := totals.add(batch, batch_id):
-            table.replace_months(totals.rolling_means(since).select("*", signal))
+        with intermediates(spark) as keep:
+            touched, means = _absorb(batch, batch_id, totals, store, keep)
+            last_changed = F.date_add("last_day", SIGNAL_DAYS - 1)
+            changed = lookup(means, touched, "account_id").where(
+                F.col("observation_date").between(F.col("first_day"), last_changed)
+            )
+            signals = changed.select(*means.columns, signal.alias("dominant_signal"))
+            DAILY_SIGNALS.append(store, signals, batch_id)
 
-    run_stream(telemetry, revise, store, DAILY_SIGNALS, pace)
-    return table.read()
+    run_stream(telemetry, revise, store, DAILY_SIGNALS.name, pace)
+    return DAILY_SIGNALS.read(store)
 
 
 def stream_signal_detections(
@@ -86,28 +129,37 @@ def stream_signal_detections(
     thresholds: Mapping[str, float] | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep in ``signal_detections`` the days on which an account newly crossed a threshold.
+    """Keep ``signal_changes`` current, and return the days on which a threshold was newly crossed.
 
-    A late row can move or withdraw a detection, so each batch derives the detections afresh from
-    its earliest month on. Run daily with the same target, it reads only the files that are new.
+    A late row can move or withdraw a detection, so each batch derives those of its own accounts
+    afresh from its earliest day on. Run daily with the same target, it reads only the new files.
     """
     telemetry = arriving_rows(spark, source, "telemetry_daily", pace)
     store = TableStore(spark, target)
-    totals = _DayTotals(store, f"{SIGNAL_DETECTIONS}_totals", telemetry)
+    totals = _day_totals_for(SIGNAL_CHANGES.name)
     rules = signal_rules(thresholds)
-    no_changes = signal_changes(totals.rolling_means(), rules).limit(0)
-
-    def revise(stored: DataFrame, since: date) -> DataFrame:
-        still_valid = stored.where(F.col("detected_on") < since)
-        return signal_changes(totals.rolling_means(since), rules, still_valid)
 
     def detect(batch: DataFrame, batch_id: int) -> None:
-        if since := totals.add(batch, batch_id):
-            changes = store.update(SIGNAL_CHANGES, partial(revise, since=since), no_changes)
-            store.replace(SIGNAL_DETECTIONS, signal_detections(changes))
-
-    run_stream(telemetry, detect, store, SIGNAL_DETECTIONS, pace)
-    return store.read(SIGNAL_DETECTIONS, no_changes.schema)
+        with intermediates(spark) as keep:
+            touched, means = _absorb(batch, batch_id, totals, store, keep)
+            if batch_id == 0:
+                SIGNAL_CHANGES.append(store, signal_changes(means, rules), batch_id)
+                return
+            stored = SIGNAL_CHANGES.read(store, before=batch_id)
+            standing = stored.dropna(how="all", subset=["signal", "previous_signal"])
+            old = keep(lookup(standing, touched, "account_id", "inner"))
+            settled = old.where(F.col("detected_on") < F.col("first_day")).select(*stored.columns)
+            means = lookup(means, touched, "account_id")
+            unsettled = means.where(F.col("observation_date") >= F.col("first_day"))
+            new = keep(signal_changes(unsettled, rules, settled))
+
+            key = ["account_id", "detected_on"]
+            altered = join_null_safe(new, old, new.columns, "anti")
+            withdrawn = old.select(*key).join(new, key, "anti")
+            SIGNAL_CHANGES.append(store, union_all([altered, withdrawn]), batch_id)
+
+    run_stream(telemetry, detect, store, SIGNAL_CHANGES.name, pace)
+    return signal_detections(SIGNAL_CHANGES.read(store))
 
 
 def stream_telemetry_gaps(
@@ -128,35 +180,37 @@ def stream_telemetry_gaps(
     last_seen = last_observations(arriving_rows(spark, source, "telemetry_daily", pace))
 
     def list_gaps() -> DataFrame:
-        stored = store.read(LAST_OBSERVATIONS, last_seen.schema)
         today = as_of() if callable(as_of) else as_of
-        gaps = silent_tenants(stored, Tables.in_folder(spark, source), today)
+        gaps = silent_tenants(LAST_OBSERVATIONS.read(store), Tables.in_folder(spark, source), today)
         return store.replace(TELEMETRY_GAPS, gaps)
 
-    def keep(all_tenants: DataFrame, batch_id: int) -> None:
-        store.replace(LAST_OBSERVATIONS, all_tenants)
+    def record(reporting_tenants: DataFrame, batch_id: int) -> None:
+        LAST_OBSERVATIONS.append(store, reporting_tenants, batch_id)
         if pace.every:
             list_gaps()
 
-    run_stream(last_seen, keep, store, TELEMETRY_GAPS, pace, output_mode="complete")
+    run_stream(last_seen, record, store, TELEMETRY_GAPS, pace, output_mode="update")
     return list_gaps()
 
 
-class _DayTotals:
-    """Stored telemetry totals per account and day, from which any sliding mean can be redone."""
-
-    def __init__(self, store: TableStore, name: str, telemetry: DataFrame):
-        schema = account_day_totals(telemetry).schema
-        self._table = MonthlyTable(store, name, schema, "observation_date")
-
-    def add(self, batch: DataFrame, batch_id: int) -> date | None:
-        """Add a batch of telemetry, and return the first day whose means it may have changed."""
-        combine = partial(add_up, keys=["account_id", "observation_date"])
-        return min(self._table.merge(account_day_totals(batch), batch_id, combine), default=None)
+def _absorb(
+    batch: DataFrame, batch_id: int, totals: RevisedTable, store: TableStore, keep: Keep
+) -> tuple[DataFrame, DataFrame]:
+    """Add a batch to the totals, and redo the means of its accounts alone.
 
-    def rolling_means(self, since: date | None = None) -> DataFrame:
-        """The 60-day means of all days, or of those from ``since`` on."""
-        if since is None:
-            return rolling_means(self._table.read())
-        means = rolling_means(self._table.read(since - timedelta(days=SIGNAL_DAYS)))
-        return means.where(F.col("observation_date") >= since)
+    Returns those accounts with the ``first_day`` and ``last_day`` that the batch has of them, and
+    their means, which are right from that first day on.
+    """
+    arrived = totals.append(store, account_day_totals(batch), batch_id)
+    touched = keep(
+        arrived.groupBy("account_id").agg(
+            F.min(
+                "observation_date"
+            ).alias("first_day"), F.max("observation_date").alias("last_day")
+        )
+    )
+    first_day = touched.agg(F.min("first_day")).first()[0] or date.max
+    needed = totals.read(store).where(
+        F.col("observation_date") > first_day - timedelta(days=SIGNAL_DAYS)
+    )
+    return touched, rolling_means(lookup(needed, touched, "account_id", "semi"))

@@ -1,6 +1,7 @@
 """Streams end with the batch answer, whatever the order of arrival and wherever they stop."""
 
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
@@ -11,10 +12,11 @@ from pyspark.errors import StreamingQueryException
 
 from accountlens import Tables, TableStore
 from accountlens.jobs import equivalent_sql
+from accountlens.operators.merging import add_up
 from accountlens.sources.staged import load_staged_tables
-from accountlens.streaming import bot_traffic, telemetry
+from accountlens.streaming import bot_traffic, revised_table, telemetry
 from accountlens.streaming.runner import Pace
-from accountlens.streaming.transcripts import stream_transcript_index
+from accountlens.streaming.transcripts import stream_topic_watch, stream_transcript_index
 from accountlens.transcripts.search import search_transcripts
 from tests.comparing import assert_matches_sql, assert_same_rows, column
 from tests.datasets import arrow_table, copy_tables, deliver
@@ -46,16 +48,17 @@ def stop_after_writing(monkeypatch):
         monkeypatch.setattr(TableStore, method, failing(getattr(TableStore, method)))
 
 
-def deliver_readings(folder, *days_and_rules):
+def deliver_readings(folder, *days_and_rules, accounts=(1,)):
     rows = [
         {
-            "tenant_id": "t",
-            "account_id": 1,
+            "tenant_id": f"t{account_id}",
+            "account_id": account_id,
             "observation_date": day,
             "waf": rules,
             "loaded_at": datetime(2026, 7, 1),
         }
         for day, rules in days_and_rules
+        for account_id in accounts
     ]
     deliver(folder, "telemetry_daily", arrow_table("telemetry_daily", rows))
 
@@ -132,12 +135,71 @@ def test_a_batch_leaves_earlier_months_alone_but_uses_them(spark, tmp_path):
     source, target = tmp_path / "source", tmp_path / "target"
     deliver_readings(source, (date(2026, 1, 1), 10))
     telemetry.stream_rolling_signal(spark, source, target)
-    january_files = set(target.glob("*/month=2026-01-01/*.parquet"))
+    january_files = set(target.rglob("*.parquet"))
 
     deliver_readings(source, (date(2026, 3, 1), 50))
     means = telemetry.stream_rolling_signal(spark, source, target).orderBy("observation_date")
     assert means.select("window_rows", "avg_waf").collect() == [(1, 10), (2, 30)]
-    assert january_files and january_files == set(target.glob("*/month=2026-01-01/*.parquet"))
+    assert january_files and january_files < set(target.rglob("*.parquet"))
+
+
+@pytest.mark.parametrize(
+    ("stream", "rows_written"),
+    [
+        (telemetry.stream_telemetry_upsert, 1),
+        (telemetry.stream_telemetry_gaps, 1),
+        # The day's totals, and the means of the 28th to the 30th.
+        (telemetry.stream_rolling_signal, 1 + 3),
+        # The day's totals, the signal's end on the 28th and its return on the 30th.
+        (telemetry.stream_signal_detections, 1 + 2),
+    ],
+)
+def test_a_late_row_writes_nothing_of_other_accounts(
+    spark, tiny_dir, tmp_path, stream, rows_written
+):
+    source, target = tmp_path / "source", tmp_path / "target"
+    copy_tables(tiny_dir, source, "accounts", "tenant_subscriptions")
+    deliver_readings(
+        source, *((date(2026, 6, day), 26) for day in range(1, 31)), accounts=range(50)
+    )
+    stream(spark, source, target)
+    before = set(target.rglob("*.parquet"))
+
+    deliver_readings(source, (date(2026, 6, 28), -4))
+    stream(spark, source, target)
+    new_files = set(target.rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(file).num_rows for file in new_files) == rows_written
+
+
+def test_snapshots_absorb_revisions_even_if_every_batch_is_repeated(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(revised_table, "BATCHES_PER_SNAPSHOT", 2)
+    table = revised_table.RevisedTable(
+        "counts", "id bigint, n bigint", lambda rows: add_up(rows.drop("batch"), ["id"])
+    )
+    store, expected = TableStore(spark, tmp_path), Counter()
+    for batch_id, size in enumerate([0, 2, 3, 0, 1, 4, 2]):
+        for _ in range(2):
+            table.append(store, spark.range(size).selectExpr("id", "1L AS n"), batch_id)
+        assert dict(table.read(store, before=batch_id).collect()) == expected
+        expected.update(range(size))
+        assert dict(table.read(store).collect()) == expected
+    assert len(list((tmp_path / "counts").iterdir())) == 4
+
+
+def test_late_calls_are_found_by_meaning_like_early_ones(spark, sample_dir, tmp_path, monkeypatch):
+    source, target, topics = tmp_path / "source", tmp_path / "target", ["Reorg", "unheardof"]
+    calls = pq.read_table(sample_dir / "call_files.parquet")
+    deliver(source, "call_files", calls.slice(0, 60))
+    stream_transcript_index(spark, source, target)
+    deliver(source, "call_files", calls.slice(50))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        stop_after_writing(patch)
+        stream_topic_watch(spark, source, target, topics=topics)
+
+    hits = stream_topic_watch(spark, source, target, topics=topics).collect()
+    assert_same_rows(hits, stream_topic_watch(spark, sample_dir, topics=topics).collect())
+    lists = Counter((hit.request_id, hit.wording, hit.score > 0) for hit in hits)
+    assert lists == {(1, "same", True): 5, (1, "other", True): 5, (2, "other", False): 5}
 
 
 def test_gaps_grow_while_nothing_arrives(spark, tiny_dir, tmp_path):
@@ -165,5 +227,5 @@ def test_uploaded_text_files_are_indexed_as_they_come(spark, tmp_path):
         (uploads / "june" / name).write_bytes(text.encode())
         vocabulary = stream_transcript_index(spark, uploads, target, from_text_files=True)
     assert column(vocabulary, "files", by="term") == {"zoë": 2, "late": 1}
-    best = search_transcripts(spark, uploads, target, text="zoë").first()
+    best = search_transcripts(spark, uploads, target, text="zoë", from_text_files=True).first()
     assert (best.file_path, best.call_date) == ("june/Oak Inc_2026-06-01.txt", date(2026, 6, 1))
