@@ -7,7 +7,7 @@ from typing import Any, Literal, TypeVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accountlens.functions.columns import ColumnOrName, as_column
+from accountlens.functions.columns import ColumnOrName, as_column, as_rows
 from accountlens.functions.numbers import or_zero, ratio
 from accountlens.operators.joins import lookup
 from accountlens.operators.ranking import top
@@ -28,6 +28,8 @@ class Entity:
     name: str
     rows: DataFrame
     key: Sequence[str] = ()
+    description: str = ""
+    synonyms: Sequence[str] = ()
 
 
 @dataclass(frozen=True, eq=False)
@@ -46,12 +48,16 @@ class Relationship:
 
 @dataclass(frozen=True, eq=False)
 class Dimension:
-    """Something to group or filter by: ``value``, or else the entity's column called ``name``."""
+    """Something to group or filter by: ``value``, or else the entity's column called ``name``.
+
+    A dimension that has few values is declared a ``category`` by saying what it means.
+    """
 
     entity: str
     name: str
     synonyms: Sequence[str] = ()
     value: ColumnOrName | None = None
+    category: str | None = None
 
     def column(self) -> Column:
         """The dimension as an expression on its entity's rows."""
@@ -114,15 +120,15 @@ class SemanticModel:
     ) -> DataFrame:
         """The metrics for each combination of the dimensions; without metrics, the rows themselves.
 
-        Fields go by name, by synonym or as ``entity.name``, in any letter case. ``order_by`` takes
-        a leading ``-`` for falling order, and with a ``limit`` the result gains a ``rank``. A row
-        whose parent is missing counts under null. Raises :class:`RequestError` for an unknown or
-        ambiguous name, and for a request in which a row would count more than once.
+        Fields go by name or as ``entity.name``, where either may be a synonym, in any letter case.
+        ``order_by`` takes a leading ``-`` for falling order, and with a ``limit`` the result gains
+        a ``rank``. A row whose parent is missing counts under null. Raises :class:`RequestError`
+        for an unknown or ambiguous name, and for a request in which a row would count twice.
         """
-        shown = [_resolve(name, self.dimensions) for name in dimensions]
-        tests = {_resolve(name, self.dimensions): test for name, test in (where or {}).items()}
-        wanted = [_resolve(name, self.metrics) for name in metrics]
-        order = [_sort_key(name, [*shown, *wanted]) for name in order_by]
+        shown = [self._resolve(name, self.dimensions) for name in dimensions]
+        tests = {self._resolve(name, self.dimensions): test for name, test in (where or {}).items()}
+        wanted = [self._resolve(name, self.metrics) for name in metrics]
+        order = [self._sort_key(name, [*shown, *wanted]) for name in order_by]
         if limit is not None and not order:
             raise RequestError("a limit needs an order")
         answer = self._summary(shown, wanted, tests) if wanted else self._listing(shown, tests)
@@ -130,6 +136,31 @@ class SemanticModel:
             return top(answer, limit, *order)
         return answer.orderBy(*order) if order else answer
 
+    def dictionary(self) -> DataFrame:
+        """Each value of each category with its number of rows, and what table and category mean."""
+        categories = [dimension for dimension in self.dimensions if dimension.category]
+        return union_all(
+            _category_counts(self.entities[name], [c for c in categories if c.entity == name])
+            for name in dict.fromkeys(category.entity for category in categories)
+        )
+
+    def _resolve(self, name: str, fields: Sequence[Field]) -> Field:
+        entity, _, wording = name.strip().lower().rpartition(".")
+        matches = [field for field in fields if _is_called(field, wording)]
+        if entity:
+            matches = [
+                field for field in matches if _is_called(self.entities[field.entity], entity)
+            ]
+        if not matches:
+            raise RequestError(f"unknown name {name!r}; choose from {[f.name for f in fields]}")
+        if len(matches) > 1:
+            raise RequestError(f"ambiguous name {name!r}; it may mean {[f.name for f in matches]}")
+        return matches[0]
+
+    def _sort_key(self, name: str, fields: Sequence[Dimension | Metric]) -> Column:
+        direction = F.desc_nulls_last if name.startswith("-") else F.asc_nulls_last
+        return direction(self._resolve(name.removeprefix("-"), fields).name)
+
     def _summary(
         self, shown: list[Dimension], metrics: list[Metric], tests: dict[Dimension, Test]
     ) -> DataFrame:
@@ -217,24 +248,26 @@ class SemanticModel:
             self._reach(entity)
 
 
-def _resolve(name: str, fields: Sequence[Field]) -> Field:
-    entity, _, wording = name.strip().lower().rpartition(".")
-    matches = [
-        field
-        for field in fields
-        if entity in ("", field.entity.lower())
-        and wording in (known.lower() for known in (field.name, *field.synonyms))
-    ]
-    if not matches:
-        raise RequestError(f"unknown name {name!r}; choose from {[f.name for f in fields]}")
-    if len(matches) > 1:
-        raise RequestError(f"ambiguous name {name!r}; it may mean {[f.name for f in matches]}")
-    return matches[0]
-
-
-def _sort_key(name: str, fields: Sequence[Dimension | Metric]) -> Column:
-    direction = F.desc_nulls_last if name.startswith("-") else F.asc_nulls_last
-    return direction(_resolve(name.removeprefix("-"), fields).name)
+def _category_counts(entity: Entity, categories: Sequence[Dimension]) -> DataFrame:
+    """All of an entity's categories are counted in one pass."""
+    values = as_rows(
+        {"dimension": c.name, "value": c.column().cast("string"), "meaning": c.category}
+        for c in categories
+    )
+    counts = entity.rows.select(values).groupBy("dimension", "value", "meaning").count()
+    return counts.select(
+        F.lit(entity.name).alias("table_name"),
+        "dimension",
+        "value",
+        F.col("count").alias("row_count"),
+        F.lit(", ".join(entity.synonyms) or None).cast("string").alias("table_synonyms"),
+        F.lit(entity.description).alias("table_description"),
+        F.col("meaning").alias("dimension_description"),
+    )
+
+
+def _is_called(item: Entity | Dimension | Metric, wording: str) -> bool:
+    return wording in (known.lower() for known in (item.name, *item.synonyms))
 
 
 def _passes(column: Column, test: Test) -> Column:

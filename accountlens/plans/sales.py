@@ -1,12 +1,14 @@
 """The sales model, and the standing requests that are answered from it."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens.functions import deals
-from accountlens.functions.columns import is_true
+from accountlens.functions.columns import is_true, recode
+from accountlens.operators.accounts import covered_accounts
 from accountlens.plans.model import Dimension, Entity, Metric, Relationship, SemanticModel, Test
 from accountlens.sources.tables import Source, Tables, open_tables
 
@@ -21,26 +23,41 @@ SALES_METRICS = (
     "account_count",
 )
 
+# The time zone in which each region's teams work.
+TIME_ZONES = {"West": "Pacific", "Mountain": "Mountain", "Central": "Central", "East": "Eastern"}
+
 
 def account_model(tables: Tables) -> SemanticModel:
     """Accounts and their sales teams: the part that all models share."""
+    account, team = partial(Dimension, "accounts"), partial(Dimension, "sales_team")
     return SemanticModel(
-        Entity("accounts", tables.accounts, key=["account_id"]),
-        Entity("executives", tables.sales_users, key=["user_id"]),
-        Entity("engineers", tables.sales_users, key=["user_id"]),
-        Entity("prospectors", tables.sales_users, key=["user_id"]),
+        Entity(
+            "accounts",
+            tables.accounts,
+            ["account_id"],
+            "One row per customer company.",
+            synonyms=["customers", "customer accounts"],
+        ),
+        Entity(
+            "sales_team", covered_accounts(tables), ["account_id"], "One row per covered account."
+        ),
+        Entity("executives", tables.sales_users, ["user_id"], "The staff who own accounts."),
+        Entity("engineers", tables.sales_users, ["user_id"], "The staff who advise accounts."),
+        Entity("prospectors", tables.sales_users, ["user_id"], "The staff who find new deals."),
+        Relationship("accounts", ["account_id"], "sales_team"),
         Relationship("accounts", ["ae_user_id"], "executives"),
         Relationship("accounts", ["se_user_id"], "engineers"),
         Relationship("accounts", ["sdr_user_id"], "prospectors"),
-        Dimension("accounts", "account_id"),
-        Dimension("accounts", "account_name", ["customer name", "company name"]),
-        Dimension("accounts", "industry", ["vertical", "sector"]),
-        Dimension("accounts", "region", ["territory region", "geographic region"]),
-        Dimension("accounts", "district"),
-        Dimension("accounts", "territory"),
-        Dimension("accounts", "city"),
-        Dimension("accounts", "annual_revenue"),
-        Dimension("accounts", "employee_count"),
+        account("account_id"),
+        account("account_name", ["customer name", "company name"]),
+        account("industry", ["vertical", "sector"], category="The customer's line of business."),
+        account("region", ["territory region", "geographic region"], category="The sales region."),
+        account("district"),
+        account("city"),
+        account("annual_revenue"),
+        account("employee_count"),
+        team("territory", category="The territory whose team covers the account."),
+        team("timezone", ["time zone"], recode("region", TIME_ZONES), "The team's time zone."),
         Dimension("executives", "ae_name", ["account executive", "AE", "sales rep"], "full_name"),
         Dimension("engineers", "se_name", ["solutions engineer", "SE"], "full_name"),
         Dimension("prospectors", "sdr_name", ["SDR"], "full_name"),
@@ -51,39 +68,45 @@ def account_model(tables: Tables) -> SemanticModel:
 def sales_model(tables: Tables) -> SemanticModel:
     """Accounts, deals, deal lines and products. The synonyms are the words sales staff use."""
     won_if_closed = F.when(deals.is_closed(), is_true(deals.is_won()).cast("int"))
+    deal, product = partial(Dimension, "opportunities"), partial(Dimension, "products")
+    of_deals = partial(Metric, "opportunities")
     return account_model(tables).extended(
-        Entity("deals", tables.opportunities, key=["opportunity_id"]),
-        Entity("lines", tables.opportunity_lines, key=["line_id"]),
-        Entity("products", tables.products, key=["sku"]),
-        Relationship("deals", ["account_id"], "accounts"),
-        Relationship("lines", ["opportunity_id"], "deals"),
-        Relationship("lines", ["sku"], "products"),
-        Dimension("deals", "opportunity_id"),
-        Dimension("deals", "opportunity_name"),
-        Dimension("deals", "deal_type", ["deal type", "business type", "type"]),
-        Dimension("deals", "is_renewal", value=deals.is_of_type(deals.RENEWAL)),
-        Dimension("deals", "stage", ["deal stage", "opportunity status"]),
-        Dimension("deals", "is_won"),
-        Dimension("deals", "is_closed"),
-        Dimension("deals", "close_date"),
-        Dimension("deals", "competitor", ["competitive threat", "lost to"]),
-        Dimension("deals", "loss_reason", ["why we lost", "loss reason"]),
-        Dimension("deals", "amount"),
-        Dimension("deals", "term_months"),
-        Dimension("products", "sku"),
-        Dimension("products", "product_name"),
-        Dimension("products", "brand", ["product line", "product brand"]),
-        Dimension("products", "family", ["product family"]),
-        Dimension("products", "line_type", ["product type", "type"]),
-        Dimension("products", "list_price"),
-        Metric("deals", "total_amount", "sum", "amount", ["pipeline value", "total pipeline"]),
-        Metric("deals", "total_arr", "sum", "arr", ["annual recurring revenue", "total ARR"]),
-        Metric(
-            "deals", "total_bookings", "sum", "booking", ["total contract value", "TCV", "bookings"]
+        Entity(
+            "opportunities",
+            tables.opportunities,
+            ["opportunity_id"],
+            "One row per deal, whether won, lost or in progress.",
+            synonyms=["deals", "opps"],
         ),
-        Metric("deals", "deal_count", "count", F.lit(1), ["number of deals", "opportunity count"]),
-        Metric("deals", "average_deal_size", "mean", "amount", ["avg deal size"]),
-        Metric("deals", "win_rate", "mean", won_if_closed, ["close rate", "conversion rate"]),
+        Entity("lines", tables.opportunity_lines, ["line_id"], "One row per product on a deal."),
+        Entity("products", tables.products, ["sku"], "One row per entry of the catalogue."),
+        Relationship("opportunities", ["account_id"], "accounts"),
+        Relationship("lines", ["opportunity_id"], "opportunities"),
+        Relationship("lines", ["sku"], "products"),
+        deal("opportunity_id"),
+        deal("opportunity_name"),
+        deal("deal_type", ["deal type", "business type", "type"], category="The kind of deal."),
+        deal("is_renewal", value=deals.is_of_type(deals.RENEWAL)),
+        deal("stage", ["deal stage", "opportunity status"], category="How far the deal has come."),
+        deal("is_won"),
+        deal("is_closed"),
+        deal("close_date"),
+        deal("competitor", ["competitive threat", "lost to"], category="The rival in the deal."),
+        deal("loss_reason", ["why we lost", "loss reason"], category="Why the deal was lost."),
+        deal("amount"),
+        deal("term_months"),
+        product("sku"),
+        product("product_name"),
+        product("brand", ["product line", "product brand"], category="The name it is sold under."),
+        product("family", ["product family"], category="The group of related products."),
+        product("line_type", ["product type", "type"], category="How it is delivered and billed."),
+        product("list_price"),
+        of_deals("total_amount", "sum", "amount", ["pipeline value", "total pipeline"]),
+        of_deals("total_arr", "sum", "arr", ["annual recurring revenue", "total ARR"]),
+        of_deals("total_bookings", "sum", "booking", ["total contract value", "TCV", "bookings"]),
+        of_deals("deal_count", "count", F.lit(1), ["number of deals", "opportunity count"]),
+        of_deals("average_deal_size", "mean", "amount", ["avg deal size"]),
+        of_deals("win_rate", "mean", won_if_closed, ["close rate", "conversion rate"]),
         Metric("lines", "line_count", "count", F.lit(1)),
         Metric("lines", "total_line_value", "sum", "total_price", ["line value"]),
         Metric("lines", "total_quantity", "sum", "quantity"),
@@ -121,6 +144,11 @@ def ask_sales_model(
     return model.query(dimensions, metrics, where, order_by, limit)
 
 
+def semantic_model_dictionary(spark: SparkSession, source: Source) -> DataFrame:
+    """What can be asked of the sales model: its tables, their categories and their values."""
+    return sales_model(open_tables(spark, source)).dictionary()
+
+
 def semantic_sales_by_region(spark: SparkSession, source: Source) -> DataFrame:
     """The eight headline sales metrics for each region.
 

@@ -12,6 +12,8 @@ from accountlens.functions.numbers import percent_of_known, percent_of_rows, sum
 from accountlens.functions.timing import in_last_months
 from accountlens.operators.accounts import count_per_account, named_accounts, per_account
 from accountlens.operators.joins import attach, lookup
+from accountlens.operators.merging import add_up
+from accountlens.operators.unions import labelled_union, union_all
 from accountlens.reports.attacks import blocks_per_tenant
 from accountlens.sources.tables import Source, Tables, open_tables
 
@@ -65,6 +67,40 @@ def metric_reconciliation(
     return open_tables(spark, source).support_cases.groupBy(by).agg(*values).select(by, comparisons)
 
 
+def workload_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
+    """How case volume per account and support load per territory differ between two teams' counts.
+
+    The standard counts open cases by account name, which merges namesakes, and puts a case under
+    its engineer's territory. The flat case table counts by account and by the account's territory.
+    """
+    tables = open_tables(spark, source)
+    counts = tables.support_cases.groupBy("account_id").agg(
+        F.count("*").alias("cases"), cases.open_cases()
+    )
+    accounts = named_accounts(tables, "territory", "se_user_id").withColumn("known", F.lit(True))
+    counted = attach(counts, accounts)
+
+    backlogs = counted.where(F.col("known") & (F.col("open_cases") > 0))
+    # Wrapped in a struct, a null name joins like any other.
+    backlogs = backlogs.withColumn("name", F.struct("account_name"))
+    by_name = backlogs.groupBy("name").agg(F.sum("open_cases").alias("standard_value"))
+    volumes = lookup(backlogs, by_name, "name").select(
+        "account_id", "standard_value", F.col("open_cases").alias("flat_value")
+    )
+
+    engineers = tables.sales_users.select(F.col("user_id").alias("se_user_id"), "territory")
+    covered = counted.where(F.col("territory").isNotNull())
+    by_engineer = covered.groupBy("se_user_id").agg(F.sum("cases").alias("standard_value"))
+    standard = by_engineer.join(engineers, "se_user_id", "left").drop("se_user_id")
+    flat = counted.select("territory", F.col("cases").alias("flat_value"))
+    loads = add_up(union_all([standard, flat]), ["territory"]).fillna(0)
+
+    delta = (F.col("flat_value") - F.col("standard_value")).alias("delta")
+    return labelled_union("metric", {"case_volume": volumes, "territory_load": loads}).select(
+        "metric", "account_id", "territory", "standard_value", "flat_value", delta
+    )
+
+
 def join_inflation_audit(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

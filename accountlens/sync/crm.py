@@ -2,25 +2,26 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountlens.config import DEFAULT_AS_OF
+from accountlens.config import DEFAULT_AS_OF, QUARTER_DAYS, SIGNAL_DAYS
 from accountlens.functions import cases
-from accountlens.functions.columns import recode
+from accountlens.functions.columns import as_rows, is_true, recode
 from accountlens.functions.numbers import or_zero
-from accountlens.functions.signals import SIGNAL_RULES
+from accountlens.functions.signals import SIGNAL_GAUGES, SIGNAL_RULES, case_category, daily_slope
 from accountlens.functions.text import render
-from accountlens.functions.timing import to_the_second
-from accountlens.operators.accounts import named_accounts, with_known_account
+from accountlens.functions.timing import in_last_days, to_the_second
+from accountlens.operators.accounts import named_accounts, per_account, with_known_account
 from accountlens.operators.joins import lookup
-from accountlens.reports.signals import elevated_signal_case_coverage
+from accountlens.operators.telemetry import recent_telemetry
 from accountlens.sources.store import TableStore, Target
 from accountlens.sources.tables import Source, Tables, open_tables
 from accountlens.sync.pending import CRM_PREFIX, SyncMode, cases_to_send
 
 CRM_ACCOUNTS, CRM_OUTBOX, CRM_SKIPPED = "crm_accounts", "crm_outbox", "crm_skipped_cases"
-CRM_PROACTIVE_OUTBOX = "crm_proactive_outbox"
+CRM_PROACTIVE_OUTBOX, CRM_COMMENT_OUTBOX = "crm_proactive_outbox", "crm_comment_outbox"
+CASE_COMMENTS = "case_comments"
 
 # The CRM's statuses, priorities, field lengths and description layout.
 CRM_STATUSES = {
@@ -43,10 +44,13 @@ DESCRIPTION = (
 
 URGENT_THRESHOLD_MULTIPLE = 2
 PROACTIVE_SUBJECT = "Proactive check: elevated {signal} signal"
-PROACTIVE_DESCRIPTION = (
-    "The recent mean is {mean} against a threshold of {threshold}. "
-    "Earlier cases of this kind: {matching_cases}."
+FINDING = (
+    "Elevated {signal} signal: the recent mean of {gauge} is {mean} against a threshold of "
+    "{threshold}, and changes by {trend} a day."
 )
+PROACTIVE_DESCRIPTION = FINDING + " Earlier cases of this kind: {matching_cases}."
+
+_SIGNAL_FIGURES = ("signal", "gauge", "threshold", "mean_value", "slope")
 
 
 def upsert_crm_accounts(
@@ -105,26 +109,87 @@ def crm_case_sync(
 def crm_proactive_cases(
     spark: SparkSession, source: Source, target: Target = None, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Fill ``crm_proactive_outbox`` with a case for each elevated signal nobody is working on.
+    """Fill ``crm_proactive_outbox`` with a case for each elevated signal that no open case covers.
 
-    ``request_key`` is the same for an account and signal throughout a month, so the CRM can ignore
-    a request that a daily run repeats.
+    A case that waits on the customer is open too. ``slope`` is the gauge's change per day over the
+    last 90 days. ``request_key`` is the same for an account and signal throughout a month, so the
+    CRM can ignore a request that a daily run repeats.
     """
-    coverage = elevated_signal_case_coverage(spark, source, as_of=as_of)
-    threshold = recode("signal", {rule.signal: rule.threshold for rule in SIGNAL_RULES})
-    is_urgent = F.col("mean_value") > URGENT_THRESHOLD_MULTIPLE * threshold
-    figures = {"mean": F.ceil("mean_value"), "threshold": threshold}
-    requests = coverage.where(F.col("open_matching_cases") == 0).select(
+    tables = open_tables(spark, source)
+    filed = tables.support_cases.groupBy("account_id", case_category().alias("signal")).agg(
+        F.count("*").alias("matching_cases"), cases.open_cases()
+    )
+    coverage = _elevated_signals(tables, as_of).join(filed, ["account_id", "signal"], "left")
+    is_urgent = F.col("mean_value") > URGENT_THRESHOLD_MULTIPLE * F.col("threshold")
+    requests = coverage.where(or_zero("open_cases") == 0).select(
         render(f"{as_of:%Y-%m}/{{account_id}}/{{signal}}").alias("request_key"),
         "account_id",
         "account_name",
+        *_SIGNAL_FIGURES,
         render(PROACTIVE_SUBJECT).alias("subject"),
         F.when(is_urgent, "High").otherwise("Medium").alias("crm_priority"),
-        render(PROACTIVE_DESCRIPTION, **figures).alias("description"),
+        _worded(
+            PROACTIVE_DESCRIPTION, matching_cases=or_zero("matching_cases")
+        ).alias("description"),
     )
     return TableStore(spark, target).replace(CRM_PROACTIVE_OUTBOX, requests)
 
 
+def crm_case_comments(
+    spark: SparkSession, source: Source, target: Target = None, *, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Write a comment with the telemetry's level and trend for each open case that it explains.
+
+    These are the elevated signals for which :func:`crm_proactive_cases` opens no case. All comments
+    go to ``case_comments``, and those on cases that the CRM has numbered to ``crm_comment_outbox``.
+    Both are replaced whole, so a rerun queues nothing twice.
+    """
+    tables, store = open_tables(spark, source), TableStore(spark, target)
+    open_cases = tables.support_cases.where(cases.is_open()).withColumn("signal", case_category())
+    explained = lookup(
+        open_cases, _elevated_signals(tables, as_of), ["account_id", "signal"], "inner"
+    )
+    comments = explained.select(
+        "case_id",
+        "case_num",
+        "account_id",
+        *_SIGNAL_FIGURES,
+        is_true(F.col("case_num").startswith(CRM_PREFIX)).alias("in_crm"),
+        _worded(FINDING).alias("comment"),
+    )
+    comments = store.replace(CASE_COMMENTS, comments)
+    store.replace(CRM_COMMENT_OUTBOX, comments.where("in_crm").drop("in_crm"))
+    return comments
+
+
+def _elevated_signals(tables: Tables, as_of: date) -> DataFrame:
+    """Each threshold that a known account's 60-day mean exceeds, with the 90-day slope."""
+    is_recent = in_last_days("observation_date", SIGNAL_DAYS, as_of)
+    figures = per_account(
+        recent_telemetry(tables, QUARTER_DAYS, as_of),
+        *(F.avg(F.when(is_recent, F.col(gauge))).alias(f"avg_{gauge}") for gauge in SIGNAL_GAUGES),
+        *(daily_slope(gauge).alias(f"slope_{gauge}") for gauge in SIGNAL_GAUGES),
+    )
+    checks = as_rows(
+        {
+            "signal": rule.signal,
+            "gauge": rule.gauge,
+            "threshold": F.lit(rule.threshold).cast("long"),
+            "mean_value": rule.mean(),
+            "slope": F.col(f"slope_{rule.gauge}"),
+        }
+        for rule in SIGNAL_RULES
+    )
+    checked = named_accounts(tables).join(figures, "account_id")
+    checked = checked.select("account_id", "account_name", checks)
+    return checked.where(F.col("mean_value") > F.col("threshold"))
+
+
+def _worded(template: str, **fields: Column) -> Column:
+    mean, trend = (F.col(name).cast("decimal(38,4)") for name in ("mean_value", "slope"))
+    return render(template, mean=mean, trend=trend, **fields)
+
+
 def _telemetry_senders(tables: Tables) -> DataFrame:
     reporting = tables.telemetry_daily.select("account_id").distinct()
     return (

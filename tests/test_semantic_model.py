@@ -19,6 +19,15 @@ def test_synonyms_resolve_in_any_letter_case(model):
     assert answer.columns == ["industry", "se_name", "line_type", "total_line_value"]
 
 
+def test_tables_go_by_their_synonyms_and_teams_have_a_time_zone(model, rough_dir):
+    answer = model.query(["Opps.type"], ["deals.deal_count"], where={"time zone": "Pacific"})
+    sql = """
+        SELECT deal_type, count(*) AS deal_count FROM opportunities JOIN accounts USING (account_id)
+        WHERE region = 'West' AND territory IS NOT NULL GROUP BY ALL
+    """
+    assert_matches_sql(answer, rough_dir, sql)
+
+
 @pytest.mark.parametrize(
     ("request_fields", "complaint"),
     [
@@ -44,7 +53,7 @@ def test_requests_that_cannot_be_answered_are_refused(model, request_fields, com
         (Relationship("accounts", ["parent_account_id"], "accounts"), "twice"),
         (Relationship("products", ["sku", "brand"], "engineers"), "whole key"),
         (Dimension("invoices", "due_date"), "undeclared"),
-        (Dimension("deals", "region"), "same name"),
+        (Dimension("opportunities", "region"), "same name"),
     ],
 )
 def test_faulty_declarations_are_refused(model, declaration, complaint):

@@ -5,7 +5,12 @@ from datetime import date, datetime
 import pytest
 
 from accountlens import TableStore
-from accountlens.sync.crm import crm_case_sync, upsert_crm_accounts
+from accountlens.sync.crm import (
+    crm_case_comments,
+    crm_case_sync,
+    crm_proactive_cases,
+    upsert_crm_accounts,
+)
 from accountlens.sync.tracker import ticket_tracker_sync, write_back_case_numbers
 from tests.comparing import assert_same_rows, column
 from tests.datasets import frame
@@ -82,3 +87,65 @@ def test_receipts_accumulate_and_reach_the_flat_table(spark, source, tmp_path):
     assert case_ids(merged.where("renumbered")) == [1, 5]
     flat = TableStore(spark, tmp_path).read("case_flat")
     assert column(flat, "case_num", by="case_id") == expected
+
+
+def test_write_back_follows_a_grown_and_changed_export(spark, make_source, tmp_path):
+    def write_back(statuses, *receipts):
+        rows = [
+            {"case_id": id_, "case_num": f"C-{id_}", "status": s} for id_, s in statuses.items()
+        ]
+        issued = frame(spark, receipts, "case_id bigint, case_num string")
+        write_back_case_numbers(spark, make_source(support_cases=rows), tmp_path, receipts=issued)
+
+    store = TableStore(spark, tmp_path)
+    write_back({1: "Open", 2: "Open"}, (1, "TKT-1"), (2, "TKT-9"), (3, "TKT-3"))
+    assert store.read("unmatched_receipts").collect() == [(3, "TKT-3")]
+
+    write_back({1: "Closed", 2: "Open", 3: "Open", 4: "Open"}, (1, None), (2, "TKT-2"))
+    expected = [
+        (1, "TKT-1", "Closed"),
+        (2, "TKT-2", "Open"),
+        (3, "TKT-3", "Open"),
+        (4, "C-4", "Open"),
+    ]
+    for table in ("support_cases", "case_flat"):
+        assert_same_rows(
+            store.read(table).select("case_id", "case_num", "status").collect(), expected
+        )
+    assert store.read("unmatched_receipts").isEmpty()
+
+
+def test_an_elevated_signal_gets_a_new_case_or_comments_but_never_both(
+    spark, make_source, tmp_path
+):
+    zones = {date(2026, 6, 28): 7, date(2026, 6, 29): 7, date(2026, 6, 30): 8}
+    filed = [(1, 1, "Closed", "01"), (2, 2, "Waiting on Customer", "02"), (3, 2, "Open", None)]
+    source = make_source(
+        accounts=[{"account_id": 1}, {"account_id": 2}],
+        telemetry_daily=[
+            {
+                "tenant_id": "t",
+                "account_id": account_id,
+                "observation_date": day,
+                "dns_zones": count,
+                "loaded_at": datetime(2026, 7, 1),
+            }
+            for account_id in (1, 2, 99)
+            for day, count in zones.items()
+        ],
+        support_cases=[
+            dict(zip(("case_id", "account_id", "status", "case_num"), case), sku="CLD-DNS")
+            for case in filed
+        ],
+    )
+    finding = (
+        "Elevated dns signal: the recent mean of dns_zones is 7.3333 against a threshold of 7, "
+        "and changes by 0.5000 a day."
+    )
+    requests = column(crm_proactive_cases(spark, source), "description", by="request_key")
+    assert requests == {"2026-07/1/dns": f"{finding} Earlier cases of this kind: 1."}
+
+    for _ in range(2):
+        comments = crm_case_comments(spark, source, tmp_path)
+        assert column(comments, "comment", by="case_id") == {2: finding, 3: finding}
+        assert case_ids(TableStore(spark, tmp_path).read("crm_comment_outbox")) == [2]
