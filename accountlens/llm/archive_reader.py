@@ -31,10 +31,11 @@ _GZIP_WBITS = 16 + zlib.MAX_WBITS
 
 
 def list_records(packages: DataFrame) -> DataFrame:
-    """The package, absolute offset, length and url of each record in the column ``package``'s files.
+    """The package, absolute offset, length and url of each record in each ``package``.
 
     A package is an absolute path or a URI that Arrow can open. One that is named twice is listed
-    once, and null names nothing. A damaged package fails the job rather than pass for a smaller one.
+    once, and null names nothing. A damaged package fails the job rather than pass for a smaller
+    one.
     """
     tasks = packages.sparkSession.sparkContext.defaultParallelism
     named = packages.select("package").dropna().repartition(tasks, "package").distinct()

@@ -47,12 +47,12 @@ def write_archives(
 
     Of the pages with equal payloads of ``min_revisit_bytes`` or more, that with the largest id is
     the response and the others revisit it. Rows that tie for it, or that all lack an id, are all
-    responses. A null page is empty, a missing address becomes ``urn:page:<id>``, and characters that
-    a URI cannot have are percent-encoded. ``captured_at`` is in UTC.
+    responses. A null page is empty, a missing address becomes ``urn:page:<id>``, and characters
+    that a URI cannot have are percent-encoded. ``captured_at`` is in UTC.
 
-    The list is stored as the table ``packages`` in ``target`` and is the only record of what belongs
-    to the archive. Every attempt at a task writes files under new names, so a lost executor leaves
-    at most an unlisted file behind.
+    The list is stored as the table ``packages`` in ``target`` and is the only record of what
+    belongs to the archive. Every attempt at a task writes files under new names, so a lost executor
+    leaves at most an unlisted file behind.
     """
     store = TableStore(pages.sparkSession, target)
     folder = quote(full_path(store.spark, store.path("files")), safe=":/@")
@@ -67,14 +67,15 @@ def write_archives(
             .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
             .where(F.col("copies") > 1)
         )
-        is_first = F.col("original").isNull() | F.col("original.page_id").eqNullSafe(F.col("page_id"))
+        original = F.col("original")
+        is_response = original.isNull() | original.page_id.eqNullSafe(F.col("page_id"))
         rows = lookup(captures, originals, "content").select(
             "page_id",
             "url",
             F.unhex(F.sha1("payload")).alias("sha1"),
             F.length("payload").alias("payload_bytes"),
-            F.when(is_first, F.col("payload")).alias("payload"),
-            F.when(~is_first, F.col("original")).alias("original"),
+            F.when(is_response, F.col("payload")).alias("payload"),
+            F.when(~is_response, original).alias("original"),
         )
         written = map_rows(
             rows, lambda task: _packages(task, folder, captured_at), "package string, records long"
@@ -198,4 +199,5 @@ def _index_line(fields: dict, timestamp: str, offset: int, length: int) -> bytes
         "offset": offset,
         "length": length,
     }
-    return f"{','.join(reversed(host.split('.')))})/{path} {timestamp} {json.dumps(entry)}\n".encode()
+    key = ",".join(reversed(host.split("."))) + ")/" + path
+    return f"{key} {timestamp} {json.dumps(entry)}\n".encode()

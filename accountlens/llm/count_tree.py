@@ -26,7 +26,7 @@ def count_vectors(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def reaches(overlap: np.ndarray, both_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Whether sets with this overlap and sum of sizes have a Jaccard similarity of ``threshold``."""
+    """Whether sets with this overlap and sum of sizes reach the Jaccard ``threshold``."""
     return overlap * threshold.denominator >= (both_sizes - overlap) * threshold.numerator
 
 

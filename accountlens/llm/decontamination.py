@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from accountlens.llm.corpus import BARE_WORD, document_key, read_table, text_or_empty
 from accountlens.llm.expressions import covered_length, let
+from accountlens.llm.findings import with_findings
 from accountlens.llm.postings import build_postings, find_phrases, index_words
-from accountlens.llm.sparse_joins import with_findings
 from accountlens.operators.joins import lookup
 from accountlens.sources.scratch import intermediates, materialize
 from accountlens.sources.tables import Folder

@@ -36,8 +36,9 @@ def fit_domain_classifier(
 ) -> DomainClassifier:
     """Fit a softmax regression on the hashed words of at most ``max_examples`` documents.
 
-    ``labelled`` has (doc_id, domain), and the examples are drawn from it by a hash of the id. Labels
-    with a null, or without a document, are ignored; a document with two labels serves for both.
+    ``labelled`` has (doc_id, domain), and the examples are drawn from it by a hash of the id.
+    Labels with a null, or without a document, are ignored; a document with two labels serves for
+    both.
     """
     chosen = (
         labelled.select("doc_id", "domain")
@@ -62,8 +63,10 @@ def fit_domain_classifier(
         stages = [
             HashingTF(inputCol="words", outputCol="present", numFeatures=FEATURES, binary=True),
             Normalizer(inputCol="present", outputCol="features"),
-            # Standardizing would hand the verdict to rare words, and make posteriors all or nothing.
-            LogisticRegression(family="multinomial", maxIter=20, regParam=1e-4, standardization=False),
+            # Standardizing would let rare words decide, and make posteriors all or nothing.
+            LogisticRegression(
+                family="multinomial", maxIter=20, regParam=1e-4, standardization=False
+            ),
         ]
         model = Pipeline(stages=stages).fit(examples.withColumn("label", label))
         return DomainClassifier(domains, model)

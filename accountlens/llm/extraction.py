@@ -31,7 +31,8 @@ GROUP_TAGS = frozenset("div section ul ol dl table".split())
 
 FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog".split())
 FURNITURE_ROLES = frozenset(
-    "navigation banner contentinfo complementary search menu menubar alert alertdialog dialog".split()
+    """navigation banner contentinfo complementary search menu menubar alert alertdialog
+    dialog""".split()
 )
 # Words in class names and ids.
 FURNITURE_NAMES = frozenset(

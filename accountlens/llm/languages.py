@@ -3,9 +3,9 @@
     P(language | row)  ∝  P(text | language) · P(declared | language) · P(language | host)
 
 Long texts decide for themselves; the other two terms settle the short and the empty ones. Both are
-learnt from the corpus by grouped sums of the text-only posteriors. So a declared language counts for
-as much as such declarations prove right, and a host leans on its domain, the domain on its suffix
-and the suffix on the whole corpus, each for as long as it has few rows of its own.
+learnt from the corpus by grouped sums of the text-only posteriors. So a declared language counts
+for as much as such declarations prove right, and a host leans on its domain, the domain on its
+suffix and the suffix on the whole corpus, each for as long as it has few rows of its own.
 """
 
 from collections.abc import Sequence
@@ -74,7 +74,10 @@ def identify_languages(
     """
     ids = F.struct(*id_columns).alias("ids")
     if not model.languages:
-        unknown = {"confidence": F.lit(None).cast("double"), "text_lang": F.lit(None).cast("string")}
+        unknown = {
+            "confidence": F.lit(None).cast("double"),
+            "text_lang": F.lit(None).cast("string"),
+        }
         return _result(rows.select(ids, "declared").withColumns(unknown), F.lit(UNDETERMINED))
 
     languages = model.languages

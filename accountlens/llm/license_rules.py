@@ -132,7 +132,11 @@ _IDENTIFIERS = [
 
 # Sentences from the licences' own texts.
 _QUOTATIONS = [
-    ("mit", "hereby", r"permission is hereby granted free of charge to any person obtaining a copy"),
+    (
+        "mit",
+        "hereby",
+        r"permission is hereby granted free of charge to any person obtaining a copy",
+    ),
     ("mit", "substantial", r"notice shall be included in all copies or substantial portions"),
     ("bsl-1.0", "hereby", r"hereby granted free of charge to any person or organization obtaining"),
     ("bsd", "redistribution", r"redistribution and use in source and binary forms"),
@@ -145,7 +149,11 @@ _QUOTATIONS = [
     ("mpl-2.0", "mpl", r"if a copy of the mpl was not distributed with this file"),
     ("gfdl", "invariant", r"with no invariant sections(?: with)? no front cover texts"),
     ("gpl-3.0", "copyleft", r"is a free copyleft license for software and other kinds of works"),
-    ("unlicense", "unencumbered", r"free and unencumbered software released into the public domain"),
+    (
+        "unlicense",
+        "unencumbered",
+        r"free and unencumbered software released into the public domain",
+    ),
     ("cc0", "waived", r"has waived all copyright and related or neighbou?ring rights"),
     ("beerware", "beer", r"you think this stuff is worth it you can buy me a beer"),
     ("json", "evil", r"the software shall be used for good not evil"),
@@ -282,7 +290,11 @@ _HINTS = [
     ("all-rights-reserved", "voorbehouden", r"alle rechten voorbehouden"),
     ("creative-commons", "commons", r"creative commons"),
     ("creative-commons", "reserved", r"some rights reserved"),
-    ("public-domain", "domain", r"(?:is in|placed in|released into|dedicated to) the public domain"),
+    (
+        "public-domain",
+        "domain",
+        r"(?:is in|placed in|released into|dedicated to) the public domain",
+    ),
     ("public-domain", "domaine", r"dans le domaine public"),
     ("public-domain", "dominio", r"(?:es de|en el) dominio público"),
     ("public-domain", "gemeinfrei", r"gemeinfrei"),
@@ -299,7 +311,11 @@ _HINTS = [
     ("no-redistribution", "interdite", r"reproduction (?:\S+ ){0,6}interdite"),
     ("no-redistribution", "prohibida", r"prohibida (?:su|la) reproducción"),
     ("no-redistribution", "nachdruck", r"nachdruck (?:\S+ ){0,4}verboten"),
-    ("non-commercial", "commercial", r"non commercial (?:use|purposes) only|not for commercial use"),
+    (
+        "non-commercial",
+        "commercial",
+        r"non commercial (?:use|purposes) only|not for commercial use",
+    ),
     ("non-commercial", "only", r"for (?:personal|research|educational) (?:use|purposes) only"),
     ("no-training", "train", r"(?:may|must) not be used to train"),
     ("no-training", "mining", r"text and data mining (?:\S+ ){0,6}(?:reserved|prohibited)"),

@@ -105,7 +105,8 @@ def _matches(number: int, signature: Signature, line: str) -> Iterator[Detection
 def _resolve(matches: list[Detection]) -> Iterator[Detection]:
     """Let matches claim their words, by priority and then by length."""
     claims: dict[int, int] = {}
-    for match in sorted(matches, key=lambda found: (-found.priority, found.start - found.end, found)):
+    ordered = sorted(matches, key=lambda found: (-found.priority, found.start - found.end, found))
+    for match in ordered:
         span = range(match.start, match.end)
         rivals = [claims[word] for word in span if word in claims]
         suppressed = len(rivals) == len(span) or any(rival > match.priority for rival in rivals)

@@ -1,7 +1,7 @@
 """Mix a corpus to target weights when documents belong to domains only by degree.
 
-A document of t tokens, posteriors p and rate r is expected to bring r·t·p[d] tokens of domain d. The
-rates are fitted, between 0 and ``max_rate``, to minimise
+A document of t tokens, posteriors p and rate r is expected to bring r·t·p[d] tokens of domain d.
+The rates are fitted, between 0 and ``max_rate``, to minimise
 
     Σ_d (expected[d] − target[d])² / available[d]
 
@@ -48,8 +48,8 @@ def fit_mixture(
 ) -> DataFrame:
     """One row per row of (doc_id, text): doc_id, n_tokens, domain, membership, rate and copies.
 
-    ``membership`` maps domains to posteriors, and ``domain`` is the likeliest. ``copies`` is the rate
-    rounded up or down by a hash of the document, so that it equals the rate on average.
+    ``membership`` maps domains to posteriors, and ``domain`` is the likeliest. ``copies`` is the
+    rate rounded up or down by a hash of the document, so that it equals the rate on average.
 
     The weights in ``targets`` share out ``budget`` tokens, by default as many as the corpus has,
     among the classifier's domains; one without a weight gets none. Targets out of reach are
@@ -90,7 +90,9 @@ def sample_mixture(
 
 
 def classifier_from_labels(
-    docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], max_examples: int = MAX_EXAMPLES
+    docs: DataFrame, labels: DataFrame, targets: Mapping[
+        str, float
+    ], max_examples: int = MAX_EXAMPLES
 ) -> DomainClassifier:
     """Learn the targets' domains: "low_quality" for documents so labelled, else their language."""
     grades = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).dropna()
@@ -167,7 +169,9 @@ def _expected_tokens(scored: DataFrame, rate: Column, n_domains: int) -> tuple[f
     return total, np.array(sums)
 
 
-def _replayed(start: float, residuals: list[np.ndarray], max_rate: float, look_ahead: bool) -> Column:
+def _replayed(
+    start: float, residuals: list[np.ndarray], max_rate: float, look_ahead: bool
+) -> Column:
     """Each document's rate after the steps so far, or the point to which momentum carries it."""
     history = np.array(residuals)
 

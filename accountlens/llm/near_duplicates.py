@@ -1,8 +1,8 @@
 """An exact Jaccard join on word shingles, and the groups of near duplicates that it links.
 
 1. Copies of a text are folded into one, and texts are dealt into cells such that any two similar
-   ones meet in a cell (see ``shingles``). One tree over the whole corpus would have boxes too wide to
-   rule anything out.
+   ones meet in a cell (see ``shingles``). One tree over the whole corpus would have boxes too wide
+   to rule anything out.
 2. Cells are cut into tiles of bounded size. For a pair of tiles, a count-vector R-tree (see
    ``count_tree``) proposes pairs of texts, and each is verified on its shingle sets.
 3. For groups, a link between texts that are connected already is of no use. So tiles are first
@@ -21,8 +21,8 @@ from accountlens.llm.batches import flat_values, list_lengths
 from accountlens.llm.components import connected_components
 from accountlens.llm.corpus import SPACED_WORD, document_key, read_table
 from accountlens.llm.count_tree import CountTree, count_vectors, reaches
+from accountlens.llm.findings import with_findings
 from accountlens.llm.shingles import profile_texts
-from accountlens.llm.sparse_joins import with_findings
 from accountlens.operators.joins import lookup
 from accountlens.sources.scratch import Keep, intermediates, materialize
 from accountlens.sources.tables import Folder
@@ -175,7 +175,9 @@ class _TiledJoin:
         keys = self.texts.select(F.explode("prefix").alias("key"), "text_id", "n_shingles")
         owners = keys.groupBy("key").agg(F.min("text_id").alias("cell"), F.count("*").alias("uses"))
         owners = self._keep(owners.where(F.col("uses") > 1))
-        return lookup(keys, owners, "key", "inner").select("cell", "text_id", "n_shingles").distinct()
+        return lookup(keys, owners, "key", "inner").select(
+            "cell", "text_id", "n_shingles"
+        ).distinct()
 
     def _tile_counts(self, members: DataFrame) -> DataFrame:
         return members.groupBy("cell").agg(_tiles_for(F.lit(True)).alias("tiles"))

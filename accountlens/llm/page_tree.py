@@ -11,7 +11,9 @@ BLOCK_TAGS = HEADINGS | frozenset(
     figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre section
     summary table tbody td tfoot th thead tr ul""".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 INVISIBLE_TAGS = frozenset(
     """audio button canvas datalist iframe noscript object script select style svg template
     textarea title video""".split()

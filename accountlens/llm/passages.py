@@ -17,7 +17,8 @@ from accountlens.llm.batches import per_row
 from accountlens.llm.chunking import cut_into_chunks, surely_shared_words
 from accountlens.llm.corpus import document_key, read_table, text_or_empty
 from accountlens.llm.expressions import let
-from accountlens.llm.sparse_joins import might_match, with_findings
+from accountlens.llm.findings import with_findings
+from accountlens.operators.bloom import might_match
 from accountlens.operators.joins import lookup
 from accountlens.sources.scratch import Keep, intermediates, materialize
 from accountlens.sources.tables import Folder
@@ -36,8 +37,8 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     """One row per row of (doc_id, text): doc_id, the remaining text, and the ``removed`` spans.
 
     A passage goes if it has ``min_words`` words or more and occurred earlier, byte for byte: in a
-    document with a smaller id, or further up in the same one. Spans have the start and end offset in
-    the original UTF-8 bytes and a number of words.
+    document with a smaller id, or further up in the same one. Spans have the start and end offset
+    in the original UTF-8 bytes and a number of words.
 
     Null and empty texts stay as they are. Null ids come last, and different texts under one id are
     ordered by a hash. Rows with the same id and text are one document and are all treated alike.
@@ -136,7 +137,8 @@ def _runs(repeats: DataFrame) -> DataFrame:
 def _edges(runs: DataFrame, reach_words: int) -> DataFrame:
     """Two rows per run: the offset ``at`` which to extend it, and the origin's range to compare."""
     head, tail = F.col("head"), F.col("tail")
-    reach = (reach_words * (F.col("end") - F.col("start")).cast("long") / F.col("words")).cast("int")
+    bytes_per_word = (F.col("end") - F.col("start")) / F.col("words")
+    reach = (reach_words * bytes_per_word).cast("int")
     head_origin = head.first.start
     tail_origin = tail.first.start + tail.end - tail.start
     before = F.greatest(head_origin - (head.start - F.col("start")) - reach, F.lit(0))

@@ -47,7 +47,9 @@ def fit_trigram_model(
     rates = [F.lit(value) for lang, size in sizes for value in (lang, examples_per_language / size)]
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
     sample = labelled.where(draw < F.create_map(*rates)[F.col("lang")] if rates else F.lit(False))
-    partial = map_rows(sample, _count_trigrams, "lang string, buckets array<int>, counts array<long>")
+    partial = map_rows(
+        sample, _count_trigrams, "lang string, buckets array<int>, counts array<long>"
+    )
     totals = (
         partial.select("lang", F.inline(F.arrays_zip("buckets", "counts")))
         .groupBy("lang", "buckets")

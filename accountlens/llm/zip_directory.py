@@ -1,7 +1,7 @@
 """Locate the members of a ZIP file by reading only its directory, as PKWARE's APPNOTE lays it out.
 
-Files are reached through nothing but ``read_at`` and ``size``, which object stores answer with range
-requests.
+Files are reached through nothing but ``read_at`` and ``size``, which object stores answer with
+range requests.
 """
 
 import struct
@@ -109,7 +109,8 @@ def _locate_directory(file: NativeFile) -> tuple[int, int, int]:
         locator = at - _ZIP64_LOCATOR.size
         if locator < 0 or not tail.startswith(_ZIP64_LOCATOR.signature, locator):
             return n_members, size, offset
-        return _ZIP64_END.unpack(file.read_at(_ZIP64_END.size, *_ZIP64_LOCATOR.unpack(tail, locator)))
+        (wide_end,) = _ZIP64_LOCATOR.unpack(tail, locator)
+        return _ZIP64_END.unpack(file.read_at(_ZIP64_END.size, wide_end))
     raise ValueError("not a ZIP file: it has no end of central directory record")
 
 

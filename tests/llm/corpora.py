@@ -28,7 +28,7 @@ def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 
 
 def prose(seed: object, n_words: int, letters: str = ascii_lowercase) -> str:
-    """Random words, every fifth of them "the". Texts of different seeds have no phrase in common."""
+    """Random words, every fifth of them "the". Different seeds give no phrase in common."""
     draw = random.Random(str(seed))
     return " ".join(
         "the" if place % 5 == 2 else "".join(draw.choices(letters, k=draw.randint(3, 8)))

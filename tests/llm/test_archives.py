@@ -33,12 +33,19 @@ def foreign_package(spark, folder, records):
     """A package as other tools write it: plain ZIP, and an index of several gzip members."""
     index, offset = [gzip.compress(b"!meta 0 {}\n")], 0
     for number, record in enumerate(records):
-        entry = {"url": f"u{number}", "filename": "x.warc", "offset": f"{offset}", "length": len(record)}
+        entry = {
+            "url": f"u{number}",
+            "filename": "x.warc",
+            "offset": f"{offset}",
+            "length": len(record),
+        }
         index.append(gzip.compress(f"key 2020 {json.dumps(entry)}\n".encode()))
         offset += len(record)
     members = {"archive/x.warc": b"".join(records), "indexes/index.cdx.gz": b"".join(index)}
     (folder / "foreign.wacz").write_bytes(zipped(members))
-    return spark.createDataFrame([(str(folder / "foreign.wacz"),)] * 2 + [(None,)], "package string")
+    return spark.createDataFrame(
+        [(str(folder / "foreign.wacz"),)] * 2 + [(None,)], "package string"
+    )
 
 
 @pytest.mark.parametrize("zip64", [False, True])

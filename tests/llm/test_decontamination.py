@@ -59,7 +59,9 @@ def test_phrase_and_proximity_matches(spark, make_docs, slop):
     texts = [draw.choices("abcde", [9, 5, 3, 2, 1], k=draw.randint(1, 150)) for _ in range(12)]
     phrases = [draw.choices("abcde", k=draw.randint(1, 5)) for _ in range(25)] + [["a", "absent"]]
     postings = build_postings(make_docs(list(enumerate(map(" ".join, texts)))))
-    asked = spark.createDataFrame([*enumerate(phrases), (99, [])], "phrase_id int, words array<string>")
+    asked = spark.createDataFrame(
+        [*enumerate(phrases), (99, [])], "phrase_id int, words array<string>"
+    )
     expected = [
         (doc_id, phrase_id, *match)
         for doc_id, words in enumerate(texts)
@@ -84,7 +86,9 @@ def test_planted_and_odd_rows(make_docs, benchmark):
     ]
     rows = decontamination.measure_contamination(make_docs(docs), benchmark).collect()
     expected = list(contamination_by_brute_force(docs, ITEMS))
-    assert Counter((r.doc_id, r.n_words, r.n_hit, tuple(r["items"])) for r in rows) == Counter(expected)
+    assert Counter(
+        (r.doc_id, r.n_words, r.n_hit, tuple(r["items"])) for r in rows
+    ) == Counter(expected)
     assert [(row.n_hit, row.n_near_hit) for row in rows if row.doc_id == 13] == [(0, 12)]
 
     clean = decontamination.drop_contaminated(make_docs(docs), benchmark)
@@ -95,14 +99,23 @@ def test_planted_and_odd_rows(make_docs, benchmark):
 
 def test_empty_tables(make_docs, benchmark):
     assert decontamination.measure_contamination(make_docs([]), benchmark).collect() == []
-    assert decontamination.drop_contaminated(make_docs([(1, ITEM)]), benchmark.limit(0)).count() == 1
+    assert decontamination.drop_contaminated(
+        make_docs([(1, ITEM)]), benchmark.limit(0)
+    ).count() == 1
 
 
 def test_sample_corpus(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     items = read_table(spark, sample_dir, "benchmark").collect()
     expected = [
-        (id_, n_words, n_hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), n_hit > 0)
+        (
+            id_,
+            n_words,
+            n_hit,
+            len(ids),
+            hashlib.sha256(",".join(ids).encode()).hexdigest(),
+            n_hit > 0,
+        )
         for id_, n_words, n_hit, ids in contamination_by_brute_force(docs, items)
     ]
     result = decontamination.benchmark_contamination(spark, sample_dir)

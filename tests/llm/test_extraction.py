@@ -12,7 +12,9 @@ from tests.llm.corpora import prose, tally
 LINES = ["A headline", *(prose(n, 40).replace(" the", ", the") for n in range(3)), "Short."]
 BODY = f"<h1>{LINES[0]}</h1>" + "".join(f"<p>{line}</p>" for line in LINES[1:])
 NOISE = "<p>Noise, noise, noise, noise, and yet more noise than anyone, anywhere, could want.</p>"
-LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}, worth a read</a>' for n in range(30))
+LINKS = "".join(
+    f'<li><a href="/{n}">Another story, number {n}, worth a read</a>' for n in range(30)
+)
 
 LAYOUTS = {
     "semantic": f"<header>{NOISE}</header><nav>{LINKS}</nav><article>{BODY}</article>{NOISE}",
@@ -42,7 +44,10 @@ def test_the_article_is_found_in_any_layout(layout):
     [
         ("<p> a\n\t b&nbsp;c </p>", "a b c"),
         ("<p>&lt;b&gt; &amp;amp; &#233;&#x1F600; &unknown; 1 < 2", "<b> &amp; é😀 &unknown; 1 < 2"),
-        ("<p>un<b>bro</b>ken <a href=x>link</a><p><b>left open<br><p>next", "unbroken link\nleft open\nnext"),
+        (
+            "<p>un<b>bro</b>ken <a href=x>link</a><p><b>left open<br><p>next",
+            "unbroken link\nleft open\nnext",
+        ),
         ("<p>one <span class=ad>noise</span>two<button><p>noise</button> three", "one two three"),
         ("<![odd]><p>text</p></div></p>", "text"),
         ("<nav><a href=x>only furniture</a></nav>", ""),
@@ -56,8 +61,8 @@ def test_text_of_blocks(html, text):
 @given(
     st.lists(
         st.sampled_from(
-            "<p> </p> <div> </div> <li> <td> <h1> </h2> <svg> <article> <![ <! <? &# < > word".split()
-            + ["<a href>", "<p class>", "</body>"]
+            "<p> </p> <div> </div> <li> <td> <h1> </h2> <svg> <article> <![ <! <? &# < >".split()
+            + ["word", "<a href>", "<p class>", "</body>"]
         )
     )
 )

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from accountlens.llm.corpus import read_table
 from accountlens.llm.languages import corpus_languages, declared_language, identify_languages
 from accountlens.llm.trigrams import fit_trigram_model
-from tests.comparing import column
 from tests.llm.corpora import frame, prose, tally
 
 LETTERS = {"de": "abcdefgh", "en": "ijklmnop", "fr": "qrstuvwx"}
@@ -66,7 +65,8 @@ def test_evidence_is_fused(verdicts, doc_id, lang):
 
 def test_confidence_follows_the_evidence(verdicts):
     assert 1 / 3 < verdicts[5].confidence < 0.9 < verdicts[1].confidence <= 1
-    assert (verdicts[6].confidence, verdicts[5].text_lang, verdicts[1].text_lang) == (None, None, "de")
+    assert verdicts[6].confidence is None
+    assert (verdicts[5].text_lang, verdicts[1].text_lang) == (None, "de")
 
 
 def test_declared_languages(make_pages):
@@ -101,4 +101,6 @@ def test_held_out_accuracy(spark, sample_dir):
 def test_every_page_and_document_gets_a_language(spark, tiny_dir):
     result = corpus_languages(spark, tiny_dir)
     for table, key in (("documents", "doc_id"), ("pages", "page_id")):
-        assert tally(result.dropna(subset=key), key) == tally(read_table(spark, tiny_dir, table), key)
+        assert tally(result.dropna(subset=key), key) == tally(
+            read_table(spark, tiny_dir, table), key
+        )

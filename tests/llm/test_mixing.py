@@ -28,7 +28,11 @@ def expected_tokens(rows, weight="rate"):
 @pytest.fixture(scope="module")
 def docs(make_docs):
     blends = [(1000 + n, f"{prose(n, 20, 'ab')} {prose(n, 20, 'ef')}") for n in range(60)]
-    odd = [*enumerate(ODD_TEXTS, 2000), (None, prose(0, 40, "cd")), *[(3000, prose(1, 40, "cd"))] * 2]
+    odd = [
+        *enumerate(ODD_TEXTS, 2000),
+        (None, prose(0, 40, "cd")),
+        *[(3000, prose(1, 40, "cd"))] * 2,
+    ]
     return make_docs([*(row[:2] for row in pure_rows()), *blends, *odd])
 
 
@@ -56,7 +60,9 @@ def test_expected_tokens_meet_the_targets(fitted):
     wanted = {domain: budget * weight / 10 for domain, weight in TARGETS.items()}
     assert expected_tokens(fitted) == pytest.approx(wanted, rel=2e-3)
     assert expected_tokens(fitted, "copies") == pytest.approx(wanted, rel=0.2)
-    assert all(0 <= row.rate <= mixing.MAX_RATE and abs(row.copies - row.rate) < 1 for row in fitted)
+    assert all(
+        0 <= row.rate <= mixing.MAX_RATE and abs(row.copies - row.rate) < 1 for row in fitted
+    )
     assert {row.copies for row in fitted if not row.n_tokens} == {0}
 
 

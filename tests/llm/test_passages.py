@@ -76,7 +76,12 @@ def test_spans_point_into_the_original_bytes(make_docs):
 def test_odd_rows(make_docs):
     long = prose("long", 150_000)
     stay = [*enumerate(ODD_TEXTS), (10, PASSAGE), (10, PASSAGE), (11, long), (12, "word")]
-    shrink = [(None, f"{PASSAGE} one"), (20, f"two {long}"), (21, f"x {PASSAGE}"), (21, f"x {PASSAGE}")]
+    shrink = [
+        (None, f"{PASSAGE} one"),
+        (20, f"two {long}"),
+        (21, f"x {PASSAGE}"),
+        (21, f"x {PASSAGE}"),
+    ]
     copies = [(100 + copy, PASSAGE) for copy in range(300)]
     docs = make_docs([*stay, *shrink, (21, "other"), *copies])
     result = passages.drop_repeated_passages(docs)

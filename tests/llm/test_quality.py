@@ -17,7 +17,9 @@ def counts_by_brute_force(text):
     lines = [line for line in text.split("\n") if re.search(r"[^ \t-\r]", line)]
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     seen = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(8)}
+    repeated = {
+        at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(8)
+    }
     symbols = sum(map(text.count, "#*$%&|<>"))
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 

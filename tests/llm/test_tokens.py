@@ -13,7 +13,7 @@ from accountlens.llm import tokens
 from accountlens.llm.corpus import read_table
 from tests.llm.corpora import ODD_TEXTS, prose, tally
 
-FRAGMENTS = ["the", " the", "'s", "'LL", " ", "  ", "\n", "\x85", "\x1c", "42", "<|endoftext|>", "�"]
+FRAGMENTS = ["the", " the", "'s", "'LL", "  ", "42", "<|endoftext|>", *" \n\x85\x1c\ufffd"]
 
 
 @pytest.fixture(scope="module")
