@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountlens.sources.jvm import broadcast_limit, input_bytes, is_plain_scan
+from accountlens.sources.jvm import broadcast_limit, input_bytes
 
 ROWS_PER_SPLIT = 10_000
 MAX_SPLITS = 4096
@@ -18,19 +18,20 @@ def lookup(
 ) -> DataFrame:
     """Join many rows to a dimension that has one row, or a few, per key.
 
-    A dimension whose input files fit the session's broadcast threshold is broadcast. A larger one
-    that is a stored table is joined plainly: adaptive execution splits the hot keys of such a join,
-    and ``rows`` is computed once. Any other goes through :func:`salted_join`.
-
-    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. A dimension that is larger than its
-    inputs, as after an explode, must be materialized first.
+    A dimension whose input files fit the session's broadcast threshold is broadcast. Otherwise
+    adaptive execution splits the hot keys, null included, over many tasks; where that is switched
+    off, :func:`salted_join` does. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. A dimension
+    that is many times larger than its inputs must be materialized first.
     """
     spark = dimension.sparkSession
     keys = [on] if isinstance(on, str) else list(on)
     if input_bytes(dimension) <= broadcast_limit(spark):
         return rows.join(F.broadcast(dimension), keys, how)
-    if is_plain_scan(dimension) and _splits_skewed_joins(spark):
-        return rows.join(dimension, keys, how)
+    if _splits_skewed_joins(spark):
+        # Spark does not split a join that shares its partitioning with an aggregate or another
+        # join. One more key, a zero that the optimizer cannot fold, gives it its own shuffles.
+        left, right = (side.withColumn("_route", F.hash(*keys) % 1) for side in (rows, dimension))
+        return left.join(right, [*keys, "_route"], how).drop("_route")
     return salted_join(rows, dimension, keys, how, rows_per_split=ROWS_PER_SPLIT)
 
 
@@ -44,10 +45,9 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that deals the rows of each hot key, null included, over many tasks.
 
-    Adaptive execution cannot split a skewed join whose other side is an aggregate, which is the
-    usual case here. So the keys are counted first, and only the dimension rows of hot keys are
-    copied, once per split. The broadcast list holds the ``MAX_HOT_KEYS`` heaviest keys; any other
-    has a negligible share of the rows and joins unsplit.
+    The keys are counted first, which computes ``rows`` twice, and only the dimension rows of hot
+    keys are copied, once per split. The broadcast list holds the ``MAX_HOT_KEYS`` heaviest keys;
+    any other has a negligible share of the rows and joins unsplit.
     """
     splits = F.least(F.ceil(F.col("count") / rows_per_split), F.lit(MAX_SPLITS))
     hot_keys = F.broadcast(

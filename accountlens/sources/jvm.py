@@ -64,14 +64,6 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaf.stats().sizeInBytes())) for leaf in _leaves(rows))
 
 
-def is_plain_scan(rows: DataFrame) -> bool:
-    """Whether a DataFrame only picks rows and columns from one stored table."""
-    step = rows._jdf.queryExecution().analyzed()
-    while step.nodeName() in ("Project", "Filter", "SubqueryAlias"):
-        step = step.child()
-    return step.nodeName() == "LogicalRelation"
-
-
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is off."""
     return spark._jconf.autoBroadcastJoinThreshold()

@@ -23,13 +23,6 @@ SESSION_SETTINGS = {
 }
 
 
-@pytest.fixture(scope="module", autouse=True)
-def few_rows_make_a_key_hot():
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr("accountlens.operators.joins.ROWS_PER_SPLIT", 10)
-        yield
-
-
 @pytest.fixture(scope="module", params=SESSION_SETTINGS)
 def started_jobs(request, spark):
     """A source folder, and the selected jobs running on it a few at a time."""

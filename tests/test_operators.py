@@ -60,6 +60,22 @@ def test_lookup_broadcasts_only_below_the_size_limit(spark, skewed_rows, dimensi
         assert "SortMergeJoin" in physical_plan(lookup(skewed_rows, stored, "key"))
 
 
+def test_lookup_splits_a_hot_key_even_between_two_aggregates(spark):
+    rows = spark.range(60_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    sizes = spark.range(60_000).groupBy(F.col("id").cast("int").alias("key")).count()
+    overrides = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, overrides):
+        totals = lookup(rows, sizes, "key").groupBy("key").agg(F.sum("count"), F.max("id"))
+        assert min(totals.collect()) == (0, 20_000, 59_997)
+        assert "skew=true" in physical_plan(totals)
+
+
 def test_null_safe_join_matches_null_keys(spark, dimension):
     joined = join_null_safe(frame(spark, [(None,), (99,)], "key bigint"), dimension, ["key"])
     assert_same_rows(joined.collect(), [(None, "nobody"), (99, None)])
