@@ -1,12 +1,15 @@
 """Articles come back whole, and nothing else does, from made-up pages of many layouts."""
 
+import re
 from collections import Counter
+from html import unescape
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from accountlens.llm.extraction import article_text, extract_articles
+from accountlens.llm.corpus import read_table
+from accountlens.llm.extraction import article_text, extract_articles, page_articles
 from tests.llm.corpora import prose, tally
 
 LINES = ["A headline", *(prose(n, 40).replace(" the", ", the") for n in range(3)), "Short."]
@@ -71,6 +74,17 @@ def test_any_markup_gives_trimmed_lines(pieces):
     assert not text or all(line and line == line.strip() for line in text.split("\n"))
 
 
+def test_sample_pages_give_the_blocks_of_their_article_element(spark, sample_dir):
+    def marked_article(html):
+        blocks = re.split("<h1>|<p>", html.partition("<article>")[2].partition("</article>")[0])
+        lines = (" ".join(unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
+        return "\n".join(filter(None, lines))
+
+    pages = read_table(spark, sample_dir, "pages").collect()
+    expected = [(page.page_id, marked_article(page.html)) for page in pages]
+    assert tally(page_articles(spark, sample_dir), "page_id", "text") == Counter(expected)
+
+
 def test_odd_rows(make_pages):
     deep = "<div>" * 50_000 + "deep" + "</span>" * 50_000
     long = [prose(n, 20) for n in range(10_000)]
