@@ -10,6 +10,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from itertools import filterfalse
 from pathlib import Path
 
@@ -34,37 +35,46 @@ _PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 _SURE_BOUNDARY = regex.compile(r"(?<=\S)[ \n]")
-_BEYOND_LATIN = re.compile(r"[^\x00-ɏ]")
+_BEYOND_LATIN = re.compile(r"[^\x00-\u024f]")
 
+# Byte-level vocabularies write the n-th byte that is not visible as code point 256 + n.
+_INVISIBLE_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_SYMBOLS = {byte: 256 + number for number, byte in enumerate(_INVISIBLE_BYTES)}
 
+
+@dataclass
 class TokenCounter:
     """Counts as the ``tokenizers`` library does with a byte-level BPE file, adding no specials."""
 
-    def __init__(self, tokenizer_file: Folder):
+    tokenizer: Tokenizer
+    added_token: re.Pattern
+    whole_tokens: frozenset[str]
+    merged: dict[str, int] = field(default_factory=dict)
+    classed_alike: dict[str, bool] = field(default_factory=dict)
+
+    @classmethod
+    def from_file(cls, tokenizer_file: Folder) -> "TokenCounter":
+        """Load a tokenizer, and prove which of its strings encode alone as one token."""
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         _require_byte_level_bpe(json.loads(definition))
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._alphabet = _byte_alphabet()
-        self._merged: dict[str, int] = {}
-        self._classed_alike: dict[str, bool] = {}
+        tokenizer = Tokenizer.from_str(definition)
 
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         longest_first = map(re.escape, sorted(added, key=len, reverse=True))
-        self._added_token = re.compile("|".join(longest_first) or "(?!)")
-
-        decode = self._tokenizer.decoder.decode
-        strings = (decode([token]) for token in self._tokenizer.get_vocab(with_added_tokens=False))
-        self.whole_tokens = frozenset(string for string in strings if self._merge(string) == 1)
+        vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+        strings = (tokenizer.decoder.decode([token]) for token in vocabulary)
+        whole = frozenset(string for string in strings if _merged_length(tokenizer, string) == 1)
+        return cls(tokenizer, re.compile("|".join(longest_first) or "(?!)"), whole)
 
     def count(self, text: str) -> tuple[int, int]:
         """A text's tokens, and how many of them needed no merging."""
-        parts = self._added_token.split(text)
+        parts = self.added_token.split(text)
         whole, merged = len(parts) - 1, 0
         for part in parts:
             for pieces in map(self._pre_tokens, _segments(part)):
                 rest = list(filterfalse(self.whole_tokens.__contains__, pieces))
                 whole += len(pieces) - len(rest)
-                known = self._merged.get
+                known = self.merged.get
                 merged += sum([known(piece) or self._merge_and_keep(piece) for piece in rest])
         return whole + merged, whole
 
@@ -74,27 +84,23 @@ class TokenCounter:
         return self._library_pre_tokens(text)
 
     def _library_pre_tokens(self, text: str) -> list[str]:
-        pieces = self._tokenizer.pre_tokenizer.pre_tokenize_str(text)
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
         return [text[start:end] for _, (start, end) in pieces]
 
     def _is_classed_alike(self, character: str) -> bool:
         """The two regex engines may follow different Unicode versions, and so differ on letters."""
-        if character not in self._classed_alike:
+        if character not in self.classed_alike:
             probe = f"a{character}1{character}!{character}"
             alike = _PRE_TOKEN.findall(probe) == self._library_pre_tokens(probe)
-            self._classed_alike[character] = alike
-        return self._classed_alike[character]
-
-    def _merge(self, piece: str) -> int:
-        symbols = piece.encode().decode("latin-1").translate(self._alphabet)
-        return len(self._tokenizer.model.tokenize(symbols))
+            self.classed_alike[character] = alike
+        return self.classed_alike[character]
 
     def _merge_and_keep(self, piece: str) -> int:
-        tokens = self._merge(piece)
-        if len(self._merged) >= CACHED_PIECES:
-            self._merged.clear()
+        tokens = _merged_length(self.tokenizer, piece)
+        if len(self.merged) >= CACHED_PIECES:
+            self.merged.clear()
         if len(piece) <= CACHED_PIECE_CHARS:
-            self._merged[piece] = tokens
+            self.merged[piece] = tokens
         return tokens
 
 
@@ -104,8 +110,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: Folder) -> DataFrame:
     The last are the tokens counted by the shortcut. A null text is empty, a special token's string
     inside a text is one token, and nothing is truncated. Repeated rows are counted again.
     """
-    counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(tokenizer_file))
-    count = per_row(lambda text: counter.value.count(text), "n_tokens long, n_whole_tokens long")
+    # A worker keeps a broadcast value between tasks, and with it the counter's caches.
+    state = docs.sparkSession.sparkContext.broadcast(vars(TokenCounter.from_file(tokenizer_file)))
+    count = per_row(
+        lambda text: TokenCounter(**state.value).count(text), "n_tokens long, n_whole_tokens long"
+    )
     return docs.select(
         "doc_id",
         F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
@@ -138,10 +147,9 @@ def _segments(text: str) -> Iterator[str]:
     yield text[start:]
 
 
-def _byte_alphabet() -> dict[int, int]:
-    """Byte-level vocabularies write the n-th byte that is not visible as code point 256 + n."""
-    invisible = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-    return {byte: 256 + number for number, byte in enumerate(invisible)}
+def _merged_length(tokenizer: Tokenizer, piece: str) -> int:
+    symbols = piece.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+    return len(tokenizer.model.tokenize(symbols))
 
 
 def _require_byte_level_bpe(definition: dict) -> None:

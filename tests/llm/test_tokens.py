@@ -23,7 +23,7 @@ def tokenizer_file():
 
 @pytest.fixture(scope="module")
 def counter(tokenizer_file):
-    return tokens.TokenCounter(tokenizer_file)
+    return tokens.TokenCounter.from_file(tokenizer_file)
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +48,7 @@ def test_a_vocabulary_string_that_the_merges_never_reach_is_not_whole(tokenizer_
     vocabulary = {token: number for number, token in enumerate(["a", "b", "c", "ab", "bc", "abc"])}
     tokenizer.model = type(tokenizer.model)(vocabulary, [("b", "c"), ("a", "b"), ("ab", "c")])
     tokenizer.save(str(tmp_path / "small.json"))
-    small = tokens.TokenCounter(tmp_path / "small.json")
+    small = tokens.TokenCounter.from_file(tmp_path / "small.json")
     assert small.whole_tokens == {"a", "b", "c", "ab", "bc"}
     assert small.count("abc") == (2, 0)
 
@@ -67,7 +67,7 @@ def test_segments_and_a_full_cache_change_nothing(counter, library_count, monkey
 
 def test_other_kinds_of_tokenizer_are_refused(tokenizer_file):
     with pytest.raises(ValueError, match="byte-level"):
-        tokens.TokenCounter(tokenizer_file.with_name("word_bpe_49k.json"))
+        tokens.TokenCounter.from_file(tokenizer_file.with_name("word_bpe_49k.json"))
 
 
 def test_odd_rows(make_docs, tokenizer_file, library_count):
