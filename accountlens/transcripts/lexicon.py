@@ -40,7 +40,7 @@ TOPIC_WORDS = {
 # Words that frame a question about calls without saying what it is about.
 FRAMING_WORDS = """
     account anybody anyone business call client companies company customer firm mention organisation
-    organization people say says somebody someone talk thing use uses using want whose
+    organization people say says somebody someone talk thing us use uses using want whose
 """
 
 
