@@ -9,8 +9,10 @@ from accountlens.sources.tables import Folder, table_path
 
 # A run of anything but ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
-# A run of ASCII letters, ASCII digits and non-ASCII characters.
-BARE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A run of ASCII letters, ASCII digits and non-ASCII characters. The others are listed one by one,
+# because Java looks single characters up in a table but tries ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+BARE_WORD = f"[^{_SEPARATORS}]+"
 
 
 def read_table(spark: SparkSession, folder: Folder, name: str) -> DataFrame:
@@ -27,14 +29,14 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
-def document_key() -> Column:
+def document_key(revision: str | None = None) -> Column:
     """Identifies a document even where ``doc_id`` is null or shared by different texts.
 
-    Keys sort by id, null ids last. Rows with the same id and text have the same key.
+    It holds the id and the text's hash, which ``revision`` names if it is a column already. Keys
+    sort by id, null ids last. Rows with the same id and text have the same key.
     """
-    return F.struct(
-        F.col("doc_id").isNull().alias("anonymous"), "doc_id", F.xxhash64("text").alias("revision")
-    )
+    text_hash = F.col(revision) if revision else F.xxhash64("text")
+    return F.struct(F.isnull("doc_id").alias("anonymous"), "doc_id", text_hash.alias("revision"))
 
 
 def words(text: Column, pattern: str = SPACED_WORD) -> Column:
@@ -42,8 +44,10 @@ def words(text: Column, pattern: str = SPACED_WORD) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def lower_ascii(text: Column) -> Column:
-    """Lower-case A to Z and nothing else. ``lower`` does the same, faster, on pure ASCII."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    translated = F.translate(text, ascii_uppercase, ascii_lowercase)
-    return F.when(is_ascii, F.lower(text)).otherwise(translated)
+def lower_ascii(word: Column) -> Column:
+    """Lower-case A to Z and nothing else. ``translate`` is slow, so few words are left to it."""
+    return (
+        F.when(F.octet_length(word) == F.length(word), F.lower(word))
+        .when(word.rlike("[A-Z]"), F.translate(word, ascii_uppercase, ascii_lowercase))
+        .otherwise(word)
+    )

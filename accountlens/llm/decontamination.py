@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountlens.llm.corpus import BARE_WORD, document_key, read_table, text_or_empty
+from accountlens.llm.corpus import read_table
 from accountlens.llm.expressions import covered_length, let
 from accountlens.llm.findings import with_findings
-from accountlens.llm.postings import build_postings, find_phrases, index_words
+from accountlens.llm.postings import build_postings, document_lengths, find_phrases, index_words
 from accountlens.operators.joins import lookup
 from accountlens.sources.scratch import intermediates, materialize
 from accountlens.sources.tables import Folder
@@ -30,12 +30,6 @@ def benchmark_windows(benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFr
     ).withColumn("phrase_id", F.xxhash64("words"))
 
 
-def find_windows(docs: DataFrame, windows: DataFrame, slop: int = 0) -> DataFrame:
-    """Index the documents, and return the spans of the windows in them as ``find_phrases`` does."""
-    with intermediates(docs.sparkSession) as keep:
-        return find_phrases(keep(build_postings(docs)), windows.dropDuplicates(["phrase_id"]), slop)
-
-
 def measure_contamination(
     docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, slop: int = SLOP
 ) -> DataFrame:
@@ -52,7 +46,8 @@ def measure_contamination(
     span = F.struct("start", "end")
     with intermediates(docs.sparkSession) as keep:
         windows = keep(benchmark_windows(benchmark, width).dropDuplicates(["phrase_id", "item_id"]))
-        matches = find_windows(docs, windows, slop)
+        postings = keep(build_postings(docs))
+        matches = find_phrases(postings, windows.dropDuplicates(["phrase_id"]), slop)
         hits = matches.groupBy("doc").agg(
             covered_length(F.collect_set(F.when(exact, span))).alias("n_hit"),
             covered_length(F.collect_set(span)).alias("n_near_hit"),
@@ -63,11 +58,9 @@ def measure_contamination(
             .groupBy("doc")
             .agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
         )
-        findings = materialize(hits.join(items, "doc", "left"))
-
-    n_words = F.regexp_count(text_or_empty(), F.lit(BARE_WORD)).cast("long")
-    sized = docs.select(document_key().alias("doc"), n_words.alias("n_words"))
-    return lookup(sized, findings, "doc").select(
+        findings = keep(hits.join(items, "doc", "left"))
+        measured = materialize(lookup(document_lengths(postings), findings, "doc"))
+    return measured.select(
         "doc.doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
@@ -80,7 +73,9 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
     """The rows, with all their columns, whose text holds no window of any benchmark item."""
-    matches = find_windows(docs, benchmark_windows(benchmark, width), slop)
+    phrases = benchmark_windows(benchmark, width).dropDuplicates(["phrase_id"])
+    with intermediates(docs.sparkSession) as keep:
+        matches = find_phrases(keep(build_postings(docs)), phrases, slop)
     untouched, joined = with_findings(docs, materialize(matches.groupBy("doc").count()))
     return untouched.union(joined.where(F.col("count").isNull()).select("row.*"))
 

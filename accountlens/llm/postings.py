@@ -16,27 +16,39 @@ from accountlens.sources.scratch import intermediates, materialize
 # Lists are intersected in blocks of this many positions, so that no join key has more postings.
 BLOCK_POSITIONS = 64
 
+# Stands after a text's last word, so that its postings give the texts' lengths.
+_END_OF_TEXT = ""
+
 _PLACE = ["doc", "term", "block"]
 
 
 def index_words() -> Column:
     """The words of the column ``text`` as the index sees them: lower case, without punctuation."""
-    return words(lower_ascii(text_or_empty()), BARE_WORD)
+    return F.transform(words(text_or_empty(), BARE_WORD), lower_ascii)
 
 
 def build_postings(docs: DataFrame) -> DataFrame:
-    """One row per word of (doc_id, text): term (the word's 64-bit hash), doc and position.
+    """One row per word of (doc_id, text): term (its 64-bit hash), doc_id, revision and position.
 
     Write the result once and search it as often as needed. A null text has no words.
     """
+    ended = F.array_append(words(text_or_empty(), BARE_WORD), _END_OF_TEXT)
     return (
-        docs.select(document_key().alias("doc"), "text")
-        .select("doc", F.posexplode(index_words()).alias("position", "word"))
-        .select(F.xxhash64("word").alias("term"), "doc", "position")
+        docs.select("doc_id", document_key().revision.alias("revision"), "text")
+        .select("doc_id", "revision", F.posexplode(ended).alias("position", "word"))
+        .withColumn("term", F.xxhash64(lower_ascii(F.col("word"))))
+        .drop("word")
         .sortWithinPartitions("term")
     )
 
 
+def document_lengths(postings: DataFrame) -> DataFrame:
+    """The doc and n_words of every indexed row."""
+    ends = postings.where(F.col("term") == F.xxhash64(F.lit(_END_OF_TEXT)))
+    n_words = F.col("position").cast("long").alias("n_words")
+    return ends.select(document_key("revision").alias("doc"), n_words)
+
+
 def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     """Where the words of each phrase stand in order, with at most ``slop`` other words among them.
 
@@ -47,6 +59,7 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
     The list of a phrase's rarest term proposes places, and that of its second rarest rules out
     nearly all of them. Only around the rest are the long lists of common words consulted.
     """
+    postings = postings.withColumn("doc", document_key("revision")).drop("doc_id")
     with intermediates(postings.sparkSession) as keep:
         plans = keep(_rarest_first(keep(phrases.select("phrase_id", "words")), postings))
         rarest = F.col("terms")[0]
@@ -66,7 +79,8 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
 
         all_terms = lookup(paired, plans, "phrase_id", "inner")
         probes = keep(_probes(all_terms.withColumn("wanted", F.explode("terms")), slop, "length"))
-        found = probes.join(might_match(blocked, probes, _PLACE), _PLACE).where(_in_reach())
+        nearby = might_match(blocked, probes.select("doc.revision", "block"), ["revision", "block"])
+        found = probes.join(nearby, _PLACE).where(_in_reach())
         return materialize(_ordered_matches(found, slop))
 
 
