@@ -3,14 +3,33 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+from accountlens.builds.deals import quotes_build
+from accountlens.builds.support import (
+    case_dedup_first_per_month,
+    case_metrics_build,
+    rma_orders_build,
+)
 from accountlens.builds.usage import monthly_usage_build
 from accountlens.ml.prior_features import expansion_deal_prior_features
-from accountlens.reports.account_health import account_risk_scorecard
-from accountlens.reports.attacks import bot_blocks_vs_cases
-from accountlens.reports.case_volume import monthly_case_trend
+from accountlens.reports.account_health import account_family_rollup, account_risk_scorecard
+from accountlens.reports.alerts import alert_feedback_rates
+from accountlens.reports.attacks import (
+    bot_block_anomalies,
+    bot_blocks_vs_cases,
+    security_cases_near_telemetry,
+)
+from accountlens.reports.case_volume import backlog_ageing, monthly_case_trend
+from accountlens.reports.growth import appliance_accounts_without_cloud
+from accountlens.reports.install_base import expiring_service_open_cases
 from accountlens.reports.reconciliation import workload_reconciliation
-from accountlens.reports.revenue import revenue_at_risk
+from accountlens.reports.revenue import (
+    open_cases_with_open_deals,
+    renewal_win_rate_by_p1,
+    revenue_at_risk,
+)
 from accountlens.reports.service_levels import sla_by_priority
+from accountlens.reports.signals import account_dominant_signal
+from accountlens.reports.usage import entitlement_pressure, heavy_users_without_cases
 from tests.comparing import assert_same_rows
 
 CRITICAL, HIGH = "P1 - Critical", "P2 - High"
@@ -25,6 +44,10 @@ def table(columns, *rows, numbered=None, **constants):
     ]
 
 
+def telemetry(columns, *rows, **constants):
+    return table(columns, *rows, tenant_id="t", loaded_at=LOADED, **constants)
+
+
 def at(hour, minute=0, second=0):
     return datetime(2026, 6, 1, hour, minute, second)
 
@@ -77,13 +100,11 @@ def test_the_trend_compares_with_the_last_month_that_had_cases(spark, make_sourc
             (None, HIGH),
             numbered="case_id",
         ),
-        telemetry_daily=table(
+        telemetry_daily=telemetry(
             "observation_date bot_txn waf",
             *[(date(2026, 3, 5), 10, None)] * 2,
             (date(2026, 3, 6), 40, 3),
             (date(2026, 5, 6), 999, 999),
-            tenant_id="t",
-            loaded_at=LOADED,
         ),
     )
     expected = [
@@ -96,12 +117,10 @@ def test_the_trend_compares_with_the_last_month_that_had_cases(spark, make_sourc
 def test_usage_counts_repeated_readings_but_not_repeated_bills(spark, make_source):
     june = date(2026, 6, 1)
     source = make_source(
-        telemetry_daily=table(
+        telemetry_daily=telemetry(
             "observation_date waf sites",
             *[(june, 10, None)] * 2,
             (date(2026, 6, 30), 40, 2),
-            tenant_id="t",
-            loaded_at=LOADED,
         ),
         usage_monthly=table(
             "feature entitled_qty months_left",
@@ -203,17 +222,181 @@ def test_a_deal_sees_neither_itself_nor_anything_from_its_first_day_on(spark, ma
             "opportunity_id sku", (1, "A"), (2, "B"), (3, "C"), numbered="line_id", account_id=1
         ),
         support_cases=table("created_at", [may], [at(9)], numbered="case_id", account_id=1),
-        telemetry_daily=table(
+        telemetry_daily=telemetry(
             "observation_date waf",
             (date(2026, 4, 1), 900),
             (date(2026, 4, 2), 30),
             (june, 900),
             account_id=1,
-            tenant_id="t",
-            loaded_at=LOADED,
         ),
     )
     features = expansion_deal_prior_features(spark, source).select(
         "candidate_sku", "as_of", "products_owned", "owns_same_family", "case_count", "avg_waf"
     )
     assert features.collect() == [("C", june, 1, 0, 1, 30.0)]
+
+
+def test_age_bands_include_their_last_day_and_undated_cases_are_oldest(spark, make_source):
+    opened = [datetime(2026, 6, 24, 0, 1)], [datetime(2026, 6, 23, 23, 59)], [None]
+    cases = table("opened_at", *opened, numbered="case_id", status="open")
+    expected = [("0-7 days", 1, 1, 7), ("8-14 days", 2, 1, 8), ("60+ days", 3, 1, None)]
+    assert_same_rows(backlog_ageing(spark, make_source(support_cases=cases)).collect(), expected)
+
+
+def test_a_day_is_anomalous_above_half_of_all_its_traffic(spark, make_source):
+    day = date(2026, 6, 1)
+    traffic = table(
+        "tenant_id action_type txn_count",
+        *[("over", "block", 3)] * 2,
+        ("over", "BLOCK", 4),
+        ("half", "block", 50),
+        ("half", "monitor", 50),
+        ("idle", "block", None),
+        event_date=day,
+        loaded_at=LOADED,
+    )
+    anomalies = bot_block_anomalies(spark, make_source(bot_traffic=traffic))
+    assert anomalies.collect() == [(1, "over", day, 6, 0, 60.0)]
+
+
+def test_the_first_filing_is_the_lowest_id_and_nulls_are_equal(spark, make_source):
+    filings = ("Down", at(9)), ("Down", at(8)), ("down", at(8)), (None, None), (None, None)
+    source = make_source(support_cases=table("title created_at", *filings, numbered="case_id"))
+    firsts = case_dedup_first_per_month(spark, source).select("case_id", "filings")
+    assert_same_rows(firsts.collect(), [(1, 2), (3, 1), (4, 2)])
+
+
+def test_case_minutes_count_clock_boundaries_and_may_be_negative(spark, make_source):
+    times = (at(10, 0, 59), at(10, 1), at(9, 59, 59), None)
+    cases = table("opened_at first_response_at resolved_at closed_at", times, case_id=1)
+    metrics = case_metrics_build(spark, make_source(support_cases=cases))
+    assert metrics.collect() == [(1, None, 1, -1, None, -2881)]
+
+
+def test_pressure_starts_strictly_above_four_fifths_in_the_newest_month(spark, make_source):
+    june, hundred = date(2026, 6, 1), Decimal(100)
+    usage = table(
+        "month_start used_qty entitled_qty months_left",
+        *[(june, Decimal("80.01"), hundred, 6)] * 2,
+        (june, Decimal(120), hundred, None),
+        (june, Decimal(80), hundred, 1),
+        (june, hundred, Decimal(0), 1),
+        (date(2026, 5, 1), hundred, hundred, 1),
+        tenant_id="t",
+        feature="waf",
+    )
+    rows = entitlement_pressure(spark, make_source(usage_monthly=usage)).collect()
+    assert_same_rows([row[-2:] for row in rows], [(80.01, True), (80.01, True), (120.0, False)])
+
+
+def test_rows_without_an_account_exclude_nobody(spark, make_source):
+    source = make_source(
+        accounts=table("account_name", ["Oak"], ["Elm"], numbered="account_id", territory="W1"),
+        support_cases=table("account_id", [2], [None], numbered="case_id", sku="APL-H100"),
+        tenant_subscriptions=table("account_id", [None], tenant_id="t"),
+        telemetry_daily=telemetry(
+            "account_id http_lb",
+            *[(1, 21), (1, 21), (1, 20), (2, 99)],
+            current_flag="Y",
+            observation_date=date(2026, 6, 30),
+        ),
+    )
+    assert heavy_users_without_cases(spark, source).collect() == [(1, 21, None, "Oak")]
+    leads = appliance_accounts_without_cloud(spark, source)
+    assert leads.collect() == [(2, "Elm", None, None, None, 1)]
+
+
+def test_critical_cases_multiply_neither_renewals_nor_open_deals(spark, make_source):
+    source = make_source(
+        accounts=table("account_id", [1]),
+        support_cases=table("case_id", [1], [2], account_id=1, priority=CRITICAL, status="Open"),
+        opportunities=table(
+            "account_id is_closed is_won",
+            *[(1, True, True), (1, True, None), (None, True, True)],
+            *[(1, False, False)] * 3,
+            numbered="opportunity_id",
+            deal_type="Renewal",
+            amount=Decimal(10),
+        ),
+    )
+    expected = [("Has P1 Cases", 2, 1, 50.0), ("No P1 Cases", 1, 1, 100.0)]
+    assert_same_rows(renewal_win_rate_by_p1(spark, source).collect(), expected)
+    assert open_cases_with_open_deals(spark, source).collect() == [(1, None, 2, 3, 30, 10)]
+
+
+def test_a_family_ends_at_an_unknown_parent_and_a_cycle_has_none(spark, make_source):
+    source = make_source(
+        accounts=table("parent_account_id", [99], [1], [2], [5], [4], [5], numbered="account_id"),
+        opportunities=table("account_id arr", (3, Decimal(7)), opportunity_id=1, is_won=True),
+    )
+    family = [(account_id, 1, account_id - 1, 3, Decimal("7.00"), 0) for account_id in (1, 2, 3)]
+    cycle = [(account_id, *[None] * 5) for account_id in (4, 5, 6)]
+    assert_same_rows(account_family_rollup(spark, source).collect(), family + cycle)
+
+
+def test_telemetry_is_near_a_case_within_one_calendar_day(spark, make_source):
+    days = [date(2026, 5, 30), date(2026, 5, 31), date(2026, 6, 2), date(2026, 6, 3)]
+    source = make_source(
+        accounts=table("account_id", [1]),
+        support_cases=table("created_at", [at(23)], case_id=1, account_id=1, sub_area="DDoS"),
+        telemetry_daily=telemetry(
+            "observation_date bot_txn", *zip(days, [9, 5, 5, 9]), account_id=1
+        ),
+    )
+    (row,) = security_cases_near_telemetry(spark, source).collect()
+    assert row[-4:] == (2, 5, None, date(2026, 5, 31))
+
+
+def test_service_expires_through_the_ninetieth_midnight(spark, make_source):
+    last = datetime(2026, 9, 29)
+    units = ("S1", last), ("S1", last), (None, last), ("S2", datetime(2026, 9, 29, 0, 1))
+    source = make_source(
+        accounts=table("account_id", [1]),
+        support_cases=table("case_id", [1], account_id=1, priority=HIGH, status="Open"),
+        install_base=table("serial_num service_end_at", *units, account_id=1),
+    )
+    (row,) = expiring_service_open_cases(spark, source).collect()
+    assert row[-3:] == (1, last, 90)
+
+
+def test_an_alert_foresees_the_cases_of_the_next_thirty_days(spark, make_source):
+    filed = [[datetime(2026, 5, day, 12)] for day in (1, 2, 31)] + [[at(0)]]
+    source = make_source(
+        telemetry_daily=telemetry(
+            "account_id", [1], [2], waf=30, observation_date=date(2026, 5, 1)
+        ),
+        support_cases=table("created_at", *filed, numbered="case_id", account_id=1, sku="CLD-WAF"),
+    )
+    rates = {row.signal: row[1:] for row in alert_feedback_rates(spark, source).collect()}
+    assert (rates["waf"], rates["dns"]) == ((2, 1, 4, 2, 0.5, 0.5), (0, 0, 0, 0, None, None))
+
+
+def test_quotes_and_returns_are_numbered_without_gaps(spark, make_source):
+    source = make_source(
+        accounts=table("account_id", [1]),
+        opportunities=table(
+            "stage is_closed is_won",
+            *[
+                ("Closed Lost", True, None),
+                ("Discovery", False, False),
+                ("Negotiation", None, True),
+            ],
+            numbered="opportunity_id",
+        ),
+        support_cases=table("account_id", [1], [99], [1], numbered="case_id", area="Hardware"),
+    )
+    quotes = quotes_build(spark, source).select("opportunity_id", "quote_num", "status")
+    assert_same_rows(quotes.collect(), [(1, "QT00000001", "Draft"), (3, "QT00000002", "Accepted")])
+    orders = rma_orders_build(spark, source).select("case_id", "order_num")
+    assert_same_rows(orders.collect(), [(1, "RMA000001"), (3, "RMA000002")])
+
+
+def test_a_mean_at_its_threshold_is_no_signal(spark, make_source):
+    readings = telemetry(
+        "account_id observation_date waf dns_zones",
+        (1, date(2026, 5, 2), 25, 8),
+        (1, date(2026, 5, 1), 999, 0),
+        (2, date(2026, 6, 1), None, None),
+    )
+    rows = account_dominant_signal(spark, make_source(telemetry_daily=readings)).collect()
+    assert {row.account_id: row.dominant_signal for row in rows} == {1: "dns", 2: "load-balancer"}
