@@ -252,11 +252,9 @@ def recommendation_passages(
         spark, tables, target, as_of=as_of, account_id=account_id
     )
     account = tables.accounts.where(F.col("account_id") == account_id)
-    passages = product_mentions(tables.replacing(accounts=account)).select(
-        F.col("sku").alias(
-            "recommended_sku"
-        ), "file_path", "call_date", "line_no", "speaker", "passage"
-    )
+    mentions = product_mentions(tables.replacing(accounts=account))
+    line = ["file_path", "call_date", "line_no", "speaker", "passage"]
+    passages = mentions.select(F.col("sku").alias("recommended_sku"), *line)
     return recommendations.join(passages, "recommended_sku", "left")
 
 

@@ -39,7 +39,7 @@ def arriving_text_files(
 
 
 def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """List the folders level by level, each in a task. Nothing of it passes through the driver."""
+    """List the folders level by level, each in a task. No part of the listing is collected."""
 
     # Defined in here, it travels with the tasks, and executors need not have this package.
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

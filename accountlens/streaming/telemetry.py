@@ -204,9 +204,8 @@ def _absorb(
     arrived = totals.append(store, account_day_totals(batch), batch_id)
     touched = keep(
         arrived.groupBy("account_id").agg(
-            F.min(
-                "observation_date"
-            ).alias("first_day"), F.max("observation_date").alias("last_day")
+            F.min("observation_date").alias("first_day"),
+            F.max("observation_date").alias("last_day"),
         )
     )
     first_day = touched.agg(F.min("first_day")).first()[0] or date.max

@@ -78,9 +78,8 @@ def test_scoring_the_first_trees_equals_separate_fits(examples):
 
 def test_every_fold_is_filled_or_tuning_is_refused(examples):
     five = examples.where("id < 5").withColumn("held_out", F.lit(False))
-    assert sorted(
-        row.fold for row in deal_folds(five, ["id"], 5, 1000).collect()
-    ) == [0, 1, 2, 3, 4]
+    folds = [row.fold for row in deal_folds(five, ["id"], 5, 1000).collect()]
+    assert sorted(folds) == [0, 1, 2, 3, 4]
     with pytest.raises(ValueError, match="4 rows cannot fill 5 folds"):
         train_classifier(five.where("id < 4"), SPEC, Grid([1], [0.2], [1, 2]))
 

@@ -167,10 +167,9 @@ def test_revenue_at_risk_counts_each_deal_once(spark, make_source):
             "account_id", *[[1]] * 6, [2], *[[3]] * 5, numbered="case_id", status="Open"
         ),
         tenant_subscriptions=table(
-            "account_id consumption_pattern", (1, "Stable"), (
-                1,
-                "Growing",
-            ), (2, "New"), tenant_id="t"
+            "account_id consumption_pattern",
+            *[(1, "Stable"), (1, "Growing"), (2, "New")],
+            tenant_id="t",
         ),
         opportunities=table(
             "close_date arr",
