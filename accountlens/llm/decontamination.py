@@ -75,7 +75,8 @@ def drop_contaminated(
     """The rows, with all their columns, whose text holds no window of any benchmark item."""
     phrases = benchmark_windows(benchmark, width).dropDuplicates(["phrase_id"])
     with intermediates(docs.sparkSession) as keep:
-        matches = find_phrases(keep(build_postings(docs)), phrases, slop)
+        # A whole benchmark's terms are spread over the whole index, so its order would not help.
+        matches = find_phrases(keep(build_postings(docs, by_term=False)), phrases, slop)
     untouched, joined = with_findings(docs, materialize(matches.groupBy("doc").count()))
     return untouched.union(joined.where(F.col("count").isNull()).select("row.*"))
 

@@ -27,19 +27,20 @@ def index_words() -> Column:
     return F.transform(words(text_or_empty(), BARE_WORD), lower_ascii)
 
 
-def build_postings(docs: DataFrame) -> DataFrame:
+def build_postings(docs: DataFrame, by_term: bool = True) -> DataFrame:
     """One row per word of (doc_id, text): term (its 64-bit hash), doc_id, revision and position.
 
-    Write the result once and search it as often as needed. A null text has no words.
+    Write the result once and search it as often as needed. A null text has no words. Ordering each
+    shard ``by_term`` lets a single term's list be read alone, but takes all of a task's memory.
     """
     ended = F.array_append(words(text_or_empty(), BARE_WORD), _END_OF_TEXT)
-    return (
+    postings = (
         docs.select("doc_id", document_key().revision.alias("revision"), "text")
         .select("doc_id", "revision", F.posexplode(ended).alias("position", "word"))
         .withColumn("term", F.xxhash64(lower_ascii(F.col("word"))))
         .drop("word")
-        .sortWithinPartitions("term")
     )
+    return postings.sortWithinPartitions("term") if by_term else postings
 
 
 def document_lengths(postings: DataFrame) -> DataFrame:
