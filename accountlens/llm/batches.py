@@ -7,21 +7,34 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 from xxhash import xxh3_64_intdigest
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 256
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to ``SLICE_BYTES``, unless a limit was chosen for it.
+
+    By default a batch of texts has tens of megabytes. The JVM and the Python worker each hold
+    several copies of it outside the heap, and keep that memory long after the task has ended.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
 
 def per_row(function: Callable[..., Any], result_type: str) -> Callable[..., Column]:
     """Turn a function of Python values into a function of columns.
 
     Rows travel in Arrow batches but become Python objects one at a time, which keeps memory low.
     """
+    keep_batches_small(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -36,6 +49,7 @@ def map_rows(
     rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: str
 ) -> DataFrame:
     """Stream each task's rows, as dicts, through a generator of rows of the given schema."""
+    keep_batches_small(rows.sparkSession)
     spark_schema = DataType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
@@ -63,6 +77,7 @@ def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
         words_so_far = np.cumsum(is_word.to_numpy(zero_copy_only=False))
         ends = words_so_far[split.offsets.to_numpy()[1:] - 1]
         yield from np.split(vocabulary[coded.indices.to_numpy()], ends[:-1])
+    pa.default_memory_pool().release_unused()
 
 
 def flat_values(lists: pa.ChunkedArray) -> np.ndarray:
