@@ -12,6 +12,7 @@ from accountlens.llm.mixing import LANGUAGE_TARGETS, classifier_from_labels, sam
 from accountlens.llm.near_duplicates import drop_near_duplicates
 from accountlens.llm.passages import drop_repeated_passages
 from accountlens.llm.quality import keep_good_documents
+from accountlens.sources.scratch import releases_scratch
 from accountlens.sources.store import TableStore, Target
 
 
@@ -53,6 +54,7 @@ STAGES = [
 ]
 
 
+@releases_scratch
 def run(spark: SparkSession, sf_dir: str, target: Target = None) -> DataFrame:
     """Apply the stages to the corpus's documents, storing each one's result in ``target``."""
     store = TableStore(spark, target)
