@@ -10,7 +10,7 @@ from accountlens.sources.scratch import Keep
 def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
     """Each ``node`` of the links (one, other) with the ``root``, its component's smallest node.
 
-    Roots themselves have no row. The number of rounds grows with the logarithm of a component's
+    Roots themselves have no row. The number of passes grows with the logarithm of a component's
     diameter. Neighbours are only ever reduced to their minimum, so a hub needs no large task.
     """
     oriented = links.select(

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens.config import SEED
+from accountlens.functions.numbers import or_zero
 from accountlens.llm.corpus import document_key, read_table, text_or_empty, words
 from accountlens.llm.domains import MAX_EXAMPLES, DomainClassifier, fit_domain_classifier
 from accountlens.operators.joins import lookup
@@ -90,9 +91,10 @@ def sample_mixture(
 
 
 def classifier_from_labels(
-    docs: DataFrame, labels: DataFrame, targets: Mapping[
-        str, float
-    ], max_examples: int = MAX_EXAMPLES
+    docs: DataFrame,
+    labels: DataFrame,
+    targets: Mapping[str, float],
+    max_examples: int = MAX_EXAMPLES,
 ) -> DomainClassifier:
     """Learn the targets' domains: "low_quality" for documents so labelled, else their language."""
     grades = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).dropna()
@@ -107,7 +109,9 @@ def mixture_rates(
 ) -> DataFrame:
     """Every document's domains, and how often to use it for the corpus to meet the targets."""
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
-    return fit_mixture(docs, classifier_from_labels(docs, labels, targets), targets)
+    rates = fit_mixture(docs, classifier_from_labels(docs, labels, targets), targets)
+    shares = {f"p_{domain}": or_zero(F.col("membership")[domain]) for domain in targets}
+    return rates.withColumns(shares).drop("membership")
 
 
 def _rates(

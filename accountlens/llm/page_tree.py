@@ -1,5 +1,6 @@
 """Parse HTML, however broken, into its elements and its blocks of visible text."""
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -30,6 +31,8 @@ IMPLIED_ENDS = {
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
 
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
+
 
 @dataclass(eq=False)
 class Element:
@@ -58,8 +61,8 @@ class Block(NamedTuple):
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """A page's elements, parents before children, and its blocks in order."""
     builder = _TreeBuilder()
-    # Browsers read "<![" as the start of a comment; the standard parser can fail on it.
-    builder.feed(html.replace("<![", "<!-["))
+    # The standard parser can fail on these two, which browsers read as a comment and as U+FFFD.
+    builder.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.replace("<![", "<!-[")))
     builder.close()
     builder.end_block()
     return builder.elements, builder.blocks

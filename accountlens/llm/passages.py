@@ -138,11 +138,15 @@ def _edges(runs: DataFrame, reach_words: int) -> DataFrame:
     """Two rows per run: the offset ``at`` which to extend it, and the origin's range to compare."""
     head, tail = F.col("head"), F.col("tail")
     bytes_per_word = (F.col("end") - F.col("start")) / F.col("words")
-    reach = (reach_words * bytes_per_word).cast("int")
     head_origin = head.first.start
     tail_origin = tail.first.start + tail.end - tail.start
-    before = F.greatest(head_origin - (head.start - F.col("start")) - reach, F.lit(0))
-    after = tail_origin + (F.col("end") - tail.end) + reach
+
+    def reach(trimmed_bytes: Column) -> Column:
+        """Rounded, so that the many copies of a passage ask for the same few ranges."""
+        return (F.ceil((trimmed_bytes + reach_words * bytes_per_word) / 64) * 64).cast("int")
+
+    before = F.greatest(head_origin - reach(head.start - F.col("start")), F.lit(0))
+    after = tail_origin + reach(F.col("end") - tail.end)
 
     def edge(at: Column, origin: Column, start: Column, end: Column) -> Column:
         byte_range = F.struct(start.alias("start"), end.alias("end"))

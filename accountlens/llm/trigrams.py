@@ -40,7 +40,7 @@ def fit_trigram_model(
 ) -> TrigramModel:
     """Count the trigrams of (text, lang), in about ``examples_per_language`` rows of each language.
 
-    Rows without a text or a language are ignored. Only the counts reach the driver.
+    Rows without a text or a language are ignored. Only the counts are collected.
     """
     labelled = examples.select("lang", F.col("text").cast("binary").alias("text")).dropna()
     sizes = examples.groupBy("lang").count().dropna().collect()

@@ -86,9 +86,8 @@ def test_planted_and_odd_rows(make_docs, benchmark):
     ]
     rows = decontamination.measure_contamination(make_docs(docs), benchmark).collect()
     expected = list(contamination_by_brute_force(docs, ITEMS))
-    assert Counter(
-        (r.doc_id, r.n_words, r.n_hit, tuple(r["items"])) for r in rows
-    ) == Counter(expected)
+    measured = [(row.doc_id, row.n_words, row.n_hit, tuple(row["items"])) for row in rows]
+    assert Counter(measured) == Counter(expected)
     assert [(row.n_hit, row.n_near_hit) for row in rows if row.doc_id == 13] == [(0, 12)]
 
     clean = decontamination.drop_contaminated(make_docs(docs), benchmark)

@@ -52,6 +52,7 @@ def test_the_article_is_found_in_any_layout(layout):
             "unbroken link\nleft open\nnext",
         ),
         ("<p>one <span class=ad>noise</span>two<button><p>noise</button> three", "one two three"),
+        pytest.param(f"&#{'9' * 5000};", "\ufffd", id="endless reference"),
         ("<![odd]><p>text</p></div></p>", "text"),
         ("<nav><a href=x>only furniture</a></nav>", ""),
     ],

@@ -25,6 +25,7 @@ def model(spark):
 
 @pytest.fixture(scope="module")
 def verdicts(spark, model):
+    # These addresses are made up for the test.
     sites = {
         "en": "http://www.example.com/",
         "fr": "https://user@Blog.example.org:8080/a",

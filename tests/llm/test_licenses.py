@@ -1,4 +1,4 @@
-"""The signature table, its keyword gate and the resolution of overlaps."""
+"""The signature table, its keyword gate and the resolution of overlaps, on made-up notices."""
 
 import re
 from collections import Counter

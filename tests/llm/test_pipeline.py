@@ -11,6 +11,7 @@ from tests.llm.corpora import edited, frame, prose, tally
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 PASSAGE, QUESTION = prose("passage", 70, "abc"), prose("question", 12)
 
+# All of these documents, the junk included, are made up for the test.
 CLEAN = {n: prose(n, 80, "abc" if n % 4 else "xyz") for n in range(200)}
 PLANTED = {
     200: None,
