@@ -3,8 +3,8 @@
 1. Copies of a text are folded into one, and texts are dealt into cells such that any two similar
    ones meet in a cell (see ``shingles``). One tree over the whole corpus would have boxes too wide
    to rule anything out.
-2. Cells are cut into tiles of bounded size. For a pair of tiles, a count-vector R-tree (see
-   ``count_tree``) proposes pairs of texts, and each is verified on its shingle sets.
+2. Cells are cut into tiles of bounded size (see ``tiling``). For a pair of tiles, a count-vector
+   R-tree (see ``count_tree``) proposes pairs of texts, and each is verified on its shingle sets.
 3. For groups, a link between texts that are connected already is of no use. So tiles are first
    joined only with themselves, and then with other tiles only for the texts still outside their
    cell's largest component. A large group of near copies costs about as much as its texts.
@@ -14,7 +14,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens.llm.batches import flat_values, list_lengths
@@ -23,6 +23,7 @@ from accountlens.llm.corpus import SPACED_WORD, document_key, read_table
 from accountlens.llm.count_tree import CountTree, count_vectors, reaches
 from accountlens.llm.findings import with_findings
 from accountlens.llm.shingles import profile_texts
+from accountlens.llm.tiling import across_tiles, cell_members, crowded_cells, within_tiles
 from accountlens.operators.joins import lookup
 from accountlens.sources.scratch import Keep, intermediates, materialize
 from accountlens.sources.tables import Folder
@@ -30,10 +31,6 @@ from accountlens.sources.tables import Folder
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
-# A tile holds about this many texts at most, and about this many shingles at most.
-TILE_TEXTS = 256
-TILE_SHINGLES = 1_000_000
-
 
 def group_near_duplicates(
     docs: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS
@@ -140,85 +137,37 @@ class _TiledJoin:
         texts = docs.where(has_words).select(digest.alias("digest"), "text")
         profiles = profile_texts(texts, total_bytes, width, self._threshold)
         self.texts = keep(profiles.withColumn("text_id", F.monotonically_increasing_id()))
-        self._members = keep(self._cell_members())
+        self._members = keep(cell_members(self.texts, keep))
 
     def all_links(self) -> DataFrame:
         """The text ids (one, other) and similarity of every similar pair."""
         members = self._members.withColumns({"label": F.col("text_id"), "settled": F.lit(False)})
-        return self._links(self._across_tiles(members), spanning=False).distinct()
+        return self._links(across_tiles(members, self._keep), spanning=False).distinct()
 
     def component_labels(self) -> DataFrame:
         """Every text with a ``label`` that is the same throughout its component."""
-        texts = self.texts.select("digest", "n_shingles", "text_id")
-        texts = self._merged(texts.withColumn("label", F.col("text_id")), self._within_tiles())
-
-        split_cells = self._tile_counts(self._members).where(F.col("tiles") > 1)
-        members = lookup(self._members, split_cells, "cell", "semi")
-        members = self._keep(lookup(members, texts.select("text_id", "label"), "text_id"))
-        largest = (
-            members.groupBy("cell", "label")
-            .count()
-            .groupBy("cell")
-            .agg(F.max(F.struct("count", "label")).label.alias("largest"))
+        keep = self._keep
+        texts = self.texts.select(
+            "digest", "n_shingles", "text_id", F.col("text_id").alias("label")
         )
-        members = lookup(members, self._keep(largest), "cell")
-        members = members.withColumn("settled", F.col("label") == F.col("largest"))
-        if members.where(~F.col("settled")).isEmpty():
+        crowded = keep(crowded_cells(self._members))
+        texts = self._merged(texts, within_tiles(self._members, crowded))
+        if crowded.isEmpty():
             return texts
-        return self._merged(texts, self._across_tiles(members))
-
-    def _cell_members(self) -> DataFrame:
-        """A prefix key belongs to the cell of the first text that has it.
-
-        Near copies share most of their keys, so each of them joins few cells.
-        """
-        keys = self.texts.select(F.explode("prefix").alias("key"), "text_id", "n_shingles")
-        owners = keys.groupBy("key").agg(F.min("text_id").alias("cell"), F.count("*").alias("uses"))
-        owners = self._keep(owners.where(F.col("uses") > 1))
-        return lookup(keys, owners, "key", "inner").select(
-            "cell", "text_id", "n_shingles"
-        ).distinct()
-
-    def _tile_counts(self, members: DataFrame) -> DataFrame:
-        return members.groupBy("cell").agg(_tiles_for(F.lit(True)).alias("tiles"))
-
-    def _within_tiles(self) -> DataFrame:
-        """Join each tile with itself. A split cell is tiled in two ways, which ties it together."""
-        tilings = F.sequence(F.lit(1), F.least("tiles", F.lit(2)))
-        tile = F.pmod(F.xxhash64("cell", "text_id", "tiling"), "tiles")
-        return (
-            lookup(self._members, self._tile_counts(self._members), "cell")
-            .withColumn("tiling", F.explode(tilings))
-            .select(
-                F.array("cell", "tiling", tile).alias("task"),
-                "text_id",
-                F.col("text_id").alias("label"),
-                F.lit(True).alias("probes"),
-                F.lit(True).alias("indexed"),
-            )
-        )
 
-    def _across_tiles(self, members: DataFrame) -> DataFrame:
-        """Join every two tiles of a cell, unless both hold ``settled`` texts."""
-        settled, n_open, n_settled = F.col("settled"), F.col("n_open"), F.col("n_settled")
-        counts = members.groupBy("cell").agg(
-            _tiles_for(~settled).alias("n_open"), _tiles_for(settled).alias("n_settled")
-        )
-        dealt = F.xxhash64("text_id")
-        tile = F.when(settled, n_open + F.pmod(dealt, n_settled)).otherwise(F.pmod(dealt, n_open))
-        n_partners = F.when(settled, n_open).otherwise(n_open + n_settled)
-        partner = F.col("partner")
-        return (
-            lookup(members, self._keep(counts.where(n_open > 0)), "cell", "inner")
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-            .select(
-                F.array("cell", F.least(tile, partner), F.greatest(tile, partner)).alias("task"),
-                "text_id",
-                "label",
-                (tile <= partner).alias("probes"),
-                (tile >= partner).alias("indexed"),
-            )
+        members = lookup(self._members, crowded, "cell", "semi")
+        members = keep(lookup(members, texts.select("text_id", "label"), "text_id"))
+        sizes = members.groupBy("cell", "label").count()
+        cells = sizes.groupBy("cell").agg(
+            F.max(F.struct("count", "label")).label.alias("largest"), F.count("*").alias("labels")
         )
+        divided = keep(cells.where(F.col("labels") > 1))
+        if divided.isEmpty():
+            return texts
+
+        members = lookup(members, divided, "cell", "inner")
+        members = members.withColumn("settled", F.col("label") == F.col("largest"))
+        return self._merged(texts, across_tiles(members, keep))
 
     def _links(self, tasks: DataFrame, spanning: bool) -> DataFrame:
         threshold = self._threshold
@@ -240,13 +189,6 @@ class _TiledJoin:
         return self._keep(joined.withColumn("label", F.coalesce("root", "label")).drop("root"))
 
 
-def _tiles_for(chosen: Column) -> Column:
-    """How many tiles the chosen texts of a cell fill."""
-    by_shingles = F.sum(F.when(chosen, F.col("n_shingles"))) / TILE_SHINGLES
-    texts = F.count_if(chosen)
-    return F.least(F.ceil(F.greatest(texts / TILE_TEXTS, by_shingles)), texts)
-
-
 def _verified_links(task: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
     """The labels and similarity of a task's similar pairs of a probing and an indexed text.
 

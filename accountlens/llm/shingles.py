@@ -20,12 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accountlens.llm.batches import flat_values, list_lengths, word_hashes
+from accountlens.llm.batches import flat_values, keep_batches_small, list_lengths, word_hashes
 
 SHARD_BYTES = 4 << 20
 
 _COUNTS = "shard int, bucket int, keys array<int>, counts array<int>"
-_PROFILE = "digest binary, n_shingles long, prefix array<long>, shingles array<long>"
+_PROFILE = """
+    digest binary, n_shingles long, prefix array<long>, partner_sizes array<long>,
+    shingles array<long>
+"""
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -46,11 +49,13 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def profile_texts(texts: DataFrame, total_bytes: int, width: int, threshold: Fraction) -> DataFrame:
-    """One row per digest of (digest, text): digest, n_shingles, prefix and shingles.
+    """One row per digest of (digest, text): n_shingles, prefix, partner_sizes and shingles.
 
-    ``prefix`` has the keys of the prefix shingles that are not unique. Where it is empty, the text
-    is similar to no other and ``shingles`` is left empty too.
+    ``prefix`` has the keys of the prefix shingles that are not unique. A partner that has none of
+    the shingles before a key can only be so large, as ``partner_sizes`` says for each. Where the
+    prefix is empty, the text is similar to no other and ``shingles`` is left empty too.
     """
+    keep_batches_small(texts.sparkSession)
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ways = max(partitions, math.ceil(total_bytes / SHARD_BYTES))
 
@@ -66,7 +71,7 @@ def profile_texts(texts: DataFrame, total_bytes: int, width: int, threshold: Fra
     shards = (
         texts.mapInArrow(_without_copies, texts.schema)
         .withColumn("shard", F.pmod(F.hash("digest"), F.lit(ways)))
-        .repartition(ways, "shard")
+        .repartition("shard")
         .dropDuplicates(["shard", "digest"])
         .groupBy("shard")
     )
@@ -132,27 +137,19 @@ def _profiles(
     shared_keys = np.append(shared_keys[order], np.iinfo(np.int64).max)
     shared_counts = shared_counts[order]
 
-    nothing = np.empty(0, np.int64)
-    sizes, prefixes, kept_sets = [], [], []
-    for shingles in sets:
+    def profile(shingles: np.ndarray) -> dict:
         keys = _keys(shingles, buckets)
         places = shared_keys.searchsorted(keys)
         places = places[shared_keys[places] == keys]
-        # A partner shares ceil(threshold * size) shingles, so it cannot miss all of the first few.
-        length = len(places) - math.ceil(threshold * len(shingles)) + 1
-        sizes.append(len(shingles))
-        if length > 0:
-            rarest = places[np.lexsort((places, shared_counts[places]))[:length]]
-            prefixes.append(shared_keys[rarest])
-            kept_sets.append(shingles.view(np.int64))
-        else:
-            prefixes.append(nothing)
-            kept_sets.append(nothing)
-    return pa.table(
-        {
-            "digest": digests,
-            "n_shingles": pa.array(sizes, pa.int64()),
-            "prefix": pa.array(prefixes, pa.list_(pa.int64())),
-            "shingles": pa.array(kept_sets, pa.list_(pa.int64())),
+        # The overlaps still possible from each shared shingle on, for as long as they can suffice.
+        overlaps = np.arange(len(places), math.ceil(threshold * len(shingles)) - 1, -1)
+        rarest = places[np.lexsort((places, shared_counts[places]))[: len(overlaps)]]
+        largest_unions = overlaps * threshold.denominator // threshold.numerator
+        return {
+            "n_shingles": len(shingles),
+            "prefix": shared_keys[rarest],
+            "partner_sizes": largest_unions + overlaps - len(shingles),
+            "shingles": shingles.view(np.int64) if len(overlaps) else np.empty(0, np.int64),
         }
-    )
+
+    return pa.Table.from_pylist(list(map(profile, sets))).add_column(0, "digest", digests)

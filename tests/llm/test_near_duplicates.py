@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from accountlens.llm import near_duplicates
+from accountlens.llm import near_duplicates, tiling
 from accountlens.llm.components import connected_components
 from accountlens.llm.count_tree import CountTree, count_vectors
 from accountlens.sources.scratch import intermediates
@@ -57,7 +57,8 @@ def tangled_texts():
 
 @pytest.mark.parametrize("tile_texts", [3, 256])
 def test_groups_match_brute_force(make_docs, monkeypatch, tile_texts):
-    monkeypatch.setattr(near_duplicates, "TILE_TEXTS", tile_texts)
+    monkeypatch.setattr(tiling, "TILE_TEXTS", tile_texts)
+    monkeypatch.setattr(tiling, "SELF_JOINED_TILE_TEXTS", tile_texts)
     texts = tangled_texts()
     rows = list(zip(random.Random(0).sample(range(-500, 500), len(texts)), texts))
     result = near_duplicates.group_near_duplicates(make_docs(rows))
@@ -66,7 +67,7 @@ def test_groups_match_brute_force(make_docs, monkeypatch, tile_texts):
 
 @pytest.mark.parametrize("threshold, width", [(Fraction(4, 5), 5), (Fraction(1, 2), 2)])
 def test_pairs_match_brute_force(make_docs, monkeypatch, threshold, width):
-    monkeypatch.setattr(near_duplicates, "TILE_TEXTS", 20)
+    monkeypatch.setattr(tiling, "TILE_TEXTS", 5)
     texts = tangled_texts()
     docs = make_docs([*enumerate(texts), (1000, texts[3]), (1001, None)])
     pairs, members = near_duplicates.similar_pairs(docs, float(threshold), width)
@@ -101,6 +102,14 @@ def test_odd_rows(make_docs):
     assert tally(kept, "doc_id", "text") == Counter(firsts)
 
 
+def test_a_large_group_of_near_copies_is_never_joined_across_tiles(make_docs, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "across_tiles", None)
+    base = prose("base", 150)
+    rows = [(0, base), *((copy, edited(base, 1 + copy % 3, copy)) for copy in range(1, 3000))]
+    groups = near_duplicates.group_near_duplicates(make_docs(rows))
+    assert tally(groups, "component_id") == {(0,): 3000}
+
+
 def test_empty_table(make_docs):
     assert near_duplicates.group_near_duplicates(make_docs([])).collect() == []
 
