@@ -14,7 +14,7 @@ from posixpath import basename
 
 from pyarrow import NativeFile
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountlens.llm.batches import map_rows
@@ -37,8 +37,7 @@ def list_records(packages: DataFrame) -> DataFrame:
     once, and null names nothing. A damaged package fails the job rather than pass for a smaller
     one.
     """
-    tasks = packages.sparkSession.sparkContext.defaultParallelism
-    named = packages.select("package").dropna().repartition(tasks, "package").distinct()
+    named = _dealt_by(packages.select("package").dropna(), "package").distinct()
     return map_rows(named, _locations, _LOCATION)
 
 
@@ -50,10 +49,17 @@ def read_records(locations: DataFrame) -> DataFrame:
     record id that it ``refers_to``. ``page_id`` is null in archives from other writers.
     """
     stretch = F.floor(F.col("offset") / STRETCH_BYTES)
-    ranges = locations.select("package", "offset", "length").repartition("package", stretch)
+    ranges = _dealt_by(locations.select("package", "offset", "length"), "package", stretch)
     return map_rows(ranges.sortWithinPartitions("package", "offset"), _records, _RECORD)
 
 
+def _dealt_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """These rows are tiny but stand for much work, so Spark must not merge their partitions."""
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), *keys)
+
+
 def _open(package: str) -> NativeFile:
     file_system, path = FileSystem.from_uri(package)
     return file_system.open_input_file(path)

@@ -19,7 +19,9 @@ from accountlens.llm.archive_reader import list_records, read_records
 from accountlens.llm.batches import map_rows
 from accountlens.llm.corpus import read_table, text_or_empty
 from accountlens.llm.warc_records import base32_digest, encode_record, html_response
+from accountlens.operators.bloom import cannot_match, might_match
 from accountlens.operators.joins import lookup
+from accountlens.operators.unions import union_all
 from accountlens.sources.jvm import full_path
 from accountlens.sources.scratch import intermediates, materialize
 from accountlens.sources.store import TableStore, Target
@@ -55,7 +57,7 @@ def write_archives(
     leaves at most an unlisted file behind.
     """
     store = TableStore(pages.sparkSession, target)
-    folder = quote(full_path(store.spark, store.path("files")), safe=":/@")
+    folder = _arrow_uri(full_path(store.spark, store.path("files")))
     captures = pages.select("page_id", "url", text_or_empty("html").cast("binary").alias("payload"))
     # SHA-1 collisions can be made to order, so equality is judged by SHA-256.
     captures = captures.withColumn("content", F.unhex(F.sha2("payload", 256)))
@@ -69,7 +71,9 @@ def write_archives(
         )
         original = F.col("original")
         is_response = original.isNull() | original.page_id.eqNullSafe(F.col("page_id"))
-        rows = lookup(captures, originals, "content").select(
+        unique = cannot_match(captures, originals, ["content"])
+        others = lookup(might_match(captures, originals, ["content"]), originals, "content")
+        rows = union_all([unique, others]).select(
             "page_id",
             "url",
             F.unhex(F.sha1("payload")).alias("sha1"),
@@ -108,6 +112,10 @@ def archive_round_trip(spark: SparkSession, folder: Folder, target: Target = Non
     )
 
 
+def _arrow_uri(spark_path: str) -> str:
+    return quote(spark_path, safe=":/@").replace("s3a:", "s3:", 1)
+
+
 def _packages(rows: Iterator[dict], folder: str, captured_at: datetime) -> Iterator[dict]:
     """Write a task's rows into as many packages as they fill."""
     for first_row in rows:
