@@ -6,13 +6,14 @@ to change the filter.
 
 from collections.abc import Collection, Sequence
 from fractions import Fraction
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens.llm.corpus import SPACED_WORD, read_table, text_or_empty, words
-from accountlens.llm.expressions import covered_length, let
+from accountlens.llm.expressions import let
 from accountlens.sources.tables import Folder
 
 REPEAT_WINDOW = 8
@@ -130,8 +131,12 @@ def _fails(rule: Rule, counts: Column) -> Column:
 
 
 def _counts(text: Column, all_words: Column, lines: Column, stop_words: Collection[str]) -> Column:
-    def lines_like(pattern: str) -> Column:
-        return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
+    def is_bullet(line: Column) -> Column:
+        return F.left(F.ltrim(line, F.lit(" \t")), F.lit(2)).rlike(r"[-*•]\s")
+
+    def is_cut_off(line: Column) -> Column:
+        trimmed = F.rtrim(line, F.lit(" \t\r"))
+        return trimmed.endswith("...") | trimmed.endswith("…")
 
     counts = {
         "n_words": F.size(all_words),
@@ -142,8 +147,8 @@ def _counts(text: Column, all_words: Column, lines: Column, stop_words: Collecti
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_bullet_lines": lines_like(r"^\s*[-*•]\s"),
-        "n_cut_off_lines": lines_like(r"(\.\.\.|…)\s*$"),
+        "n_bullet_lines": F.size(F.filter(lines, is_bullet)),
+        "n_cut_off_lines": F.size(F.filter(lines, is_cut_off)),
         "n_repeat_words": _words_in_repeated_windows(all_words),
     }
     return F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
@@ -160,15 +165,33 @@ def _words_in_repeated_windows(all_words: Column) -> Column:
         def has_equal_neighbour(entry: Column, place: Column) -> Column:
             return entry.text.isin(F.get(ordered, place - 1).text, F.get(ordered, place + 1).text)
 
-        return F.filter(ordered, has_equal_neighbour).span
+        return F.sort_array(F.filter(ordered, has_equal_neighbour).start)
 
     def entry(start: Column) -> Column:
-        span = F.struct(start.alias("start"), (start + REPEAT_WINDOW).alias("end"))
-        return F.struct(window(start).alias("text"), span.alias("span"))
+        return F.struct(window(start).alias("text"), start.alias("start"))
+
+    def words_covered(ordered_starts: Column) -> Column:
+        def new_words(start: Column, place: Column) -> Column:
+            return F.least(start - F.get(ordered_starts, place - 1), F.lit(REPEAT_WINDOW))
+
+        return F.aggregate(F.transform(ordered_starts, new_words), F.lit(0), lambda a, b: a + b)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
     return (
         F.when(F.size(all_words) <= REPEAT_WINDOW, 0)
-        .when(F.size(F.array_distinct(hashes)) == F.size(all_words) - REPEAT_WINDOW + 1, 0)
-        .otherwise(covered_length(let(F.sort_array(F.transform(starts, entry)), repeated)))
+        .when(F.size(F.array_distinct(_window_hashes(all_words))) == F.size(starts), 0)
+        .otherwise(let(let(F.sort_array(F.transform(starts, entry)), repeated), words_covered))
     )
+
+
+def _window_hashes(all_words: Column) -> Column:
+    """Hashes of single words are combined into those of pairs, of fours and of eights."""
+
+    def doubled(hashes: Column, width: int) -> Column:
+        def combine(halves: Column) -> Column:
+            count = F.size(halves) - width
+            firsts, seconds = F.slice(halves, 1, count), F.slice(halves, 1 + width, count)
+            return F.zip_with(firsts, seconds, lambda a, b: a.bitwiseXOR(F.shiftleft(b, width)))
+
+        return let(hashes, combine)
+
+    return reduce(doubled, (1, 2, 4), F.transform(all_words, lambda word: F.xxhash64(word)))

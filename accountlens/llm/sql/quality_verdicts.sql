@@ -31,8 +31,8 @@ WITH texts AS (
            len(regexp_extract_all(text, '\p{Lu}')) AS n_capitals,
            len(lines) AS n_lines,
            len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-           len([line FOR line IN lines IF regexp_matches(line, '^\s*[-*•]\s')]) AS n_bullet_lines,
-           len([line FOR line IN lines IF regexp_matches(line, '(\.\.\.|…)\s*$')]) AS n_cut_off_lines,
+           len([line FOR line IN lines IF regexp_matches(line, '^[ \t]*[-*•]\s')]) AS n_bullet_lines,
+           len([line FOR line IN lines IF regexp_matches(line, '(\.\.\.|…)[ \t\r]*$')]) AS n_cut_off_lines,
            coalesce(n_repeat_words, 0) AS n_repeat_words
     FROM split LEFT JOIN repeated ON digest = md5(text)
 ), judged AS (
