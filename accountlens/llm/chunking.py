@@ -37,30 +37,38 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def cut_into_chunks(text: bytes, max_words: int) -> Chunks:
-    """Chunks of 1 to ``max_words`` words, each with the white space that follows it."""
+def word_offsets(text: bytes) -> np.ndarray:
+    """Where each word starts, and lastly where the text ends."""
     data = np.frombuffer(b" " + text, np.uint8)
     is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-    word_starts = np.flatnonzero(is_space[:-1] & ~is_space[1:])
+    return np.append(np.flatnonzero(is_space[:-1] & ~is_space[1:]), len(text)).astype(np.int32)
+
+
+def digests(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The 64-bit digest of each of a text's byte ranges."""
+    ranges = zip(starts.tolist(), ends.tolist())
+    unsigned = np.array([xxh3_64_intdigest(text[start:end]) for start, end in ranges], np.uint64)
+    return unsigned.view(np.int64)
 
-    is_cut = np.zeros(len(word_starts) + 1, bool)
+
+def cut_into_chunks(text: bytes, max_words: int) -> Chunks:
+    """Chunks of 1 to ``max_words`` words, each with the white space that follows it."""
+    offsets = word_offsets(text)
+    is_cut = np.zeros(len(offsets), bool)
     is_cut[[0, -1]] = True
-    if len(word_starts) > max_words:
-        readings = gear_hashes(data)[word_starts[1:]]
+    if len(offsets) - 1 > max_words:
+        readings = gear_hashes(np.frombuffer(text, np.uint8))[offsets[1:-1] - 1]
         lowest = sliding_window_view(readings, max_words).argmin(axis=1)
         is_cut[lowest + np.arange(1, len(lowest) + 1)] = True
 
     cuts = np.flatnonzero(is_cut).astype(np.int32)
-    offsets = np.append(word_starts, len(text))[cuts].astype(np.int32)
-    bounds = offsets.tolist()
-    digests = [xxh3_64_intdigest(text[start:end]) for start, end in zip(bounds, bounds[1:])]
-    signed = np.array(digests, np.uint64).view(np.int64)
-    return Chunks(offsets[:-1], offsets[1:], np.diff(cuts), signed)
+    starts, ends = offsets[cuts[:-1]], offsets[cuts[1:]]
+    return Chunks(starts, ends, np.diff(cuts), digests(text, starts, ends))
 
 
-def surely_shared_words(passage_words: int, max_words: int) -> int:
-    """How many consecutive words of a common passage are bound to lie in common chunks.
+def surely_shared(passage_words: int, max_words: int) -> range:
+    """The words of a common passage that are bound to lie in common chunks.
 
     The hash first has to forget what came before, and then either end can lose a part of a chunk.
     """
-    return passage_words - HASH_BYTES // 2 - 2 * max_words + 1
+    return range(HASH_BYTES // 2 + max_words - 1, passage_words - max_words)

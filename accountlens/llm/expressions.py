@@ -26,3 +26,14 @@ def covered_length(spans: Column) -> Column:
         return state(so_far.total + reached - F.greatest(so_far.reached, span.start), reached)
 
     return F.aggregate(F.sort_array(spans), state(F.lit(0), F.lit(0)), add).total
+
+
+def joined_spans(spans: Column) -> Column:
+    """An ordered array of disjoint (start, end) spans, with those that touch made into one."""
+
+    def join(all_: Column) -> Column:
+        opening = F.filter(all_, lambda span, at: ~F.get(all_, at - 1).end.eqNullSafe(span.start))
+        closing = F.filter(all_, lambda span, at: ~F.get(all_, at + 1).start.eqNullSafe(span.end))
+        return F.zip_with(opening, closing, lambda first, last: first.withField("end", last.end))
+
+    return let(spans, join)

@@ -1,22 +1,26 @@
 """Remove long passages that the corpus already has, by deduplicating content-defined chunks.
 
-1. Every text is cut into chunks, and each digest is owned by its first occurrence.
-2. Later occurrences that follow one another form a run.
-3. A passage seldom starts or ends on a cut, so each run is extended word by word for as long as it
-   agrees with the text around the first occurrences of its outer chunks.
-4. Runs that reach ``min_words`` are cut out.
-"""
+A word goes exactly if it lies in a window of ``min_words`` words that also starts at an earlier
+place. There are as many windows as words, so chunks settle all but a few of them:
+
+1. Every text is cut into chunks. A window that occurs twice has its middle in chunks whose digests
+   recur, so only runs of such chunks are looked at further.
+2. A chunk's *reach* is the chunk and the words that complete the windows starting in it. If the
+   digest of a reach occurred earlier, so did all of those windows.
+3. A passage seldom starts or ends on a cut. The windows left in doubt, at the edges of a passage
+   and in its first occurrence, are compared one by one.
 
-import re
-from itertools import takewhile
+Until the text is cut, all positions are numbers of words.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens.llm.batches import per_row
-from accountlens.llm.chunking import cut_into_chunks, surely_shared_words
+from accountlens.llm.chunking import cut_into_chunks, digests, surely_shared, word_offsets
 from accountlens.llm.corpus import document_key, read_table, text_or_empty
-from accountlens.llm.expressions import let
+from accountlens.llm.expressions import joined_spans
 from accountlens.llm.findings import with_findings
 from accountlens.operators.bloom import might_match
 from accountlens.operators.joins import lookup
@@ -25,20 +29,18 @@ from accountlens.sources.tables import Folder
 
 MIN_WORDS = 50
 
-# Shorter chunks recur by chance, so their first occurrence says little about a passage's origin.
-TELLING_CHUNK_WORDS = 7
-
-_CHUNKS = "start array<int>, end array<int>, words array<int>, digest array<long>"
+_CHUNKS = "start array<int>, end array<int>, digest array<long>, reach array<long>"
+_WINDOWS = "start array<int>, digest array<long>"
 _SPANS = "array<struct<start: int, end: int, words: int>>"
-_WORD_OR_SPACE = re.compile(rb"\S+|\s+")
 
 
 def cut_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per row of (doc_id, text): doc_id, the remaining text, and the ``removed`` spans.
 
-    A passage goes if it has ``min_words`` words or more and occurred earlier, byte for byte: in a
-    document with a smaller id, or further up in the same one. Spans have the start and end offset
-    in the original UTF-8 bytes and a number of words.
+    A passage goes if it has ``min_words`` words or more and the same words, whatever ASCII white
+    space parts them, start earlier: in a document with a smaller id, or further up in the same one.
+    Of a phrase repeated over and over, one turn thus stays. Spans have the start and end offset in
+    the original UTF-8 bytes and a number of words.
 
     Null and empty texts stay as they are. Null ids come last, and different texts under one id are
     ordered by a hash. Rows with the same id and text are one document and are all treated alike.
@@ -69,148 +71,136 @@ def deduplicated_passages(spark: SparkSession, folder: Folder) -> DataFrame:
 
 def _cleaned(docs: DataFrame, min_words: int) -> tuple[DataFrame, DataFrame]:
     """The rows that surely lose nothing, and the others as ``row`` beside their ``cut``."""
-    untouched, joined = with_findings(docs, _run_edges(docs, min_words))
+    untouched, joined = with_findings(docs, _repeated_windows(docs, min_words))
     cut = per_row(
-        lambda text, edges: _cut_out(text, _passages(text, edges or [], min_words)),
+        lambda text, runs: _cut_out(text, _passages(text, runs, min_words) if runs else []),
         f"text binary, removed {_SPANS}",
     )
-    result = cut(F.col("row.text").cast("binary"), "edges")
+    result = cut(F.col("row.text").cast("binary"), "runs")
     as_text = result.cast(f"struct<text: string, removed: {_SPANS}>")
     return untouched, joined.select("row", F.explode(F.array(as_text)).alias("cut"))
 
 
-def _run_edges(docs: DataFrame, min_words: int) -> DataFrame:
-    """Per document with runs: both edges of each run, with what lies beyond them at the origin."""
-    if min_words < 20:
+def _repeated_windows(docs: DataFrame, width: int) -> DataFrame:
+    """Per doc, the ``runs`` of words at which a window starts that occurred earlier."""
+    if width < 20:
         raise ValueError("passages under 20 words are too short to be found by their chunks")
-    max_words = (min_words - 2) // 3
-    chunk = per_row(lambda text: cut_into_chunks(text, max_words), _CHUNKS)
+    max_words = (width - 2) // 3
+    middle = surely_shared(width, max_words)
+    chunk = per_row(lambda text: _chunks(text, width, max_words), _CHUNKS)
+    doubt = per_row(lambda *document: _doubtful_windows(*document, width, middle), _WINDOWS)
     texts = docs.select(document_key().alias("doc"), text_or_empty().cast("binary").alias("text"))
 
     with intermediates(docs.sparkSession) as keep:
-        fields = [F.col("chunks")[name].alias(name) for name in ("start", "end", "words", "digest")]
-        chunked = texts.select("doc", chunk("text").alias("chunks"))
-        chunks = chunked.select("doc", F.inline(F.arrays_zip(*fields)))
         with intermediates(docs.sparkSession) as keep_briefly:
-            runs = _runs(_later_occurrences(keep_briefly(chunks), keep_briefly))
-            runs = keep(runs.where(F.col("words") >= surely_shared_words(min_words, max_words)))
-        edges = _edges(runs, min_words)
-        contexts = keep(_contexts(texts, edges))
-        return materialize(
-            lookup(edges, contexts, ["origin", "range"], "inner")
-            .groupBy("doc")
-            .agg(F.sort_array(F.collect_list(F.struct("at", "beyond"))).alias("edges"))
-        )
-
-
-def _later_occurrences(chunks: DataFrame, keep: Keep) -> DataFrame:
-    """The chunks whose digest occurred before, with the place of its ``first`` occurrence."""
-    place = F.struct("doc", "start")
-    repeated = keep(chunks.groupBy("digest").count().where(F.col("count") > 1).select("digest"))
-    suspects = might_match(chunks, repeated, ["digest"])
-    firsts = keep(suspects.groupBy("digest").agg(F.min(place).alias("first")))
-    return lookup(suspects, firsts, "digest", "inner").where(place != F.col("first"))
-
-
-def _runs(repeats: DataFrame) -> DataFrame:
-    """Join adjacent chunks. ``head`` and ``tail`` are the outermost that tell of an origin."""
-    chunk = F.struct("start", "end", "words", "first")
-    in_order = Window.partitionBy("doc").orderBy("start")
-    opens_run = ~F.lag("end").over(in_order).eqNullSafe(F.col("start"))
-    telling = F.least("words", F.lit(TELLING_CHUNK_WORDS))
-    # The set folds repeated rows before the shuffle, so a window is never longer than one text.
-    distinct = repeats.groupBy("doc").agg(F.collect_set(chunk).alias("chunks"))
+            chunks = keep_briefly(_rows_per_doc(texts, chunk("text")))
+            suspects = keep(_suspects(chunks, len(middle), keep_briefly))
+        unsettled = suspects.where(~_is_plain_copy())
+        examined = might_match(texts, unsettled, ["doc"]).dropDuplicates(["doc"])
+        examined = examined.join(unsettled, "doc")
+        windows = keep(_rows_per_doc(examined, doubt("text", "shared", "known")))
+        found = _later_occurrences(windows, "digest", keep)
+        found = found.select("doc", "start", (F.col("start") + 1).alias("end"))
+        return materialize(_runs(found.union(suspects.select("doc", F.inline("known")))))
+
+
+def _rows_per_doc(texts: DataFrame, arrays: Column) -> DataFrame:
+    """Unpack a struct of equally long arrays into rows, each beside its text's doc."""
+    packed = texts.select("doc", arrays.alias("arrays")).select("doc", "arrays.*")
+    return packed.select("doc", F.inline(F.arrays_zip(*packed.columns[1:])))
+
+
+def _suspects(chunks: DataFrame, min_run_words: int, keep: Keep) -> DataFrame:
+    """Per doc, its long runs of ``shared`` chunks, and its runs of chunks of ``known`` reach."""
+    recurring = keep(_recurring(chunks, "digest"))
+    shared = lookup(might_match(chunks, recurring, ["digest"]), recurring, "digest", "semi")
+    shared = keep(shared.drop("digest"))
+    known = _runs(_later_occurrences(shared, "reach", keep))
+    long_runs = F.filter("runs", lambda run: run.end - run.start >= min_run_words)
     return (
-        distinct.select("doc", F.inline("chunks"))
-        .withColumn("run", F.count_if(opens_run).over(in_order))
-        .groupBy("doc", "run")
-        .agg(
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            F.sum("words").alias("words"),
-            F.max_by(chunk, F.struct(telling, -F.col("start"))).alias("head"),
-            F.max_by(chunk, F.struct(telling, "start")).alias("tail"),
-        )
+        _runs(shared)
+        .select("doc", long_runs.alias("shared"))
+        .where(F.size("shared") > 0)
+        .join(known, "doc", "left")
+        .select("doc", "shared", F.coalesce("runs", F.array()).alias("known"))
     )
 
 
-def _edges(runs: DataFrame, reach_words: int) -> DataFrame:
-    """Two rows per run: the offset ``at`` which to extend it, and the origin's range to compare."""
-    head, tail = F.col("head"), F.col("tail")
-    bytes_per_word = (F.col("end") - F.col("start")) / F.col("words")
-    head_origin = head.first.start
-    tail_origin = tail.first.start + tail.end - tail.start
-
-    def reach(trimmed_bytes: Column) -> Column:
-        """Rounded, so that the many copies of a passage ask for the same few ranges."""
-        return (F.ceil((trimmed_bytes + reach_words * bytes_per_word) / 64) * 64).cast("int")
-
-    before = F.greatest(head_origin - reach(head.start - F.col("start")), F.lit(0))
-    after = tail_origin + reach(F.col("end") - tail.end)
-
-    def edge(at: Column, origin: Column, start: Column, end: Column) -> Column:
-        byte_range = F.struct(start.alias("start"), end.alias("end"))
-        return F.struct(at.alias("at"), origin.alias("origin"), byte_range.alias("range"))
-
-    left = edge(head.start, head.first.doc, before, head_origin)
-    right = edge(tail.end, tail.first.doc, tail_origin, after)
-    return runs.select("doc", F.inline(F.array(left, right)))
-
-
-def _contexts(texts: DataFrame, edges: DataFrame) -> DataFrame:
-    """The bytes of each distinct range. However many runs point at a text, it is read once."""
+def _is_plain_copy() -> Column:
+    """Whether all that a suspect shares is known from its first word on, which leaves no doubt."""
+    known = F.get("known", 0)
+    return ((known.start == 0) & (known.end >= F.element_at("shared", -1).end)).eqNullSafe(True)
 
-    def excerpts(text: Column) -> Column:
-        def excerpt(wanted: Column) -> Column:
-            beyond = F.substr(text, wanted.start + 1, wanted.end - wanted.start)
-            return F.struct(wanted.alias("range"), beyond.alias("beyond"))
 
-        return F.transform("ranges", excerpt)
-
-    origins = might_match(texts.withColumnRenamed("doc", "origin"), edges, ["origin"])
-    ranges = edges.groupBy("origin").agg(F.collect_set("range").alias("ranges"))
-    return (
-        origins.dropDuplicates(["origin"])
-        .join(ranges, "origin")
-        .select("origin", F.inline(let(F.col("text"), excerpts)))
-    )
+def _recurring(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).count().where(F.col("count") > 1).select(key)
 
 
-def _passages(text: bytes, edges: list[dict], min_words: int) -> list[tuple[int, int, int]]:
-    """Extend each run, merge those that meet, and return the long ones without outer space."""
-    extended = sorted(
-        (_extend_left(text, **left), _extend_right(text, **right))
-        for left, right in zip(edges[::2], edges[1::2])
-    )
-    merged: list[list[int]] = []
-    for start, end in extended:
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
+def _later_occurrences(rows: DataFrame, key: str, keep: Keep) -> DataFrame:
+    """The rows whose ``key`` also occurs at a smaller (doc, start)."""
+    place = F.struct("doc", "start")
+    candidates = might_match(rows, keep(_recurring(rows, key)), [key])
+    firsts = keep(candidates.groupBy(key).agg(F.min(place).alias("first")))
+    return lookup(candidates, firsts, key, "inner").where(place != F.col("first"))
+
+
+def _runs(spans: DataFrame) -> DataFrame:
+    """Per doc, the ``runs`` that its disjoint spans form. A set never outgrows its one text."""
+    ordered = F.sort_array(F.collect_set(F.struct("start", "end")))
+    return spans.groupBy("doc").agg(joined_spans(ordered).alias("runs"))
+
+
+def _evenly_spaced(text: bytes) -> bytes:
+    """The words, each followed by one space."""
+    return b" ".join([*text.split(), b""])
+
+
+def _chunks(text: bytes, width: int, max_words: int) -> tuple[np.ndarray, ...]:
+    """The start, end, digest and digest of the reach of each of a text's chunks."""
+    line = _evenly_spaced(text)
+    chunks = cut_into_chunks(line, max_words)
+    ends = np.cumsum(chunks.words, dtype=np.int32)
+    reach_ends = word_offsets(line).take(ends + width - 1, mode="clip")
+    return ends - chunks.words, ends, chunks.digest, digests(line, chunks.start, reach_ends)
+
+
+def _doubtful_windows(
+    text: bytes, shared: list[dict], known: list[dict], width: int, middle: range
+) -> tuple[np.ndarray, np.ndarray]:
+    """The start and digest of each window that has a shared ``middle`` but no known start."""
+    line = _evenly_spaced(text)
+    offsets = word_offsets(line)
+    in_doubt = np.zeros(max(len(offsets) - width, 0), bool)
+    for run in shared:
+        in_doubt[max(run["start"] - middle.start, 0) : max(run["end"] - middle.stop + 1, 0)] = True
+    for run in known:
+        in_doubt[run["start"] : run["end"]] = False
+    starts = np.flatnonzero(in_doubt).astype(np.int32)
+    return starts, digests(line, offsets[starts], offsets[starts + width])
+
+
+def _passages(text: bytes, runs: list[dict], width: int) -> list[tuple[int, int, int]]:
+    """The bytes and words covered by the whole windows that start in the ordered runs."""
+    offsets = word_offsets(text)
+    n_words = len(offsets) - 1
+    covered: list[list[int]] = []
+    for run in runs:
+        start, end = run["start"], min(run["end"] + width - 1, n_words)
+        if end - start < width:
+            break
+        if covered and start <= covered[-1][1]:
+            covered[-1][1] = end
         else:
-            merged.append([start, end])
+            covered.append([start, end])
 
     passages = []
-    for start, end in merged:
-        passage = text[start:end]
-        if (n_words := len(passage.split())) >= min_words:
-            passages.append((end - len(passage.lstrip()), start + len(passage.rstrip()), n_words))
+    for start, end in covered:
+        first_byte, next_word = offsets[[start, end]].tolist()
+        n_bytes = len(text[first_byte:next_word].rstrip())
+        passages.append((first_byte, first_byte + n_bytes, end - start))
     return passages
 
 
-def _extend_left(text: bytes, at: int, beyond: bytes) -> int:
-    return at - _agreeing_bytes(text[max(at - len(beyond) - 1, 0) : at][::-1], beyond[::-1])
-
-
-def _extend_right(text: bytes, at: int, beyond: bytes) -> int:
-    return at + _agreeing_bytes(text[at : at + len(beyond) + 1], beyond)
-
-
-def _agreeing_bytes(one: bytes, other: bytes) -> int:
-    """The length of the whole words and spaces with which both begin."""
-    pairs = zip(_WORD_OR_SPACE.findall(one), _WORD_OR_SPACE.findall(other))
-    return sum(len(piece) for piece, _ in takewhile(lambda pair: pair[0] == pair[1], pairs))
-
-
 def _cut_out(text: bytes | None, passages: list[tuple[int, int, int]]) -> tuple[bytes | None, list]:
     """What surrounds a passage is joined by a line break if one bordered it, else by a space."""
     if not passages:

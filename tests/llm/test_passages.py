@@ -14,6 +14,23 @@ from tests.llm.corpora import ODD_TEXTS, prose, tally
 PASSAGE = prose("passage", 60)
 
 
+def words_left_by_brute_force(rows, width=50):
+    """Per id, the words that lie in no window which started earlier too."""
+    seen, left = set(), {}
+    for doc_id, text in sorted(rows):
+        words, covered = text.encode().split(), set()
+        for start in range(len(words) - width + 1):
+            if (window := hash(tuple(words[start : start + width]))) in seen:
+                covered.update(range(start, start + width))
+            seen.add(window)
+        left[doc_id] = [word for place, word in enumerate(words) if place not in covered]
+    return left
+
+
+def words_left(result):
+    return {id_: text.encode().split() for id_, text in column(result, "text", by="doc_id").items()}
+
+
 def test_doubling_gives_the_rolling_hash():
     data = np.frombuffer(random.Random(0).randbytes(200), np.uint8)
     rolling, expected = 0, []
@@ -47,8 +64,8 @@ def test_a_common_passage_is_bound_to_share_chunks(letters):
             chunking.cut_into_chunks(f"{prose((seed, n), n)} {passage} {prose(n, 30)}".encode(), 16)
             for n in (7, 40)
         )
-        shared = one.words[np.isin(one.digest, other.digest)].sum()
-        assert shared >= chunking.surely_shared_words(50, 16)
+        is_shared = np.repeat(np.isin(one.digest, other.digest), one.words)
+        assert is_shared[7:][chunking.surely_shared(50, 16)].sum() == 11
 
 
 def test_passages_go_to_the_word_from_fifty_words_on(make_docs):
@@ -91,16 +108,35 @@ def test_odd_rows(make_docs):
     assert passages.cut_repeated_passages(make_docs([])).collect() == []
 
 
+def test_earlier_fragments_neither_hide_a_passage_nor_add_up_to_one(make_docs):
+    rows, expected = [], {}
+    for case in range(40):
+        words = prose(("whole", case), 60).split()
+        head, tail = " ".join(words[:45]), " ".join(words[15:])
+        rewrapped = "x " + " \r\n".join(words) + " y"
+        texts = [head, tail, " ".join(words), rewrapped]
+        rows += enumerate(texts, 4 * case)
+        expected |= dict(enumerate([*texts[:3], "x y"], 4 * case))
+    assert column(passages.cut_repeated_passages(make_docs(rows)), "text", by="doc_id") == expected
+
+
+@pytest.mark.parametrize("width", [20, 50])
+def test_patchwork_texts_lose_what_brute_force_finds(make_docs, width):
+    draw = random.Random(width)
+    stock = [prose(n, 400, letters).split() for n, letters in enumerate(["abcdef"] * 30 + ["a"])]
+    stock += [["x"] * 400, ["to", "and", "fro"] * 134, draw.choices("01", k=400)]
+
+    def patch():
+        start, length = draw.choice([0, draw.randrange(400)]), draw.randint(1, 3 * width)
+        return draw.choice([" ", "\n", " \t"]).join(draw.choice(stock)[start : start + length])
+
+    texts = [" ".join(patch() for _ in range(draw.randint(0, 4))) for _ in range(300)]
+    rows = list(enumerate(draw.choices(texts, k=400)))
+    result = passages.cut_repeated_passages(make_docs(rows), width)
+    assert words_left(result) == words_left_by_brute_force(rows, width)
+
+
 def test_sample_corpus_loses_what_brute_force_finds(spark, sample_dir):
-    seen, repeated = set(), {}
-    for doc in read_table(spark, sample_dir, "documents").orderBy("doc_id").collect():
-        words, covered = doc.text.split(), set()
-        for start in range(len(words) - 49):
-            if (window := hash(tuple(words[start : start + 50]))) in seen:
-                covered.update(range(start, start + 50))
-            seen.add(window)
-        repeated[doc.doc_id] = len(covered)
+    rows = read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     result = passages.deduplicated_passages(spark, sample_dir)
-    removed = column(result, "n_removed_words", by="doc_id")
-    assert sum(bool(removed[id_]) != bool(words) for id_, words in repeated.items()) <= 5
-    assert sum(removed.values()) == pytest.approx(sum(repeated.values()), rel=0.03)
+    assert words_left(result) == words_left_by_brute_force(rows)
