@@ -14,6 +14,8 @@ from xxhash import xxh3_64_intdigest
 
 # A byte is shifted out of the hash after as many steps as the hash has bits.
 HASH_BYTES = 16
+# The most words that so many bytes can hold.
+HASH_WORDS = HASH_BYTES // 2
 
 GEAR = np.array([xxh3_64_intdigest(bytes([byte])) >> 48 for byte in range(256)], np.uint16)
 
@@ -51,8 +53,11 @@ def digests(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return unsigned.view(np.int64)
 
 
-def cut_into_chunks(text: bytes, max_words: int) -> Chunks:
-    """Chunks of 1 to ``max_words`` words, each with the white space that follows it."""
+def cut_into_chunks(text: bytes, max_words: int, overlap: int = 0) -> Chunks:
+    """Chunks of 1 to ``max_words`` words, each with the white space that follows it.
+
+    A chunk's digest also covers the next ``overlap`` words, as far as the text has them.
+    """
     offsets = word_offsets(text)
     is_cut = np.zeros(len(offsets), bool)
     is_cut[[0, -1]] = True
@@ -63,12 +68,5 @@ def cut_into_chunks(text: bytes, max_words: int) -> Chunks:
 
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     starts, ends = offsets[cuts[:-1]], offsets[cuts[1:]]
-    return Chunks(starts, ends, np.diff(cuts), digests(text, starts, ends))
-
-
-def surely_shared(passage_words: int, max_words: int) -> range:
-    """The words of a common passage that are bound to lie in common chunks.
-
-    The hash first has to forget what came before, and then either end can lose a part of a chunk.
-    """
-    return range(HASH_BYTES // 2 + max_words - 1, passage_words - max_words)
+    digested_to = offsets.take(cuts[1:] + overlap, mode="clip")
+    return Chunks(starts, ends, np.diff(cuts), digests(text, starts, digested_to))

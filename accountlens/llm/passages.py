@@ -1,14 +1,14 @@
 """Remove long passages that the corpus already has, by deduplicating content-defined chunks.
 
 A word goes exactly if it lies in a window of ``min_words`` words that also starts at an earlier
-place. There are as many windows as words, so chunks settle all but a few of them:
+place. There are as many windows as words, so chunks settle most of them:
 
-1. Every text is cut into chunks. A window that occurs twice has its middle in chunks whose digests
-   recur, so only runs of such chunks are looked at further.
-2. A chunk's *reach* is the chunk and the words that complete the windows starting in it. If the
-   digest of a reach occurred earlier, so did all of those windows.
-3. A passage seldom starts or ends on a cut. The windows left in doubt, at the edges of a passage
-   and in its first occurrence, are compared one by one.
+1. Every text is cut into chunks. A chunk's digest also covers the words that complete the windows
+   starting in it, so if the digest occurred earlier, so did all of those windows.
+2. A passage seldom starts or ends on a cut. But both occurrences of a window have a cut at the same
+   word, and so a chunk with the same *head*: the first few words from the cut on.
+3. The windows around recurring heads that no digest has settled, at the edges of a passage and in
+   its first occurrence, are compared one by one.
 
 Until the text is cut, all positions are numbers of words.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens.llm.batches import per_row
-from accountlens.llm.chunking import cut_into_chunks, digests, surely_shared, word_offsets
+from accountlens.llm.chunking import HASH_WORDS, cut_into_chunks, digests, word_offsets
 from accountlens.llm.corpus import document_key, read_table, text_or_empty
 from accountlens.llm.expressions import joined_spans
 from accountlens.llm.findings import with_findings
@@ -29,7 +29,7 @@ from accountlens.sources.tables import Folder
 
 MIN_WORDS = 50
 
-_CHUNKS = "start array<int>, end array<int>, digest array<long>, reach array<long>"
+_CHUNKS = "start array<int>, end array<int>, digest array<long>, head array<long>"
 _WINDOWS = "start array<int>, digest array<long>"
 _SPANS = "array<struct<start: int, end: int, words: int>>"
 
@@ -85,19 +85,16 @@ def _repeated_windows(docs: DataFrame, width: int) -> DataFrame:
     """Per doc, the ``runs`` of words at which a window starts that occurred earlier."""
     if width < 20:
         raise ValueError("passages under 20 words are too short to be found by their chunks")
-    max_words = (width - 2) // 3
-    middle = surely_shared(width, max_words)
-    chunk = per_row(lambda text: _chunks(text, width, max_words), _CHUNKS)
-    doubt = per_row(lambda *document: _doubtful_windows(*document, width, middle), _WINDOWS)
+    chunk = per_row(lambda text: _chunks(text, width), _CHUNKS)
+    doubt = per_row(lambda *document: _doubtful_windows(*document, width), _WINDOWS)
     texts = docs.select(document_key().alias("doc"), text_or_empty().cast("binary").alias("text"))
 
     with intermediates(docs.sparkSession) as keep:
         with intermediates(docs.sparkSession) as keep_briefly:
             chunks = keep_briefly(_rows_per_doc(texts, chunk("text")))
-            suspects = keep(_suspects(chunks, len(middle), keep_briefly))
+            suspects = keep(_suspects(chunks, keep_briefly))
         unsettled = suspects.where(~_is_plain_copy())
-        examined = might_match(texts, unsettled, ["doc"]).dropDuplicates(["doc"])
-        examined = examined.join(unsettled, "doc")
+        examined = lookup(might_match(texts, unsettled, ["doc"]), unsettled, "doc", "inner")
         windows = keep(_rows_per_doc(examined, doubt("text", "shared", "known")))
         found = _later_occurrences(windows, "digest", keep)
         found = found.select("doc", "start", (F.col("start") + 1).alias("end"))
@@ -110,17 +107,14 @@ def _rows_per_doc(texts: DataFrame, arrays: Column) -> DataFrame:
     return packed.select("doc", F.inline(F.arrays_zip(*packed.columns[1:])))
 
 
-def _suspects(chunks: DataFrame, min_run_words: int, keep: Keep) -> DataFrame:
-    """Per doc, its long runs of ``shared`` chunks, and its runs of chunks of ``known`` reach."""
-    recurring = keep(_recurring(chunks, "digest"))
-    shared = lookup(might_match(chunks, recurring, ["digest"]), recurring, "digest", "semi")
-    shared = keep(shared.drop("digest"))
-    known = _runs(_later_occurrences(shared, "reach", keep))
-    long_runs = F.filter("runs", lambda run: run.end - run.start >= min_run_words)
+def _suspects(chunks: DataFrame, keep: Keep) -> DataFrame:
+    """Per doc, the runs of chunks whose head is ``shared``, and of those with ``known`` digests."""
+    heads = keep(_recurring(chunks, "head"))
+    shared = keep(lookup(might_match(chunks, heads, ["head"]), heads, "head", "semi").drop("head"))
+    known = _runs(_later_occurrences(shared, "digest", keep))
     return (
         _runs(shared)
-        .select("doc", long_runs.alias("shared"))
-        .where(F.size("shared") > 0)
+        .withColumnRenamed("runs", "shared")
         .join(known, "doc", "left")
         .select("doc", "shared", F.coalesce("runs", F.array()).alias("known"))
     )
@@ -155,24 +149,35 @@ def _evenly_spaced(text: bytes) -> bytes:
     return b" ".join([*text.split(), b""])
 
 
-def _chunks(text: bytes, width: int, max_words: int) -> tuple[np.ndarray, ...]:
-    """The start, end, digest and digest of the reach of each of a text's chunks."""
-    line = _evenly_spaced(text)
-    chunks = cut_into_chunks(line, max_words)
+def _sure_cut(width: int) -> range:
+    """The words of a window among which a cut falls, the same one wherever the window stands.
+
+    The hash first has to forget what came before, and the last fifth is left for the chunk's head.
+    """
+    return range(HASH_WORDS, width - width // 5 + 1)
+
+
+def _chunks(text: bytes, width: int) -> tuple[np.ndarray, ...]:
+    """The start, end, digest and head's digest of each chunk that has a whole head."""
+    line, sure_cut = _evenly_spaced(text), _sure_cut(width)
+    offsets, head_words = word_offsets(line), width - sure_cut[-1]
+    chunks = cut_into_chunks(line, len(sure_cut), overlap=width - 1)
     ends = np.cumsum(chunks.words, dtype=np.int32)
-    reach_ends = word_offsets(line).take(ends + width - 1, mode="clip")
-    return ends - chunks.words, ends, chunks.digest, digests(line, chunks.start, reach_ends)
+    starts = ends - chunks.words
+    count = starts.searchsorted(len(offsets) - head_words)
+    heads = digests(line, chunks.start[:count], offsets[starts[:count] + head_words])
+    return starts[:count], ends[:count], chunks.digest[:count], heads
 
 
 def _doubtful_windows(
-    text: bytes, shared: list[dict], known: list[dict], width: int, middle: range
+    text: bytes, shared: list[dict], known: list[dict], width: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The start and digest of each window that has a shared ``middle`` but no known start."""
-    line = _evenly_spaced(text)
+    """The start and digest of each window that may hold a shared head but has no known start."""
+    line, sure_cut = _evenly_spaced(text), _sure_cut(width)
     offsets = word_offsets(line)
     in_doubt = np.zeros(max(len(offsets) - width, 0), bool)
     for run in shared:
-        in_doubt[max(run["start"] - middle.start, 0) : max(run["end"] - middle.stop + 1, 0)] = True
+        in_doubt[max(run["start"] - sure_cut[-1], 0) : max(run["end"] - sure_cut[0], 0)] = True
     for run in known:
         in_doubt[run["start"] : run["end"]] = False
     starts = np.flatnonzero(in_doubt).astype(np.int32)

@@ -65,7 +65,14 @@ def test_a_common_passage_is_bound_to_share_chunks(letters):
             for n in (7, 40)
         )
         is_shared = np.repeat(np.isin(one.digest, other.digest), one.words)
-        assert is_shared[7:][chunking.surely_shared(50, 16)].sum() == 11
+        assert is_shared[7:][chunking.HASH_WORDS + 15 : 50 - 16].sum() == 11
+
+
+def test_a_digest_covers_its_chunk_and_the_overlap():
+    words = prose(1, 500).encode().split()
+    before = chunking.cut_into_chunks(b" ".join([*words, b"one"]), 16, overlap=49)
+    after = chunking.cut_into_chunks(b" ".join([*words, b"two"]), 16, overlap=49)
+    assert np.array_equal(before.digest != after.digest, before.words.cumsum() + 49 > 500)
 
 
 def test_passages_go_to_the_word_from_fifty_words_on(make_docs):
