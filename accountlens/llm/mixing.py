@@ -1,7 +1,7 @@
 """Mix a corpus to target weights when documents belong to domains only by degree.
 
 A document of t tokens, posteriors p and rate r is expected to bring r·t·p[d] tokens of domain d.
-The rates are fitted, between 0 and ``max_rate``, to minimise
+The rates are nonnegative, have no upper bound unless one is asked for, and are fitted to minimise
 
     Σ_d (expected[d] − target[d])² / available[d]
 
@@ -31,8 +31,6 @@ LOW_QUALITY = "low_quality"
 LANGUAGE_TARGETS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
 RAW_CORPUS_TARGETS = {"en": 0.38, "de": 0.19, "fr": 0.19, "es": 0.19, LOW_QUALITY: 0.05}
 
-MAX_RATE = 4.0
-MAX_STEPS = 200
 TOLERANCE = 1e-4
 
 logger = logging.getLogger(__name__)
@@ -43,7 +41,7 @@ def fit_mixture(
     classifier: DomainClassifier,
     targets: Mapping[str, float],
     budget: float | None = None,
-    max_rate: float = MAX_RATE,
+    max_rate: float | None = None,
     token_column: str | None = None,
     seed: int = SEED,
 ) -> DataFrame:
@@ -53,8 +51,9 @@ def fit_mixture(
     rate rounded up or down by a hash of the document, so that it equals the rate on average.
 
     The weights in ``targets`` share out ``budget`` tokens, by default as many as the corpus has,
-    among the classifier's domains; one without a weight gets none. Targets out of reach are
-    approached as closely as ``max_rate`` allows. If the classifier knows no weighted domain, all
+    among the classifier's domains; one without a weight gets none. A rare domain is repeated as
+    often as its target takes, unless ``max_rate`` is given. Targets that this bound or the
+    posteriors rule out are approached, with a warning. If no known domain has a weight, all
     documents get the same rate. Tokens are words unless ``token_column`` names a count. A text
     without tokens, null included, gets rate 0, and repeated rows each count and are treated alike.
     """
@@ -76,7 +75,7 @@ def sample_mixture(
     classifier: DomainClassifier,
     targets: Mapping[str, float],
     budget: float | None = None,
-    max_rate: float = MAX_RATE,
+    max_rate: float | None = None,
     token_column: str | None = None,
     seed: int = SEED,
 ) -> DataFrame:
@@ -119,12 +118,14 @@ def _rates(
     classifier: DomainClassifier,
     targets: Mapping[str, float],
     budget: float | None,
-    max_rate: float,
+    max_rate: float | None,
     token_column: str | None,
     seed: int,
 ) -> DataFrame:
     if any(weight < 0 for weight in targets.values()):
         raise ValueError("target weights cannot be negative")
+    if budget is not None and budget < 0:
+        raise ValueError("the budget cannot be negative")
     weights = np.array([targets.get(domain, 0) for domain in classifier.domains], float)
     tokens = F.col(token_column) if token_column else F.size(words(text_or_empty()))
     split = docs.select(
@@ -141,29 +142,39 @@ def _rates(
 
 
 def _fitted_rate(
-    scored: DataFrame, weights: np.ndarray, budget: float | None, max_rate: float
+    scored: DataFrame, weights: np.ndarray, budget: float | None, max_rate: float | None
 ) -> Column:
     """Step until the targets are met, or the totals stand still because they are out of reach."""
     corpus_tokens, available = _expected_tokens(scored, F.lit(1.0), len(weights))
     budget = corpus_tokens if budget is None else budget
-    start = min(budget / max(corpus_tokens, 1), max_rate)
+    start = float(np.clip(budget / max(corpus_tokens, 1), 0, max_rate))
     if not (corpus_tokens and weights.any()):
         return F.lit(start)
 
     wanted = budget * weights / weights.sum()
-    expected, residuals = start * available, []
-    for _ in range(MAX_STEPS):
+    expected, residuals, missing = start * available, [], np.inf
+    while missing > TOLERANCE * budget:
         residuals.append((expected - wanted) / np.maximum(available, 1))
         ahead = _replayed(start, residuals, max_rate, look_ahead=True)
         before, (_, expected) = expected, _expected_tokens(scored, ahead, len(weights))
         missing, moved = np.abs(expected - wanted).max(), np.abs(expected - before).max()
-        if min(missing, 10 * moved) <= TOLERANCE * budget:
+        stalled = 10 * moved <= TOLERANCE * budget < missing
+        if stalled and (max_rate is not None or _out_of_reach(scored, residuals[-1], wanted)):
+            logger.warning("the mixture misses a target by %.0f of %.0f tokens", missing, budget)
             break
-    if missing > TOLERANCE * budget:
-        logger.warning("the mixture misses a target by %.0f of %.0f tokens", missing, budget)
     return _replayed(start, residuals, max_rate, look_ahead=False)
 
 
+def _out_of_reach(scored: DataFrame, residual: np.ndarray, wanted: np.ndarray) -> bool:
+    """Whether the residual proves that no rates meet the targets, so the fit is not merely slow.
+
+    If every document lies beyond the targets in the residual's direction, so does any blend.
+    """
+    gradient = sum(F.col("posterior")[n] * value for n, value in enumerate(residual.tolist()))
+    least = scored.where(F.col("n_tokens") > 0).agg(F.min(gradient)).first()[0]
+    return least * wanted.sum() > residual @ wanted
+
+
 def _expected_tokens(scored: DataFrame, rate: Column, n_domains: int) -> tuple[float, np.ndarray]:
     """The tokens that the rates bring in all, and in each domain."""
     tokens = F.col("tokens")
@@ -174,7 +185,7 @@ def _expected_tokens(scored: DataFrame, rate: Column, n_domains: int) -> tuple[f
 
 
 def _replayed(
-    start: float, residuals: list[np.ndarray], max_rate: float, look_ahead: bool
+    start: float, residuals: list[np.ndarray], max_rate: float | None, look_ahead: bool
 ) -> Column:
     """Each document's rate after the steps so far, or the point to which momentum carries it."""
     history = np.array(residuals)

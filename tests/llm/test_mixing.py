@@ -1,11 +1,13 @@
 """Fitted rates meet the targets, also where memberships are soft."""
 
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from accountlens.llm import mixing
 from accountlens.llm.corpus import read_table
 from accountlens.llm.domains import DomainClassifier, fit_domain_classifier
@@ -48,6 +50,20 @@ def fitted(docs, classifier):
     return mixing.fit_mixture(docs, classifier, TARGETS).collect()
 
 
+@pytest.fixture(scope="module")
+def skewed_dir(spark, tmp_path_factory):
+    """20,000 tokens, of which 90% are English, 4% German, 4% French and 2% Spanish."""
+    # These texts and their languages are made up for the test.
+    letters = {"en": "ab", "de": "cd", "fr": "ef", "es": "gh"}
+    languages = ["en"] * 180 + ["de"] * 8 + ["fr"] * 8 + ["es"] * 4
+    rows = [(n, prose(n, 100, letters[lang]), lang, 1) for n, lang in enumerate(languages)]
+    corpus = frame(spark, rows, "doc_id long, text string, lang string, quality int")
+    folder = tmp_path_factory.mktemp("skewed")
+    corpus.select("doc_id", "text", "lang").write.parquet(str(folder / "documents.parquet"))
+    corpus.select("doc_id", "quality").write.parquet(str(folder / "labels.parquet"))
+    return str(folder)
+
+
 def test_held_out_documents_get_their_domain(classifier, fitted):
     assert classifier.domains == list(LETTERS)
     domains = {row.doc_id: row.domain for row in fitted}
@@ -60,15 +76,49 @@ def test_expected_tokens_meet_the_targets(fitted):
     wanted = {domain: budget * weight / 10 for domain, weight in TARGETS.items()}
     assert expected_tokens(fitted) == pytest.approx(wanted, rel=2e-3)
     assert expected_tokens(fitted, "copies") == pytest.approx(wanted, rel=0.2)
-    assert all(
-        0 <= row.rate <= mixing.MAX_RATE and abs(row.copies - row.rate) < 1 for row in fitted
-    )
+    assert all(row.rate >= 0 and abs(row.copies - row.rate) < 1 for row in fitted)
     assert {row.copies for row in fitted if not row.n_tokens} == {0}
 
 
+def test_a_domain_with_two_percent_of_the_tokens_reaches_its_target(spark, skewed_dir):
+    targets = mixing.LANGUAGE_TARGETS
+    rows = mixing.mixture_rates(spark, skewed_dir, targets).collect()
+    shares = {d: sum(r.rate * r.n_tokens * r[f"p_{d}"] for r in rows) / 20_000 for d in targets}
+    assert shares == pytest.approx(targets, rel=2e-3)
+
+
+def test_the_mixing_stage_fills_the_budget_from_a_skewed_corpus(spark, skewed_dir):
+    mixed = corpus_pipeline.mixing(spark, read_table(spark, skewed_dir, "documents"), skewed_dir)
+    shares = {lang: count / 200 for (lang,), count in tally(mixed, "lang").items()}
+    assert shares == pytest.approx(mixing.LANGUAGE_TARGETS, abs=0.05)
+
+
+def faintly_told_apart(make_docs, targets):
+    """The rates of two texts of one word, each of which has 50.8% of its own domain."""
+    code = F.when(F.col("words")[0] == "code", 0.508).otherwise(0.492)
+    classifier = SimpleNamespace(
+        domains=["code", "law"],
+        add_posteriors=lambda rows: rows.withColumn("posterior", F.array(code, 1 - code)),
+    )
+    docs = make_docs([(1, "code"), (2, "law")]).coalesce(1)
+    return {row.domain: row.rate for row in mixing.fit_mixture(docs, classifier, targets).collect()}
+
+
+def test_a_slow_fit_goes_on_until_the_targets_are_met(make_docs):
+    rates = faintly_told_apart(make_docs, {"code": 0.504, "law": 0.496})
+    assert rates == pytest.approx({"code": 1.5, "law": 0.5}, abs=0.02)
+
+
+def test_the_fit_ends_if_no_rates_can_meet_the_targets(make_docs, caplog):
+    rates = faintly_told_apart(make_docs, {"code": 1})
+    assert rates == pytest.approx({"code": 2.03, "law": 0}, abs=0.02)
+    assert "misses a target" in caplog.text
+
+
 def test_targets_out_of_reach_are_approached_within_the_bounds(docs, classifier, caplog):
     rows = mixing.fit_mixture(docs, classifier, {"code": 1, "unknown": 1}, max_rate=2).collect()
     rates = {row.doc_id: row.rate for row in rows}
+    assert all(0 <= row.rate <= 2 for row in rows)
     for domain, rate in (("code", 2), ("law", 0)):
         own = [rates[doc_id] for doc_id, _, label in pure_rows() if label == domain]
         assert np.median(own) == pytest.approx(rate, abs=0.05)
@@ -93,6 +143,8 @@ def test_empty_table_and_negative_weights(make_docs, classifier):
     assert mixing.fit_mixture(make_docs([]), classifier, TARGETS).collect() == []
     with pytest.raises(ValueError, match="negative"):
         mixing.fit_mixture(make_docs([]), DomainClassifier([], None), {"news": -1})
+    with pytest.raises(ValueError, match="negative"):
+        mixing.fit_mixture(make_docs([]), classifier, TARGETS, budget=-1)
 
 
 def test_sample_corpus_meets_its_targets_by_its_true_languages(spark, sample_dir):
