@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from accountlens.functions.numbers import or_zero, sum_if
 from accountlens.operators.joins import lookup
-from accountlens.operators.ranking import top_per_group
 from accountlens.sources.scratch import materialize
 from accountlens.sources.store import TableStore, Target
 from accountlens.sources.tables import Source
@@ -36,14 +35,17 @@ from accountlens.transcripts.vectors import MeaningIndex
 
 SYNONYM_WEIGHT = 0.8
 NEIGHBOUR_WEIGHT = 0.8
-NEIGHBOURS_PER_CONCEPT = 20
+
+# Every neighbour counts, on a scale on which this many of the closest weigh 1 together. Weak ones
+# thus add to a call's score, and however many there are, they do not dilute the strong ones.
+NEIGHBOURS_IN_UNIT_WEIGHT = 20
 
 # A neighbour must go with a word this strongly, and by this many standard errors more than chance.
 MIN_SIMILARITY = 0.2
 MIN_STANDARD_ERRORS = 1.5
 MIN_SHARED_CALLS = 2
 
-# A call without a concept's own words expresses it if it has this share of the neighbours' weight.
+# A call without a concept's own words expresses it if its neighbours have this much weight.
 MIN_NEIGHBOUR_SHARE = 0.2
 
 _SENTENCE_END = r"(?<=[.?!])\s+"
@@ -151,11 +153,13 @@ def _cues(index: MeaningIndex, questions: DataFrame, lexicon: DataFrame | None)
         .groupBy(*_CONCEPT, F.col("neighbour").alias("stem"))
         .agg(F.max(F.col("weight") * F.col("similarity") ** 2).alias("closeness"))
         .join(direct, [*_CONCEPT, "stem"], "anti")
-        .withColumn("key", F.struct(*_CONCEPT))
     )
-    nearest = top_per_group(neighbours, "key", NEIGHBOURS_PER_CONCEPT, F.desc("closeness"), "stem")
-    share = F.col("closeness") / F.sum("closeness").over(Window.partitionBy("key"))
-    learnt = nearest.select(*_CONCEPT, "stem", share.alias("weight"), F.lit(False).alias("direct"))
+    concept = Window.partitionBy(*_CONCEPT)
+    place = F.row_number().over(concept.orderBy(F.desc("closeness"), "stem"))
+    unit = sum_if(F.col("place") <= NEIGHBOURS_IN_UNIT_WEIGHT, "closeness").over(concept)
+    learnt = neighbours.withColumn("place", place).select(
+        *_CONCEPT, "stem", (F.col("closeness") / unit).alias("weight"), F.lit(False).alias("direct")
+    )
     return materialize(direct.unionByName(learnt))
 
 

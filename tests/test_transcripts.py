@@ -218,6 +218,20 @@ def test_meaning_search_learns_jargon_from_the_calls(spark, make_source):
     assert ranking == ["both0", "both1", "both2", "both3", "jargon"]
 
 
+def test_a_call_is_found_by_the_weakest_of_many_neighbours(spark, make_source):
+    jargon = [f"{first}{second}rk" for first in "bgnvxz" for second in "aeiou"]
+    contents = {f"both{n}": f"Ann: Kubernetes {' '.join(jargon)}." for n in range(4)}
+    contents |= {f"other{n}": "Ann: Lunch is up." for n in range(10)}
+    # Being used without "Kubernetes" here makes these ten the weakest of its thirty neighbours.
+    contents |= {f"weak{n}": f"Ann: {' '.join(jargon[20:])}." for n in range(2)}
+    contents["strong"] = f"Ann: {' '.join(jargon[:6])}."
+    source = make_source(call_files=call_files(contents))
+    hits = ask_transcripts(spark, source, question="Kubernetes?", limit=10)
+    ranking = [hit.file_path for hit in hits.orderBy("rank").collect()]
+    assert ranking[:4] == ["both0", "both1", "both2", "both3"]
+    assert sorted(ranking[4:]) == ["strong", "weak0", "weak1"]
+
+
 def test_one_incidental_word_makes_no_hit_but_a_lexicon_can_add_topics(
     spark, make_source, tmp_path
 ):
