@@ -5,12 +5,22 @@ import pytest
 
 from accountlens.jobs import equivalent_sql
 from accountlens.llm.archive_writer import archive_round_trip
+from accountlens.llm.collocations import top_collocations
+from accountlens.llm.infilling import infilling_examples
 from accountlens.llm.near_duplicates import near_duplicate_groups
 from accountlens.llm.quality import quality_verdicts
 from tests.comparing import assert_same_rows
 
+JOBS = [
+    quality_verdicts,
+    near_duplicate_groups,
+    archive_round_trip,
+    infilling_examples,
+    top_collocations,
+]
 
-@pytest.mark.parametrize("job", [quality_verdicts, near_duplicate_groups, archive_round_trip])
+
+@pytest.mark.parametrize("job", JOBS)
 def test_job_matches_its_sql(spark, sample_dir, job):
     result = job(spark, sample_dir)
     with duckdb.connect() as database:
