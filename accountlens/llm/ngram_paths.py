@@ -157,7 +157,7 @@ def hot_contexts(
         blocks.select("block", "tokens")
         .mapInArrow(count, "key long, parent long, count long")
         .groupBy("key", "parent")
-        .agg(F.sum("count_all").alias("count"))
+        .agg(F.sum("count").alias("count"))
         .where(F.col("count") > hot_above)
         .toArrow()
         .sort_by("key")
