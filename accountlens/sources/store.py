@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from accountlens.sources.jvm import full_path, input_locations, path_exists
+from accountlens.sources.jvm import full_path, input_locations, matching_paths, path_exists
 from accountlens.sources.scratch import scratch_folder
 from accountlens.sources.tables import Folder
 
@@ -41,6 +41,11 @@ class TableStore:
         """Whether the last write of the whole table ran to its end."""
         return self.exists(f"{name}/_SUCCESS")
 
+    def complete_parts(self, name: str) -> set[str]:
+        """The names of the complete tables that lie directly within a folder of the store."""
+        markers = matching_paths(self.spark, self.path(name), "*/_SUCCESS")
+        return {marker.split("/")[-2] for marker in markers}
+
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A table's rows. With a schema, a table that was never written reads as empty."""
         if schema is None:
@@ -63,6 +68,10 @@ class TableStore:
         self._overwrite(name, rows, partition_by, "static")
         return self.read(name, rows.schema)
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add the rows to a table. Repeating the call adds them again."""
+        rows.write.parquet(self.path(name), mode="append")
+
     def require_apart(self, names: Iterable[str], inputs: Iterable[DataFrame]) -> None:
         """Raise ``ValueError`` if replacing one of these tables would destroy one of the inputs."""
         sources = [f"{location}/" for rows in inputs for location in input_locations(rows)]

@@ -26,6 +26,7 @@ DAILY_BLOCK_RATES = RevisedTable(
     """tenant_id string, event_date date, blocked bigint, allowed bigint, challenged bigint,
        monitored bigint, total bigint, block_rate_pct double, is_anomaly boolean""",
     _added_up,
+    dated_by="event_date",
 )
 
 

@@ -1,72 +1,110 @@
 """A stored table that a stream revises by appending, so that a batch pays only for its own rows."""
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accountlens.concurrency import run_concurrently
+from accountlens.functions.timing import month_of
 from accountlens.operators.unions import union_all
 from accountlens.sources.jvm import matching_paths
 from accountlens.sources.store import TableStore
 
 BATCHES_PER_SNAPSHOT = 32
 
+_ALL_MONTHS = "all"
+
+
+class _Piece(NamedTuple):
+    """What one write left of one month."""
+
+    batch_id: int
+    part: str
+    path: str
+
 
 @dataclass(frozen=True)
 class RevisedTable:
-    """A snapshot and the revisions of the batches since, which ``combine`` merges on reading.
+    """For each month a snapshot, and the revisions since, which ``combine`` merges on reading.
 
-    ``combine`` reduces rows, which have their ``batch`` number, to one per key. Every so many
-    batches its outcome is stored as the next snapshot. Snapshots and revisions take turns in a
-    fixed set of folders, so the table does not outgrow two copies, and no part is overwritten while
-    it is needed.
+    ``combine`` reduces rows, which have their ``batch`` number, to one per key. The month is that
+    of the key column ``dated_by``; a table without one is kept in one piece. Every so many batches,
+    the months that have revisions get a new snapshot. The others are neither rewritten nor, when
+    read, regrouped. Snapshots and revisions take turns in a fixed set of folders, so none is
+    overwritten while it is needed.
     """
 
     name: str
     schema: str
     combine: Callable[[DataFrame], DataFrame]
+    dated_by: str | None = None
 
     def append(self, store: TableStore, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's revisions, and return them as read back. Every batch must be appended.
+        """Store a batch's revisions, at most one per key, and return them as read back.
 
         Repeating the latest batch, as a stream does after a stop, replaces what it wrote before.
         """
-        cycle, place = divmod(batch_id, BATCHES_PER_SNAPSHOT)
-        part = "snapshot-0" if batch_id == 0 else f"revisions-{place}"
-        revisions = self._write(store, part, rows, batch_id)
-        if cycle and not place:
-            merged = self.combine(union_all([*self._parts(store, before=batch_id), revisions]))
-            self._write(store, f"snapshot-{cycle % 2}", merged, batch_id)
-        return revisions.drop("batch")
+        part = f"snapshot-{_ALL_MONTHS}-0"
+        if batch_id > 0:
+            part = f"revisions-{batch_id % BATCHES_PER_SNAPSHOT}"
+        if batch_id > BATCHES_PER_SNAPSHOT:
+            self._vacate(store, part, batch_id)
+        return self._write(store, part, rows, batch_id).select(*rows.columns)
 
     def read(self, store: TableStore, before: int | None = None) -> DataFrame:
         """The table's present rows, or those it had before the latest batch.
 
         Filters on the keys reach the Parquet scans.
         """
-        parts = self._parts(store, before)
-        if not parts:
-            return store.read(f"{self.name}/nothing", self.schema)
-        rows = parts[0] if len(parts) == 1 else self.combine(union_all(parts))
-        return rows.select(*parts[0].drop("batch").columns)
+        months = self._live_pieces(store, before).values()
+        settled = self._rows(store, [pieces[0] for pieces in months if len(pieces) == 1])
+        revised = [piece for pieces in months if len(pieces) > 1 for piece in pieces]
+        rows = [settled, self.combine(self._rows(store, revised))] if revised else [settled]
+        return union_all(rows).select(*settled.drop("batch").columns)
+
+    def _vacate(self, store: TableStore, part: str, batch_id: int) -> None:
+        """If a folder still holds revisions that are needed, fold all revisions into snapshots."""
+        months = self._live_pieces(store, before=batch_id)
+        if not any(piece.part == part for pieces in months.values() for piece in pieces):
+            return
+
+        def fold(month: str) -> None:
+            free_side = int(months[month][0].part == f"snapshot-{month}-0")
+            merged = self.combine(self._rows(store, months[month]))
+            self._write(store, f"snapshot-{month}-{free_side}", merged, batch_id - 1)
+
+        revised = [month for month, pieces in months.items() if "revisions" in pieces[-1].part]
+        run_concurrently(store.spark, fold, revised)
 
     def _write(self, store: TableStore, part: str, rows: DataFrame, batch_id: int) -> DataFrame:
-        numbered = rows.withColumn("batch", F.lit(batch_id).cast("long"))
-        return store.replace(f"{self.name}/{part}", numbered, ["batch"])
-
-    def _parts(self, store: TableStore, before: int | None) -> list[DataFrame]:
-        """The newest complete snapshot, and the complete revisions that came after it."""
-        batches = {}
-        for path in matching_paths(store.spark, store.path(self.name), "*/batch=*"):
-            *_, part, partition = path.split("/")
-            batch_id = int(partition.removeprefix("batch="))
-            if (before is None or batch_id < before) and store.is_complete(f"{self.name}/{part}"):
-                batches[part] = batch_id
-        snapshots = sorted((part for part in batches if "snapshot" in part), key=batches.get)[-1:]
-        since = max(map(batches.get, snapshots), default=-1)
-        live = snapshots + [part for part, batch_id in batches.items() if batch_id > since]
-        return [store.read(f"{self.name}/{part}", f"{self.schema}, batch bigint") for part in live]
+        month = month_of(self.dated_by).cast("string") if self.dated_by else F.lit(_ALL_MONTHS)
+        batch = F.lit(batch_id).cast("long")
+        placed = rows.withColumns({"batch": batch, "written": batch, "month": month})
+        return store.replace(f"{self.name}/{part}", placed, ["written", "month"])
+
+    def _rows(self, store: TableStore, pieces: Sequence[_Piece]) -> DataFrame:
+        reader = store.spark.read.schema(f"{self.schema}, batch bigint")
+        rows = reader.parquet(*(piece.path for piece in pieces))
+        return rows if pieces else rows.limit(0)
+
+    def _live_pieces(self, store: TableStore, before: int | None) -> dict[str, list[_Piece]]:
+        """Each month's newest complete snapshot, and the complete revisions that came after it."""
+        complete, found = store.complete_parts(self.name), []
+        for path in matching_paths(store.spark, store.path(self.name), "*/written=*/month=*"):
+            *_, part, written, month = path.split("/")
+            batch_id = int(written.removeprefix("written="))
+            if part in complete and (before is None or batch_id < before):
+                found.append((_Piece(batch_id, part, path), month.removeprefix("month=")))
+        months = defaultdict(list)
+        for piece, month in sorted(found):
+            if "snapshot" in piece.part:
+                months[month].clear()
+            months[month].append(piece)
+        return months
 
 
 def latest_revision(*keys: str) -> Callable[[DataFrame], DataFrame]:

@@ -48,21 +48,26 @@ def _day_totals_for(name: str) -> RevisedTable:
         f"{name}_totals",
         f"account_id bigint, observation_date date, day_rows bigint, {', '.join(totals)}",
         lambda rows: add_up(rows.drop("batch"), ["account_id", "observation_date"]),
+        dated_by="observation_date",
     )
 
 
-CURRENT_TELEMETRY = RevisedTable("current_telemetry", SCHEMAS["telemetry_daily"], _newest_readings)
+CURRENT_TELEMETRY = RevisedTable(
+    "current_telemetry", SCHEMAS["telemetry_daily"], _newest_readings, dated_by="observation_date"
+)
 DAILY_SIGNALS = RevisedTable(
     "daily_signals",
     f"""account_id bigint, observation_date date, window_rows bigint,
         {", ".join(f"{mean} double" for mean in SIGNAL_MEANS)}, dominant_signal string""",
     latest_revision("account_id", "observation_date"),
+    dated_by="observation_date",
 )
 # A withdrawn change is overwritten by one from no signal to no signal.
 SIGNAL_CHANGES = RevisedTable(
     "signal_changes",
     "account_id bigint, detected_on date, signal string, previous_signal string, mean_value double",
     latest_revision("account_id", "detected_on"),
+    dated_by="detected_on",
 )
 LAST_OBSERVATIONS = RevisedTable(
     "last_observations", "tenant_id string, last_observation date", latest_revision("tenant_id")

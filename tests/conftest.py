@@ -19,6 +19,8 @@ def samples(size: str) -> Path:
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # As on a cluster, Python workers cannot import the package from the working directory.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

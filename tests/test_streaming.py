@@ -3,7 +3,7 @@
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -19,7 +19,7 @@ from accountlens.streaming.runner import Pace
 from accountlens.streaming.transcripts import stream_topic_watch, stream_transcript_index
 from accountlens.transcripts.search import search_transcripts
 from tests.comparing import assert_matches_sql, assert_same_rows, column
-from tests.datasets import arrow_table, copy_tables, deliver
+from tests.datasets import arrow_table, copy_tables, deliver, frame
 
 STREAMS = {
     telemetry.stream_telemetry_upsert: "telemetry_daily",
@@ -186,6 +186,24 @@ def test_snapshots_absorb_revisions_even_if_every_batch_is_repeated(spark, tmp_p
     assert len(list((tmp_path / "counts").iterdir())) == 4
 
 
+def test_snapshots_are_written_only_for_the_months_that_changed(spark, tmp_path):
+    table = revised_table.RevisedTable(
+        "days", "day date, n int", revised_table.latest_revision("day"), dated_by="day"
+    )
+    store, expected = TableStore(spark, tmp_path), {}
+    year = [date(2025, 1, 1) + timedelta(days) for days in range(365)]
+    cycle = revised_table.BATCHES_PER_SNAPSHOT
+    for batch_id in (0, 1, cycle, cycle + 1, 2 * cycle + 1):
+        before = set(tmp_path.rglob("*.parquet"))
+        revised = dict.fromkeys([date(2025, 2, 1 + batch_id % 28)] if batch_id else year, batch_id)
+        table.append(store, frame(spark, revised.items(), table.schema), batch_id)
+        expected |= revised
+        months = {file.parent.name for file in set(tmp_path.rglob("*.parquet")) ^ before}
+        assert batch_id == 0 or months == {"month=2025-02-01"}
+    assert dict(table.read(store).collect()) == expected
+    assert len(list(tmp_path.glob("days/snapshot-2025-02-01-*"))) == 2
+
+
 def test_late_calls_are_found_by_meaning_like_early_ones(spark, sample_dir, tmp_path, monkeypatch):
     source, target, topics = tmp_path / "source", tmp_path / "target", ["Reorg", "unheardof"]
     calls = pq.read_table(sample_dir / "call_files.parquet")
