@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from accountlens.sources.store import TableStore, Target
-from accountlens.sources.tables import Folder
+from accountlens.sources.tables import Folder, file_stream, table_path
 from accountlens.sources.text_files import arriving_text_files
 from accountlens.streaming.runner import CATCH_UP, Pace, arriving_rows, run_stream
-from accountlens.transcripts.index import TRANSCRIPT_INDEX, TranscriptIndex
+from accountlens.transcripts.index import CHANGE_SCHEMA, TRANSCRIPT_INDEX, TranscriptIndex
 from accountlens.transcripts.meaning import closest_by_wording
 from accountlens.transcripts.search import HITS_PER_REQUEST, search_requests
-from accountlens.transcripts.vectors import MeaningIndex
 
 
 def stream_transcript_index(
@@ -22,7 +21,7 @@ def stream_transcript_index(
     from_text_files: bool = False,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Add each new call file to the keyword index, once, and return the index's vocabulary.
+    """Index each new or modified call file, once, and return the index's vocabulary.
 
     It follows the ``call_files`` table, or with ``from_text_files`` takes ``source`` as the folder
     to which the text files themselves are uploaded.
@@ -33,6 +32,32 @@ def stream_transcript_index(
     return index.vocabulary()
 
 
+def stream_call_changes(
+    spark: SparkSession,
+    source: Folder,
+    target: Target = None,
+    *,
+    table: str,
+    purge: bool = False,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Make the call index follow uploads, corrections and withdrawals, and return its files.
+
+    ``table`` names the Parquet table of changes in ``source``, with the columns file_path, version,
+    withdrawn, modified_at and content. A file's highest version counts, whenever it arrives, and
+    searches answer at once as a fresh index would. Replaced content leaves the stored files as
+    their segments are merged; with ``purge``, none of it is left when the run ends.
+    """
+    store = TableStore(spark, target)
+    index = TranscriptIndex(store)
+    reader = file_stream(spark, CHANGE_SCHEMA, pace.files_per_batch)
+    changes = reader.parquet(table_path(spark, source, table), recursiveFileLookup=True)
+    run_stream(changes, lambda batch, _: index.apply(batch), store, f"changes_in_{table}", pace)
+    if purge:
+        index.compact()
+    return index.files().drop("stems")
+
+
 def stream_topic_watch(
     spark: SparkSession,
     source: Folder,
@@ -40,20 +65,21 @@ def stream_topic_watch(
     *,
     topics: Sequence[str],
     limit: int = HITS_PER_REQUEST,
+    lexicon: DataFrame | None = None,
     from_text_files: bool = False,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep search by meaning current as calls arrive, and return the closest calls on some topics.
 
-    Each batch extends the keyword index and the word vectors, which ``ask_transcripts`` can use
-    from the same target. For each topic, the calls that use its words and those that do not are
-    ranked apart.
+    Each batch extends the index, which ``ask_transcripts`` can use from the same target. For each
+    topic, the calls that use its words and those that do not are ranked apart. Which words go
+    together is learnt from the calls alone, unless a ``lexicon`` is given.
     """
     store = TableStore(spark, target)
-    index = MeaningIndex(store)
+    index = TranscriptIndex(store)
     _feed(index, store, source, from_text_files, pace)
     requests = search_requests(spark, ({"text": topic} for topic in topics))
-    return closest_by_wording(index.learn_the_rest(), requests, limit)
+    return closest_by_wording(index, requests, limit, lexicon)
 
 
 def _feed(
@@ -63,4 +89,4 @@ def _feed(
         files = arriving_text_files(store.spark, source, pace.files_per_batch)
     else:
         files = arriving_rows(store.spark, source, "call_files", pace)
-    run_stream(files, index.add, store, TRANSCRIPT_INDEX, pace)
+    run_stream(files, lambda batch, _: index.add(batch), store, TRANSCRIPT_INDEX, pace)

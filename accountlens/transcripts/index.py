@@ -1,69 +1,136 @@
-"""The stored keyword index of call files."""
+"""The stored keyword index of call files, which follows uploads, corrections and withdrawals."""
+
+from collections import Counter
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accountlens.functions.numbers import or_zero
+from accountlens.functions.timing import midnight
 from accountlens.operators.joins import lookup
+from accountlens.operators.merging import add_up, newest_version
+from accountlens.operators.unions import labelled_union, union_all
+from accountlens.sources.scratch import intermediates
 from accountlens.sources.store import TableStore
+from accountlens.transcripts.segments import Segment, Segments
 from accountlens.transcripts.source import with_call_details
-from accountlens.transcripts.terms import words
+from accountlens.transcripts.terms import stem_of, terms_of
 
 TRANSCRIPT_INDEX = "transcript_index"
 MAX_TERMS_IN_SCAN_FILTER = 1000
 
+# A segment is rewritten once this share of its files has been replaced or withdrawn.
+MAX_DEAD_SHARE = 0.2
+
+CHANGE_SCHEMA = """
+    file_path string, version int, withdrawn boolean, modified_at timestamp_ntz, content string
+"""
+
+# The kinds of rows, with their columns.
+_POSTING, _ENTRY, _TOMBSTONE, _STEM = "posting", "entry", "tombstone", "stem"
+_FILE_COLUMNS = ["file_path", "length", "modified_at", "account_name", "call_date"]
+_PRECEDENCE = ["version", "withdrawn", "fingerprint"]
+_COLUMNS = {
+    _POSTING: ["term", "occurrences", *_FILE_COLUMNS],
+    _ENTRY: [*_FILE_COLUMNS, *_PRECEDENCE, "stems"],
+    _TOMBSTONE: ["file_path", "buries"],
+    _STEM: ["term", "files"],
+}
 _SCHEMA = """
-    term string, file_path string, occurrences int, length int, modified_at timestamp_ntz,
-    account_name string, call_date date, batch bigint
+    term string, occurrences int, file_path string, length int, modified_at timestamp_ntz,
+    account_name string, call_date date, version int, withdrawn boolean, fingerprint bigint,
+    stems array<string>, buries bigint, files bigint
 """
-_FILE_COLUMNS = ("file_path", "length", "modified_at", "account_name", "call_date", "batch")
-_FILE_MARK = ""
 
 
 class TranscriptIndex:
-    """A table with a row per term and file, to which batches of new files are added.
+    """A posting per term and file, and an entry per file, kept in segments.
 
-    Every file, even an empty one, also has one row with an empty term. That keeps the list of files
-    in the same write as their terms. Rows are sorted by term within each Parquet file, so a search
-    reads only the pages that hold its terms.
+    Each delivery of changes becomes one segment, which holds the changed files only, and a
+    tombstone for what an older segment has of them. Small segments and those with many dead files
+    are merged, so there are about log2(deliveries) of them. A withdrawn file keeps an entry without
+    content, so that an older version that arrives later cannot bring it back. Rows are sorted by
+    term within each Parquet file, so a search reads only the pages that hold its terms.
     """
 
     def __init__(self, store: TableStore):
-        self._store = store
+        self._spark = store.spark
+        self._segments = Segments(store, TRANSCRIPT_INDEX, _SCHEMA)
 
-    def add(self, files: DataFrame, batch: int) -> None:
-        """Index the files that no other batch holds. Repeating a batch replaces its rows."""
-        indexed = self.files().where(F.col("batch") != batch)
-        new_files = files.join(indexed, "file_path", "anti").dropDuplicates(["file_path"])
-        self._store.replace_partitions(TRANSCRIPT_INDEX, _index_rows(new_files, batch), ["batch"])
+    def apply(self, changes: DataFrame) -> None:
+        """Take in rows of ``CHANGE_SCHEMA``. Each file's highest version counts, in any order.
 
-    def catch_up(self, files: DataFrame) -> "TranscriptIndex":
-        """Index those of the files that are not indexed yet.
-
-        They become a batch with a negative number, which no batch of a stream will ever have.
+        Within one version a withdrawal wins, and then the hash of the content decides. Applying
+        changes again does nothing.
         """
-        if not files.select("file_path").join(self.files(), "file_path", "anti").isEmpty():
-            self.add(files, batch=min([0, *self.batches()]) - 1)
+        withdrawn = F.coalesce("withdrawn", F.lit(False))
+        content = F.coalesce(F.when(~withdrawn, F.col("content")), F.lit(""))
+        stated = changes.dropna(subset="file_path").withColumns(
+            {"withdrawn": withdrawn, "content": content, "fingerprint": F.xxhash64(content)}
+        )
+        newest = newest_version(stated, ["file_path"], [*_PRECEDENCE, "modified_at", "content"])
+        known = lookup(self._live(_ENTRY), changes.select("file_path"), "file_path", "semi")
+        old = known.select("file_path", F.struct(*_PRECEDENCE, "stems", "segment").alias("old"))
+        compared = newest.join(old, "file_path", "left")
+        is_newer = F.struct(*_PRECEDENCE) > F.struct(*(f"old.{name}" for name in _PRECEDENCE))
+        with intermediates(self._spark) as keep:
+            accepted = keep(compared.where(F.isnull("old") | is_newer))
+            if not accepted.isEmpty():
+                self._write(_segment_rows(accepted))
+        self.compact(MAX_DEAD_SHARE)
+
+    def add(self, files: DataFrame) -> None:
+        """Index the call files that are new, or were modified after their indexed version."""
+        self.apply(self._uploads(files))
+
+    def catch_up(self, files: DataFrame) -> "TranscriptIndex":
+        """Make the index hold just these files. Only new and modified ones are opened."""
+        # The early time lets a file that was missing for a while come back unmodified.
+        gone = self.files().join(files, "file_path", "anti").select(
+            "file_path",
+            (or_zero("version") + 1).alias("version"),
+            F.lit(True).alias("withdrawn"),
+            midnight(date(1900, 1, 1)).alias("modified_at"),
+        )
+        changes = union_all([self._uploads(files), gone])
+        if not changes.isEmpty():
+            self.apply(changes)
         return self
 
-    def batches(self) -> set[int]:
-        """The numbers of the batches that hold files."""
-        return {row.batch for row in self._rows().select("batch").distinct().collect()}
+    def compact(self, max_dead_share: float = 0.0) -> None:
+        """Merge segments; by default until no replaced content is left. No answer changes."""
+        live = self._segments.live()
+        if len(live) > 1 and (merged := self._due_for_merging(live, max_dead_share)):
+            stems = add_up(self._stored(_STEM, merged).drop("segment"), ["term"])
+            tombstones = self._stored(_TOMBSTONE, merged)
+            rows = {
+                _POSTING: self._live(_POSTING, merged),
+                _ENTRY: self._live(_ENTRY, merged),
+                _TOMBSTONE: tombstones.where(F.col("buries") < merged[0].first),
+                _STEM: stems.where(F.col("files") != 0),
+            }
+            self._write(rows, replacing=merged)
+        self._segments.clear_replaced()
 
     def files(self) -> DataFrame:
-        """One row per indexed file, with its ``length`` in terms."""
-        return self._rows().where(F.col("term") == _FILE_MARK).drop("term", "occurrences")
+        """One row per indexed file, empty ones too: its ``version``, ``length`` and ``stems``."""
+        entries = self._live(_ENTRY).where(~F.col("withdrawn"))
+        return entries.select(*_FILE_COLUMNS, "version", "stems")
 
     def postings(self) -> DataFrame:
         """One row per term and file that has it."""
-        return self._rows().where(F.col("term") != _FILE_MARK)
+        return self._live(_POSTING).drop("segment")
 
     def postings_of(self, terms: DataFrame) -> DataFrame:
-        """The postings of each ``term``. A short list of terms is handed to the Parquet scan."""
-        terms = terms.select("term").distinct()
-        listed = [row.term for row in terms.take(MAX_TERMS_IN_SCAN_FILTER + 1)]
-        if len(listed) <= MAX_TERMS_IN_SCAN_FILTER:
-            return self.postings().where(F.col("term").isin(listed))
-        return lookup(self.postings(), terms, "term", "semi")
+        """The postings of each ``term``."""
+        return having(self.postings(), "term", terms)
+
+    def stem_counts(self, stems: DataFrame) -> DataFrame:
+        """How many ``files`` have each ``stem``."""
+        changes = self._stored(_STEM, self._segments.live()).selectExpr("term AS stem", "files")
+        return add_up(having(changes, "stem", stems), ["stem"])
 
     def vocabulary(self) -> DataFrame:
         """Each term's files and occurrences, and the newest upload that has it."""
@@ -77,15 +144,84 @@ class TranscriptIndex:
             )
         )
 
-    def _rows(self) -> DataFrame:
-        return self._store.read(TRANSCRIPT_INDEX, _SCHEMA)
+    def _uploads(self, files: DataFrame) -> DataFrame:
+        known = self._live(_ENTRY).select(
+            "file_path", F.struct("version", "modified_at").alias("old")
+        )
+        is_modified = F.col("modified_at") > F.col("old.modified_at")
+        return (
+            files.select("file_path", "modified_at", "content")
+            .join(known, "file_path", "left")
+            .where(F.isnull("old") | is_modified)
+            .withColumns({"version": or_zero("old.version") + 1, "withdrawn": F.lit(False)})
+            .drop("old")
+        )
 
+    def _stored(self, kind: str, segments: Sequence[Segment]) -> DataFrame:
+        return self._segments.read(kind, segments).select(*_COLUMNS[kind], "segment")
+
+    def _live(self, kind: str, segments: Sequence[Segment] | None = None) -> DataFrame:
+        """The rows that no tombstone buries, of all segments or of a run of the newest."""
+        segments = self._segments.live() if segments is None else segments
+        rows = self._stored(kind, segments)
+        if not any(_TOMBSTONE in segment.paths for segment in segments):
+            return rows
+        buried = self._stored(_TOMBSTONE, segments).selectExpr("file_path", "buries AS segment")
+        return lookup(rows, buried, ["file_path", "segment"], "anti").select(*rows.columns)
+
+    def _due_for_merging(self, live: list[Segment], max_dead_share: float) -> list[Segment]:
+        """All from the oldest segment that is too dead, or no larger than all newer ones."""
+        entries = self._stored(_ENTRY, live).select("segment")
+        tombstones = self._stored(_TOMBSTONE, live).selectExpr("buries AS segment")
+        both = labelled_union("kind", {_ENTRY: entries, _TOMBSTONE: tombstones})
+        sizes = Counter(dict(both.groupBy(F.struct("kind", "segment")).count().collect()))
+        for place, segment in enumerate(live):
+            own, dead = sizes[_ENTRY, segment.last], sizes[_TOMBSTONE, segment.last]
+            newer = sum(sizes[_ENTRY, later.last] for later in live[place + 1 :])
+            if dead > max_dead_share * own or newer >= own:
+                return live[place:]
+        return []
+
+    def _write(self, rows: dict[str, DataFrame], replacing: Sequence[Segment] = ()) -> None:
+        parts = {kind: part.select(*_COLUMNS[kind]) for kind, part in rows.items()}
+        self._segments.write(labelled_union("kind", parts), ["term", "file_path"], replacing)
+
+
+def having(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The stored rows with a wanted value in a column. A short list is handed to the scan."""
+    wanted = wanted.select(column).distinct()
+    listed = [value for (value,) in wanted.take(MAX_TERMS_IN_SCAN_FILTER + 1)]
+    if len(listed) <= MAX_TERMS_IN_SCAN_FILTER:
+        return rows.where(F.col(column).isin(listed))
+    return lookup(rows, wanted, column, "semi")
+
+
+def _segment_rows(changes: DataFrame) -> dict[str, DataFrame]:
+    """The rows of each kind for one change per file, beside the ``old`` entry that it replaces."""
+    terms = F.col("terms")
+    files = (
+        with_call_details(changes)
+        .withColumn("terms", F.sort_array(terms_of("content")))
+        .withColumn("length", F.size(terms))
+        .withColumn("stems", F.array_distinct(F.transform(F.array_distinct(terms), stem_of)))
+    )
+    gained, lost = (
+        files.select(F.explode(stems).alias("term"), F.lit(change).alias("files"))
+        for stems, change in (("stems", 1), ("old.stems", -1))
+    )
+    return {
+        _POSTING: _postings(files),
+        _ENTRY: files,
+        _TOMBSTONE: changes.selectExpr("file_path", "old.segment AS buries").dropna(),
+        _STEM: add_up(gained.union(lost), ["term"]).where(F.col("files") != 0),
+    }
 
-def _index_rows(files: DataFrame, batch: int) -> DataFrame:
+
+def _postings(files: DataFrame) -> DataFrame:
     """A file's terms are counted within its own row, as runs in sorted order, with no shuffle."""
     terms, starts = F.col("terms"), F.col("run_starts")
-    run_starts = F.filter(
-        F.sequence(F.lit(0), F.size(terms) - 1), lambda i: (i == 0) | (terms[i] != terms[i - 1])
+    run_starts = F.array_compact(
+        F.transform(terms, lambda term, at: F.when(~term.eqNullSafe(F.get(terms, at - 1)), at))
     )
     runs = F.transform(
         starts,
@@ -94,11 +230,4 @@ def _index_rows(files: DataFrame, batch: int) -> DataFrame:
             (F.coalesce(F.get(starts, run + 1), F.size(terms)) - start).alias("occurrences"),
         ),
     )
-    marked = F.array_append(F.transform(words("content"), F.lower), _FILE_MARK)
-    return (
-        with_call_details(files)
-        .withColumn("terms", F.sort_array(marked))
-        .withColumns({"run_starts": run_starts, "length": F.size(terms) - 1, "batch": F.lit(batch)})
-        .select(F.inline(runs), *_FILE_COLUMNS)
-        .sortWithinPartitions("batch", "term")
-    )
+    return files.withColumn("run_starts", run_starts).select(F.inline(runs), *_FILE_COLUMNS)

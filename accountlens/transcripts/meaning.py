@@ -2,11 +2,10 @@
 
 Each content word of a question stands for a concept. A call expresses the concept directly, by that
 word in any inflection or by one that the lexicon lists with it, which earns its BM25 weight. It
-also earns a part of that weight for its share of the concept's neighbours: the words whose vectors
-show that the calls keep using them together. No pretrained model is needed.
+also earns a part of that weight for its share of the concept's neighbours: the words that the calls
+keep using together with it. No pretrained model is needed.
 """
 
-import math
 from datetime import date
 
 from pyspark.ml.feature import StopWordsRemover
@@ -15,10 +14,13 @@ from pyspark.sql import functions as F
 
 from accountlens.functions.numbers import or_zero, sum_if
 from accountlens.operators.joins import lookup
+from accountlens.sources.literals import literal_rows
 from accountlens.sources.scratch import materialize
 from accountlens.sources.store import TableStore, Target
 from accountlens.sources.tables import Source
+from accountlens.transcripts.associations import associated_stems, stem_postings
 from accountlens.transcripts.captions import caption_lines
+from accountlens.transcripts.index import TranscriptIndex
 from accountlens.transcripts.lexicon import FRAMING_WORDS, default_lexicon
 from accountlens.transcripts.search import (
     HIT_COLUMNS,
@@ -30,8 +32,7 @@ from accountlens.transcripts.search import (
     search_requests,
     searchable_files,
 )
-from accountlens.transcripts.terms import ENDINGS, stem_of, stems_of, words
-from accountlens.transcripts.vectors import MeaningIndex
+from accountlens.transcripts.terms import stems_of, terms_of
 
 SYNONYM_WEIGHT = 0.8
 NEIGHBOUR_WEIGHT = 0.8
@@ -40,9 +41,8 @@ NEIGHBOUR_WEIGHT = 0.8
 # thus add to a call's score, and however many there are, they do not dilute the strong ones.
 NEIGHBOURS_IN_UNIT_WEIGHT = 20
 
-# A neighbour must go with a word this strongly, and by this many standard errors more than chance.
+# A neighbour must go with a word this strongly, and in this many calls.
 MIN_SIMILARITY = 0.2
-MIN_STANDARD_ERRORS = 1.5
 MIN_SHARED_CALLS = 2
 
 # A call without a concept's own words expresses it if its neighbours have this much weight.
@@ -54,7 +54,7 @@ _CALL = ["file_path", "account_name", "call_date"]
 
 
 def search_by_meaning(
-    index: MeaningIndex,
+    index: TranscriptIndex,
     questions: DataFrame,
     files: DataFrame,
     limit: int = HITS_PER_REQUEST,
@@ -65,6 +65,7 @@ def search_by_meaning(
     ``questions`` has the columns of a keyword search request, filters included. One incidental word
     makes no hit: a call must express a topic of the lexicon, or most of the question's concepts.
     """
+    lexicon = default_lexicon(questions.sparkSession) if lexicon is None else lexicon
     cues = _cues(index, questions, lexicon)
     scores = restricted_to(_scores(index, questions, cues).where("is_answer"), files)
     hits = materialize(best_hits(scores, "request_id", limit))
@@ -76,7 +77,7 @@ def search_by_meaning(
 
 
 def closest_by_wording(
-    index: MeaningIndex,
+    index: TranscriptIndex,
     requests: DataFrame,
     limit: int = HITS_PER_REQUEST,
     lexicon: DataFrame | None = None,
@@ -84,26 +85,29 @@ def closest_by_wording(
     """Per request, the closest calls among those that use one of its terms and among all others.
 
     The two lists have the ``wording`` "same" and "other". The second shows what a keyword search
-    would miss, and is filled up with calls of score 0 if too few are related.
+    would miss, and is filled up with calls of score 0 if too few are related. Without a lexicon,
+    the search knows only what the calls themselves show.
     """
-    scores = _scores(index, requests, _cues(index, requests, lexicon))
-    asked = requests.withColumn("term", F.explode(F.transform(words("text"), F.lower)))
-    literal = lookup(index.postings_of(asked), asked, "term", "inner").select(
-        "request_id", "file_path"
+    if lexicon is None:
+        lexicon = literal_rows(requests.sparkSession, [], "topic string, word string")
+    scores = _scores(index, requests, _cues(index, requests, lexicon)).drop("is_answer")
+    asked = requests.withColumn("term", F.explode(terms_of("text")))
+    literal = (
+        lookup(index.postings_of(asked), asked, "term", "inner")
+        .where(passes_request_filters())
+        .select("request_id", *_CALL, F.lit("same").alias("wording"))
     )
-    literal = literal.distinct().withColumn("wording", F.lit("same"))
-
-    every_request = requests.agg(F.collect_list(F.struct("*"))).scalar()
-    calls = index.files().where(F.col("length") > 0).select(*_CALL, every_request.alias("requests"))
-    eligible = calls.select(*_CALL, F.inline("requests")).where(passes_request_filters())
-    pair = ["request_id", "file_path"]
-    scored = (
-        eligible.join(scores.select(*pair, "score"), pair, "left")
-        .join(literal, pair, "left")
+    related = materialize(
+        scores.unionByName(literal, allowMissingColumns=True)
+        .groupBy("request_id", *_CALL)
+        .agg(F.max("score").alias("score"), F.max("wording").alias("wording"))
+    )
+    listed = (
+        _filled_up(related, index, requests, limit)
         .fillna({"score": 0.0, "wording": "other"})
         .withColumn("list", F.struct("request_id", "wording"))
     )
-    return best_hits(scored, "list", limit).select("request_id", "wording", *HIT_COLUMNS)
+    return best_hits(listed, "list", limit).select("request_id", "wording", *HIT_COLUMNS)
 
 
 def ask_transcripts(
@@ -122,31 +126,42 @@ def ask_transcripts(
 ) -> DataFrame:
     """The calls that best answer a question in plain words, optionally of one account or period.
 
-    All users share the index in ``target``, to which calls that it lacks are added first.
+    All users share the index in ``target``, which first takes in new, modified and removed calls.
     ``lexicon`` has a row per ``topic`` and ``word``, and replaces the built-in one.
     """
     files, visible = searchable_files(spark, source, user_id, from_text_files)
-    index = MeaningIndex(TableStore(spark, target)).catch_up(files)
+    index = TranscriptIndex(TableStore(spark, target)).catch_up(files)
     request = {"text": question, "account": account, "since": since, "until": until}
     hits = search_by_meaning(index, search_requests(spark, [request]), visible, limit, lexicon)
     return hits.drop("request_id")
 
 
+def _filled_up(
+    related: DataFrame, index: TranscriptIndex, requests: DataFrame, limit: int
+) -> DataFrame:
+    """Add the first few unrelated calls to each request that has too few in other wording."""
+    sizes = related.where(F.isnull("wording")).groupBy("request_id").count()
+    short = requests.join(sizes.where(F.col("count") >= limit), "request_id", "anti")
+    calls, filled = index.files().where(F.col("length") > 0), related
+    for request in short.collect():
+        own = calls.withColumns({name: F.lit(value) for name, value in request.asDict().items()})
+        eligible = own.where(passes_request_filters()).select("request_id", *_CALL)
+        unrelated = eligible.join(related, ["request_id", "file_path"], "anti")
+        first = unrelated.orderBy("file_path").limit(limit)
+        filled = filled.unionByName(first, allowMissingColumns=True)
+    return filled
+
+
 def _is_content_word(stem: str) -> Column:
     others = " ".join([*StopWordsRemover.loadDefaultStopWords("english"), FRAMING_WORDS])
     return ~F.array_contains(stems_of(F.lit(others)), F.col(stem))
 
 
-def _cues(index: MeaningIndex, questions: DataFrame, lexicon: DataFrame | None) -> DataFrame:
+def _cues(index: TranscriptIndex, questions: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The stems that point to each concept, ``direct`` or not, with their ``weight``."""
-    lexicon = default_lexicon(questions.sparkSession) if lexicon is None else lexicon
     direct = materialize(_direct_cues(questions, lexicon))
-
-    chance = MIN_STANDARD_ERRORS / math.sqrt(max(index.files().count(), 1))
-    similar = index.similarities(direct).where(
-        (F.col("similarity") >= max(MIN_SIMILARITY, chance))
-        & (F.col("shared") >= MIN_SHARED_CALLS)
-        & _is_content_word("neighbour")
+    similar = associated_stems(index, direct, MIN_SHARED_CALLS).where(
+        (F.col("similarity") >= MIN_SIMILARITY) & _is_content_word("neighbour")
     )
     neighbours = (
         direct.join(similar, "stem")
@@ -182,13 +197,11 @@ def _direct_cues(questions: DataFrame, lexicon: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _scores(index: MeaningIndex, questions: DataFrame, cues: DataFrame) -> DataFrame:
+def _scores(index: TranscriptIndex, questions: DataFrame, cues: DataFrame) -> DataFrame:
     """Each related call's score. Only the postings of the cues' inflections are read."""
-    inflections = F.array(*(F.concat("stem", F.lit(ending)) for ending in ("", *ENDINGS)))
-    terms = cues.select("stem", F.explode(inflections).alias("term"))
     postings = materialize(
-        index.postings_of(terms.where(stem_of("term") == F.col("stem")))
-        .groupBy(stem_of("term").alias("stem"), *_CALL, "length")
+        stem_postings(index, cues)
+        .groupBy("stem", *_CALL, "length")
         .agg(F.sum("occurrences").alias("occurrences"))
     )
     spread = postings.groupBy("stem").agg(F.count("*").alias("files_with_term"))

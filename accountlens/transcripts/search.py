@@ -15,7 +15,7 @@ from accountlens.sources.store import TableStore, Target
 from accountlens.sources.tables import Source, open_tables
 from accountlens.sources.text_files import read_text_files
 from accountlens.transcripts.index import TranscriptIndex
-from accountlens.transcripts.terms import words
+from accountlens.transcripts.terms import terms_of
 
 # A request is its text and three optional filters; a null filter lets every call through.
 REQUEST_SCHEMA = "request_id int, text string, account string, since date, until date"
@@ -56,6 +56,21 @@ def search(
     return best_hits(scores, "request_id", limit).select("request_id", *HIT_COLUMNS)
 
 
+def score_every_file(index: TranscriptIndex, text: str) -> DataFrame:
+    """Each indexed file with its version, its length and its score for a request; 0 is no match."""
+    files = index.files()
+    matches = _matches(index, search_requests(files.sparkSession, [{"text": text}]))
+    return files.join(matches.select("file_path", "score"), "file_path", "left").select(
+        "file_path",
+        "version",
+        "account_name",
+        "call_date",
+        F.col("length").cast("long").alias("term_count"),
+        files.agg(F.count("*")).scalar().alias("indexed_files"),
+        F.coalesce("score", F.lit(0.0)).alias("score"),
+    )
+
+
 def restricted_to(rows: DataFrame, files: DataFrame | None) -> DataFrame:
     """The rows about one of the files; all rows if no files are given."""
     return rows if files is None else rows.join(files.select("file_path"), "file_path", "semi")
@@ -126,8 +141,8 @@ def search_transcripts(
 ) -> DataFrame:
     """The calls that best match some keywords, optionally of one account, period or user.
 
-    All users share the index in ``target``, to which calls that it lacks are added first. With
-    ``as_json`` the hits come as one JSON document.
+    All users share the index in ``target``, which first takes in new, modified and removed calls.
+    With ``as_json`` the hits come as one JSON document.
     """
     files, visible = searchable_files(spark, source, user_id, from_text_files)
     index = TranscriptIndex(TableStore(spark, target)).catch_up(files)
@@ -160,9 +175,7 @@ def search_for_all_users(
 
 def _matches(index: TranscriptIndex, requests: DataFrame) -> DataFrame:
     """The score of every file that has one of a request's terms and passes its filters."""
-    asked = requests.withColumn(
-        "term", F.explode(F.array_distinct(F.transform(words("text"), F.lower)))
-    )
+    asked = requests.withColumn("term", F.explode(F.array_distinct(terms_of("text"))))
     postings = index.postings_of(asked)
     spread = postings.groupBy("term").agg(F.count("*").alias("files_with_term"))
     return (

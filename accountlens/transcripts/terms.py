@@ -21,6 +21,16 @@ def words(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(text, F.lit(f"{_LETTER}+"), 0)
 
 
+def terms_of(text: ColumnOrName) -> Column:
+    """The words in lower case, in order and with repeats."""
+    return F.transform(words(text), F.lower)
+
+
+def has_terms(text: str) -> Column:
+    """Whether a column's text has any word."""
+    return F.col(text).rlike(_LETTER)
+
+
 def stems_of(text: ColumnOrName) -> Column:
     """The different words in lower case, less a common English ending if four letters remain."""
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_STEM_AND_ENDING), 1))

@@ -22,7 +22,6 @@ from accountlens.transcripts.meaning import ask_transcripts, search_by_meaning
 from accountlens.transcripts.mentions import mention_summaries
 from accountlens.transcripts.source import transcript_file_listing, transcript_source_build
 from accountlens.transcripts.themes import transcript_theme_tags
-from accountlens.transcripts.vectors import MeaningIndex
 from tests.comparing import assert_matches_sql, assert_same_rows, column
 from tests.datasets import frame
 
@@ -202,7 +201,7 @@ def test_meaning_search_finds_calls_that_share_no_word_with_the_question(spark,
     }
     files = Tables.in_folder(spark, make_source(call_files=call_files(contents))).call_files
     questions = keywords.search_requests(spark, [{"text": text} for text in [*planted, "Who?", ""]])
-    index = MeaningIndex(TableStore(spark)).catch_up(files)
+    index = TranscriptIndex(TableStore(spark)).catch_up(files)
     hits = search_by_meaning(index, questions, files).collect()
     assert len(hits) == 5 * len(planted)
     assert all(hit.answer == planted[hit.question] for hit in hits)
