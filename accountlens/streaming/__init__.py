@@ -1,7 +1,8 @@
 """Jobs that keep tables current as new files arrive.
 
-No job uses a watermark, so no row is ever too late: history lives in the stored tables instead of
-in streaming state. A batch writes only the rows that it changes. Each job keeps its checkpoint in
+No row is ever too late. Most jobs keep their history in stored tables, to which a batch writes only
+the rows that it changes. Those that keep streaming state either drive their watermark by a clock of
+their own (see ``timeline``), or catch the rows that it would drop. Each job keeps its checkpoint in
 its target folder, and when started again with the same target it carries on without losing or
 doubling a row.
 """
