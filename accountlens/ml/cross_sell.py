@@ -17,7 +17,7 @@ from accountlens.ml.cross_sell_features import (
     PairFeatures,
     cross_sell_account_features,
 )
-from accountlens.ml.pitch import rationale, recommendation_type
+from accountlens.ml.pitch import rationale, recommendation_type, worded_factors
 from accountlens.ml.registry import DEFAULT_VERSION, FeatureRegistry, FeatureSet, ModelRegistry
 from accountlens.ml.splitting import hold_out_stratified
 from accountlens.ml.training import Classifier, Grid, ModelSpec
@@ -140,27 +140,37 @@ class CrossSellRun:
         examples = self.build_training_set(version, resolve)
         return ModelRegistry(self._store).train(CROSS_SELL_MODEL, version, examples, grid)
 
-    def recommend(self, classifier: Classifier, candidates: DataFrame, limit: int) -> DataFrame:
-        """Score the inference set and keep each account's best products, with reasons."""
+    def score(self, classifier: Classifier, candidates: DataFrame, edition: str) -> DataFrame:
+        """Score the whole inference set, and store that as an edition of the shared scores."""
         dated = candidates.withColumn("prediction_date", F.lit(self._as_of))
-        scored = classifier.score(dated, "confidence_score").select(*_SCORE_COLUMNS)
-        scored = self._store.replace(SCORES, scored)
-        best_first = [F.desc("confidence_score"), "candidate_sku"]
-        best = top_per_group(scored, "account_id", limit, *best_first, name="priority_rank")
-        names = self._tables.products.select(F.col("sku").alias("candidate_sku"), "product_name")
-        accounts = named_accounts(self._tables)
-        named = lookup(best, names, "candidate_sku").join(accounts, "account_id")
-        recommendations = named.withColumn("recommendation_type", recommendation_type()).select(
-            "account_id",
-            "priority_rank",
-            "account_name",
-            F.col("candidate_sku").alias("recommended_sku"),
-            "recommendation_type",
-            "confidence_score",
-            rationale(classifier.leading_features()).alias("rationale"),
-            "prediction_date",
-        )
-        return self._store.replace(RECOMMENDATIONS, recommendations)
+        factors = worded_factors(classifier.leading_features())
+        scored = classifier.score(dated, "confidence_score").select(*_SCORE_COLUMNS, factors)
+        return self._store.replace(edition, scored)
+
+
+def scores_edition(as_of: date, won_only: bool = False, resolve: Resolve = "both") -> str:
+    """The table of the scores for a date and some options. No other date or options touch it."""
+    return f"{SCORES}/as_of={as_of}/won_only={won_only}/resolve={resolve}"
+
+
+def best_products(
+    scores: DataFrame, tables: Tables, limit: int = RECOMMENDATIONS_PER_ACCOUNT
+) -> DataFrame:
+    """The best scored products of each account in the tables, with a rationale."""
+    best_first = [F.desc("confidence_score"), "candidate_sku"]
+    best = top_per_group(scores, "account_id", limit, *best_first, name="priority_rank")
+    names = tables.products.select(F.col("sku").alias("candidate_sku"), "product_name")
+    named = lookup(best, names, "candidate_sku").join(named_accounts(tables), "account_id")
+    return named.withColumn("recommendation_type", recommendation_type()).select(
+        "account_id",
+        "priority_rank",
+        "account_name",
+        F.col("candidate_sku").alias("recommended_sku"),
+        "recommendation_type",
+        "confidence_score",
+        rationale().alias("rationale"),
+        "prediction_date",
+    )
 
 
 @releases_scratch
@@ -239,10 +249,17 @@ def cross_sell_recommendations(
     """Go from the source tables to ``cross_sell_recommendations``, five products per account.
 
     A new model is trained and registered as ``version``, unless ``use_model`` names a registered
-    version to score with. ``won_only`` and ``resolve`` are as for the training set. The model and
-    the stored table cover all accounts, whoever asks; a user is returned the rows they may see.
+    version to score with. ``won_only`` and ``resolve`` are as for the training set.
+
+    The model and the stored tables cover all accounts, whoever asks, and the scores are kept apart
+    for each date and choice of options. ``limit`` and a user narrow only what is returned. A run
+    for one user never replaces scores that others are being served.
     """
     tables, store = tables_for(spark, source, user_id), TableStore(spark, target)
+    edition = scores_edition(as_of, won_only, resolve)
+    is_for_one_user = user_id is not None or tables.shared is not tables
+    if is_for_one_user and store.is_complete(edition):
+        return best_products(store.read(edition), tables, limit)
     run = CrossSellRun(tables.shared, store, as_of, won_only)
 
     def get_classifier() -> Classifier:
@@ -250,6 +267,8 @@ def cross_sell_recommendations(
             return ModelRegistry(store).load(CROSS_SELL_MODEL.name, use_model)
         return run.train(grid, version, resolve)
 
-    classifier, candidates = side_by_side(spark, get_classifier, run.build_inference_set)
-    recommendations = run.recommend(classifier, candidates, limit)
-    return with_known_account(recommendations, tables)
+    scores = run.score(*side_by_side(spark, get_classifier, run.build_inference_set), edition)
+    stored = store.replace(RECOMMENDATIONS, best_products(scores, tables.shared))
+    if limit > RECOMMENDATIONS_PER_ACCOUNT:
+        return best_products(scores, tables, limit)
+    return with_known_account(stored.where(F.col("priority_rank") <= limit), tables)

@@ -39,6 +39,9 @@ PLAIN_WORDS = {
     "popularity": "how widely the product is owned",
     "owns_same_family": "owning others of its family",
     "co_purchase_score": "what similar owners bought",
+    "dominant_signal": "the account's main use",
+    "family": "the product's family",
+    "line_type": "the way the product is sold",
 }
 PLAIN_CATEGORIES = {
     "signal_": "whether {} is the account's main use",
@@ -56,12 +59,16 @@ def recommendation_type() -> Column:
     )
 
 
-def rationale(leading_features: Sequence[str]) -> Column:
-    """Why the product is recommended, given the features that the model relies on most."""
+def worded_factors(leading_features: Sequence[str]) -> Column:
+    """The column ``factors``: the features that the model relies on most, in plain words."""
+    return F.lit(", ".join(map(_in_plain_words, leading_features))).alias("factors")
+
+
+def rationale() -> Column:
+    """Why the product is recommended, given the model's ``factors``."""
     return render(
         RATIONALE,
         confidence=F.bround(F.col("confidence_score") * 100).cast("int"),
-        factors=F.lit(", ".join(map(_in_plain_words, leading_features))),
         pitch=recode("recommendation_type", PITCHES),
         price=dollars("list_price"),
     )

@@ -14,7 +14,7 @@ from accountlens.config import DEFAULT_AS_OF, QUARTER_DAYS
 from accountlens.functions import cases
 from accountlens.functions.columns import labels_that_apply
 from accountlens.functions.signals import daily_slope
-from accountlens.ml.cross_sell import RECOMMENDATIONS, SCORES, cross_sell_recommendations
+from accountlens.ml.cross_sell import best_products, cross_sell_recommendations, scores_edition
 from accountlens.ml.cross_sell_features import PAIR_KEYS, SERVICE_SKUS
 from accountlens.ml.pitch import recommendation_type as type_of_pitch
 from accountlens.operators.accounts import owned_skus, per_account, with_known_account
@@ -191,7 +191,7 @@ def recommendation_account_lists(
     }
     best_first = F.struct(-F.col("confidence_score"), "candidate_sku")
     prospects = (
-        store.read(SCORES)
+        _scores(store, tables, as_of)
         .withColumn("list_name", labels_that_apply(lists))
         .groupBy("list_name", "account_id", "max_utilization", "min_months_left")
         .agg(
@@ -258,17 +258,15 @@ def recommendation_passages(
     return recommendations.join(passages, "recommended_sku", "left")
 
 
-def _recommendations(store: TableStore, tables: Tables, as_of: date) -> DataFrame:
-    """The shared recommendations of that date, for the accounts in these tables."""
+def _scores(store: TableStore, tables: Tables, as_of: date) -> DataFrame:
+    """The shared scores of that date, with the routine options."""
+    if not store.is_complete(scores_edition(as_of)):
+        cross_sell_recommendations(store.spark, tables.shared, store.folder, as_of=as_of)
+    return store.read(scores_edition(as_of))
 
-    def is_current(name: str) -> bool:
-        if not store.is_complete(name):
-            return False
-        return store.read(name).select("prediction_date").take(1) == [(as_of,)]
 
-    if not (is_current(RECOMMENDATIONS) and is_current(SCORES)):
-        cross_sell_recommendations(store.spark, tables.shared, store.folder, as_of=as_of)
-    return with_known_account(store.read(RECOMMENDATIONS), tables)
+def _recommendations(store: TableStore, tables: Tables, as_of: date) -> DataFrame:
+    return best_products(_scores(store, tables, as_of), tables)
 
 
 def _priority_ranks(store: TableStore, tables: Tables, as_of: date) -> DataFrame:
