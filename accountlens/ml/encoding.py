@@ -61,8 +61,17 @@ class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
             for _, column, value in self.getOrDefault(self.indicators)
         ]
 
+    def source_columns(self) -> list[str]:
+        """The column that each prepared feature is made from, in the order of the vector."""
+        numeric = [name for name, _, _ in self.getOrDefault(self.ranges)]
+        return numeric + [column for _, column, _ in self.getOrDefault(self.indicators)]
+
+    def model_inputs(self) -> list[Column]:
+        """The elements of the vector."""
+        return [F.coalesce(value, F.lit(MISSING)) for value in self.feature_values()]
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        values = [F.coalesce(value, F.lit(MISSING)) for value in self.feature_values()]
+        values = self.model_inputs()
         vector = array_to_vector(F.array(*values))
         size = {"ml_attr": {"num_attrs": len(values)}}
         return dataset.select("*", vector.alias("features", metadata=size))

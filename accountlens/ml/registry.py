@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accountlens.concurrency import side_by_side
+from accountlens.ml.attribution import Explainer
 from accountlens.ml.training import (
     EVALUATION_SCHEMA,
     Classifier,
@@ -16,6 +17,7 @@ from accountlens.ml.training import (
     evaluate,
     train_classifier,
 )
+from accountlens.sources.jvm import matching_paths
 from accountlens.sources.literals import literal_rows
 from accountlens.sources.store import TableStore
 
@@ -99,6 +101,13 @@ class ModelRegistry:
         """A registered model, ready to score new rows."""
         return Classifier(PipelineModel.load(self._folder(name, version)))
 
+    def explainer(self, spec: ModelSpec, version: str) -> Explainer:
+        """What splits a registered model's scores into the parts of its features."""
+        spark = self._store.spark
+        saved_trees = matching_paths(spark, self._folder(spec.name, version), "stages/1_*/data")
+        nodes = spark.read.parquet(*saved_trees)
+        return Explainer(spec, self.load(spec.name, version), nodes.collect())
+
     def entries(self) -> DataFrame:
         """One row per registered model and version."""
         return self._store.read(_MODELS, _MODEL_SCHEMA)

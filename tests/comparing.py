@@ -1,5 +1,7 @@
 """Compare Spark results with DuckDB's and with each other."""
 
+import math
+from collections import defaultdict
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -35,6 +37,21 @@ def assert_same_rows(actual: list, expected: list) -> None:
             assert list(got) == [_roughly(value) for value in wanted]
 
 
+def assert_explains(rows: list, scores: dict[tuple, float], n_features: int) -> dict[tuple, list]:
+    """Each key's reasons make up its score and differ from others'. Returns its ranked features."""
+    reasons = defaultdict(list)
+    for row in sorted(rows, key=lambda row: (-row.contribution, row.feature)):
+        reasons[row[: len(next(iter(scores)))]].append(row)
+    (base_value,) = {row.base_value for row in rows}
+    assert reasons.keys() == scores.keys()
+    for key, own in reasons.items():
+        log_odds = base_value + sum(row.contribution for row in own)
+        assert 1 / (1 + math.exp(-log_odds)) == pytest.approx(scores[key], abs=1e-9)
+        assert [row.reason_rank for row in own] == list(range(1, n_features + 1))
+    assert len({own[0].feature for own in reasons.values()}) > 1
+    return {key: [row.feature for row in own] for key, own in reasons.items()}
+
+
 def column(result: DataFrame, name: str, by: str) -> dict:
     """One column's values by the values of another."""
     return dict(result.select(by, name).collect())

@@ -1,6 +1,8 @@
 """The churn jobs, from source tables to predictions."""
 
 import shutil
+from collections import Counter
+from statistics import fmean
 
 import pytest
 
@@ -10,9 +12,10 @@ from accountlens.jobs import equivalent_sql
 from accountlens.ml import churn
 from accountlens.ml.churn_features import churn_features_build, churn_features_prepared
 from accountlens.ml.encoding import FeatureEncoder
+from accountlens.ml.reasons import churn_risk_reasons
 from accountlens.ml.registry import FeatureRegistry, ModelRegistry
 from accountlens.ml.training import Grid
-from tests.comparing import area_under_roc, assert_same_rows, column, run_sql
+from tests.comparing import area_under_roc, assert_explains, assert_same_rows, column, run_sql
 
 ONE_SMALL_MODEL = Grid(trees=[3], learning_rates=[0.2], depths=[3])
 
@@ -119,3 +122,27 @@ def test_the_model_is_good_on_the_largest_sample_and_relies_on_trends(spark, lar
         churn.CHURN_MODEL.name, "v1", 3
     )
     assert any(row.feature.startswith("slope_") for row in leading.collect())
+
+
+def test_reasons_add_up_to_each_accounts_own_score(spark, sample_dir, store, tmp_path):
+    shutil.copytree(store.path("models"), tmp_path / "models")
+    rows = churn_risk_reasons(spark, sample_dir, tmp_path, use_model="v1").collect()
+    scores = column(store.read("churn_predictions"), "churn_risk_score", by="account_id")
+    ranked = assert_explains(rows, {(key,): score for key, score in scores.items()}, n_features=21)
+
+    features = {row.account_id: row for row in store.read("churn_features").collect()}
+    slopes = Counter()
+    for row in rows:
+        value = features[row.account_id][row.feature]
+        has_number = value is not None and row.feature != "dominant_signal"
+        assert row.feature_value == (pytest.approx(float(value)) if has_number else None)
+        slopes[row.account_id] += row.contribution * row.feature.startswith("slope")
+    falling = {key for key in slopes if features[key].slope_endpoints < 0}
+    assert fmean(map(slopes.get, falling)) > fmean(map(slopes.get, slopes.keys() - falling))
+
+    importances = ModelRegistry(store).load("churn", "v1").importances()
+    unused = {feature for feature, importance in importances if importance == 0}
+    assert all(row.contribution == 0 for row in rows if row.feature in unused)
+    written = TableStore(spark, tmp_path).read("churn_predictions_explained")
+    factors = {key: ", ".join(own[:3]) for (key,), own in ranked.items()}
+    assert column(written, "top_risk_factors", by="account_id") == factors

@@ -12,13 +12,15 @@ from accountlens.cli import main
 from accountlens.jobs import equivalent_sql
 from accountlens.ml import cross_sell, playbook
 from accountlens.ml.cross_sell_features import co_purchase_rates
+from accountlens.ml.pitch import PLAIN_WORDS
 from accountlens.ml.playbook import recommendation_risk_review, top_expansion_leads
+from accountlens.ml.reasons import cross_sell_reasons
 from accountlens.ml.registry import ModelRegistry
 from accountlens.ml.training import Grid
 from accountlens.reports.access import visible_rows, visible_tables
 from accountlens.transcripts.calls import account_call_history
 from accountlens.transcripts.mentions import mention_summaries
-from tests.comparing import assert_matches_sql, assert_same_rows, column
+from tests.comparing import assert_explains, assert_matches_sql, assert_same_rows, column
 
 
 @pytest.fixture(scope="module")
@@ -243,3 +245,32 @@ def test_ownership_can_follow_won_deals_and_a_pair_can_have_one_label(spark, mak
     examples = cross_sell.cross_sell_training_set(spark, source, won_only=True, resolve="max")
     shown = examples.select("candidate_sku", "target", "family", "owns_same_family", "popularity")
     assert_same_rows(shown.collect(), [("CLD-A", 1, "Cloud", 1, 1.0), ("AI-B", 0, "AI", 0, 0.0)])
+
+
+def test_reasons_add_up_to_each_recommendations_confidence(spark, sample_dir, store, tmp_path):
+    shutil.copytree(store.path("models"), tmp_path / "models")
+    rows = cross_sell_reasons(spark, sample_dir, tmp_path, use_model="v1").collect()
+    offers = store.read("cross_sell_recommendations").collect()
+    ranked = assert_explains(rows, {row[:2]: row.confidence_score for row in offers}, n_features=22)
+    written = TableStore(spark, tmp_path).read("cross_sell_recommendations_explained").collect()
+    worded = {key: "; ".join(map(PLAIN_WORDS.get, own[:3])) for key, own in ranked.items()}
+    assert {row[:2]: row.top_reasons for row in written} == worded
+
+
+def test_no_callers_limit_options_or_date_change_what_others_get(spark, tiny_dir, store, tmp_path):
+    shutil.copytree(store.path("models"), tmp_path / "models")
+
+    def ask(**options):
+        offers = cross_sell.cross_sell_recommendations(
+            spark, tiny_dir, tmp_path, use_model="v1", **options
+        )
+        return {row.priority_rank for row in offers.collect()}
+
+    assert ask(limit=1) == {1}
+    before = playbook.row_level_recommendations(spark, tiny_dir, tmp_path).collect()
+    assert all(lead.visible_recommendations == 5 * lead.visible_accounts for lead in before)
+    assert ask(limit=7, user_id=before[0].user_id) == set(range(1, 8))
+    ask(won_only=True)
+    ask(as_of=date(2026, 3, 1))
+    after = playbook.row_level_recommendations(spark, tiny_dir, tmp_path).collect()
+    assert_same_rows(after, before)
