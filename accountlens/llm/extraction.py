@@ -2,11 +2,11 @@
 
 Every paragraph earns points for its length and its commas and passes them on to its ancestors, less
 at each level. An element's points are discounted by the share of its text that is links. The best
-container is kept, with those of its siblings that look like more of the same. Whatever the markup
-declares to be page furniture neither scores nor is kept.
+container is kept, with those that score alike and with the siblings that look like more of the
+same. What the markup plainly declares to be page furniture (see ``furniture``) is left out
+altogether. What it only casts doubt on scores less, and is kept if the article lies there.
 """
 
-import re
 from collections import Counter
 from typing import NamedTuple
 
@@ -15,69 +15,70 @@ from pyspark.sql import functions as F
 
 from accountlens.llm.batches import per_row
 from accountlens.llm.corpus import read_table, text_or_empty
-from accountlens.llm.page_tree import HEADINGS, Block, Element, parse_page
+from accountlens.llm.furniture import Furniture, find_furniture, is_declared_article
+from accountlens.llm.page_tree import HEADINGS, PAGE_TAGS, Block, Element, parse_page
 from accountlens.sources.tables import Folder
 
 # The part of a paragraph's points that goes to its container, to that one's parent, and so on.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 ARTICLE_BONUS = 25
 SIBLING_SHARE = 0.2
+ALIKE_SHARE = 0.4
+LEAST_PART_SCORE = 3
 PROSE_LINK_DENSITY = 0.25
 MENU_LINK_DENSITY = 0.5
+# Within an article, links are mostly citations. A menu there is nearly all links to the same site.
+INNER_MENU_LINK_DENSITY = 0.8
+
+# A container in a doubtful place must earn the first score to count, and then gets less than that;
+# or less than the second, if it is declared an article. So it wins only where nothing else can.
+DOUBTFUL_SCORES = (8, 12)
 
 PARAGRAPH_TAGS = HEADINGS | frozenset("p pre li dt dd figcaption caption address summary".split())
 PROSE_TAGS = PARAGRAPH_TAGS | frozenset("ul ol dl blockquote figure table".split())
 GROUP_TAGS = frozenset("div section ul ol dl table".split())
 
-FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog".split())
-FURNITURE_ROLES = frozenset(
-    """navigation banner contentinfo complementary search menu menubar alert alertdialog
-    dialog""".split()
-)
-# Words in class names and ids.
-FURNITURE_NAMES = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb
-    breadcrumbs comment comments consent cookie cookies copyright disqus footer gdpr header masthead
-    menu modal nav navbar navigation newsletter notice pager pagination paywall popup promo related
-    replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
-)
-ARTICLE_NAMES = frozenset("article content entry main post story".split())
-# A name that starts like "has-sidebar" describes a state, not what the element is.
-STATE_NAMES = frozenset("has with without no is tag category layout".split())
-
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
 
 class _Line(NamedTuple):
     element: Element
     text: str
     link_chars: int
+    local_link_chars: int
 
 
 def article_text(html: str) -> str:
     """The blocks of a page's article, one per line, or the empty text if it has none."""
     elements, blocks = parse_page(html)
-    lines = _readable_lines(blocks, _furniture(elements))
-    if not lines:
+    furniture = find_furniture(elements)
+    lines = _readable_lines(blocks, furniture.certain)
+    link_density = _densities(elements, lines, "link_chars")
+    scores = _container_scores(lines, link_density, furniture)
+    if not scores:
         return ""
-    link_density = _link_densities(elements, lines)
-    scores = _container_scores(lines, link_density)
-    best = _whole_article(max(scores, key=scores.get))
-
-    kept = {best}
+    parts = _article_parts(scores, link_density, furniture)
+    above = _ancestors(parts)
+    dropped = furniture.without(above | parts)
+    between = set() if any(part.tag in ("article", "main") for part in parts) else _spine(parts)
+    local_link_density = _densities(elements, lines, "local_link_chars")
+
+    def is_menu(element: Element) -> bool:
+        if element.parent.tag in PAGE_TAGS:
+            return link_density[element] > MENU_LINK_DENSITY
+        return element.tag != "ol" and local_link_density[element] > INNER_MENU_LINK_DENSITY
+
+    kept, best_score = set(parts), max(scores.values())
     for element in filter(link_density.__contains__, elements):
-        density = link_density[element]
         if element.parent in kept:
-            belongs = element.tag not in GROUP_TAGS or density <= MENU_LINK_DENSITY
-        elif element.parent is best.parent and best.tag not in ("article", "main"):
-            is_prose = element.tag in PROSE_TAGS and density < PROSE_LINK_DENSITY
-            belongs = is_prose or scores.get(element, 0) > SIBLING_SHARE * scores[best]
+            belongs = element.tag not in GROUP_TAGS or not is_menu(element)
+        elif element.parent in between and element not in above:
+            is_prose = element.tag in PROSE_TAGS and link_density[element] < PROSE_LINK_DENSITY
+            belongs = is_prose or scores.get(element, 0) > SIBLING_SHARE * best_score
         else:
             belongs = False
-        if belongs:
+        if belongs and not furniture.is_stray(element, within_article=element.parent in kept):
             kept.add(element)
+    if dropped != furniture.certain:
+        lines = _readable_lines(blocks, dropped)
     return "\n".join(line.text for line in lines if line.element in kept)
 
 
@@ -90,7 +91,9 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     """One row per row of (page_id, url, html): page_id, url, the article's text and its n_chars.
 
     Character references are decoded and white space within a block becomes one space. A null page,
-    or one of nothing but furniture, has the empty text. Repeated rows stay repeated.
+    or one of nothing but furniture, has the empty text. Of containers that score the same, the
+    first in the page counts as the best. Pages of any length are read whole, repeated rows stay
+    repeated, and an empty table gives no rows.
     """
     articles = pages.select("page_id", "url", main_text().alias("text"))
     return articles.withColumn("n_chars", F.length("text").cast("long"))
@@ -101,72 +104,25 @@ def page_articles(spark: SparkSession, folder: Folder) -> DataFrame:
     return extract_articles(read_table(spark, folder, "pages"))
 
 
-def _names(element: Element) -> set[str]:
-    """The words in an element's id and class names."""
-    found = set()
-    for attribute in ("class", "id"):
-        for name in (element.attributes.get(attribute) or "").split():
-            parts = [part.lower() for part in _NAME_PART.findall(name)]
-            if parts and parts[0] not in STATE_NAMES:
-                found.update(parts)
-    return found
-
-
-def _is_furniture(element: Element) -> bool:
-    attributes = element.attributes
-    return element.tag in FURNITURE_TAGS or bool(
-        attributes
-        and (
-            attributes.get("role") in FURNITURE_ROLES
-            or "hidden" in attributes
-            or _HIDING_STYLE.search(attributes.get("style") or "")
-            or _names(element) & FURNITURE_NAMES
-        )
-    )
-
-
-def _furniture(elements: list[Element]) -> set[Element]:
-    """The elements in or below furniture.
-
-    Layouts wrap whole pages in forms and in names like "sidebar-left", so nothing counts as
-    furniture that encloses the main element or an article's headline.
-    """
-    in_article: set[Element] = set()
-    wrappers: set[Element] = set()
-    for element in elements:
-        if element.tag == "article" or element.parent in in_article:
-            in_article.add(element)
-        if element.tag in ("body", "main") or (element.tag == "h1" and element in in_article):
-            ancestor = element
-            while ancestor and ancestor not in wrappers:
-                wrappers.add(ancestor)
-                ancestor = ancestor.parent
-
-    furniture: set[Element] = set()
-    for element in elements:
-        excused = element in wrappers and element.tag not in ("nav", "aside", "footer")
-        if element.parent in furniture or (not excused and _is_furniture(element)):
-            furniture.add(element)
-    return furniture
-
-
-def _readable_lines(blocks: list[Block], furniture: set[Element]) -> list[_Line]:
+def _readable_lines(blocks: list[Block], dropped: set[Element]) -> list[_Line]:
     lines = []
     for block in blocks:
-        runs = [run for run in block.runs if run.element not in furniture]
+        runs = [run for run in block.runs if run.element not in dropped]
         if text := " ".join("".join(run.text for run in runs).split()):
-            link_chars = sum(len(run.text.strip()) for run in runs if run.is_link)
-            lines.append(_Line(block.element, text, min(link_chars, len(text))))
+            links = [(len(run.text.strip()), run.link) for run in runs if run.link is not None]
+            link_chars = sum(chars for chars, _ in links)
+            local_chars = sum(chars for chars, link in links if "//" not in link)
+            lines.append(_Line(block.element, text, link_chars, local_chars))
     return lines
 
 
-def _link_densities(elements: list[Element], lines: list[_Line]) -> dict[Element, float]:
+def _densities(elements: list[Element], lines: list[_Line], field: str) -> dict[Element, float]:
     """For each element that has text in or below it, the share of that text which is links."""
     chars: Counter[Element] = Counter()
     link_chars: Counter[Element] = Counter()
     for line in lines:
         chars[line.element] += len(line.text)
-        link_chars[line.element] += line.link_chars
+        link_chars[line.element] += min(getattr(line, field), len(line.text))
     for element in reversed(elements[1:]):
         if element in chars:
             chars[element.parent] += chars[element]
@@ -174,7 +130,10 @@ def _link_densities(elements: list[Element], lines: list[_Line]) -> dict[Element
     return {element: link_chars[element] / total for element, total in chars.items()}
 
 
-def _container_scores(lines: list[_Line], link_density: dict[Element, float]) -> dict:
+def _container_scores(
+    lines: list[_Line], link_density: dict[Element, float], furniture: Furniture
+) -> dict[Element, float]:
+    """The containers in page order. No points leave a doubtful element."""
     points: Counter[Element] = Counter()
     for line in lines:
         earned = 1 + line.text.count(",") + min(len(line.text) / 100, 3)
@@ -183,19 +142,63 @@ def _container_scores(lines: list[_Line], link_density: dict[Element, float]) ->
             container = container.parent
         for share in ANCESTOR_SHARES:
             points[container] += earned * share
-            if (container := container.parent) is None:
+            if container in furniture.doubtful or (container := container.parent) is None:
                 break
 
-    def bonus(element: Element) -> int:
-        is_article = element.tag in ("article", "main") or _names(element) & ARTICLE_NAMES
-        return ARTICLE_BONUS if is_article else 0
+    scores, (least, most) = {}, DOUBTFUL_SCORES
+    for element, earned in points.items():
+        bonus = ARTICLE_BONUS if is_declared_article(element) else 0
+        score = (earned + bonus) * (1 - link_density[element])
+        if element not in furniture.in_doubt:
+            scores[element] = score
+        elif score >= least:
+            scores[element] = (most if bonus else least) * score / (score + 1)
+    return scores
 
-    return {e: (earned + bonus(e)) * (1 - link_density[e]) for e, earned in points.items()}
 
+def _article_parts(
+    scores: dict[Element, float], link_density: dict[Element, float], furniture: Furniture
+) -> set[Element]:
+    """The best container or its article; failing an article, also the containers that score alike.
 
-def _whole_article(best: Element) -> Element:
-    """An article's longest section can outscore the article, of which it is still only a part."""
-    ancestor = best
+    An article's longest section can outscore the article, of which it is still only a part.
+    """
+    best = ancestor = max(scores, key=scores.get)
     while ancestor and ancestor.tag != "article":
         ancestor = ancestor.parent
-    return ancestor or best
+    if ancestor or best.tag == "main":
+        return {ancestor or best}
+
+    def kind(element: Element) -> tuple:
+        return element.tag, is_declared_article(element), element in furniture.in_doubt
+
+    above, enough = _ancestors({best}), max(ALIKE_SHARE * scores[best], LEAST_PART_SCORE)
+    return {best} | {
+        element
+        for element, score in scores.items()
+        if score >= enough
+        and element not in above
+        and link_density[element] < PROSE_LINK_DENSITY
+        and kind(element) == kind(best)
+    }
+
+
+def _ancestors(elements: set[Element]) -> set[Element]:
+    found: set[Element] = set()
+    for element in elements:
+        while (element := element.parent) and element not in found:
+            found.add(element)
+    return found
+
+
+def _spine(parts: set[Element]) -> set[Element]:
+    """The parts' ancestors up to the lowest one that they all share."""
+    spine = _ancestors(parts)
+    below: dict[Element | None, list[Element]] = {}
+    for element in spine | parts:
+        below.setdefault(element.parent, []).append(element)
+    (top,) = below[None]
+    while top not in parts and len(below[top]) == 1 and below[top][0] not in parts:
+        spine.remove(top)
+        (top,) = below[top]
+    return spine

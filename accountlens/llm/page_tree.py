@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+# The elements that stand for the whole page.
+PAGE_TAGS = ("", "html", "body")
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCK_TAGS = HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
@@ -31,6 +33,7 @@ IMPLIED_ENDS = {
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
 
+_PADDED_REFERENCE = re.compile(r"&#0+(?=[0-9])")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
 
@@ -44,11 +47,11 @@ class Element:
 
 
 class Run(NamedTuple):
-    """Text with no tag in it, and the element that holds it."""
+    """Text with no tag in it, the element that holds it, and where it links to, if anywhere."""
 
     text: str
     element: Element
-    is_link: bool
+    link: str | None
 
 
 class Block(NamedTuple):
@@ -62,7 +65,8 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """A page's elements, parents before children, and its blocks in order."""
     builder = _TreeBuilder()
     # The standard parser can fail on these two, which browsers read as a comment and as U+FFFD.
-    builder.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.replace("<![", "<!-[")))
+    html = _PADDED_REFERENCE.sub("&#", html.replace("<![", "<!-["))
+    builder.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
     builder.close()
     builder.end_block()
     return builder.elements, builder.blocks
@@ -117,7 +121,8 @@ class _TreeBuilder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self._invisible_depth:
-            self._runs.append(Run(data, self._open[-1], self._link is not None))
+            link = self._link and (self._link.attributes["href"] or "")
+            self._runs.append(Run(data, self._open[-1], link))
 
     def end_block(self) -> None:
         if self._runs and not self._invisible_depth:

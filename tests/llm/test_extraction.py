@@ -34,6 +34,25 @@ LAYOUTS = {
     f'<p hidden>Noise</p><div role="alert">Noise</div><ul>{LINKS}</ul><aside>{NOISE}</aside>',
     "wrapped": f'<body class="sidebar"><form><div class="has-ads"><main>{BODY}</main></div></form>',
     "scripts": f'<script>"</p><p>Noise"</script><style>p{{}}</style><!-- <p>Noise -->{BODY}',
+    "in_a_form": f'<form><div id="content">{BODY}</div><div class=ad>{NOISE}</div></form>Imprint',
+    "beside_a_sidebar": f'<div class="content-sidebar-wrap"><div class="entry-content">{BODY}</div>'
+    f'<div class="sidebar-primary">{NOISE * 3}</div></div><div>Imprint</div>',
+    "open_for_comments": f'<main><article class="post comments-open">{BODY.replace("h1", "h2")}'
+    f'</article><div class="fb-comments">{NOISE * 50}</div></main>',
+    "nested_parts": f"<div><h1>{LINES[0]}</h1>"
+    + "".join(f"<div><div><div><p>{line}</div></div></div>" for line in LINES[1:4])
+    + f"<p>{LINES[4]}<div><ul>{LINKS}</ul></div></div><div>Imprint</div>",
+    "telling_ids": f'<article><h2 id="social-impact">{LINES[0]}</h2><p>{LINES[1]}'
+    f'<section id="related-work"><p>{LINES[2]}<p>{LINES[3]}</section><h3 id=cookies>{LINES[4]}</h3>'
+    f'<div class="related-posts">{NOISE}</div><div class="post-share">Share</div></article>',
+    "headline_in_a_header": f"<header><h1>Site</h1></header><article><header><h2>{LINES[0]}</h2>"
+    + "</header><p>"
+    + "<p>".join(LINES[1:]),
+    "code_comment": f"<article>{BODY.removesuffix(f'<p>{LINES[4]}</p>')}"
+    f'<pre><code><span class="hljs-comment comment">{LINES[4]}</span></code></pre></article>',
+    "citations": f"<article><h1>{LINES[0]}</h1><p>{LINES[1]}<p>{LINES[2]}<ul>"
+    + "".join(f'<li><a href="https://doi.example/1">{line}</a>' for line in LINES[3:]),
+    "bare_with_a_notice": f'<body><div class="cookie-law-info">{NOISE}</div>{BODY}',
 }
 
 
@@ -53,6 +72,9 @@ def test_the_article_is_found_in_any_layout(layout):
         ),
         ("<p>one <span class=ad>noise</span>two<button><p>noise</button> three", "one two three"),
         pytest.param(f"&#{'9' * 5000};", "\ufffd", id="endless reference"),
+        pytest.param(f"&#{'0' * 5000}233;", "é", id="padded reference"),
+        ("<article>first</article><article>later</article>", "first"),
+        ("<form><p>Sign up, please.</form><div class=cookie-law-info>We use them.</div>", ""),
         ("<![odd]><p>text</p></div></p>", "text"),
         ("<nav><a href=x>only furniture</a></nav>", ""),
     ],
