@@ -1,74 +1,124 @@
 """Learn from labelled documents how strongly any text belongs to each domain."""
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accountlens.llm.corpus import text_or_empty, words
+from accountlens.llm.expressions import let
+from accountlens.operators.joins import lookup
 
 MAX_EXAMPLES = 10_000
 EXAMPLES_PER_TASK = 2_000
 FEATURES = 1 << 15
+# Added to each word's mean weight in a domain. It mutes words that under one text in fifty has.
+SMOOTHING = 1e-3
+
+# One in so many of each domain's examples is held out to calibrate the posteriors.
+HELD_OUT_ONE_IN = 4
+
+_SHARPNESSES = 2 ** np.arange(-6, 6, 0.125)
 
 
 class DomainClassifier(NamedTuple):
-    """The sorted domains and their model. There is none if there is nothing to tell apart."""
+    """The sorted domains and their model. There is none if there is nothing to tell apart.
+
+    A posterior's logarithm is the model's score times ``sharpness``, plus that of the prior.
+    """
 
     domains: list[str]
     model: PipelineModel | None
+    log_priors: Sequence[float] = ()
+    sharpness: float = 1.0
 
     def add_posteriors(self, rows: DataFrame) -> DataFrame:
         """Add to rows of ``words`` the array ``posterior``, with a probability per domain."""
         if self.model is None:
             return rows.withColumn("posterior", F.array_repeat(F.lit(1.0), len(self.domains)))
-        posterior = vector_to_array(F.col("probability")).alias("posterior")
-        return self.model.transform(rows).select(*rows.columns, posterior)
+        logs = F.zip_with(
+            vector_to_array(F.col("rawPrediction")),
+            F.lit(list(self.log_priors)),
+            lambda score, log_prior: self.sharpness * score + log_prior,
+        )
+        return self.model.transform(rows).select(*rows.columns, _softmax(logs).alias("posterior"))
 
 
 def fit_domain_classifier(
     docs: DataFrame, labelled: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> DomainClassifier:
-    """Fit a softmax regression on the hashed words of at most ``max_examples`` documents.
+    """Fit calibrated naive Bayes on the hashed words of at most ``max_examples`` documents.
 
-    ``labelled`` has (doc_id, domain), and the examples are drawn from it by a hash of the id.
-    Labels with a null, or without a document, are ignored; a document with two labels serves for
-    both.
+    ``labelled`` has (doc_id, domain). Every domain gives about as many examples as it can and
+    weighs the same, so a rare one is learnt as well as a common one; how rare it is goes into the
+    priors. Labels with a null, or without a document, are ignored. A document with two labels
+    serves for both, and an empty table gives a classifier without domains.
     """
-    chosen = (
-        labelled.select("doc_id", "domain")
-        .dropna()
-        .distinct()
-        .orderBy(F.xxhash64("doc_id"), "domain")
-        .limit(max_examples)
-    )
+    labels = labelled.select("doc_id", "domain").dropna().distinct()
+    sizes = labels.groupBy("domain").count()
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)).cast("double") * F.col("count")
+    chosen = lookup(labels, sizes, "domain").orderBy(draw, "domain", "doc_id").limit(max_examples)
     examples = (
         docs.select("doc_id", text_or_empty().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", "domain")
+        .groupBy("doc_id", "domain", "count")
         .agg(words(F.min("text")).alias("words"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("domain").orderBy(draw)))
         .repartition(math.ceil(max_examples / EXAMPLES_PER_TASK))
         .persist()
     )
     try:
-        domains = sorted(row.domain for row in examples.select("domain").distinct().collect())
-        if len(domains) < 2:
-            return DomainClassifier(domains, None)
-        label = F.array_position(F.lit(domains), F.col("domain")) - 1
-        stages = [
-            HashingTF(inputCol="words", outputCol="present", numFeatures=FEATURES, binary=True),
-            Normalizer(inputCol="present", outputCol="features"),
-            # Standardizing would let rare words decide, and make posteriors all or nothing.
-            LogisticRegression(
-                family="multinomial", maxIter=20, regParam=1e-4, standardization=False
-            ),
-        ]
-        model = Pipeline(stages=stages).fit(examples.withColumn("label", label))
-        return DomainClassifier(domains, model)
+        counts = dict(sorted(examples.select("domain", "count").distinct().collect()))
+        if len(counts) < 2:
+            return DomainClassifier(list(counts), None)
+        label = F.array_position(F.lit(list(counts)), F.col("domain")) - 1
+        return _calibrated(examples.withColumn("label", label), counts)
     finally:
         examples.unpersist()
+
+
+def _calibrated(examples: DataFrame, counts: dict[str, int]) -> DomainClassifier:
+    is_held_out = F.col("place") % HELD_OUT_ONE_IN == 0
+    weight = 1 / F.count("*").over(Window.partitionBy("domain"))
+    stages = [
+        HashingTF(inputCol="words", outputCol="present", numFeatures=FEATURES, binary=True),
+        Normalizer(inputCol="present", outputCol="features"),
+        NaiveBayes(weightCol="weight", smoothing=SMOOTHING),
+    ]
+    model = Pipeline(stages=stages).fit(examples.where(~is_held_out).withColumn("weight", weight))
+    held_out = model.transform(examples.where(is_held_out & (F.size("words") > 0)))
+    unseen = held_out.select("rawPrediction", "label", F.size("words")).collect()
+    log_priors = np.log(list(counts.values()))
+    sharpness = _best_sharpness(*map(np.array, zip(*unseen)), log_priors) if unseen else 1.0
+    return DomainClassifier(list(counts), model, log_priors.tolist(), sharpness)
+
+
+def _best_sharpness(
+    scores: np.ndarray, labels: np.ndarray, lengths: np.ndarray, log_priors: np.ndarray
+) -> float:
+    """The mildest factor that the held-out examples cannot tell from the best one.
+
+    Each domain weighs the same, and within it each word, as words are what gets mixed.
+    """
+    logs = _SHARPNESSES[:, None, None] * scores + log_priors
+    losses = np.logaddexp.reduce(logs, axis=2) - logs[:, np.arange(len(labels)), labels]
+    means = np.average(losses, axis=1, weights=lengths / np.bincount(labels, lengths)[labels])
+    return float(_SHARPNESSES[np.argmax(means <= means.min() + 1 / len(labels))])
+
+
+def _softmax(logs: Column) -> Column:
+    def odds(values: Column) -> Column:
+        return F.transform(values, lambda value: F.exp(value - F.array_max(values)))
+
+    def shares(values: Column) -> Column:
+        total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+        return F.transform(values, lambda value: value / total)
+
+    return let(let(logs, odds), shares)

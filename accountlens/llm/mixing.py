@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens.config import SEED
-from accountlens.functions.numbers import or_zero
+from accountlens.functions.columns import recode
+from accountlens.functions.numbers import or_zero, ratio
 from accountlens.llm.corpus import document_key, read_table, text_or_empty, words
 from accountlens.llm.domains import MAX_EXAMPLES, DomainClassifier, fit_domain_classifier
 from accountlens.operators.joins import lookup
@@ -47,15 +48,19 @@ def fit_mixture(
 ) -> DataFrame:
     """One row per row of (doc_id, text): doc_id, n_tokens, domain, membership, rate and copies.
 
-    ``membership`` maps domains to posteriors, and ``domain`` is the likeliest. ``copies`` is the
-    rate rounded up or down by a hash of the document, so that it equals the rate on average.
+    ``membership`` maps domains to posteriors, and ``domain`` is the likeliest; of several, the
+    first by name. ``copies`` is the rate rounded up or down by a hash of the document, so that it
+    equals the rate on average.
 
     The weights in ``targets`` share out ``budget`` tokens, by default as many as the corpus has,
     among the classifier's domains; one without a weight gets none. A rare domain is repeated as
     often as its target takes, unless ``max_rate`` is given. Targets that this bound or the
-    posteriors rule out are approached, with a warning. If no known domain has a weight, all
-    documents get the same rate. Tokens are words unless ``token_column`` names a count. A text
-    without tokens, null included, gets rate 0, and repeated rows each count and are treated alike.
+    posteriors rule out are approached, with a warning. A weight for a domain that the classifier
+    never saw is a ``ValueError``, and without any weight all documents get the same rate.
+
+    Tokens are the words of the whole text unless ``token_column`` names a count. A text without
+    tokens, null included, gets rate 0. Repeated rows each count and are treated alike, and an empty
+    table gives no rows.
     """
     rates = _rates(docs, classifier, targets, budget, max_rate, token_column, seed)
     domains = F.lit(classifier.domains).cast("array<string>")
@@ -89,6 +94,25 @@ def sample_mixture(
     return repeated.select("row.*")
 
 
+def mixture_shares(rates: DataFrame, targets: Mapping[str, float]) -> DataFrame:
+    """For each domain of :func:`fit_mixture`'s result, its share of the tokens: wanted and got."""
+    parts = rates.select("n_tokens", "rate", F.explode("membership").alias("domain", "part"))
+    tokens = parts.groupBy("domain").agg(F.expr("sum(n_tokens * rate * part) AS tokens"))
+    return tokens.withColumns(
+        {
+            "wanted_share": ratio(recode("domain", targets, 0), F.lit(sum(targets.values()))),
+            "reached_share": ratio("tokens", tokens.agg(F.sum("tokens")).scalar()),
+        }
+    )
+
+
+def learnt_targets(classifier: DomainClassifier, targets: Mapping[str, float]) -> dict[str, float]:
+    """The targets of the domains that have labelled examples. The others are warned about."""
+    if unknown := _unknown_domains(classifier, targets):
+        logger.warning("no labelled document is of %s; the other domains fill the budget", unknown)
+    return {domain: targets[domain] for domain in classifier.domains if domain in targets}
+
+
 def classifier_from_labels(
     docs: DataFrame,
     labels: DataFrame,
@@ -104,15 +128,25 @@ def classifier_from_labels(
 
 
 def mixture_rates(
-    spark: SparkSession, folder: Folder, targets: Mapping[str, float] = RAW_CORPUS_TARGETS
+    spark: SparkSession, folder: Folder, targets: Mapping[str, float] | None = None
 ) -> DataFrame:
-    """Every document's domains, and how often to use it for the corpus to meet the targets."""
+    """Every document's domains, and how often to use it for the corpus to meet the targets.
+
+    Given targets must all have labelled examples. Of the default ones, those that have are used.
+    """
+    strict, targets = targets is not None, targets or RAW_CORPUS_TARGETS
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
-    rates = fit_mixture(docs, classifier_from_labels(docs, labels, targets), targets)
+    classifier = classifier_from_labels(docs, labels, targets)
+    wanted = targets if strict else learnt_targets(classifier, targets)
+    rates = fit_mixture(docs, classifier, wanted)
     shares = {f"p_{domain}": or_zero(F.col("membership")[domain]) for domain in targets}
     return rates.withColumns(shares).drop("membership")
 
 
+def _unknown_domains(classifier: DomainClassifier, targets: Mapping[str, float]) -> list[str]:
+    return [name for name, weight in targets.items() if weight and name not in classifier.domains]
+
+
 def _rates(
     docs: DataFrame,
     classifier: DomainClassifier,
@@ -126,6 +160,8 @@ def _rates(
         raise ValueError("target weights cannot be negative")
     if budget is not None and budget < 0:
         raise ValueError("the budget cannot be negative")
+    if unknown := _unknown_domains(classifier, targets):
+        raise ValueError(f"no labelled document is of {unknown}, so their targets cannot be met")
     weights = np.array([targets.get(domain, 0) for domain in classifier.domains], float)
     tokens = F.col(token_column) if token_column else F.size(words(text_or_empty()))
     split = docs.select(

@@ -1,6 +1,7 @@
 """Fitted rates meet the targets, also where memberships are soft."""
 
 from collections import Counter
+from itertools import combinations
 from types import SimpleNamespace
 
 import numpy as np
@@ -116,7 +117,7 @@ def test_the_fit_ends_if_no_rates_can_meet_the_targets(make_docs, caplog):
 
 
 def test_targets_out_of_reach_are_approached_within_the_bounds(docs, classifier, caplog):
-    rows = mixing.fit_mixture(docs, classifier, {"code": 1, "unknown": 1}, max_rate=2).collect()
+    rows = mixing.fit_mixture(docs, classifier, {"code": 1, "unknown": 0}, max_rate=2).collect()
     rates = {row.doc_id: row.rate for row in rows}
     assert all(0 <= row.rate <= 2 for row in rows)
     for domain, rate in (("code", 2), ("law", 0)):
@@ -134,7 +135,7 @@ def test_the_sample_has_each_row_as_often_as_fitted(docs, classifier, fitted):
 def test_without_domains_only_the_budget_counts(spark, make_docs):
     docs = make_docs([(100, prose(1, 200_000)), (300, "short"), (None, "uncounted")])
     untrained = fit_domain_classifier(docs, frame(spark, [], "doc_id long, domain string"))
-    result = mixing.fit_mixture(docs, untrained, TARGETS, budget=200, token_column="doc_id")
+    result = mixing.fit_mixture(docs, untrained, {}, budget=200, token_column="doc_id")
     expected = [(100, None, 0.5), (300, None, 0.5), (None, None, 0.0)]
     assert tally(result, "doc_id", "domain", "rate") == Counter(expected)
 
@@ -147,6 +148,49 @@ def test_empty_table_and_negative_weights(make_docs, classifier):
         mixing.fit_mixture(make_docs([]), classifier, TARGETS, budget=-1)
 
 
+def test_a_target_without_labels_is_an_error_unless_it_is_given_up(docs, classifier, caplog):
+    with pytest.raises(ValueError, match="poetry"):
+        mixing.fit_mixture(docs, classifier, TARGETS | {"poetry": 1})
+    assert mixing.learnt_targets(classifier, TARGETS | {"poetry": 1}) == TARGETS
+    assert "poetry" in caplog.text
+
+
+def test_totals_out_of_reach_equal_an_exhaustive_least_squares_solution(make_docs):
+    posteriors = np.random.default_rng(3).dirichlet([2, 2, 2], size=7)
+    tokens, targets = np.arange(1, 8), {"code": 18, "law": 1, "news": 1}
+    own = F.lit(posteriors.tolist())[F.size("words") - 1]
+    classifier = SimpleNamespace(
+        domains=list(targets), add_posteriors=lambda rows: rows.withColumn("posterior", own)
+    )
+    docs = make_docs([(size, "w " * size) for size in tokens.tolist()]).coalesce(1)
+    shares = mixing.mixture_shares(mixing.fit_mixture(docs, classifier, targets), targets)
+
+    # The best nonnegative solution needs at most three documents, so every such set is tried.
+    scale = np.sqrt(tokens @ posteriors)
+    wanted, solutions = np.array([0.9, 0.05, 0.05]) * tokens.sum() / scale, []
+    for used in (used for size in (1, 2, 3) for used in combinations(range(7), size)):
+        columns = (posteriors[list(used)] / scale).T
+        if (amounts := np.linalg.lstsq(columns, wanted)[0]).min() >= 0:
+            solutions.append(columns @ amounts)
+    best = min(solutions, key=lambda totals: np.linalg.norm(totals - wanted)) * scale
+    expected = np.column_stack([best, [0.9, 0.05, 0.05], best / best.sum()])
+    assert np.allclose([row[1:] for row in sorted(shares.collect())], expected, rtol=0.01)
+
+
+@pytest.mark.parametrize("spanish_texts", [21, 200], ids=["0.2%", "2%"])
+def test_a_rare_language_of_the_sample_corpus_reaches_its_true_share(
+    spark, large_dir, spanish_texts
+):
+    docs, labels = (read_table(spark, large_dir, name) for name in ("documents", "labels"))
+    last_kept = docs.where("lang = 'es'").orderBy("doc_id").take(spanish_texts)[-1].doc_id
+    docs, targets = docs.where(f"lang != 'es' OR doc_id <= {last_kept}"), mixing.LANGUAGE_TARGETS
+    rates = mixing.fit_mixture(docs, mixing.classifier_from_labels(docs, labels, targets), targets)
+    joined = rates.join(docs, "doc_id").groupBy("lang")
+    tokens = dict(joined.agg(F.expr("sum(rate * n_tokens)")).collect())
+    shares = {lang: count / sum(tokens.values()) for lang, count in tokens.items()}
+    assert shares == pytest.approx(targets, abs=0.02)
+
+
 def test_sample_corpus_meets_its_targets_by_its_true_languages(spark, sample_dir):
     rates = mixing.mixture_rates(spark, sample_dir, mixing.LANGUAGE_TARGETS)
     joined = rates.join(read_table(spark, sample_dir, "documents"), "doc_id")

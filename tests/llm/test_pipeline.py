@@ -85,3 +85,15 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
     docs = write_corpus(spark, tmp_path, [])
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert (result.columns, result.collect()) == (docs.columns, [])
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_takes_null_empty_and_very_long_texts(spark, tiny_dir, name, stage):
+    long = prose("long", 60_000)
+    texts = {-1: None, -2: "", -3: " \n", -4: long}
+    rows = [(doc_id, text, None, None, None) for doc_id, text in texts.items()]
+    docs = frame(spark, rows, DOCUMENT)
+    result = stage(spark, docs, str(tiny_dir))
+    assert result.columns == docs.columns
+    expected = {-4: long} if name in ("quality_rules", "mixing") else texts
+    assert sorted(result.select("doc_id", "text").collect()) == sorted(expected.items())
