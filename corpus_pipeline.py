@@ -1,6 +1,8 @@
 """Turn a raw corpus into a training mixture: filter, deduplicate, decontaminate and mix.
 
 Each stage takes the documents that the one before it kept, and the folder of the corpus's tables.
+All stages work on whole texts of any length, pass extra columns on, and turn an empty table into an
+empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +10,12 @@ from pyspark.sql import functions as F
 
 from accountlens.llm.corpus import read_table
 from accountlens.llm.decontamination import drop_contaminated
-from accountlens.llm.mixing import LANGUAGE_TARGETS, classifier_from_labels, sample_mixture
+from accountlens.llm.mixing import (
+    LANGUAGE_TARGETS,
+    classifier_from_labels,
+    learnt_targets,
+    sample_mixture,
+)
 from accountlens.llm.near_duplicates import drop_near_duplicates
 from accountlens.llm.passages import drop_repeated_passages
 from accountlens.llm.quality import keep_good_documents
@@ -17,7 +24,10 @@ from accountlens.sources.store import TableStore, Target
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a quality rule, null and empty ones among them."""
+    """Drop the documents that fail a quality rule, null and empty ones among them.
+
+    Repeated rows are each judged alike.
+    """
     return keep_good_documents(docs)
 
 
@@ -27,22 +37,29 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long passages seen earlier, drop what is left with no text, and recount ``n_chars``."""
+    """Cut long passages seen earlier, drop what is left with no text, and recount ``n_chars``.
+
+    A text that was null or empty to begin with has no passage, and stays.
+    """
     return drop_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten words in a row with a benchmark item; null texts stay."""
+    """Drop the documents that share ten words in a row with a benchmark item; null texts stay.
+
+    Repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and leave out documents until the languages have their target shares of the tokens.
 
-    Texts without words go. If none of the documents is labelled, every other one stays once.
+    Texts without words go, and repeated rows are treated alike. A language without a labelled
+    document is warned about and gets no target; if none has one, every text with words stays once.
     """
     classifier = classifier_from_labels(docs, read_table(spark, sf_dir, "labels"), LANGUAGE_TARGETS)
-    return sample_mixture(docs, classifier, LANGUAGE_TARGETS)
+    return sample_mixture(docs, classifier, learnt_targets(classifier, LANGUAGE_TARGETS))
 
 
 STAGES = [
