@@ -35,6 +35,7 @@ from accountlens.llm.ngram_paths import (
 from accountlens.llm.ngram_trie import NgramTrie, map_arrays, quantise, write_arrays
 from accountlens.llm.parcels import PARCELS, Routes, received, releasing_shuffles, unpack
 from accountlens.llm.word_blocks import BLOCK_BYTES
+from accountlens.operators.unions import union_all
 from accountlens.sources.jvm import full_path
 from accountlens.sources.scratch import intermediates, materialize, scratch_folder
 from accountlens.sources.tables import Folder
@@ -45,6 +46,10 @@ PSEUDO_COUNT = 0.1
 SHARD_TOKENS = 1 << 20
 HELD_OUT_ONE_IN = 10
 
+# A corpus that more than fills the cluster is scored in up to this many parts, one after another,
+# so that only one part's questions and answers take up disk space at a time.
+WAVES = 2
+
 # A context is hot if it would fill this part of a shard. So that the list of them has a bounded
 # length, it must also have this share of all tokens. Neither limit affects any score.
 HOT_SHARD_SHARE = 1 / 4
@@ -66,13 +71,6 @@ class LanguageModel:
     lexicon: Lexicon
     hot: HotContexts
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: Folder) -> "LanguageModel":
-        """A model that was fitted earlier."""
-        folder = full_path(spark, os.fspath(folder))
-        sizes, *arrays = (array.astype(np.int64) for array in map_arrays(f"{folder}/model"))
-        return cls(folder, *sizes.tolist(), Lexicon(*arrays[:2]), HotContexts(*arrays[2:]))
-
     @property
     def train_tokens(self) -> int:
         """How many tokens it was fitted on, the end of each text included."""
@@ -108,7 +106,7 @@ def fit_language_model(
     with releasing_shuffles(spark), intermediates(spark) as keep:
         lexicon, word_counts = ngram_paths.frequent_words(docs, block_bytes, keep)
         blocks = keep(ngram_paths.token_blocks(docs, lexicon, block_bytes).drop("doc_ids"))
-        n_tokens = _total_tokens(blocks)
+        n_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
         hot_above = max(HOT_SHARD_SHARE * shard_tokens, HOT_CORPUS_SHARE * n_tokens)
         hot_words = np.count_nonzero(word_counts > hot_above)
         hot = ngram_paths.hot_contexts(blocks, order, n_tokens, hot_words, hot_above)
@@ -118,6 +116,13 @@ def fit_language_model(
     return replace(model, hot=hot)
 
 
+def load_language_model(spark: SparkSession, folder: Folder) -> LanguageModel:
+    """A model that was fitted earlier."""
+    folder = full_path(spark, os.fspath(folder))
+    sizes, *arrays = (array.astype(np.int64) for array in map_arrays(f"{folder}/model"))
+    return LanguageModel(folder, *sizes.tolist(), Lexicon(*arrays[:2]), HotContexts(*arrays[2:]))
+
+
 def score_texts(
     docs: DataFrame,
     model: LanguageModel,
@@ -133,16 +138,13 @@ def score_texts(
     spark = docs.sparkSession
     with releasing_shuffles(spark), intermediates(spark) as keep:
         blocks = keep(ngram_paths.token_blocks(docs, model.lexicon, block_bytes))
-        routes = Routes(_parts(_total_tokens(blocks), shard_tokens))
-        blocks = blocks.withColumn("address", F.pmod(F.xxhash64("block"), routes.destinations))
-        answers = keep(_looked_up(model, blocks, routes))
-
-        def score(own_blocks: pa.Table, parcels: pa.Table) -> pa.Table:
-            return _scored_blocks(model, own_blocks, received(parcels, 2 * model.order + 1))
-
-        id_type = docs.schema["doc_id"].dataType.simpleString()
-        met = routes.by_address(blocks).cogroup(routes.deliver(answers))
-        scores = materialize(met.applyInArrow(score, f"doc_id {id_type}, {_SCORES}"))
+        n_blocks, blocks = blocks.count(), ngram_paths.without_gaps(blocks)
+        waves = min(_parts(n_blocks, spark.sparkContext.defaultParallelism), WAVES)
+        routes = Routes(_parts(n_blocks, waves))
+        scores = union_all(
+            _scored_wave(model, blocks.where(F.col("block") % waves == wave), routes, waves)
+            for wave in range(waves)
+        )
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
@@ -167,10 +169,6 @@ def language_model_scores(spark: SparkSession, folder: Folder) -> DataFrame:
     )
 
 
-def _total_tokens(blocks: DataFrame) -> int:
-    return blocks.agg(F.sum("n_tokens")).first()[0] or 0
-
-
 def _parts(total: int, size: int) -> int:
     return max(math.ceil(total / size), 1)
 
@@ -232,6 +230,18 @@ def _write_shard(
     return cold_successors
 
 
+def _scored_wave(model: LanguageModel, blocks: DataFrame, routes: Routes, waves: int) -> DataFrame:
+    def score(block: pa.Table, parcels: pa.Table) -> pa.Table:
+        return _scored_block(model, block, received(parcels, 2 * model.order))
+
+    blocks = blocks.withColumn("block", F.floor(F.col("block") / waves))
+    id_type = blocks.schema["doc_ids"].dataType.elementType.simpleString()
+    with intermediates(blocks.sparkSession) as keep:
+        answers = routes.deliver(keep(_looked_up(model, blocks, routes)))
+        met = routes.by_address(blocks.withColumnRenamed("block", "address")).cogroup(answers)
+        return materialize(met.applyInArrow(score, f"doc_id {id_type}, {_SCORES}"))
+
+
 def _requests(model: LanguageModel, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
     """A block's distinct paths in order of their shards, those shards, and each token's path."""
     paths, numbers = distinct_paths(paths_from(tokens, model.order))
@@ -243,19 +253,18 @@ def _requests(model: LanguageModel, tokens: np.ndarray) -> tuple[np.ndarray, ...
 
 
 def _looked_up(model: LanguageModel, blocks: DataFrame, routes: Routes) -> DataFrame:
-    """Parcels for each block's address, with the values along each of its distinct paths."""
+    """Parcels for each block, with the values along each of its distinct paths."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for address, (block, tokens) in zip(batch["address"].to_numpy(), each_block([batch])):
-                paths, shards, _ = _requests(model, tokens)
-                tickets = np.broadcast_arrays(address, block, np.arange(len(shards)))
-                readers = _readers(shards, block, model.shards, routes.destinations)
-                yield from routes.parcels(block, readers, *tickets, shards, *paths).to_batches()
+        for block, tokens in each_block(batches):
+            paths, shards, _ = _requests(model, tokens)
+            tickets = np.broadcast_arrays(block, np.arange(len(shards)))
+            readers = _readers(shards, block, model.shards, routes.destinations)
+            yield from routes.parcels(block, readers, *tickets, shards, *paths).to_batches()
 
     def answer(key: tuple[pa.Scalar], parcels: pa.Table) -> pa.Table:
-        records = received(parcels, model.order + 4)
-        tickets, shards, paths = records[:3], records[3], records[4:]
+        records = received(parcels, model.order + 3)
+        tickets, shards, paths = records[:2], records[2], records[3:]
         values = np.empty((2 * model.order - 1, len(shards)), np.int64)
         for shard in np.unique(shards):
             trie = NgramTrie(map_arrays(model.shard_file(shard)), model.order)
@@ -263,7 +272,7 @@ def _looked_up(model: LanguageModel, blocks: DataFrame, routes: Routes) -> DataF
             values[:, own] = trie.values_along(paths.take(own, axis=1))
         return routes.parcels(key[0].as_py(), *tickets, *values)
 
-    asked = blocks.select("address", "block", "tokens").mapInArrow(ask, PARCELS)
+    asked = blocks.select("block", "tokens").mapInArrow(ask, PARCELS)
     return routes.deliver(asked).applyInArrow(answer, PARCELS)
 
 
@@ -279,19 +288,13 @@ def _readers(shards: np.ndarray, block: int, n_shards: int, n_readers: int) -> n
     return np.where(is_crowded, draws, (distinct * n_readers + draws) // n_shards).repeat(sizes)
 
 
-def _scored_blocks(model: LanguageModel, blocks: pa.Table, answers: np.ndarray) -> pa.Table:
-    scored = []
-    for block, doc_ids, packed in zip(blocks["block"], blocks["doc_ids"], blocks["tokens"]):
-        tokens = unpack(packed.as_py())[0]
-        paths, _, slots = _requests(model, tokens)
-        own = np.flatnonzero(answers[0] == block.as_py())
-        by_slot = np.empty_like(own)
-        by_slot[answers[1, own]] = own
-        values = answers[2:].take(by_slot, axis=1)
-        _fill_in_hot_nodes(model.hot, paths, values)
-        scores = _text_scores(model, tokens, values.take(slots, axis=1))
-        scored.append(pa.table({"doc_id": doc_ids.values, **scores}))
-    return pa.concat_tables(scored)
+def _scored_block(model: LanguageModel, block: pa.Table, answers: np.ndarray) -> pa.Table:
+    tokens = unpack(block["tokens"][0].as_py())[0]
+    paths, _, slots = _requests(model, tokens)
+    values = answers[1:].take(answers[0].argsort(kind="stable"), axis=1)
+    _fill_in_hot_nodes(model.hot, paths, values)
+    scores = _text_scores(model, tokens, values.take(slots, axis=1))
+    return pa.table({"doc_id": block["doc_ids"][0].values, **scores})
 
 
 def _fill_in_hot_nodes(hot: HotContexts, paths: np.ndarray, values: np.ndarray) -> None:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -29,6 +29,8 @@ ROOT = 0
 _WHITE_SPACE = b" \t\n\x0b\x0c\r"
 # Only words with at least this share of the tokens compete for a short id.
 _LEAST_SHARE = 1 / (16 * SHORT_IDS)
+# monotonically_increasing_id keeps a row's place within its task in this many low bits.
+_PLACE_BITS = 33
 
 
 class Lexicon(NamedTuple):
@@ -113,6 +115,15 @@ def token_blocks(docs: DataFrame, lexicon: Lexicon, block_bytes: int) -> DataFra
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
+def without_gaps(blocks: DataFrame) -> DataFrame:
+    """Stored blocks, numbered 0, 1, 2 and so on. This broadcasts a row per task that made them."""
+    task, place = F.shiftright("block", _PLACE_BITS), F.col("block") % (1 << _PLACE_BITS)
+    earlier = F.sum("count").over(Window.orderBy("task")) - F.col("count")
+    offsets = blocks.groupBy(task.alias("task")).count().select("task", earlier.alias("offset"))
+    shifted = blocks.withColumn("task", task).join(F.broadcast(offsets), "task")
+    return shifted.withColumn("block", F.col("offset") + place).select(*blocks.columns)
+
+
 def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     """In a task: the number and the tokens of each row of :func:`token_blocks`."""
     for batch in batches:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from accountlens.operators.partitioning import MAX_TASKS
 
-PARCELS = "sender long, address long, records binary"
+PARCELS = "sender long, address int, records binary"
 FAN_OUT = 1024
 
 _IS_STEP = 16
@@ -78,8 +78,10 @@ class Routes:
         return self.by_address(parcels)
 
     def by_address(self, rows: DataFrame) -> GroupedData:
-        """Group rows by ``address``. They stand for much work, so Spark must not merge tasks."""
-        return rows.repartition(min(self.destinations, MAX_TASKS), "address").groupBy("address")
+        """Group rows by ``address``. Each stands for much work, and gets a task of its own."""
+        addressed = rows.withColumn("address", F.col("address").cast("int"))
+        tasks = min(self.destinations, MAX_TASKS)
+        return addressed.repartitionById(tasks, "address").groupBy("address")
 
     def _spans(self) -> list[int]:
         """How many destinations share an address on each leg of the way."""
@@ -125,7 +127,7 @@ def _split(sender: int, columns: Sequence[np.ndarray] | np.ndarray, span: int) -
     return pa.table(
         {
             "sender": np.full(len(starts), sender),
-            "address": addresses[order[starts]],
+            "address": addresses[order[starts]].astype(np.int32),
             "records": pa.array(map(pack, parts), pa.binary()),
         }
     )

@@ -98,7 +98,7 @@ def test_scores_equal_brute_force_across_shards_and_odd_rows(spark, make_docs, t
 
     plain = PlainModel([text for _, text in training], order)
     assert (model.train_tokens, model.vocabulary) == (plain.totals[()], plain.successors[()])
-    loaded = lm.LanguageModel.load(spark, tmp_path / "a b")
+    loaded = lm.load_language_model(spark, tmp_path / "a b")
     scores = lm.score_texts(make_docs(training + unseen), loaded, **SMALL_TASKS)
     assert_scores(scores, plain, training + unseen)
 
