@@ -23,6 +23,7 @@ from accountlens.llm.corpus import text_or_empty
 from accountlens.llm.pair_tiles import PairCounts, count_pairs
 from accountlens.llm.parcels import PARCELS, Routes, pack, received, unpack
 from accountlens.llm.word_blocks import Texts, as_list, split_words, text_blocks
+from accountlens.operators.bloom import might_match
 from accountlens.operators.joins import lookup
 from accountlens.operators.partitioning import MAX_TASKS
 from accountlens.operators.ranking import number_rows
@@ -66,7 +67,9 @@ def ranked_words(
         frequent = keep_briefly(counts.where(F.col("count") >= min_count))
         ranked = number_rows(frequent, F.desc("count"), "lang", "word", name="id")
         words = keep(lookup(ranked, keep_briefly(totals), "lang"))
-        ids = lookup(seen, words.select("lang", "word", "id"), ["lang", "word"], "inner")
+        key = ["lang", "word"]
+        ids = lookup(might_match(seen, words, key), words.select(*key, "id"), key, "inner")
+        ids = keep_briefly(ids.select("block", "slot", "id"))
         return words, keep(_renumbered(blocks.select("block", "units"), ids, lambda slots: slots))
 
 
@@ -89,19 +92,20 @@ def ranked_pairs(
 
 
 def _word_block(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """A block's distinct words by language, and as ``units`` their slots counted from 1."""
+    """A block's distinct words, commonest first, and as ``units`` their slots counted from 1."""
     texts, langs = Texts.of(batch["text"]), batch["lang"].dictionary_encode()
     words = split_words(texts, _PIECE_ENDS + _SPACES)
     lengths = np.diff(words.starts.searchsorted(texts.offsets))
     seen = count_pairs(langs.indices.to_numpy().astype(np.int64).repeat(lengths), words.codes)
+    order = np.argsort(-seen.counts, kind="stable")
     piece_ends = np.append(np.flatnonzero(texts.mask(_PIECE_ENDS)), texts.offsets)
     breaks = np.unique(words.starts.searchsorted(piece_ends))
     return pa.record_batch(
         {
-            "units": [pack([np.insert(seen.slots + 1, breaks, 0)])],
-            "langs": as_list(langs.dictionary.take(seen.left).cast(pa.string())),
-            "words": as_list(words.vocabulary.take(seen.right).cast(pa.binary())),
-            "counts": as_list(seen.counts),
+            "units": [pack([np.insert(order.argsort()[seen.slots] + 1, breaks, 0)])],
+            "langs": as_list(langs.dictionary.take(seen.left[order]).cast(pa.string())),
+            "words": as_list(words.vocabulary.take(seen.right[order]).cast(pa.binary())),
+            "counts": as_list(seen.counts[order]),
         }
     )
 
