@@ -10,23 +10,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens.operators.unions import union_all
-from accountlens.sources.jvm import full_path
+from accountlens.sources.jvm import full_path, path_exists
 from accountlens.sources.literals import literal_rows
 from accountlens.sources.scratch import materialize
 from accountlens.sources.tables import Folder, file_stream
 
+MANIFEST = "_manifest"
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_text_files(spark: SparkSession, folder: Folder) -> DataFrame:
+def read_text_files(
+    spark: SparkSession, folder: Folder, manifest: DataFrame | None = None
+) -> DataFrame:
     """All UTF-8 files below a folder, with the columns of ``call_files`` and ``size_bytes``.
 
     Paths are relative to the folder. A query that does not use ``content`` opens no file. Spark's
-    readers skip empty files, so those are added from the listing: a check must see an empty upload.
+    readers skip empty files, but a check must see an empty upload. Those are taken from the
+    uploader's ``manifest`` of file_path, modified_at and size_bytes, which may also lie in the
+    folder as the Parquet table ``_manifest``. Only without one is each folder listed by a task.
     """
     folder = full_path(spark, os.fspath(folder))
     filled = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    return _as_call_files(filled.unionByName(_empty_files(spark, folder)), folder)
+    if manifest is None and path_exists(spark, f"{folder}/{MANIFEST}"):
+        manifest = spark.read.parquet(f"{folder}/{MANIFEST}")
+    if manifest is None:
+        return _as_call_files(filled.unionByName(_empty_files(spark, folder)), folder)
+    files = _as_call_files(filled, folder)
+    empty = manifest.where(F.col("size_bytes") == 0).withColumn("content", F.lit(""))
+    return files.union(empty.select(*(F.col(name).cast(kind) for name, kind in files.dtypes)))
 
 
 def arriving_text_files(

@@ -62,6 +62,17 @@ def test_a_real_folder_is_read_whole_with_its_empty_files(spark, tmp_path):
     assert (newest.total_files, newest.total_bytes) == (2, len("".join(texts.values()).encode()))
 
 
+def test_a_manifest_spares_the_listing_of_a_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("accountlens.sources.text_files._empty_files")
+    (tmp_path / "Oak.txt").write_text("Ann: Hello")
+    listed = [("Oak.txt", datetime(2026, 1, 1), 10), ("Elm.txt", datetime(2026, 1, 2), 0)]
+    manifest = frame(spark, listed, "file_path string, modified_at timestamp_ntz, size_bytes int")
+    manifest.write.parquet(str(tmp_path / "_manifest"))
+    texts = transcript_source_build(spark, tmp_path, from_text_files=True)
+    expected = {"Oak.txt": "Ann: Hello", "Elm.txt": ""}
+    assert column(texts, "transcript_text", by="file_path") == expected
+
+
 def test_caption_lines_take_the_nearest_timing_above(spark, make_source):
     lines = [
         "WEBVTT",
