@@ -27,11 +27,16 @@ from accountlens.operators.bloom import might_match
 from accountlens.operators.joins import lookup
 from accountlens.operators.partitioning import MAX_TASKS
 from accountlens.operators.ranking import number_rows
+from accountlens.operators.unions import union_all
 from accountlens.sources.scratch import Keep, intermediates
 
 UNKNOWN_LANGUAGE = "und"
 BLOCKS_PER_TASK = 4
 
+# Blocks that more than fill the cluster get their new ids in up to this many parts, one after
+# another, so that only one part's shuffle takes up disk space at a time.
+WAVES = 2
+
 # No phrase reaches across the first kind of separator.
 _PIECE_ENDS, _SPACES = b".,;:!?\n\x0b\x0c\r", b" \t"
 
@@ -70,7 +75,7 @@ def ranked_words(
         key = ["lang", "word"]
         ids = lookup(might_match(seen, words, key), words.select(*key, "id"), key, "inner")
         ids = keep_briefly(ids.select("block", "slot", "id"))
-        return words, keep(_renumbered(blocks.select("block", "units"), ids, lambda slots: slots))
+        return words, _renumbered(blocks.select("block", "units"), ids, lambda slots: slots, keep)
 
 
 def ranked_pairs(
@@ -88,7 +93,7 @@ def ranked_pairs(
         if is_last:
             return pairs, None
         ids = lookup(sightings, pairs.drop("count"), ["prefix", "suffix"], "inner")
-        return pairs, keep(_renumbered(blocks, ids, _pair_slots))
+        return pairs, _renumbered(blocks, ids, _pair_slots, keep)
 
 
 def _word_block(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -162,7 +167,7 @@ def _owners(left: np.ndarray, right: np.ndarray, n_owners: int) -> np.ndarray:
 
 
 def _renumbered(
-    blocks: DataFrame, ids: DataFrame, slots_of: Callable[[np.ndarray], np.ndarray]
+    blocks: DataFrame, ids: DataFrame, slots_of: Callable[[np.ndarray], np.ndarray], keep: Keep
 ) -> DataFrame:
     """The blocks with the ``id`` of each ``slot`` as their units, less those that start no pair."""
 
@@ -172,12 +177,19 @@ def _renumbered(
         table[own_ids["slot"].to_numpy() + 1] = own_ids["id"].to_numpy()
         return pa.table({"block": block["block"], "units": [pack([_paired_only(table[slots])])]})
 
-    tasks = min(math.ceil((blocks.count() + 1) / BLOCKS_PER_TASK), MAX_TASKS)
-    left, right = (
-        side.repartition(tasks, "block").groupBy("block")
-        for side in (blocks, ids.selectExpr("block AS block", "slot", "id"))
-    )
-    return left.cogroup(right).applyInArrow(renumber, "block long, units binary")
+    n_blocks = max(blocks.count(), 1)
+    waves = min(math.ceil(n_blocks / blocks.sparkSession.sparkContext.defaultParallelism), WAVES)
+    tasks = min(math.ceil(n_blocks / waves / BLOCKS_PER_TASK), MAX_TASKS)
+
+    def renumber_wave(wave: int) -> DataFrame:
+        is_due = F.pmod(F.xxhash64("block"), waves) == wave
+        left, right = (
+            side.where(is_due).repartition(tasks, "block").groupBy("block")
+            for side in (blocks, ids.selectExpr("block AS block", "slot", "id"))
+        )
+        return keep(left.cogroup(right).applyInArrow(renumber, "block long, units binary"))
+
+    return union_all(map(renumber_wave, range(waves)))
 
 
 def _paired_only(units: np.ndarray) -> np.ndarray:
