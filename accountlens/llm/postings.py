@@ -19,7 +19,8 @@ BLOCK_POSITIONS = 64
 # Stands after a text's last word, so that its postings give the texts' lengths.
 _END_OF_TEXT = ""
 
-_PLACE = ["doc", "term", "block"]
+_BLOCK = ["doc", "block"]
+_PAIR = ["term", "second", "distance"]
 
 
 def index_words() -> Column:
@@ -57,32 +58,19 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
     The result has one row per doc, phrase_id and start, with the ``end`` (exclusive) and the number
     of ``gaps`` of the tightest match that starts there. Exact matches have no gaps.
 
-    The list of a phrase's rarest term proposes places, and that of its second rarest rules out
-    nearly all of them. Only around the rest are the long lists of common words consulted.
+    The lists of the two rarest terms are intersected once for all phrases, and rule out nearly all
+    places. The other lists are fetched only around the rest, and intersected there rarest first.
+    No shuffled row is copied per phrase: their number depends on the longest phrase alone.
     """
     postings = postings.withColumn("doc", document_key("revision")).drop("doc_id")
+    postings = postings.withColumn("block", _block(F.col("position")))
     with intermediates(postings.sparkSession) as keep:
-        plans = keep(_rarest_first(keep(phrases.select("phrase_id", "words")), postings))
-        rarest = F.col("terms")[0]
-        leads = plans.select(
-            "phrase_id",
-            rarest.term.alias("term"),
-            rarest.offset.alias("anchor"),
-            F.coalesce(F.get("terms", 1), rarest).alias("wanted"),
-        )
-        proposed = lookup(might_match(postings, leads, ["term"]), leads, "term", "inner")
-        proposed = proposed.withColumn("origin", F.col("position") - F.col("anchor"))
-
-        blocked = postings.withColumn("block", _block(F.col("position")))
-        second_lists = might_match(blocked, leads.select("wanted.term"), ["term"])
-        paired = _probes(proposed, slop).join(second_lists, _PLACE).where(_in_reach())
-        paired = keep(paired.select("doc", "phrase_id", "anchor", "origin").distinct())
-
-        all_terms = lookup(paired, plans, "phrase_id", "inner")
-        probes = keep(_probes(all_terms.withColumn("wanted", F.explode("terms")), slop, "length"))
-        nearby = might_match(blocked, probes.select("doc.revision", "block"), ["revision", "block"])
-        found = probes.join(nearby, _PLACE).where(_in_reach())
-        return materialize(_ordered_matches(found, slop))
+        plans = _rarest_first(keep(phrases.select("phrase_id", "words")), postings)
+        plans = keep(_with_rarest_pair(plans, slop))
+        reach = (plans.agg(F.max("length")).first()[0] or 1) - 1 + slop
+        anchors = keep(_anchors(postings, plans, reach))
+        proposed = lookup(_with_surroundings(anchors, postings, reach), plans, _PAIR, "inner")
+        return materialize(_ordered_matches(proposed.where(_has_every_term(slop)), slop))
 
 
 def _rarest_first(phrases: DataFrame, postings: DataFrame) -> DataFrame:
@@ -99,51 +87,102 @@ def _rarest_first(phrases: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
-def _probes(places: DataFrame, slop: int, *carried: str) -> DataFrame:
-    """Where the ``wanted`` term must stand if the phrase, without gaps, would start at ``origin``.
+def _with_rarest_pair(plans: DataFrame, slop: int) -> DataFrame:
+    """A row per ``distance`` that the ``second`` rarest term may have from the rarest ``term``."""
+    rarest = F.col("terms")[0]
+    second = F.coalesce(F.get("terms", 1), rarest)
+    by_offset = F.transform("terms", lambda entry: F.struct(entry.offset, entry.term.alias("term")))
+    return plans.select(
+        "*",
+        F.sort_array(by_offset).term.alias("in_order"),
+        rarest.offset.alias("anchor"),
+        rarest.term.alias("term"),
+        second.term.alias("second"),
+        F.explode(F.array_distinct(F.array(*_distances(second, slop)))).alias("distance"),
+    )
+
+
+def _distances(entry: Column, slop: int) -> list[Column]:
+    """Where one of the ``terms`` may stand, seen from the rarest. Gaps push it further away."""
+    distance = entry.offset - F.col("terms")[0].offset
+    return [distance + F.signum(distance).cast("int") * gaps for gaps in range(slop + 1)]
 
-    Gaps push the terms after the anchor term to the right, and those before it to the left.
-    """
-    offset = F.col("wanted.offset")
-    expected = F.col("origin") + offset
-    return places.select(
-        "doc",
-        "phrase_id",
-        "anchor",
-        "origin",
-        *carried,
-        "wanted.term",
-        "wanted.offset",
-        (expected - F.when(offset < F.col("anchor"), slop).otherwise(0)).alias("low"),
-        (expected + F.when(offset > F.col("anchor"), slop).otherwise(0)).alias("high"),
-    ).withColumn("block", F.explode(F.sequence(_block(F.col("low")), _block(F.col("high")))))
+
+def _anchors(postings: DataFrame, plans: DataFrame, reach: int) -> DataFrame:
+    """The postings of rarest terms that have a second term at a distance which a phrase allows."""
+    leads = might_match(postings, plans, ["term"]).withColumn("block", _blocks_within(reach))
+    seconds = postings.select(*_BLOCK, F.col("term").alias("second"), F.col("position").alias("at"))
+    pairs = (
+        leads.join(might_match(seconds, plans, ["second"]), _BLOCK)
+        .withColumn("distance", F.col("at") - F.col("position"))
+        .where(F.abs("distance") <= reach)
+    )
+    return might_match(pairs, plans, _PAIR).select("doc", "position", *_PAIR)
+
+
+def _with_surroundings(anchors: DataFrame, postings: DataFrame, reach: int) -> DataFrame:
+    """Add the terms ``around`` each anchor, in order, and its own index among them: ``centre``."""
+    position = F.col("position")
+    needed = anchors.select("doc.revision", _blocks_within(reach).alias("block"))
+    blocks = (
+        might_match(postings, needed, ["revision", "block"])
+        .withColumn("block", _blocks_within(reach))
+        .transform(might_match, anchors.withColumn("block", _block(position)), _BLOCK)
+        .groupBy(_BLOCK)
+        .agg(F.sort_array(F.collect_set(F.struct("position", "term"))).alias("nearby"))
+    )
+    centre = F.least(position, F.lit(reach))
+    first = F.array_position("nearby.position", position - centre).cast("int")
+    around = F.slice("nearby.term", first, centre + reach + 1)
+    placed = anchors.withColumn("block", _block(position)).join(blocks, _BLOCK)
+    return placed.select("doc", "position", *_PAIR, around.alias("around"), centre.alias("centre"))
 
 
 def _block(position: Column) -> Column:
     return F.floor(position / BLOCK_POSITIONS).cast("int")
 
 
-def _in_reach() -> Column:
-    return F.col("position").between(F.col("low"), F.col("high"))
+def _blocks_within(reach: int) -> Column:
+    """A row for each block that has a place at most so far from ``position``."""
+    position = F.col("position")
+    return F.explode(F.sequence(_block(position - reach), _block(position + reach)))
+
+
+def _has_every_term(slop: int) -> Column:
+    """Whether all lists meet at the anchor. The test ends at the rarest term that is missing."""
 
+    def is_in_place(entry: Column) -> Column:
+        found = [F.get("around", F.col("centre") + step) for step in _distances(entry, slop)]
+        return entry.term.isin(found).eqNullSafe(True)
 
-def _ordered_matches(found: DataFrame, slop: int) -> DataFrame:
+    return F.forall("terms", is_in_place)
+
+
+def _ordered_matches(proposed: DataFrame, slop: int) -> DataFrame:
     """From each sighting of a phrase's first word, take every next word as early as possible."""
+    length, head = F.col("length"), F.col("head")
 
-    def advance(last: Column, sighting: Column) -> Column:
-        follows = (sighting.offset == last.offset + 1) & (sighting.position > last.position)
-        return F.when(follows, sighting).otherwise(last)
+    def progress(matched: Column, gaps: Column) -> Column:
+        return F.struct(matched.alias("matched"), gaps.alias("gaps"))
+
+    def advance(so_far: Column, term: Column) -> Column:
+        is_next = term == F.get("in_order", so_far.matched)
+        return (
+            F.when(so_far.matched == length, so_far)
+            .when(is_next, progress(so_far.matched + 1, so_far.gaps))
+            .otherwise(progress(so_far.matched, so_far.gaps + 1))
+        )
 
-    sightings = F.sort_array(F.collect_set(F.struct("offset", "position")))
+    latest = F.col("centre") - F.col("anchor")
+    following = F.slice("around", head + 1, (length + slop).cast("int"))
+    walk = F.aggregate(following, progress(F.lit(0), F.lit(0)), advance)
+    start = F.col("position") - F.col("centre") + head
     return (
-        found.groupBy("doc", "phrase_id", "length", "origin")
-        .agg(sightings.alias("sightings"))
-        .withColumn("head", F.explode(F.filter("sightings", lambda seen: seen.offset == 0)))
-        .withColumn("tail", F.aggregate("sightings", "head", advance))
-        .where(F.col("tail.offset") == F.col("length") - 1)
-        .groupBy("doc", "phrase_id", "length", F.col("head.position").alias("start"))
-        .agg((F.min("tail.position") + 1).alias("end"))
-        .withColumn("gaps", F.col("end") - F.col("start") - F.col("length"))
-        .where(F.col("gaps") <= slop)
-        .drop("length")
+        proposed.withColumn("head", F.explode(F.sequence(latest - slop, latest)))
+        .where(F.get("around", head) == F.col("in_order")[0])
+        .select("doc", "phrase_id", "length", start.alias("start"), F.inline(F.array(walk)))
+        .where(F.col("matched") == length)
+        .withColumn("end", F.col("start") + length + F.col("gaps"))
+        .select("doc", "phrase_id", "start", "end", F.col("gaps").cast("long"))
+        .distinct()
     )

@@ -72,6 +72,20 @@ def test_phrase_and_proximity_matches(spark, make_docs, slop):
     assert tally(found, "doc.doc_id", "phrase_id", "start", "end", "gaps") == Counter(expected)
 
 
+def test_phrases_longer_than_a_block_among_digits(spark, make_docs):
+    digits = random.Random(0).choices("0123456789", k=2000)
+    phrases = [digits[:150], digits[-70:], digits[500:560] + digits[562:640], digits[63:65]]
+    postings = build_postings(make_docs([(1, " ".join(digits))]))
+    asked = spark.createDataFrame(list(enumerate(phrases)), "phrase_id int, words array<string>")
+    expected = [
+        (phrase_id, *match)
+        for phrase_id, phrase in enumerate(phrases)
+        for match in matches_by_brute_force(digits, phrase, 2)
+    ]
+    found = find_phrases(postings, asked, 2)
+    assert tally(found, "phrase_id", "start", "end", "gaps") == Counter(expected)
+
+
 def test_planted_and_odd_rows(make_docs, benchmark):
     quote = ITEM.split()
     docs = [
