@@ -25,6 +25,26 @@ def count_vectors(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.bincount(cells, minlength=len(sizes) * groups).reshape(-1, groups).astype(np.int32)
 
 
+def packed_vector(hashes: np.ndarray) -> bytes:
+    """One set's point as bytes, seldom more than one per element. Its groups are a power of two."""
+    groups = _packed_groups(len(hashes))
+    counts = np.bincount(hashes.view(np.int64) % groups, minlength=groups)
+    return counts.astype(np.min_scalar_type(counts.max())).tobytes()
+
+
+def unpacked_vectors(packed: list[bytes], sizes: np.ndarray) -> np.ndarray:
+    """The points of packed sets of these sizes, folded to the groups of the smallest."""
+    points = np.empty((len(sizes), _packed_groups(sizes.min())), np.int32)
+    for point, vector, size in zip(points, packed, sizes):
+        counts = np.frombuffer(vector, f"u{len(vector) // _packed_groups(size)}")
+        point[:] = counts.reshape(-1, len(point)).sum(axis=0)
+    return points
+
+
+def _packed_groups(size: int) -> int:
+    return min(max(1 << int(size).bit_length() >> 1, MIN_GROUPS), MAX_GROUPS)
+
+
 def reaches(overlap: np.ndarray, both_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     """Whether sets with this overlap and sum of sizes reach the Jaccard ``threshold``."""
     return overlap * threshold.denominator >= (both_sizes - overlap) * threshold.numerator

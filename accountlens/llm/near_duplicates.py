@@ -8,6 +8,8 @@
 3. For groups, a link between texts that are connected already is of no use. So tiles are first
    joined only with themselves, and then with other tiles only for the texts still outside their
    cell's largest component. A large group of near copies costs about as much as its texts.
+4. Tiles meet other tiles as count vectors alone. Shingles, which are eight to sixteen times as
+   large, follow only for the texts that a tree cannot rule out there.
 """
 
 from fractions import Fraction
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from accountlens.llm.batches import flat_values, list_lengths
 from accountlens.llm.components import connected_components
 from accountlens.llm.corpus import SPACED_WORD, document_key, read_table
-from accountlens.llm.count_tree import CountTree, count_vectors, reaches
+from accountlens.llm.count_tree import CountTree, count_vectors, reaches, unpacked_vectors
 from accountlens.llm.findings import with_findings
 from accountlens.llm.shingles import profile_texts
 from accountlens.llm.tiling import across_tiles, cell_members, crowded_cells, within_tiles
@@ -142,7 +144,7 @@ class _TiledJoin:
     def all_links(self) -> DataFrame:
         """The text ids (one, other) and similarity of every similar pair."""
         members = self._members.withColumns({"label": F.col("text_id"), "settled": F.lit(False)})
-        return self._links(across_tiles(members, self._keep), spanning=False).distinct()
+        return self._links(self._screened_across_tiles(members), spanning=False).distinct()
 
     def component_labels(self) -> DataFrame:
         """Every text with a ``label`` that is the same throughout its component."""
@@ -167,7 +169,20 @@ class _TiledJoin:
 
         members = lookup(members, divided, "cell", "inner")
         members = members.withColumn("settled", F.col("label") == F.col("largest"))
-        return self._merged(texts, across_tiles(members, keep))
+        return self._merged(texts, self._screened_across_tiles(members))
+
+    def _screened_across_tiles(self, members: DataFrame) -> DataFrame:
+        """The tasks in which tiles meet, with only the texts that may have a partner there."""
+        threshold = self._threshold
+        tasks = across_tiles(members, self._keep)
+        columns = tasks.columns
+
+        def screen(task: pa.Table) -> pa.Table:
+            return task.filter(_may_link(task, threshold)).select(columns)
+
+        points = self.texts.where(F.size("prefix") > 0).select("text_id", "n_shingles", "vector")
+        meetings = lookup(tasks, points, "text_id", "inner").groupBy("task")
+        return self._keep(meetings.applyInArrow(screen, tasks.schema))
 
     def _links(self, tasks: DataFrame, spanning: bool) -> DataFrame:
         threshold = self._threshold
@@ -189,6 +204,16 @@ class _TiledJoin:
         return self._keep(joined.withColumn("label", F.coalesce("root", "label")).drop("root"))
 
 
+def _may_link(task: pa.Table, threshold: Fraction) -> np.ndarray:
+    """For each of a task's texts, whether the tree leaves it a partner with another label."""
+    points = unpacked_vectors(task["vector"].to_pylist(), task["n_shingles"].to_numpy())
+    labels = task["label"].to_numpy()
+    probes, indexed = (np.flatnonzero(task[role].to_numpy()) for role in ("probes", "indexed"))
+    possible = CountTree(points, indexed).candidates(points, probes, threshold)
+    possible &= labels[:, None] != labels
+    return possible.any(axis=0) | possible.any(axis=1)
+
+
 def _verified_links(task: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
     """The labels and similarity of a task's similar pairs of a probing and an indexed text.
 

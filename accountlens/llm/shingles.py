@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accountlens.llm.batches import flat_values, keep_batches_small, list_lengths, word_hashes
+from accountlens.llm.count_tree import packed_vector
 
 SHARD_BYTES = 4 << 20
 
 _COUNTS = "shard int, bucket int, keys array<int>, counts array<int>"
 _PROFILE = """
     digest binary, n_shingles long, prefix array<long>, partner_sizes array<long>,
-    shingles array<long>
+    vector binary, shingles array<long>
 """
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -49,11 +50,11 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def profile_texts(texts: DataFrame, total_bytes: int, width: int, threshold: Fraction) -> DataFrame:
-    """One row per digest of (digest, text): n_shingles, prefix, partner_sizes and shingles.
+    """One row per digest of (digest, text): n_shingles, prefix, partner_sizes, vector, shingles.
 
     ``prefix`` has the keys of the prefix shingles that are not unique. A partner that has none of
     the shingles before a key can only be so large, as ``partner_sizes`` says for each. Where the
-    prefix is empty, the text is similar to no other and ``shingles`` is left empty too.
+    prefix is empty, the text is like no other, and its count ``vector`` and ``shingles`` are empty.
     """
     keep_batches_small(texts.sparkSession)
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -149,6 +150,7 @@ def _profiles(
             "n_shingles": len(shingles),
             "prefix": shared_keys[rarest],
             "partner_sizes": largest_unions + overlaps - len(shingles),
+            "vector": packed_vector(shingles) if len(overlaps) else b"",
             "shingles": shingles.view(np.int64) if len(overlaps) else np.empty(0, np.int64),
         }
 

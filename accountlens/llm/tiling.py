@@ -14,7 +14,7 @@ from accountlens.sources.scratch import Keep
 
 # The most texts and shingles in a tile. Tiles that are only joined with themselves need no size to
 # pay for being copied, and are kept smaller.
-TILE_TEXTS = 128
+TILE_TEXTS = 512
 SELF_JOINED_TILE_TEXTS = 40
 TILE_SHINGLES = 1_000_000
 

@@ -10,7 +10,7 @@ import pytest
 
 from accountlens.llm import near_duplicates, tiling
 from accountlens.llm.components import connected_components
-from accountlens.llm.count_tree import CountTree, count_vectors
+from accountlens.llm.count_tree import CountTree, count_vectors, packed_vector, unpacked_vectors
 from accountlens.sources.scratch import intermediates
 from tests.llm.corpora import LOWER_ASCII, ODD_TEXTS, edited, prose, tally
 
@@ -110,6 +110,36 @@ def test_a_large_group_of_near_copies_is_never_joined_across_tiles(make_docs, mo
     assert tally(groups, "component_id") == {(0,): 3000}
 
 
+def templated_texts(count):
+    """Form letters of twelve slots with four phrasings each: all share much, hardly any link."""
+    draw = random.Random(0)
+    slots = [[prose(f"{slot} {choice}", 12) for choice in range(4)] for slot in range(12)]
+    return [" ".join(map(draw.choice, slots)) for _ in range(count)]
+
+
+def test_templated_texts_meet_across_tiles_without_their_shingles(make_docs, monkeypatch):
+    verified, links = [], near_duplicates._TiledJoin._links
+
+    def counted_links(join, tasks, spanning):
+        verified.append(tasks.count())
+        return links(join, tasks, spanning)
+
+    monkeypatch.setattr(near_duplicates._TiledJoin, "_links", counted_links)
+    texts = templated_texts(1000)
+    rows = list(enumerate([*texts, *(edited(text, 2, 0) for text in texts[:10])]))
+    result = near_duplicates.group_near_duplicates(make_docs(rows))
+    assert tally(result, *result.columns) == Counter(groups_by_brute_force(rows))
+    _, across_tiles = verified
+    assert across_tiles < len(rows) / 4
+
+
+def test_packed_vectors_of_any_size_fold_to_the_same_groups():
+    draw = np.random.default_rng(0)
+    sets = [draw.integers(-(2**63), 2**63, size) for size in (40, 64, 5000, 400_000)]
+    points = unpacked_vectors(list(map(packed_vector, sets)), np.array(list(map(len, sets))))
+    assert points.tolist() == [np.bincount(each % 32, minlength=32).tolist() for each in sets]
+
+
 def test_empty_table(make_docs):
     assert near_duplicates.group_near_duplicates(make_docs([])).collect() == []
 
