@@ -20,11 +20,20 @@ from accountlens.sources.tables import Folder
 # Lower-cases A to Z and turns every other ASCII character but digits into a space.
 _FOLD = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 
-_DETECTION = "signature int, label string, priority int, start long, end long, suppressed boolean"
+# In UTF-8: special spaces, dashes, curly quotes, bullets and the ellipsis, and guillemets.
+_TYPOGRAPHY = re.compile(rb"\xe2\x80[\x80-\xaf\xb9\xba]|\xc2[\xa0\xab\xbb]")
+
+_DETECTION = """
+    signature int, label string, priority int, start long, end long, suppressed boolean,
+    typeset boolean
+"""
 
 
 class Detection(NamedTuple):
-    """A match of the signature with this number, from word ``start`` up to word ``end``."""
+    """A match of the signature with this number, from word ``start`` up to word ``end``.
+
+    A ``typeset`` one shows only once curly quotes, dashes and the like are read as spaces.
+    """
 
     signature: int
     label: str
@@ -32,6 +41,7 @@ class Detection(NamedTuple):
     start: int
     end: int
     suppressed: bool = False
+    typeset: bool = False
 
 
 class LicenseScanner:
@@ -45,21 +55,38 @@ class LicenseScanner:
 
     def scan(self, text: bytes) -> tuple[int, list[Detection]]:
         """The number of words, and all matches in order of position."""
-        words = text.translate(_FOLD).split()
+        folded = text.translate(_FOLD)
+        words = folded.split()
+        matches = self._matches_in(words)
+        plain, n_marks = _TYPOGRAPHY.subn(b" ", folded)
+        if n_marks and not self._keywords.isdisjoint(plain.split()):
+            hidden = set(self._matches_across_typography(words)).difference(matches)
+            matches += [match._replace(typeset=True) for match in hidden]
+        return len(words), sorted(_resolve(matches), key=lambda found: (found.start, found))
+
+    def _matches_in(self, words: list[bytes]) -> list[Detection]:
         gated = [rule for key in self._keywords.intersection(words) for rule in self._gated[key]]
         if not gated:
-            return len(words), []
+            return []
         line = b" ".join([b"", *words, b""]).decode(errors="replace")
-        matches = [match for rule in gated for match in _matches(*rule, line)]
-        return len(words), sorted(_resolve(matches), key=lambda found: (found.start, found))
+        return [match for rule in gated for match in _matches(*rule, line)]
+
+    def _matches_across_typography(self, words: list[bytes]) -> Iterator[Detection]:
+        """Matches among the pieces between such marks, placed by the words that hold the pieces."""
+        split = [_TYPOGRAPHY.sub(b" ", word).split() for word in words]
+        owners = [number for number, pieces in enumerate(split) for _ in pieces]
+        for match in self._matches_in([piece for pieces in split for piece in pieces]):
+            yield match._replace(start=owners[match.start], end=owners[match.end - 1] + 1)
 
 
 def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES) -> DataFrame:
     """One row per row of (doc_id, text): doc_id, n_words and the array of its ``detections``.
 
     A detection is ``suppressed`` if it overlaps a standing one of higher priority, or lies within
-    standing ones of the same. Words are numbered from 0. A null text has no words and no
-    detections, and repeated rows stay repeated.
+    standing ones of the same; of two equally long ones, the earlier signature stands. Words are
+    numbered from 0. A null text has no words and no detections, and repeated rows stay repeated.
+    Texts of any length are scanned whole, an empty table gives no rows, and other columns are
+    ignored.
     """
     result_type = f"n_words long, detections array<struct<{_DETECTION}>>"
     scan = per_row(LicenseScanner(signatures).scan, result_type)
@@ -73,7 +100,7 @@ def license_findings(spark: SparkSession, folder: Folder) -> DataFrame:
     their labels to ``resolved_labels``, which are those of the detections that stand.
     """
     base_numbers = [SIGNATURES.index(signature) for signature in BASE_SIGNATURES]
-    base = F.filter("detections", lambda found: found.signature.isin(base_numbers))
+    base = F.filter("detections", lambda found: found.signature.isin(base_numbers) & ~found.typeset)
     standing = F.filter("detections", lambda found: ~found.suppressed)
     return scan_licenses(read_table(spark, folder, "documents")).select(
         "doc_id",

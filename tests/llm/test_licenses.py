@@ -91,3 +91,23 @@ def test_base_columns_match_brute_force(spark, make_docs, sample_dir, tmp_path):
 
 def test_empty_table(make_docs):
     assert scan_licenses(make_docs([])).collect() == []
+
+
+@pytest.mark.parametrize(
+    "typeset, plain",
+    [
+        ("Under the “MIT License”.", 'Under the "MIT License".'),
+        ("Shared as CC\u00a0BY\u2011NC — enjoy", "Shared as CC BY-NC - enjoy"),
+        ("The «Apache» License… applies", "The Apache License... applies"),
+    ],
+)
+def test_typeset_notices_get_the_labels_of_plain_ones(typeset, plain):
+    assert standing_labels(typeset) == standing_labels(plain) != []
+
+
+def test_typeset_notices_leave_the_base_columns_alone(spark, make_docs, tmp_path):
+    text = "The “MIT License” or the Apache License"
+    make_docs([(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = license_findings(spark, tmp_path).first()
+    assert found[1:6] == base_by_brute_force(text)
+    assert found.labels == "apache,mit"
