@@ -42,7 +42,7 @@ def associated_stems(index: TranscriptIndex, stems: DataFrame, min_shared: int)
         other_counts.toDF("neighbour", "other_files"), "neighbour"
     )
 
-    n_calls = max(index.files().count(), 1)
+    n_calls = max(index.totals().first().files, 1)
     share, other_share = F.col("files") / n_calls, F.col("other_files") / n_calls
     covariance = F.col("shared") / n_calls - share * other_share
     spread = F.sqrt(share * (1 - share) * other_share * (1 - other_share))

@@ -29,7 +29,7 @@ CHANGE_SCHEMA = """
 """
 
 # The kinds of rows, with their columns.
-_POSTING, _ENTRY, _TOMBSTONE, _STEM = "posting", "entry", "tombstone", "stem"
+_POSTING, _ENTRY, _TOMBSTONE, _STEM, _TOTAL = "posting", "entry", "tombstone", "stem", "total"
 _FILE_COLUMNS = ["file_path", "length", "modified_at", "account_name", "call_date"]
 _PRECEDENCE = ["version", "withdrawn", "fingerprint"]
 _COLUMNS = {
@@ -37,11 +37,12 @@ _COLUMNS = {
     _ENTRY: [*_FILE_COLUMNS, *_PRECEDENCE, "stems"],
     _TOMBSTONE: ["file_path", "buries"],
     _STEM: ["term", "files"],
+    _TOTAL: ["files", "total_length"],
 }
 _SCHEMA = """
     term string, occurrences int, file_path string, length int, modified_at timestamp_ntz,
     account_name string, call_date date, version int, withdrawn boolean, fingerprint bigint,
-    stems array<string>, buries bigint, files bigint
+    stems array<string>, buries bigint, files bigint, total_length bigint
 """
 
 
@@ -72,8 +73,8 @@ class TranscriptIndex:
         )
         newest = newest_version(stated, ["file_path"], [*_PRECEDENCE, "modified_at", "content"])
         known = lookup(self._live(_ENTRY), changes.select("file_path"), "file_path", "semi")
-        old = known.select("file_path", F.struct(*_PRECEDENCE, "stems", "segment").alias("old"))
-        compared = newest.join(old, "file_path", "left")
+        old = F.struct(*_PRECEDENCE, "stems", "length", "segment").alias("old")
+        compared = newest.join(known.select("file_path", old), "file_path", "left")
         is_newer = F.struct(*_PRECEDENCE) > F.struct(*(f"old.{name}" for name in _PRECEDENCE))
         with intermediates(self._spark) as keep:
             accepted = keep(compared.where(F.isnull("old") | is_newer))
@@ -110,6 +111,7 @@ class TranscriptIndex:
                 _ENTRY: self._live(_ENTRY, merged),
                 _TOMBSTONE: tombstones.where(F.col("buries") < merged[0].first),
                 _STEM: stems.where(F.col("files") != 0),
+                _TOTAL: self._total_change(merged),
             }
             self._write(rows, replacing=merged)
         self._segments.clear_replaced()
@@ -119,6 +121,10 @@ class TranscriptIndex:
         entries = self._live(_ENTRY).where(~F.col("withdrawn"))
         return entries.select(*_FILE_COLUMNS, "version", "stems")
 
+    def totals(self) -> DataFrame:
+        """The number of ``files`` and their ``total_length``, read from one row per segment."""
+        return self._total_change(self._segments.live())
+
     def postings(self) -> DataFrame:
         """One row per term and file that has it."""
         return self._live(_POSTING).drop("segment")
@@ -157,6 +163,11 @@ class TranscriptIndex:
             .drop("old")
         )
 
+    def _total_change(self, segments: Sequence[Segment]) -> DataFrame:
+        if any(_TOTAL not in segment.paths for segment in segments):
+            raise ValueError("this index was written without totals; build it in a new target")
+        return add_up(self._stored(_TOTAL, segments).drop("segment"), []).fillna(0)
+
     def _stored(self, kind: str, segments: Sequence[Segment]) -> DataFrame:
         return self._segments.read(kind, segments).select(*_COLUMNS[kind], "segment")
 
@@ -214,6 +225,10 @@ def _segment_rows(changes: DataFrame) -> dict[str, DataFrame]:
         _ENTRY: files,
         _TOMBSTONE: changes.selectExpr("file_path", "old.segment AS buries").dropna(),
         _STEM: add_up(gained.union(lost), ["term"]).where(F.col("files") != 0),
+        _TOTAL: files.agg(
+            (F.count_if(~F.col("withdrawn")) - F.count_if(~F.col("old.withdrawn"))).alias("files"),
+            F.sum(F.col("length") - or_zero("old.length")).alias("total_length"),
+        ),
     }
 
 

@@ -214,7 +214,7 @@ def _scores(index: TranscriptIndex, questions: DataFrame, cues: DataFrame) -> Da
     by_concept = (
         lookup(postings, asked, "stem", "inner")
         .where(passes_request_filters())
-        .withColumn("earned", F.col("weight") * bm25(index.files()))
+        .withColumn("earned", F.col("weight") * bm25(index.totals()))
         .groupBy(*_CONCEPT, *_CALL)
         .agg(
             (directly + NEIGHBOUR_WEIGHT * by_neighbours).alias("score"),

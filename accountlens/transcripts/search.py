@@ -66,7 +66,7 @@ def score_every_file(index: TranscriptIndex, text: str) -> DataFrame:
         "account_name",
         "call_date",
         F.col("length").cast("long").alias("term_count"),
-        files.agg(F.count("*")).scalar().alias("indexed_files"),
+        index.totals().select("files").scalar().alias("indexed_files"),
         F.coalesce("score", F.lit(0.0)).alias("score"),
     )
 
@@ -81,18 +81,18 @@ def best_hits(scores: DataFrame, group: str, limit: int) -> DataFrame:
     return top_per_group(scores, group, limit, F.round("score", 9).desc(), "file_path")
 
 
-def bm25(files: DataFrame) -> Column:
-    """The weight of a posting that has ``files_with_term``, in an index of these files."""
-    mean_length = files.agg(F.avg("length")).scalar()
+def bm25(totals: DataFrame) -> Column:
+    """The weight of a posting that has ``files_with_term``, in an index with these totals."""
+    mean_length = totals.select(F.try_divide("total_length", "files")).scalar()
     occurrences = F.col("occurrences")
     relative_length = 1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / mean_length
     saturated = (SATURATION + 1) * occurrences / (occurrences + SATURATION * relative_length)
-    return rarity(files) * saturated
+    return rarity(totals) * saturated
 
 
-def rarity(files: DataFrame) -> Column:
+def rarity(totals: DataFrame) -> Column:
     """The inverse document frequency that goes with ``files_with_term``."""
-    all_files, with_term = files.agg(F.count("*")).scalar(), F.col("files_with_term")
+    all_files, with_term = totals.select("files").scalar(), F.col("files_with_term")
     return F.log1p((all_files - with_term + 0.5) / (with_term + 0.5))
 
 
@@ -181,7 +181,7 @@ def _matches(index: TranscriptIndex, requests: DataFrame) -> DataFrame:
     return (
         lookup(postings, asked.join(spread, "term"), "term", "inner")
         .where(passes_request_filters())
-        .withColumn("weight", bm25(index.files()))
+        .withColumn("weight", bm25(index.totals()))
         .groupBy("request_id", "file_path", "account_name", "call_date")
         .agg(F.sum("weight").alias("score"))
     )

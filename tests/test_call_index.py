@@ -11,7 +11,7 @@ from accountlens import TableStore
 from accountlens.sources.schemas import SCHEMAS
 from accountlens.streaming.transcripts import stream_call_changes
 from accountlens.transcripts.index import CHANGE_SCHEMA, TranscriptIndex
-from accountlens.transcripts.search import score_every_file
+from accountlens.transcripts.search import score_every_file, search, search_requests
 from tests.comparing import column, physical_plan
 from tests.datasets import frame
 from tests.stopping import stopped_after_writing
@@ -96,3 +96,17 @@ def test_catching_up_follows_edits_removals_and_returns(spark, tmp_path):
     catch_up(kept, moved, edited)
     plan = physical_plan(index.postings_of(frame(spark, [("oak",)], "term string")))
     assert "EqualTo(term,oak)" in plan
+
+
+def test_a_search_reads_totals_instead_of_every_file(spark, tmp_path):
+    index = TranscriptIndex(TableStore(spark, tmp_path))
+    assert index.totals().collect() == [(0, 0)]
+    index.apply(changes(spark, ("a", 1, "oak elm"), ("b", 1, "oak"), ("c", 1, ""), ("d", 1, None)))
+    index.apply(changes(spark, ("a", 2, "oak elm fir yew"), ("b", 2, None), ("d", 2, "ash")))
+    assert index.totals().collect() == [(3, 5)]
+
+    for entries in tmp_path.glob("**/kind=entry/*.parquet"):
+        entries.write_bytes(b"deliberately corrupted for the test")
+    hits = search(index, search_requests(spark, [{"text": "oak ash"}]))
+    expected = brute_force_bm25({"a": "oak elm fir yew", "c": "", "d": "ash"}, "oak ash")
+    assert column(hits, "score", by="file_path") == pytest.approx(dict(expected))
