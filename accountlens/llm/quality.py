@@ -39,13 +39,14 @@ RULES = (
     Rule("symbols", "n_symbols", per="n_words", at_most=0.1),
     Rule("few_letters", "n_non_letters", per="word_chars", at_most=0.35),
     Rule("shouting", "n_capitals", per="word_chars", at_most=0.3),
-    Rule("few_stop_words", "n_stop_words", per="n_words", at_least=0.03),
+    Rule("few_stop_words", "n_stop_words", per="n_listed_words", at_least=0.03),
     Rule("repeated_lines", "n_dup_lines", per="n_lines", at_most=0.4),
     Rule("bullet_lines", "n_bullet_lines", per="n_lines", at_most=0.9),
     Rule("cut_off_lines", "n_cut_off_lines", per="n_lines", at_most=0.3),
 )
 
 # The commonest function words of English, French, German and Spanish, one language per line.
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
 STOP_WORDS = frozenset(
     """
     the of and to a in is that it for was on with as be by this are at from have not or an
@@ -57,7 +58,10 @@ STOP_WORDS = frozenset(
 
 
 def assess_quality(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    stop_words: Collection[str] = STOP_WORDS,
+    languages: Collection[str] = STOP_WORD_LANGUAGES,
 ) -> DataFrame:
     """One row per row of (doc_id, text): doc_id, the text's counts, failed_rules and kept.
 
@@ -65,22 +69,29 @@ def assess_quality(
     refer to these counts:
 
     - ``n_words``, ``word_chars`` (code points in words), ``n_stop_words``
+    - ``n_listed_words``: ``n_words``, but 0 if a string column ``lang`` names another language than
+      the ``languages`` of the stop words. Without a language (null, empty, ``und``) all count.
     - ``n_symbols`` (any of ``#*$%&|<>``), ``n_non_letters`` (within words), ``n_capitals``
     - ``n_lines``, ``n_dup_lines`` (equal to an earlier line), ``n_bullet_lines``,
       ``n_cut_off_lines`` (ending in an ellipsis)
     - ``n_repeat_words``: words in any window of eight that the text has twice or more
 
     A null text is empty: its counts are 0, and a ratio of 0 to 0 passes. A value exactly at a limit
-    passes too. Every row is judged on its own, so repeated rows stay repeated.
+    passes too. Every row is judged on its own, so repeated rows stay repeated. Texts of any length
+    are judged whole, an empty table gives no rows, and other columns are ignored.
     """
-    return docs.select("doc_id", F.inline(F.array(_assessment(rules, stop_words))))
+    assessment = _assessment(rules, stop_words, _has_stop_list(docs, languages))
+    return docs.select("doc_id", F.inline(F.array(assessment)))
 
 
 def keep_good_documents(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    stop_words: Collection[str] = STOP_WORDS,
+    languages: Collection[str] = STOP_WORD_LANGUAGES,
 ) -> DataFrame:
     """The rows, with all their columns, whose text fails no rule."""
-    return docs.where(_assessment(rules, stop_words).kept)
+    return docs.where(_assessment(rules, stop_words, _has_stop_list(docs, languages)).kept)
 
 
 def quality_verdicts(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -99,7 +110,15 @@ def quality_verdicts(spark: SparkSession, folder: Folder) -> DataFrame:
     )
 
 
-def _assessment(rules: Sequence[Rule], stop_words: Collection[str]) -> Column:
+def _has_stop_list(docs: DataFrame, languages: Collection[str]) -> Column:
+    """False only for a row that declares another language. A region, as in en-GB, is ignored."""
+    if ("lang", "string") not in docs.dtypes:
+        return F.lit(True)
+    declared = F.lower(F.regexp_extract(text_or_empty("lang"), "[A-Za-z]+", 0))
+    return declared.isin("", "und", *languages)
+
+
+def _assessment(rules: Sequence[Rule], stop_words: Collection[str], is_listed: Column) -> Column:
     """A struct of the counts, the names of the failed rules and the verdict."""
     text = text_or_empty()
 
@@ -109,7 +128,7 @@ def _assessment(rules: Sequence[Rule], stop_words: Collection[str]) -> Column:
         return counts.withField("failed_rules", failed).withField("kept", F.size(failed) == 0)
 
     def counted(split: Column) -> Column:
-        return _counts(text, split.words, split.lines, stop_words)
+        return _counts(text, split.words, split.lines, stop_words, is_listed)
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(SPACED_WORD))
     split = F.struct(words(text).alias("words"), lines.alias("lines"))
@@ -130,7 +149,9 @@ def _fails(rule: Rule, counts: Column) -> Column:
     return too_low | too_high
 
 
-def _counts(text: Column, all_words: Column, lines: Column, stop_words: Collection[str]) -> Column:
+def _counts(
+    text: Column, all_words: Column, lines: Column, stop_words: Collection[str], is_listed: Column
+) -> Column:
     def is_bullet(line: Column) -> Column:
         return F.left(F.ltrim(line, F.lit(" \t")), F.lit(2)).rlike(r"[-*•]\s")
 
@@ -142,6 +163,7 @@ def _counts(text: Column, all_words: Column, lines: Column, stop_words: Collecti
         "n_words": F.size(all_words),
         "word_chars": F.length(F.array_join(all_words, "")),
         "n_stop_words": F.size(F.filter(all_words, lambda w: F.lower(w).isin(sorted(stop_words)))),
+        "n_listed_words": F.when(is_listed, F.size(all_words)).otherwise(0),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\s]")),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),

@@ -1,6 +1,9 @@
 -- Every document's counts, and the quality rules that it fails.
 WITH texts AS (
-    SELECT doc_id, coalesce(text, '') AS text FROM documents
+    SELECT doc_id, coalesce(text, '') AS text,
+           lower(regexp_extract(coalesce(lang, ''), '[A-Za-z]+'))
+               IN ('', 'und', 'en', 'fr', 'de', 'es') AS has_stop_list
+    FROM documents
 ), split AS (
     SELECT text,
            regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words,
@@ -43,14 +46,14 @@ WITH texts AS (
                if(n_symbols > 0.1 * n_words, 'symbols', NULL),
                if(n_non_letters > 0.35 * word_chars, 'few_letters', NULL),
                if(n_capitals > 0.3 * word_chars, 'shouting', NULL),
-               if(n_stop_words < 0.03 * n_words, 'few_stop_words', NULL),
+               if(has_stop_list AND n_stop_words < 0.03 * n_words, 'few_stop_words', NULL),
                if(n_dup_lines > 0.4 * n_lines, 'repeated_lines', NULL),
                if(n_bullet_lines > 0.9 * n_lines, 'bullet_lines', NULL),
                if(n_cut_off_lines > 0.3 * n_lines, 'cut_off_lines', NULL)) AS failed_rules
-    FROM counts
+    FROM counts JOIN texts USING (text)
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
        n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed,
        failed_rules = '' AS kept,
        failed_rules
-FROM texts JOIN judged USING (text)
+FROM judged

@@ -76,3 +76,12 @@ def test_verdicts_agree_with_the_labels_without_shuffle_or_python(spark, sample_
     outcomes = tally(judged, "quality", "kept")
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.05 * outcomes[0, False]
+
+
+def test_stop_words_are_demanded_only_in_languages_that_have_a_list(spark):
+    # Made up for the test: random words, none of them a stop word.
+    text = prose("foreign", 60, "абвгдежзиклмн").replace("the", "или")
+    languages = ["ru", "fi", "en", "EN-gb", "und", "", None]
+    rows = [(doc_id, text, lang) for doc_id, lang in enumerate(languages)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(row.lang for row in keep_good_documents(docs).collect()) == ["fi", "ru"]
