@@ -2,10 +2,11 @@
 
 import os
 from collections.abc import Iterator
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,26 +17,34 @@ from accountlens.sources.scratch import materialize
 from accountlens.sources.tables import Folder, file_stream
 
 MANIFEST = "_manifest"
+ENTRIES_PER_BATCH = 10_000
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_text_files(
-    spark: SparkSession, folder: Folder, manifest: DataFrame | None = None
+    spark: SparkSession,
+    folder: Folder,
+    manifest: DataFrame | None = None,
+    file_system: FileSystem | None = None,
 ) -> DataFrame:
     """All UTF-8 files below a folder, with the columns of ``call_files`` and ``size_bytes``.
 
     Paths are relative to the folder. A query that does not use ``content`` opens no file. Spark's
     readers skip empty files, but a check must see an empty upload. Those are taken from the
     uploader's ``manifest`` of file_path, modified_at and size_bytes, which may also lie in the
-    folder as the Parquet table ``_manifest``. Only without one is each folder listed by a task.
+    folder as the Parquet table ``_manifest``.
+
+    Only without one do tasks list the folders. A mounted folder is walked entry by entry, however
+    many it has. Any other is listed by Arrow, which knows nothing of Spark's Hadoop settings: where
+    it needs credentials or an endpoint, pass a ``file_system`` whose root is the folder.
     """
     folder = full_path(spark, os.fspath(folder))
     filled = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
     if manifest is None and path_exists(spark, f"{folder}/{MANIFEST}"):
         manifest = spark.read.parquet(f"{folder}/{MANIFEST}")
     if manifest is None:
-        return _as_call_files(filled.unionByName(_empty_files(spark, folder)), folder)
+        return _as_call_files(filled.unionByName(_empty_files(spark, folder, file_system)), folder)
     files = _as_call_files(filled, folder)
     empty = manifest.where(F.col("size_bytes") == 0).withColumn("content", F.lit(""))
     return files.union(empty.select(*(F.col(name).cast(kind) for name, kind in files.dtypes)))
@@ -50,24 +59,36 @@ def arriving_text_files(
     return _as_call_files(reader.load(folder, recursiveFileLookup=True), folder)
 
 
-def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+def _empty_files(spark: SparkSession, folder: str, rooted: FileSystem | None) -> DataFrame:
     """List the folders level by level, each in a task. No part of the listing is collected."""
 
-    # Defined in here, it travels with the tasks, and executors need not have this package.
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parent in (path for batch in batches for path in batch["path"].to_pylist()):
+    # Defined in here, these travel with the tasks, and executors need not have this package.
+    def without_content(parent: str) -> Iterator[tuple[str, bool, int]]:
+        """The subfolders and empty files: each one's name, whether it is a file, and its time."""
+        if rooted is None:
             file_system, path = FileSystem.from_uri(quote(parent, ":/@").replace("s3a:", "s3:", 1))
-            entries = [
-                {
-                    "path": f"{parent}/{entry.base_name}",
-                    "is_file": entry.is_file,
-                    "millis": (entry.mtime_ns or 0) // 1_000_000,
-                }
-                for entry in file_system.get_file_info(FileSelector(path))
-                if not entry.size and not entry.base_name.startswith(("_", "."))
-            ]
-            if entries:
-                yield pa.RecordBatch.from_pylist(entries)
+        else:
+            file_system, path = rooted, parent[len(folder) + 1 :]
+        if isinstance(file_system, LocalFileSystem):
+            with os.scandir(path) as listing:
+                for entry in listing:
+                    if entry.is_dir() or (entry.is_file() and not entry.stat().st_size):
+                        yield entry.name, entry.is_file(), entry.stat().st_mtime_ns
+        else:
+            for entry in file_system.get_file_info(FileSelector(path)):
+                if not entry.size:
+                    yield entry.base_name, entry.is_file, entry.mtime_ns or 0
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = (
+            {"path": f"{parent}/{name}", "is_file": is_file, "millis": nanos // 1_000_000}
+            for batch in batches
+            for parent in batch["path"].to_pylist()
+            for name, is_file, nanos in without_content(parent)
+            if not name.startswith(("_", "."))
+        )
+        while some := list(islice(entries, ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some)
 
     folders, levels = literal_rows(spark, [{"path": folder}], "path string"), []
     while count := folders.count():
