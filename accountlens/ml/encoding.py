@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # Stands for null in the vector. It lies outside the scaled range, so a tree can split on it.
 MISSING = -1.0
 
+# Every category becomes a feature and is held by the driver. An id column would have far more.
+MAX_CATEGORIES = 100_000
+
 
 class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Scales numbers to their fitted range and one-hot encodes categories, adding ``features``.
@@ -31,13 +34,16 @@ class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     ) -> "FeatureEncoder":
         """An encoder with the ranges and categories found in these rows.
 
-        ``categorical`` maps each category column to the prefix of its features' names.
+        ``categorical`` maps each category column to the prefix of its features' names. More than
+        ``MAX_CATEGORIES`` values in those columns together are a ``ValueError``.
         """
         bounds = rows.selectExpr(
             *(f"array(double(min(`{name}`)), double(max(`{name}`)))" for name in numeric)
         ).first()
         values = rows.unpivot([], list(categorical), "name", "value")
-        found = values.dropna().distinct().collect()
+        found = values.dropna().distinct().take(MAX_CATEGORIES + 1)
+        if len(found) > MAX_CATEGORIES:
+            raise ValueError(f"{list(categorical)} have over {MAX_CATEGORIES} categories to encode")
         indicators = [
             [f"{prefix}_{value}", name, value]
             for name, prefix in categorical.items()

@@ -124,3 +124,12 @@ def test_feature_versions_are_kept_apart_and_hold_no_label(spark, tmp_path):
     assert_same_rows(listed, [("01", ["size"]), ("02", ["size"])])
     with pytest.raises(ValueError, match="target"):
         registry.register(sizes, "03", spark.range(1).withColumn("target", F.lit(1)))
+
+
+def test_too_many_categories_are_refused_and_never_cut_short(spark, monkeypatch):
+    monkeypatch.setattr("accountlens.ml.encoding.MAX_CATEGORIES", 3)
+    rows = spark.range(4).withColumn("kind", F.col("id").cast("string"))
+    at_the_bound = FeatureEncoder.fitted_on(rows.where("id < 3"), ["id"], {"kind": "is"})
+    assert at_the_bound.feature_names() == ["id", "is_1", "is_2"]
+    with pytest.raises(ValueError, match="over 3 categories"):
+        FeatureEncoder.fitted_on(rows, ["id"], {"kind": "is"})
