@@ -1,6 +1,6 @@
 """Reports against rows worked out by hand. The accounts, people, cases and deals are made up."""
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -148,6 +148,80 @@ EXAMPLES = {
         "rank opportunity_id account_name",
         [(1, 2, "Alder"), (2, 4, "Birch")],
     ),
+    "account_lifecycle_summary": (
+        "account_id ae_name lifetime_cases open_cases lost_deals lost_amount peak_utilization",
+        [
+            (1, "Ari Example", 4, 2, 1, Decimal("1.50"), None),
+            (2, "Ari Example", 1, 0, 1, None, Decimal(55)),
+        ],
+    ),
+    "top_accounts_rankings": (
+        "measure rank account_id value",
+        [
+            ("open_cases", 1, 1, Decimal(2)),
+            ("sla_breaches", 1, 1, Decimal(1)),
+            ("arr", 1, 1, Decimal(2800)),
+        ],
+    ),
+}
+
+# The 90 days that the dashboard looks back on begin on April 2nd.
+FIRST_DAY, LAST_DAY, NOW = date(2026, 4, 2), date(2026, 6, 30), datetime(2026, 7, 1)
+
+DASHBOARD_TABLES = TABLES | {
+    "products": records("sku product_name", ("APL-1", "Box")),
+    "opportunity_lines": records(
+        "line_id opportunity_id account_id sku total_price",
+        (1, 1, 1, "APL-1", Decimal(100)),
+        (2, 2, 1, "APL-1", Decimal(-30)),
+        (3, 3, 1, None, Decimal(5)),
+        (4, 4, 2, "UNLISTED", None),
+    ),
+    "install_base": records(
+        "serial_num account_id sku service_end_at",
+        ("s1", 1, "APL-1", NOW),
+        ("s1", 1, "APL-1", NOW),
+        ("s2", 1, "APL-1", datetime(2026, 6, 30, 23, 59)),
+        (None, 3, "APL-1", None),
+        ("s9", 99, "APL-1", NOW),
+    ),
+    "telemetry_daily": records(
+        "tenant_id account_id observation_date waf http_lb loaded_at",
+        ("t8", 1, date(2026, 4, 1), 0, 0, NOW),
+        ("t8", 1, FIRST_DAY, 20, None, NOW),
+        ("t8", 1, FIRST_DAY, 20, None, NOW),
+        ("t9", 1, FIRST_DAY, 38, 3, NOW),
+        ("t1", 2, LAST_DAY, 25, None, NOW),
+        ("t7", None, LAST_DAY, 99, 99, NOW),
+    ),
+}
+
+DASHBOARD_EXAMPLES = {
+    "account_overview": (
+        "account_id revenue products open_cases resolved_cases open_amount win_rate_pct signal",
+        [
+            (1, Decimal(75), 1, 2, 0, Decimal(900), 50.0, "waf"),
+            (2, Decimal(0), 1, 0, 1, Decimal(0), 0.0, "load-balancer"),
+            (3, Decimal(0), 0, 0, 0, Decimal(0), 0.0, None),
+            (4, Decimal(0), 0, 0, 0, Decimal(0), 0.0, None),
+        ],
+    ),
+    "account_portfolio": (
+        "account_id sku product_name investment deployed_units next_service_end",
+        [
+            (1, "APL-1", "Box", Decimal(70), 2, NOW),
+            (2, "UNLISTED", None, Decimal(0), 0, None),
+            (3, "APL-1", "Box", Decimal(0), 0, None),
+        ],
+    ),
+    "account_usage_trend": (
+        "account_id observation_date series value readings",
+        [
+            (1, FIRST_DAY, "Security Rules", 26.0, 3),
+            (1, FIRST_DAY, "Load Balancers", 3.0, 1),
+            (2, LAST_DAY, "Security Rules", 25.0, 1),
+        ],
+    ),
 }
 
 
@@ -156,3 +230,10 @@ def test_report_gives_the_rows_worked_out_by_hand(spark, make_source, report):
     columns, expected = EXAMPLES[report]
     result = all_jobs()[report](spark, make_source(**TABLES))
     assert_same_rows(result.select(*columns.split()).collect(), expected)
+
+
+@pytest.mark.parametrize("panel", DASHBOARD_EXAMPLES)
+def test_dashboard_gives_the_rows_worked_out_by_hand(spark, make_source, panel):
+    columns, expected = DASHBOARD_EXAMPLES[panel]
+    result = all_jobs()[panel](spark, make_source(**DASHBOARD_TABLES))
+    assert_same_rows(result.select(*columns.split()).collect(), expected)
