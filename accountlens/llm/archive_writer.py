@@ -50,11 +50,13 @@ def write_archives(
     Of the pages with equal payloads of ``min_revisit_bytes`` or more, that with the largest id is
     the response and the others revisit it. Rows that tie for it, or that all lack an id, are all
     responses. A null page is empty, a missing address becomes ``urn:page:<id>``, and characters
-    that a URI cannot have are percent-encoded. ``captured_at`` is in UTC.
+    that a URI cannot have are percent-encoded. ``captured_at`` is in UTC. Pages of any length are
+    stored whole, and an empty table gives no packages.
 
     The list is stored as the table ``packages`` in ``target`` and is the only record of what
     belongs to the archive. Every attempt at a task writes files under new names, so a lost executor
-    leaves at most an unlisted file behind.
+    leaves at most an unlisted file behind. :func:`unlisted_packages` finds those, and the packages
+    of earlier runs.
     """
     store = TableStore(pages.sparkSession, target)
     folder = _arrow_uri(full_path(store.spark, store.path("files")))
@@ -87,6 +89,23 @@ def write_archives(
         return store.replace("packages", written)
 
 
+def unlisted_packages(spark: SparkSession, target: Folder) -> DataFrame:
+    """The path and size_bytes of each package in ``target`` that is no part of its archive.
+
+    They stem from earlier runs and lost tasks. Nothing is removed here, as a reader may still hold
+    an earlier list. While a run is writing to the target, its own packages are unlisted too.
+    """
+    store = TableStore(spark, target)
+    if not store.is_complete("packages"):
+        raise ValueError(f"{store.folder} has no complete list of packages")
+    if not store.exists("files"):
+        return spark.createDataFrame([], "path string, size_bytes long")
+    stored = spark.read.format("binaryFile").load(store.path("files"), pathGlobFilter="*.wacz")
+    is_listed = F.substring_index("path", "/", -1) == F.substring_index("package", "/", -1)
+    unlisted = stored.join(store.read("packages"), is_listed, "anti")
+    return unlisted.select("path", F.col("length").alias("size_bytes"))
+
+
 def archive_round_trip(spark: SparkSession, folder: Folder, target: Target = None) -> DataFrame:
     """Archive every page, and describe each as it is read back from the packages.
 

@@ -1,11 +1,14 @@
 """Packages round-trip exactly, agree with the standard ZIP library, and are read only in part."""
 
+import base64
 import gzip
 import hashlib
 import io
 import json
+import random
 import zipfile
 from collections import Counter
+from http.client import parse_headers
 
 import pyarrow as pa
 import pytest
@@ -48,6 +51,17 @@ def foreign_package(spark, folder, records):
     )
 
 
+def records_by_the_standard_library(path):
+    """Each record's header and payload, read from start to end without the index."""
+    with zipfile.ZipFile(path) as package:
+        stream = io.BytesIO(gzip.decompress(package.read("archive/data.warc.gz")))
+    while version := stream.readline():
+        header = parse_headers(stream)
+        block = stream.read(int(header["Content-Length"]))
+        assert (version, stream.read(4)) == (b"WARC/1.1\r\n", b"\r\n\r\n")
+        yield header, block.partition(b"\r\n\r\n")[2]
+
+
 @pytest.mark.parametrize("zip64", [False, True])
 @pytest.mark.parametrize("comment", [b"", b"PK\x05\x06 only looks like the closing record"])
 def test_members_are_located_in_zip_and_zip64(monkeypatch, zip64, comment):
@@ -121,6 +135,42 @@ def test_odd_rows(spark, make_pages, tmp_path):
     assert tally(result, *result.columns) == Counter(expected)
 
 
+def test_files_and_result_equal_brute_force_with_a_hot_payload(spark, make_pages, tmp_path):
+    draw = random.Random(5)
+    htmls = {n: prose("hot" if n % 3 == 0 else draw.randrange(150), 30) + "é" for n in range(600)}
+    make_pages([(n, f"u{n}", html) for n, html in htmls.items()]).write.parquet(f"{tmp_path}/pages")
+    result = archive_writer.archive_round_trip(spark, tmp_path, tmp_path / "archive").collect()
+    stored = {
+        int(header["Page-ID"]): (header, payload)
+        for path in tmp_path.rglob("*.wacz")
+        for header, payload in records_by_the_standard_library(path)
+    }
+
+    expected = []
+    for page_id, html in htmls.items():
+        data, last = html.encode(), max(n for n in htmls if htmls[n] == html)
+        digest = base64.b32encode(hashlib.sha1(data).digest()).decode()
+        header, payload = stored[page_id]
+        assert header["WARC-Payload-Digest"] == f"sha1:{digest}"
+        if page_id == last:
+            assert payload == data
+            expected.append((page_id, len(data), digest, "response", None))
+        else:
+            assert (payload, header["WARC-Refers-To"]) == (b"", stored[last][0]["WARC-Record-ID"])
+            expected.append((page_id, len(data), digest, "revisit", last))
+    assert sorted(map(tuple, result)) == expected
+
+
+def test_the_packages_of_an_earlier_run_are_reported_and_left_in_place(spark, make_pages, tmp_path):
+    with pytest.raises(ValueError, match="no complete list"):
+        archive_writer.unlisted_packages(spark, tmp_path)
+    pages = make_pages([(n, "u", str(n)) for n in range(5)])
+    archive_writer.write_archives(pages, tmp_path)
+    earlier = {f"file:{path}": path.stat().st_size for path in tmp_path.rglob("*.wacz")}
+    archive_writer.write_archives(pages, tmp_path)
+    assert earlier and dict(archive_writer.unlisted_packages(spark, tmp_path).collect()) == earlier
+
+
 def test_small_payloads_can_be_stored_again(make_pages):
     pages = make_pages([(n, "u", html) for n, html in enumerate(["abc", "abc", "abcd", "abcd"])])
     records = read_records(list_records(archive_writer.write_archives(pages, min_revisit_bytes=4)))
