@@ -54,6 +54,7 @@ _DECLARATIONS = (
     r"""(?i)<meta\b[^<>]*?content-language[^<>]*?content\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
 )
 _LEVELS = ("suffix", "domain", "host")
+_VERDICT = ("lang", "confidence", "text_lang", "declared")
 
 
 def declared_language(html: str = "html") -> Column:
@@ -70,9 +71,12 @@ def identify_languages(
     ``text_lang`` is what the text alone suggests, null if it tells no language from another. Any of
     the three inputs may be null, and is then no evidence; so is a declared language that the model
     lacks. With no evidence at all, or a model of no languages, ``lang`` is "und" and the confidence
-    null. Ties go to the first code. Repeated rows each count towards their host.
+    null. Ties go to the first code. Repeated rows each count towards their host. An id column that
+    has the name of a result column comes back with ``input_`` before that name. Texts of any length
+    are read whole, and an empty table gives no rows.
     """
-    ids = F.struct(*id_columns).alias("ids")
+    names = {name: f"input_{name}" if name.lower() in _VERDICT else name for name in id_columns}
+    ids = F.struct(*(F.col(name).alias(output) for name, output in names.items())).alias("ids")
     if not model.languages:
         unknown = {
             "confidence": F.lit(None).cast("double"),
