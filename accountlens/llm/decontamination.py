@@ -40,7 +40,8 @@ def measure_contamination(
     with up to ``slop`` words slipped in, which betray lightly edited quotes.
 
     A null text has no words. An item without an id makes hits but is not listed, a repeated item is
-    listed once, and repeated documents each get their row.
+    listed once, and repeated documents each get their row. Texts of any length are read whole, and
+    an empty table gives no rows.
     """
     exact = F.col("gaps") == 0
     span = F.struct("start", "end")

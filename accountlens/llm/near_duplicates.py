@@ -44,7 +44,8 @@ def group_near_duplicates(
 
     A to Z count as lower case, and a text of fewer words is one shingle. A null or wordless text is
     linked with nothing. Repeated rows each count towards the size. A null id takes part like any
-    other, but names a component only if that has no other.
+    other, but names a component only if that has no other. Texts of any length are read whole, and
+    an empty table gives no rows.
     """
     return _groups(docs, threshold, width).select(
         "doc.doc_id",

@@ -44,6 +44,7 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
 
     Null and empty texts stay as they are. Null ids come last, and different texts under one id are
     ordered by a hash. Rows with the same id and text are one document and are all treated alike.
+    Texts of any length are read whole, and an empty table gives no rows.
     """
     untouched, cleaned = _cleaned(docs.select("doc_id", "text"), min_words)
     untouched = untouched.withColumn("removed", F.array().cast(_SPANS))

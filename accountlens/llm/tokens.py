@@ -108,7 +108,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: Folder) -> DataFrame:
     """One row per row of (doc_id, text): doc_id, n_bytes, n_tokens and n_whole_tokens.
 
     The last are the tokens counted by the shortcut. A null text is empty, a special token's string
-    inside a text is one token, and nothing is truncated. Repeated rows are counted again.
+    inside a text is one token, and nothing is truncated. Repeated rows are counted again. An empty
+    table gives no rows.
     """
     # A worker keeps a broadcast value between tasks, and with it the counter's caches.
     state = docs.sparkSession.sparkContext.broadcast(vars(TokenCounter.from_file(tokenizer_file)))
