@@ -1,5 +1,8 @@
 """The text model's held-out accuracy, and what each further kind of evidence settles."""
 
+import random
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +19,29 @@ def text_in(lang, seed=0, n_words=30):
     return prose(seed, n_words, LETTERS[lang])
 
 
+def posteriors_by_brute_force(model, rows):
+    """The posterior of each (text, site, declared), where a site is (suffix, domain, host)."""
+    codes = np.array(model.languages)
+    by_text = np.exp([model.log_likelihoods(text.encode()) for text, _, _ in rows])
+    by_text /= by_text.sum(axis=1, keepdims=True)
+    votes = by_text * (np.ptp(by_text, axis=1, keepdims=True) > 0)
+    declaring = {
+        code: votes[[row[2] == code for row in rows]].sum(axis=0) + 4 * (codes == code) + 1 / 3
+        for code in model.languages
+    }
+    for number, (_, site, declared) in enumerate(rows):
+        prior = (1 + votes.sum(axis=0)) / (3 + votes.sum())
+        if country := site and {"de": "de", "uk": "en"}.get(site[0]):
+            prior = 0.3 * prior + 0.7 * (codes == country)
+        for depth in range(1, len(site) + 1):
+            peers = [n != number and row[1][:depth] == site[:depth] for n, row in enumerate(rows)]
+            prior = (votes[peers].sum(axis=0) + 5 * prior) / (votes[peers].sum() + 5)
+        joint = by_text[number] * prior
+        if declared in declaring:
+            joint *= declaring[declared] / sum(declaring.values())
+        yield joint / joint.sum()
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     examples = [(text_in(lang, seed), lang) for lang in LETTERS for seed in range(20)]
@@ -70,6 +96,36 @@ def test_confidence_follows_the_evidence(verdicts):
     assert (verdicts[5].text_lang, verdicts[1].text_lang) == (None, "de")
 
 
+def test_fused_posteriors_equal_brute_force(spark, model):
+    # These addresses are made up for the test.
+    sites = [
+        ("org", "example.org", "a.example.org"),
+        ("org", "example.org", "b.example.org"),
+        ("org", "sample.org", "sample.org"),
+        ("uk", "example.co.uk", "www.example.co.uk"),
+        ("uk", "sample.co.uk", "sample.co.uk"),
+        ("de", "example.de", "example.de"),
+    ]
+    texts, markup, draw = ["", "ab", "ij", "qr", "ai"], [*LETTERS, "zz", None], random.Random(1)
+    rows = [(draw.choice(texts), draw.choice(sites), draw.choice(markup)) for _ in range(80)]
+    rows += [("abc", (), None), ("", (), "fr")]
+    table = [
+        (number, text, f"http://{site[2]}/" if site else None, declared)
+        for number, (text, site, declared) in enumerate(rows)
+    ]
+    result = sorted(identify_languages(frame(spark, table, ROW), model).collect())
+    expected = np.array(list(posteriors_by_brute_force(model, rows)))
+    assert (expected.max(axis=1) < 0.9).sum() > 20
+    assert [row.lang for row in result] == [model.languages[n] for n in expected.argmax(axis=1)]
+    assert [row.confidence for row in result] == pytest.approx(expected.max(axis=1), abs=1e-9)
+
+
+def test_a_tie_goes_to_the_first_code_and_a_clashing_id_is_kept_apart(spark, model):
+    rows = frame(spark, [(1, "", "http://example.org/", None, "given")], f"{ROW}, lang string")
+    (row,) = identify_languages(rows, model, ["lang"]).collect()
+    assert (row.input_lang, row.lang, row.confidence) == ("given", "de", pytest.approx(1 / 3))
+
+
 def test_declared_languages(make_pages):
     htmls = {
         '<HTML class="a" LANG="pt-BR">': "pt",
