@@ -108,3 +108,19 @@ def test_scores_stay_exact_beyond_64_bits(spark):
     )
     cut = phrase.select(collocations._weakest_cut()).first()[0]
     assert cut.score == 2_000_000 * count // (left + right)
+
+
+def test_each_language_is_ranked_by_score_then_count_then_bytes(spark, tmp_path):
+    # In UTF-16, the emoji would come before the full-width letter.
+    tied = [("😀 a", "en"), ("ｚ b", "en"), ("z c", "en")] * 30
+    loose = [("loose pair", "en")] * 50 + [("loose", "en")]
+    rows = [*tied, *loose, *[("zz top", "en")] * 31, *[("z c", None)] * 30, *[("z c", "de")] * 29]
+    texts(spark, rows).write.parquet(str(tmp_path / "documents"))
+    ranked = collocations.top_collocations(spark, tmp_path, limit=4)
+    assert sorted(ranked.select("lang", "rank", "phrase", "a").collect()) == [
+        ("en", 1, "zz top", 31),
+        ("en", 2, "z c", 30),
+        ("en", 3, "ｚ b", 30),
+        ("en", 4, "😀 a", 30),
+        ("und", 1, "z c", 30),
+    ]

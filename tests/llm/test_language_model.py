@@ -135,3 +135,15 @@ def test_sample_corpus_equals_brute_force(spark, sample_dir):
     assert_scores(result.drop("held_out", "train_tokens"), plain, docs)
     marked = result.where("held_out").select("doc_id", "train_tokens").collect()
     assert dict(marked) == dict.fromkeys(held_out, plain.totals[()])
+
+
+def test_unseen_texts_are_likelier_than_their_own_words_shuffled(make_docs):
+    draw = random.Random(4)
+    sayings = [prose(number, 4) for number in range(20)]
+    texts = [" ".join(draw.choices(sayings, k=8)) for _ in range(120)]
+    model = lm.fit_language_model(make_docs(list(enumerate(texts[20:]))))
+    shuffled = [" ".join(draw.sample(text.split(), 32)) for text in texts[:20]]
+    rows = sorted(lm.score_texts(make_docs([*enumerate(texts[:20] + shuffled)]), model).collect())
+    for fluent, jumbled in zip(rows[:20], rows[20:], strict=True):
+        assert fluent.unigram_score == pytest.approx(jumbled.unigram_score)
+        assert 10 * fluent.perplexity < jumbled.perplexity
