@@ -12,10 +12,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accountlens.operators.joins import lookup
+from accountlens.operators.bloom import might_match
+from accountlens.operators.joins import shuffle_join
+from accountlens.operators.partitioning import spread
 from accountlens.sources.scratch import materialize
 
 SEGMENTS_PER_KEY = 3
+KEYS_PER_TASK = 1_000_000
 
 
 class Pattern(NamedTuple):
@@ -31,11 +34,12 @@ def edit_distance_join(probing: DataFrame, indexed: DataFrame, max_distance: int
 
     Each table has one column, under different names. The distance is Levenshtein's, in code points.
     Nulls match nothing. A value makes about 130 keys at distance 2, and ten times as many with each
-    further edit.
+    further edit. The keys meet in a shuffle; only a Bloom filter of bounded size is broadcast.
     """
-    distance = F.levenshtein(*probing.columns, *indexed.columns)
+    # With a threshold, Spark gives up early on a distant pair and returns -1.
+    distance = F.levenshtein(*probing.columns, *indexed.columns, max_distance)
     pairs = candidate_pairs(probing, indexed, max_distance).withColumn("distance", distance)
-    return pairs.where(F.col("distance") <= max_distance).distinct()
+    return pairs.where(F.col("distance") >= 0).distinct()
 
 
 def candidate_pairs(probing: DataFrame, indexed: DataFrame, max_distance: int) -> DataFrame:
@@ -45,7 +49,8 @@ def candidate_pairs(probing: DataFrame, indexed: DataFrame, max_distance: int) -
     patterns = _patterns(max_distance)
     unmoved = [pattern for pattern in patterns if not (any(pattern.moves) or pattern.growth)]
     index = materialize(_keyed(indexed, unmoved, max_distance))
-    return lookup(_keyed(probing, patterns, max_distance), index, "key", "inner").drop("key")
+    probes = might_match(_keyed(probing, patterns, max_distance), index, ["key"])
+    return shuffle_join(probes, index, "key", "inner").drop("key")
 
 
 def _patterns(edits: int) -> list[Pattern]:
@@ -76,5 +81,6 @@ def _keyed(strings: DataFrame, patterns: list[Pattern], edits: int) -> DataFrame
         start, end = (F.floor(bound * length / n_segments) for bound in (number, number + 1))
         first = start + F.col("moves")[place] + 1
         segments.append(F.substr(name, first.cast("int"), (end - start).cast("int")))
-    tried = strings.dropna().distinct().select(name, F.expr(f"inline(array({listed}))"))
+    values = spread(strings.dropna(), [name], max(KEYS_PER_TASK // len(patterns), 1)).distinct()
+    tried = values.select(name, F.expr(f"inline(array({listed}))"))
     return tried.select(name, F.xxhash64(length, "kept", *segments).alias("key"))

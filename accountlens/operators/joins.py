@@ -23,16 +23,19 @@ def lookup(
     off, :func:`salted_join` does. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. A dimension
     that is many times larger than its inputs must be materialized first.
     """
-    spark = dimension.sparkSession
     keys = [on] if isinstance(on, str) else list(on)
-    if input_bytes(dimension) <= broadcast_limit(spark):
+    if input_bytes(dimension) <= broadcast_limit(dimension.sparkSession):
         return rows.join(F.broadcast(dimension), keys, how)
-    if _splits_skewed_joins(spark):
-        # Spark does not split a join that shares its partitioning with an aggregate or another
-        # join. One more key, a zero that the optimizer cannot fold, gives it its own shuffles.
-        left, right = (side.withColumn("_route", F.hash(*keys) % 1) for side in (rows, dimension))
-        return left.join(right, [*keys, "_route"], how).drop("_route")
-    return salted_join(rows, dimension, keys, how, rows_per_split=ROWS_PER_SPLIT)
+    return _balanced_join(rows, dimension, keys, how)
+
+
+def shuffle_join(rows: DataFrame, others: DataFrame, on: str, how: str = "left") -> DataFrame:
+    """Like :func:`lookup`, but neither side is ever broadcast, however small it looks.
+
+    Spark takes exploded rows to be no larger than their source, and stored ones to be no larger
+    than their compressed files. A broadcast of either can exhaust the driver's memory.
+    """
+    return _balanced_join(rows, others.hint("merge"), [on], how)
 
 
 def salted_join(
@@ -87,6 +90,15 @@ def attach(base: DataFrame, *summaries: DataFrame, on: str | list[str] = "accoun
     return reduce(lambda joined, summary: joined.join(summary, on, "left"), summaries, base)
 
 
+def _balanced_join(rows: DataFrame, dimension: DataFrame, keys: list[str], how: str) -> DataFrame:
+    if _splits_skewed_joins(dimension.sparkSession):
+        # Spark does not split a join that shares its partitioning with an aggregate or another
+        # join. One more key, a zero that the optimizer cannot fold, gives it its own shuffles.
+        left, right = (side.withColumn("_route", F.hash(*keys) % 1) for side in (rows, dimension))
+        return left.join(right, [*keys, "_route"], how).drop("_route")
+    return salted_join(rows, dimension, keys, how, rows_per_split=ROWS_PER_SPLIT)
+
+
 def _splits_skewed_joins(spark: SparkSession) -> bool:
     switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
     return all(spark.conf.get(switch).lower() == "true" for switch in switches)

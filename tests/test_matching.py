@@ -6,6 +6,7 @@ import pytest
 
 from accountlens import Tables
 from accountlens.operators.edit_distance import candidate_pairs, edit_distance_join
+from accountlens.sources.scratch import materialize
 from accountlens.transcripts.matching import match_call_accounts
 from tests.comparing import assert_same_rows, physical_plan
 from tests.datasets import frame
@@ -70,6 +71,15 @@ def test_a_shared_ending_does_not_bring_names_together(spark):
     assert candidate_pairs(*sides, 2).distinct().count() < len(names) ** 2 / 30
 
 
+def test_keys_are_not_broadcast_however_small_their_source(spark):
+    names = [("oak_mills",), ("oak_hills",)]
+    sides = (materialize(frame(spark, names, f"{side} string")) for side in ("typed", "name"))
+    joined = edit_distance_join(*sides, 2)
+    assert len(joined.collect()) == 4
+    plan = physical_plan(joined)
+    assert "SortMergeJoin [key" in plan and "BroadcastHashJoin [key" not in plan
+
+
 def test_files_are_matched_ambiguous_or_unmatched(spark, make_source):
     names = ["O'Dell & Co.", "odell and co", "Oak Mills", "Oak Hills", "Zoë", "", None, "ab"]
     paths = """c/ODel_and_Co_2026-01-01.txt c/OAK_MILLS_notes.txt c/Oak_Pills_x c/Zoe c/_x.txt
