@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from accountlens.functions.columns import is_true
 from accountlens.operators.accounts import named_accounts
 from accountlens.operators.edit_distance import edit_distance_join
-from accountlens.operators.joins import lookup
+from accountlens.operators.joins import shuffle_join
 from accountlens.sources.scratch import materialize
 from accountlens.sources.tables import Source, open_tables
 from accountlens.transcripts.names import account_stem
@@ -27,23 +27,23 @@ def match_labels(
     ``is_best`` marks a file's closest accounts, and ``status`` says whether it is "matched" to one
     or "ambiguous" between several. Accounts that share a stem each count. A file without any, or
     with a null or empty label, has one row as "unmatched". Each distinct label is worked out once,
-    however many files have it.
+    however many files have it. No table of stems, labels or matches passes through the driver.
     """
     stems = accounts.select("account_id", "account_name", F.lower(account_stem()).alias("stem"))
     namesakes = materialize(stems.where(F.col("stem") != "").groupBy("stem").count())
     labels = files.select("label").where(F.col("label") != "")
     close = materialize(edit_distance_join(labels, namesakes.select("stem"), max_distance))
     best = (
-        lookup(close, namesakes, "stem")
+        shuffle_join(close, namesakes, "stem")
         .groupBy("label", "distance")
         .agg(F.sum("count").alias("accounts"))
         .groupBy("label")
         .agg(F.min(F.struct("distance", "accounts")).alias("best"))
     )
-    matches = materialize(lookup(stems, lookup(close, best, "label"), "stem", "inner"))
+    matches = materialize(shuffle_join(stems, shuffle_join(close, best, "label"), "stem", "inner"))
     rivals = F.col("best.accounts")
     status = F.when(rivals == 1, "matched").when(rivals > 1, "ambiguous").otherwise("unmatched")
-    return lookup(files.select("file_path", "label"), matches, "label").select(
+    return shuffle_join(files.select("file_path", "label"), matches, "label").select(
         "file_path",
         "account_id",
         "account_name",

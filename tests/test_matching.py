@@ -93,3 +93,22 @@ def test_files_are_matched_ambiguous_or_unmatched(spark, make_source):
     assert_same_rows(rows, brute_force_matches({path: label_of(path) for path in paths}, accounts))
     statuses = "ambiguous matched ambiguous matched unmatched unmatched matched".split()
     assert {row.file_path: row.status for row in rows} == dict(zip(paths, statuses))
+
+
+def test_stems_labels_and_matches_are_not_broadcast(spark, make_source, monkeypatch):
+    steps = []
+
+    def recording(rows):
+        steps.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr("accountlens.transcripts.matching.materialize", recording)
+    source = make_source(
+        accounts=[{"account_id": 1, "account_name": "Oak Mills"}],
+        call_files=call_files({"c/Oak_Pills_x": ""}),
+    )
+    matched = match_call_accounts(spark, source)
+    assert matched.collect() == [("c/Oak_Pills_x", 1, "Oak Mills", 1, True, "matched")]
+    plans = "".join(map(physical_plan, [*steps, matched]))
+    for key in ("key", "stem", "label"):
+        assert f"SortMergeJoin [{key}" in plans and f"BroadcastHashJoin [{key}" not in plans
