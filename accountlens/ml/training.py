@@ -7,6 +7,7 @@ import logging
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from itertools import product
 from statistics import fmean
 
@@ -17,10 +18,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accountlens.concurrency import run_concurrently
+from accountlens.concurrency import CONCURRENT_ACTIONS, run_concurrently
 from accountlens.config import SEED
 from accountlens.ml.encoding import FeatureEncoder
 from accountlens.ml.splitting import deal_folds
+from accountlens.operators.partitioning import merged_partitions
 from accountlens.sources.jvm import first_trees
 from accountlens.sources.scratch import checkpoint
 
@@ -136,22 +138,26 @@ def cross_validate(vectors: DataFrame, spec: ModelSpec, grid: Grid) -> dict[Sett
 
     Boosting only ever adds trees, so the largest count is fitted once and the smaller ones are
     scored on its first trees. ``CrossValidator`` would fit each anew, and one fold after another.
+
+    A fit starts two tasks per partition for every level of every tree, and starting them costs more
+    than their work. Fits that run side by side therefore share the task count of a single one.
     """
     spark = vectors.sparkSession
 
-    def validate(trial: tuple[float, int, int]) -> dict[Setting, float]:
+    def validate(rows: DataFrame, trial: tuple[float, int, int]) -> dict[Setting, float]:
         rate, depth, fold = trial
         largest = Setting(max(grid.trees), rate, depth)
-        model = _fit_trees(vectors.where(F.col("fold") != fold), spec, largest)
-        unseen = vectors.where(F.col("fold") == fold)
+        model = _fit_trees(rows.where(F.col("fold") != fold), spec, largest)
+        unseen = rows.where(F.col("fold") == fold)
         scores = {}
         for trees in grid.trees:
             metrics = classification_metrics(first_trees(spark, model, trees).transform(unseen))
             scores[Setting(trees, rate, depth)] = metrics[spec.tuned_for]
         return scores
 
-    trials = product(grid.learning_rates, grid.depths, range(FOLDS))
-    outcomes = run_concurrently(spark, validate, trials)
+    trials = list(product(grid.learning_rates, grid.depths, range(FOLDS)))
+    with merged_partitions(vectors, min(len(trials), CONCURRENT_ACTIONS)) as rows:
+        outcomes = run_concurrently(spark, partial(validate, rows), trials)
     means = {
         setting: fmean(scores[setting] for scores in outcomes if setting in scores)
         for setting in grid.settings()

@@ -1,9 +1,11 @@
 """Lay rows out for work that costs far more than their size suggests."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 MAX_TASKS = 100_000
 
@@ -16,3 +18,20 @@ def spread(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFram
     """
     tasks = math.ceil(rows.count() / rows_per_task)
     return rows.repartition(min(max(tasks, 1), MAX_TASKS), *keys)
+
+
+@contextmanager
+def merged_partitions(rows: DataFrame, factor: int) -> Iterator[DataFrame]:
+    """The rows with up to ``factor`` partitions made into one, cached for the length of a block.
+
+    Unlike ``coalesce``, which goes by where partitions lie, this always gives the same layout.
+    """
+    tasks = max(math.ceil(rows.rdd.getNumPartitions() / factor), 1)
+    places = {"_task": F.spark_partition_id() % tasks, "_place": F.monotonically_increasing_id()}
+    placed = rows.withColumns(places).repartitionById(tasks, "_task")
+    merged = placed.sortWithinPartitions("_place").drop(*places).cache()
+    try:
+        merged.count()
+        yield merged
+    finally:
+        merged.unpersist()

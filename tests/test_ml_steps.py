@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from accountlens import TableStore
+from accountlens.ml import training
 from accountlens.ml.encoding import MISSING, FeatureEncoder
 from accountlens.ml.registry import FeatureRegistry, FeatureSet
 from accountlens.ml.splitting import deal_folds, hold_out, hold_out_stratified
@@ -76,6 +77,23 @@ def test_scoring_the_first_trees_equals_separate_fits(examples):
     assert len(set(together.values())) == 2
 
 
+def test_side_by_side_fits_get_all_their_rows_in_fewer_tasks(examples, monkeypatch):
+    layouts, fit_trees = [], training._fit_trees
+
+    def recording(rows, *arguments):
+        layouts.append((rows.rdd.getNumPartitions(), rows.count()))
+        return fit_trees(rows, *arguments)
+
+    monkeypatch.setattr(training, "_fit_trees", recording)
+    encoder = FeatureEncoder.fitted_on(examples, SPEC.numeric, SPEC.categorical)
+    vectors = encoder.transform(deal_folds(examples, ["id"], 5, 60))
+    vectors = checkpoint(vectors.withColumn("weight", F.lit(1.0)))
+    cross_validate(vectors, SPEC, Grid([1], [0.5], [1]))
+    folds = Counter(row.fold for row in vectors.collect())
+    assert vectors.rdd.getNumPartitions() == 10
+    assert sorted(layouts) == sorted((2, 600 - size) for size in folds.values())
+
+
 def test_every_fold_is_filled_or_tuning_is_refused(examples):
     five = examples.where("id < 5").withColumn("held_out", F.lit(False))
     folds = [row.fold for row in deal_folds(five, ["id"], 5, 1000).collect()]
