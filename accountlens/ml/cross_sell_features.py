@@ -113,20 +113,24 @@ class PairFeatures:
         self._shoppers = tables.accounts.select("account_id", _via_catalogue())
 
     def chosen(self, pairs: DataFrame, account_features: DataFrame) -> DataFrame:
-        """Each of the given pairs once, owned or not, with all its features."""
+        """Each of the given pairs once, owned or not, with all its features.
+
+        Only the links that lead to these pairs are followed.
+        """
         wanted = pairs.select(*PAIR_KEYS).distinct()
-        linked = self._linked(self._holdings.join(wanted, "account_id", "semi"))
+        starts = _by_account(self._holdings).join(wanted.hint("merge"), "account_id")
+        linked = self._linked(starts, ["via", "candidate_sku"])
         return self._describe(wanted.join(linked, PAIR_KEYS, "left"), account_features)
 
     def candidates(self, account_features: DataFrame) -> DataFrame:
         """Every account with each product that it could still buy, and all their features."""
-        linked = self._linked(self._holdings.unionByName(self._shoppers))
+        linked = self._linked(_by_account(self._holdings.unionByName(self._shoppers)), ["via"])
         offered = linked.where(F.col("is_offered") & F.isnull("is_owned"))
         return self._describe(offered, account_features)
 
-    def _linked(self, starts: DataFrame) -> DataFrame:
+    def _linked(self, starts: DataFrame, on: list[str]) -> DataFrame:
         return (
-            lookup(spread(starts, ["account_id"], STARTS_PER_TASK), self._links, "via", "inner")
+            lookup(starts, self._links, on, "inner")
             .groupBy(*PAIR_KEYS)
             .agg(
                 F.avg("co_purchase_rate").alias("co_purchase_score"),
@@ -147,6 +151,10 @@ def with_defaults(pairs: DataFrame) -> DataFrame:
     return completed.fillna(ACCOUNT_DEFAULTS | PAIR_DEFAULTS)
 
 
+def _by_account(starts: DataFrame) -> DataFrame:
+    return spread(starts, ["account_id"], STARTS_PER_TASK)
+
+
 def _links(tables: Tables, all_skus: DataFrame, co_purchases: DataFrame) -> DataFrame:
     """The products reached ``via`` each sku and via the catalogue. Services are never offered."""
     offers = tables.products.where(~F.col("sku").isin(*SERVICE_SKUS)).select(

@@ -7,7 +7,8 @@ from accountlens.builds.deals import line_items_flat
 from accountlens.ml.cross_sell_features import PairFeatures, cross_sell_account_features
 from accountlens.reports.signals import signal_open_cases
 from accountlens.transcripts.captions import transcript_lines_parse
-from tests.comparing import physical_plan, settings
+from tests.comparing import assert_same_rows, physical_plan, settings
+from tests.datasets import frame
 
 
 @pytest.fixture(autouse=True)
@@ -44,3 +45,15 @@ def test_account_product_pairs_are_never_shuffled(spark, tiny_dir):
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert "SortMergeJoin" in plan and "NestedLoopJoin" not in plan
     assert not any("candidate_sku" in shuffle for shuffle in shuffles)
+
+
+def test_chosen_pairs_follow_only_their_own_links(spark, make_source):
+    owned = [(1, "a"), (1, "b"), (2, "a"), (2, "c")]
+    source = make_source(opportunity_lines=[{"account_id": key, "sku": sku} for key, sku in owned])
+    wanted = frame(spark, [(1, "c"), (2, "a"), (3, "a")], "account_id bigint, candidate_sku string")
+    pairs = PairFeatures(Tables.in_folder(spark, source))
+    chosen = pairs.chosen(wanted, cross_sell_account_features(spark, source))
+    joins = [line for line in physical_plan(chosen).splitlines() if "Join [via#" in line]
+    assert ["candidate_sku" in join for join in joins] == [True]
+    scores = chosen.select("account_id", "candidate_sku", "co_purchase_score").collect()
+    assert_same_rows(scores, [(1, "c", 0.5), (2, "a", 1.0), (3, "a", 0.0)])
