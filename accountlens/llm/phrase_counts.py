@@ -6,8 +6,8 @@ for a rare word and between pieces of text. Neighbouring units are counted in ti
 turn and become the next units. So a phrase of three words is a pair of overlapping phrases of two,
 and is only ever counted where both of those are frequent.
 
-Even the commonest word or pair leaves each block once. Ranks get back to the blocks by joins, so
-no vocabulary has to fit in one place.
+Even the commonest word or pair leaves each block once. A word's rank gets back to the blocks by a
+join, and a pair's from the task that added it up, so no vocabulary has to fit in one place.
 """
 
 import math
@@ -41,7 +41,9 @@ WAVES = 2
 _PIECE_ENDS, _SPACES = b".,;:!?\n\x0b\x0c\r", b" \t"
 
 _WORD_BLOCKS = "units binary, langs array<string>, words array<binary>, counts array<long>"
-_SIGHTINGS = "prefix long, suffix long, count long, is_first boolean, block long, slot long"
+_SIGHTINGS = """
+    id long, prefix long, suffix long, count long, is_first boolean, block long, slot long
+"""
 
 
 def ranked_words(
@@ -88,12 +90,10 @@ def ranked_pairs(
     with intermediates(blocks.sparkSession) as keep_briefly:
         sightings = _frequent_sightings(blocks, min_count)
         sightings = keep_briefly(sightings.where("is_first") if is_last else sightings)
-        frequent = sightings.where("is_first").select("prefix", "suffix", "count")
-        pairs = keep(number_rows(frequent, F.desc("count"), "prefix", "suffix", name="id"))
+        pairs = keep(sightings.where("is_first").select("id", "prefix", "suffix", "count"))
         if is_last:
             return pairs, None
-        ids = lookup(sightings, pairs.drop("count"), ["prefix", "suffix"], "inner")
-        return pairs, _renumbered(blocks, ids, _pair_slots, keep)
+        return pairs, _renumbered(blocks, sightings, _pair_slots, keep)
 
 
 def _word_block(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -130,7 +130,11 @@ def _pair_slots(units: np.ndarray) -> np.ndarray:
 
 
 def _frequent_sightings(blocks: DataFrame, min_count: int) -> DataFrame:
-    """A row for each frequent pair and block that has it. One of a pair's rows ``is_first``."""
+    """A row for each frequent pair and block that has it. One of a pair's rows ``is_first``.
+
+    Each task ranks the pairs that it owns, and the tasks' rankings are interleaved. As pairs are
+    dealt by hash, this gives unique ids that are small for the common pairs, which the tiles need.
+    """
     routes = Routes(max(blocks.count(), 1))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,13 +145,15 @@ def _frequent_sightings(blocks: DataFrame, min_count: int) -> DataFrame:
             parcels = routes.parcels(row["block"], owners, left, right, counts, *tickets)
             yield from parcels.to_batches()
 
-    def add_up(parcels: pa.Table) -> pa.Table:
+    def add_up(owner: tuple[pa.Scalar], parcels: pa.Table) -> pa.Table:
         left, right, counts, block, slot = received(parcels, 5)
         totals = count_pairs(left, right, counts)
         kept = np.flatnonzero(totals.counts[totals.slots] >= min_count)
         kept = kept[totals.slots[kept].argsort()]
+        ranks = np.argsort(-totals.counts, kind="stable").argsort()
         return pa.table(
             {
+                "id": ranks[totals.slots[kept]] * routes.destinations + owner[0].as_py() + 1,
                 "prefix": left[kept],
                 "suffix": right[kept],
                 "count": totals.counts[totals.slots[kept]],

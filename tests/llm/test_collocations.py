@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from accountlens.llm import collocations, pair_tiles
 from accountlens.llm.collocations import mine_collocations
+from accountlens.llm.parcels import pack, unpack
+from accountlens.llm.phrase_counts import ranked_pairs
+from accountlens.sources.scratch import materialize
+from tests.comparing import physical_plan
 from tests.llm.corpora import LOWER_ASCII, ODD_TEXTS, frame, prose, tally
 
 
@@ -89,6 +93,23 @@ def test_phrases_equal_brute_force_across_blocks_and_odd_rows(spark, min_count,
     assert tally(found, *found.columns) == brute_force(rows, min_count, max_words)
 
 
+def test_ids_of_pairs_reach_their_blocks_without_a_join(spark):
+    plans = []
+
+    def keep(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    units = pack([[1, 2, 3, 0] * 3 + [1, 2, 0, 4, 5, 0]])
+    blocks = spark.range(5).select(F.col("id").alias("block"), F.lit(units).alias("units"))
+    pairs, renumbered = ranked_pairs(blocks, 6, keep, is_last=False)
+    ids = {(row.prefix, row.suffix, row["count"]): row.id for row in pairs.collect()}
+    assert ids.keys() == {(1, 2, 20), (2, 3, 15)} and len(set(ids.values()) - {0}) == 2
+    expected = [ids[1, 2, 20], ids[2, 3, 15], 0] * 3
+    assert [unpack(row.units)[0].tolist() for row in renumbered.collect()] == [expected] * 5
+    assert not any("Join" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None), ("", "en"), ("too rare", "en")]])
 def test_tables_without_a_frequent_phrase(spark, rows):
     assert mine_collocations(texts(spark, rows), max_words=3).collect() == []
