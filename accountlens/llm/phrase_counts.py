@@ -7,7 +7,8 @@ turn and become the next units. So a phrase of three words is a pair of overlapp
 and is only ever counted where both of those are frequent.
 
 Even the commonest word or pair leaves each block once. A word's rank gets back to the blocks by a
-join, and a pair's from the task that added it up, so no vocabulary has to fit in one place.
+join, and a pair's in a parcel from the task that added it up, so no vocabulary has to fit in one
+place. A block gets back at most one id for each pair that it sent.
 """
 
 import math
@@ -41,9 +42,8 @@ WAVES = 2
 _PIECE_ENDS, _SPACES = b".,;:!?\n\x0b\x0c\r", b" \t"
 
 _WORD_BLOCKS = "units binary, langs array<string>, words array<binary>, counts array<long>"
-_SIGHTINGS = """
-    id long, prefix long, suffix long, count long, is_first boolean, block long, slot long
-"""
+_BLOCKS = "block long, units binary"
+_PAIRS = "id long, prefix long, suffix long, count long"
 
 
 def ranked_words(
@@ -77,7 +77,7 @@ def ranked_words(
         key = ["lang", "word"]
         ids = lookup(might_match(seen, words, key), words.select(*key, "id"), key, "inner")
         ids = keep_briefly(ids.select("block", "slot", "id"))
-        return words, _renumbered(blocks.select("block", "units"), ids, lambda slots: slots, keep)
+        return words, _renumbered(blocks.select("block", "units"), ids, keep)
 
 
 def ranked_pairs(
@@ -87,13 +87,17 @@ def ranked_pairs(
 
     The blocks are left out if no longer phrases are wanted.
     """
+    routes = Routes(max(blocks.count(), 1))
+    blocks = blocks.withColumn("address", F.pmod(F.xxhash64("block"), routes.destinations))
+    totals = _frequent_pairs(blocks, routes, min_count, with_replies=not is_last)
+    if is_last:
+        return keep(totals), None
     with intermediates(blocks.sparkSession) as keep_briefly:
-        sightings = _frequent_sightings(blocks, min_count)
-        sightings = keep_briefly(sightings.where("is_first") if is_last else sightings)
-        pairs = keep(sightings.where("is_first").select("id", "prefix", "suffix", "count"))
-        if is_last:
-            return pairs, None
-        return pairs, _renumbered(blocks, sightings, _pair_slots, keep)
+        totals = keep_briefly(totals)
+        pairs = keep(totals.where(F.isnotnull("id")).select("id", "prefix", "suffix", "count"))
+        replies = totals.where(F.isnull("id")).select("sender", "address", "records")
+        answered = routes.by_address(blocks).cogroup(routes.deliver(replies))
+        return pairs, keep(answered.applyInArrow(_in_pair_ids, _BLOCKS))
 
 
 def _word_block(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -129,41 +133,46 @@ def _pair_slots(units: np.ndarray) -> np.ndarray:
     return slots
 
 
-def _frequent_sightings(blocks: DataFrame, min_count: int) -> DataFrame:
-    """A row for each frequent pair and block that has it. One of a pair's rows ``is_first``.
+def _frequent_pairs(
+    blocks: DataFrame, routes: Routes, min_count: int, with_replies: bool
+) -> DataFrame:
+    """A row for each frequent pair. Replies are further rows, which have a parcel and no ``id``.
 
     Each task ranks the pairs that it owns, and the tasks' rankings are interleaved. As pairs are
     dealt by hash, this gives unique ids that are small for the common pairs, which the tiles need.
+
+    A reply takes (block, slot, id) records to a block's ``address``. They stay packed because the
+    larger a corpus is, the more of each block's pairs are frequent, up to nearly one for each word.
     """
-    routes = Routes(max(blocks.count(), 1))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             _, (left, right, counts, _) = _neighbours(unpack(row["units"])[0])
-            tickets = np.broadcast_arrays(row["block"], np.arange(len(counts)))
+            records = [left, right, counts]
+            if with_replies:
+                records += np.broadcast_arrays(row["address"], row["block"], np.arange(len(counts)))
             owners = _owners(left, right, routes.destinations)
-            parcels = routes.parcels(row["block"], owners, left, right, counts, *tickets)
-            yield from parcels.to_batches()
+            yield from routes.parcels(row["block"], owners, *records).to_batches()
 
-    def add_up(owner: tuple[pa.Scalar], parcels: pa.Table) -> pa.Table:
-        left, right, counts, block, slot = received(parcels, 5)
+    def add_up(key: tuple[pa.Scalar], parcels: pa.Table) -> pa.Table:
+        owner = key[0].as_py()
+        left, right, counts, *tickets = received(parcels, 6 if with_replies else 3)
         totals = count_pairs(left, right, counts)
-        kept = np.flatnonzero(totals.counts[totals.slots] >= min_count)
-        kept = kept[totals.slots[kept].argsort()]
-        ranks = np.argsort(-totals.counts, kind="stable").argsort()
-        return pa.table(
-            {
-                "id": ranks[totals.slots[kept]] * routes.destinations + owner[0].as_py() + 1,
-                "prefix": left[kept],
-                "suffix": right[kept],
-                "count": totals.counts[totals.slots[kept]],
-                "is_first": np.diff(totals.slots[kept], prepend=-1) > 0,
-                "block": block[kept],
-                "slot": slot[kept],
-            }
-        )
-
-    return routes.deliver(blocks.mapInArrow(send, PARCELS)).applyInArrow(add_up, _SIGHTINGS)
+        frequent = np.flatnonzero(totals.counts >= min_count)
+        ranked = frequent[np.argsort(-totals.counts[frequent], kind="stable")]
+        ids = np.zeros_like(totals.counts)
+        ids[ranked] = np.arange(len(ranked)) * routes.destinations + owner + 1
+        columns = [column[ranked] for column in (ids, totals.left, totals.right, totals.counts)]
+        pairs = pa.table(columns, names=["id", "prefix", "suffix", "count"])
+        if not with_replies:
+            return pairs
+        answers = ids[totals.slots]
+        due = np.flatnonzero(answers)
+        replies = routes.parcels(owner, *(column[due] for column in (*tickets, answers)))
+        return pa.concat_tables([pairs, replies], promote_options="default")
+
+    schema = f"{_PAIRS}, {PARCELS}" if with_replies else _PAIRS
+    return routes.deliver(blocks.mapInArrow(send, PARCELS)).applyInArrow(add_up, schema)
 
 
 def _owners(left: np.ndarray, right: np.ndarray, n_owners: int) -> np.ndarray:
@@ -172,16 +181,24 @@ def _owners(left: np.ndarray, right: np.ndarray, n_owners: int) -> np.ndarray:
     return (mixed * 0xBF58476D1CE4E5B9 >> 24).view(np.int64) % n_owners
 
 
-def _renumbered(
-    blocks: DataFrame, ids: DataFrame, slots_of: Callable[[np.ndarray], np.ndarray], keep: Keep
-) -> DataFrame:
-    """The blocks with the ``id`` of each ``slot`` as their units, less those that start no pair."""
+def _in_pair_ids(blocks: pa.Table, replies: pa.Table) -> pa.Table:
+    """The blocks of one address, with the ids of their frequent pairs as units."""
+    addressees, slots, ids = received(replies, 3)
+
+    def renumber(row: dict) -> bytes:
+        own = addressees == row["block"]
+        return _packed_ids(_pair_slots(unpack(row["units"])[0]), slots[own], ids[own])
+
+    return pa.table({"block": blocks["block"], "units": list(map(renumber, blocks.to_pylist()))})
+
+
+def _renumbered(blocks: DataFrame, ids: DataFrame, keep: Keep) -> DataFrame:
+    """The blocks with the ``id`` of each word's ``slot`` as their units."""
 
     def renumber(block: pa.Table, own_ids: pa.Table) -> pa.Table:
-        slots = slots_of(unpack(block["units"][0].as_py())[0])
-        table = np.zeros(slots.max(initial=0) + 1, np.int64)
-        table[own_ids["slot"].to_numpy() + 1] = own_ids["id"].to_numpy()
-        return pa.table({"block": block["block"], "units": [pack([_paired_only(table[slots])])]})
+        units = unpack(block["units"][0].as_py())[0]
+        packed = _packed_ids(units, own_ids["slot"].to_numpy(), own_ids["id"].to_numpy())
+        return pa.table({"block": block["block"], "units": [packed]})
 
     n_blocks = max(blocks.count(), 1)
     waves = min(math.ceil(n_blocks / blocks.sparkSession.sparkContext.defaultParallelism), WAVES)
@@ -193,11 +210,18 @@ def _renumbered(
             side.where(is_due).repartition(tasks, "block").groupBy("block")
             for side in (blocks, ids.selectExpr("block AS block", "slot", "id"))
         )
-        return keep(left.cogroup(right).applyInArrow(renumber, "block long, units binary"))
+        return keep(left.cogroup(right).applyInArrow(renumber, _BLOCKS))
 
     return union_all(map(renumber_wave, range(waves)))
 
 
+def _packed_ids(units: np.ndarray, slots: np.ndarray, ids: np.ndarray) -> bytes:
+    """The ids for units that are slots counted from 1, less those that are in no pair."""
+    table = np.zeros(units.max(initial=0) + 1, np.int64)
+    table[slots + 1] = ids
+    return pack([_paired_only(table[units])])
+
+
 def _paired_only(units: np.ndarray) -> np.ndarray:
     """The runs of two or more units, each with the 0 that ends it."""
     is_unit = np.pad(units > 0, 2)

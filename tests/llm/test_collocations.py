@@ -3,14 +3,16 @@
 import random
 import re
 from collections import Counter
+from contextlib import nullcontext
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from accountlens.llm import collocations, pair_tiles
+from accountlens.llm import collocations, pair_tiles, phrase_counts
 from accountlens.llm.collocations import mine_collocations
-from accountlens.llm.parcels import pack, unpack
+from accountlens.llm.parcels import FAN_OUT, Routes, pack, unpack
 from accountlens.llm.phrase_counts import ranked_pairs
 from accountlens.sources.scratch import materialize
 from tests.comparing import physical_plan
@@ -110,6 +112,29 @@ def test_ids_of_pairs_reach_their_blocks_without_a_join(spark):
     assert not any("Join" in plan for plan in plans)
 
 
+@pytest.mark.parametrize("fan_out", [FAN_OUT, 3])
+def test_a_pair_takes_one_row_however_many_blocks_have_it(spark, monkeypatch, fan_out):
+    sizes = []
+
+    def keep(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(phrase_counts, "intermediates", lambda _: nullcontext(keep))
+    monkeypatch.setattr(phrase_counts, "Routes", partial(Routes, fan_out=fan_out))
+    # Each block starts later in the same run, so a pair has another slot in each.
+    rows = [(n << 33, pack([range(n + 1, 502)])) for n in range(6)]
+    blocks = spark.createDataFrame(rows, "block long, units binary")
+    pairs, renumbered = ranked_pairs(blocks, 2, keep, is_last=False)
+    ids = {row.prefix: row.id for row in pairs.collect()}
+    assert sorted(ids) == list(range(2, 501)) and len(set(ids.values()) - {0}) == 499
+    assert {row.block >> 33: unpack(row.units)[0].tolist() for row in renumbered.collect()} == {
+        n: [ids[first] for first in range(max(n + 1, 2), 501)] + [0] for n in range(6)
+    }
+    assert max(sizes) <= len(ids) + len(rows) ** 2
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None), ("", "en"), ("too rare", "en")]])
 def test_tables_without_a_frequent_phrase(spark, rows):
     assert mine_collocations(texts(spark, rows), max_words=3).collect() == []
