@@ -23,6 +23,7 @@ from accountlens.operators.ranking import top, top_per_group
 from accountlens.operators.telemetry import recent_telemetry
 from accountlens.plans.sales import sales_model, with_recommendations
 from accountlens.reports.access import account_scopes, each_scope, for_each_user, tables_for
+from accountlens.sources.scratch import materialize
 from accountlens.sources.store import TableStore, Target
 from accountlens.sources.tables import Source, Tables, open_tables
 from accountlens.transcripts.calls import latest_call_file, with_call_summary
@@ -46,7 +47,9 @@ def recommendation_risk_review(
     with many cases, and ``capacity_confirmed`` says that performance cases back a capacity pitch.
     """
     tables = tables_for(spark, source, user_id)
-    recommendations = _recommendations(TableStore(spark, target), tables, as_of)
+    ranked = _recommendations(TableStore(spark, target), tables, as_of)
+    # Two summaries read these, and each would otherwise rank all the scores again.
+    recommendations = materialize(ranked.drop("account_name", "rationale"))
     model = with_recommendations(sales_model(tables), recommendations)
     counts = model.query(["account_id"], ["recommendation_count"])
     pitches = per_account(

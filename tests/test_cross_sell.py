@@ -6,9 +6,11 @@ from datetime import date
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
 from accountlens import Tables, TableStore
 from accountlens.cli import main
+from accountlens.config import DEFAULT_AS_OF
 from accountlens.jobs import equivalent_sql
 from accountlens.ml import cross_sell, playbook
 from accountlens.ml.cross_sell_features import co_purchase_rates
@@ -138,6 +140,21 @@ def test_risk_review_equals_brute_force(spark, sample_dir, store):
     assert_matches_sql(recommendation_risk_review(spark, sample_dir, store.folder), sample_dir, sql)
 
 
+def test_risk_review_reads_each_score_once(spark, sample_dir, store, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(score):
+        reads.add(1)
+        return score
+
+    scores = store.read(cross_sell.scores_edition(DEFAULT_AS_OF))
+    watched = scores.withColumn("confidence_score", counted("confidence_score"))
+    monkeypatch.setattr(playbook, "_scores", lambda *_: watched)
+    assert recommendation_risk_review(spark, sample_dir, store.folder).collect()
+    assert reads.value == scores.count()
+
+
 def test_leads_are_the_most_confident_of_their_kind_with_the_latest_call(spark, sample_dir, store):
     wanted = {"family": "Cloud", "recommendation_type": "upsell", "limit": 25}
     leads = top_expansion_leads(spark, sample_dir, store.folder, **wanted).orderBy("rank").collect()
