@@ -115,12 +115,13 @@ class PairFeatures:
     def chosen(self, pairs: DataFrame, account_features: DataFrame) -> DataFrame:
         """Each of the given pairs once, owned or not, with all its features.
 
-        Only the links that lead to these pairs are followed.
+        Only the links that lead to these pairs are followed. A pair without any passes through the
+        joins too, so the pairs are shuffled once, by account, and need not be matched up again.
         """
-        wanted = pairs.select(*PAIR_KEYS).distinct()
-        starts = _by_account(self._holdings).join(wanted.hint("merge"), "account_id")
-        linked = self._linked(starts, ["via", "candidate_sku"])
-        return self._describe(wanted.join(linked, PAIR_KEYS, "left"), account_features)
+        wanted = pairs.select(*PAIR_KEYS).repartition("account_id").distinct()
+        starts = wanted.join(self._holdings.hint("merge"), "account_id", "left")
+        linked = self._linked(starts, ["via", "candidate_sku"], "left")
+        return self._describe(linked, account_features)
 
     def candidates(self, account_features: DataFrame) -> DataFrame:
         """Every account with each product that it could still buy, and all their features."""
@@ -128,9 +129,9 @@ class PairFeatures:
         offered = linked.where(F.col("is_offered") & F.isnull("is_owned"))
         return self._describe(offered, account_features)
 
-    def _linked(self, starts: DataFrame, on: list[str]) -> DataFrame:
+    def _linked(self, starts: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
         return (
-            lookup(starts, self._links, on, "inner")
+            lookup(starts, self._links, on, how)
             .groupBy(*PAIR_KEYS)
             .agg(
                 F.avg("co_purchase_rate").alias("co_purchase_score"),

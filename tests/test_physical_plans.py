@@ -57,3 +57,18 @@ def test_chosen_pairs_follow_only_their_own_links(spark, make_source):
     assert ["candidate_sku" in join for join in joins] == [True]
     scores = chosen.select("account_id", "candidate_sku", "co_purchase_score").collect()
     assert_same_rows(scores, [(1, "c", 0.5), (2, "a", 1.0), (3, "a", 0.0)])
+
+
+def test_chosen_pairs_are_shuffled_by_account_alone(spark, make_source):
+    owned = [(1, "a"), (1, "b"), (2, "a")]
+    source = make_source(opportunity_lines=[{"account_id": key, "sku": sku} for key, sku in owned])
+    rows = [(2, "b"), (2, "b"), (1, "unknown"), (1, None), (None, "a")]
+    wanted = frame(spark, rows, "account_id bigint, candidate_sku string")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):
+        pairs = PairFeatures(Tables.in_folder(spark, source))
+        chosen = pairs.chosen(wanted, cross_sell_account_features(spark, source))
+    plan = physical_plan(chosen)
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("candidate_sku" in shuffle for shuffle in shuffles)
+    scores = chosen.select("account_id", "candidate_sku", "co_purchase_score").collect()
+    assert_same_rows(scores, [(2, "b", 0.5), (1, "unknown", 0.0), (1, None, 0.0), (None, "a", 0.0)])
