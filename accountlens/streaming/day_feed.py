@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens.concurrency import side_by_side
@@ -91,17 +91,30 @@ class _DayFeed:
         self.store, self._source, self._grace_days = store, source, grace_days
 
     def absorb(self, updates: DataFrame, batch_id: int) -> None:
-        """Take in running totals, and a row without measures for each day of loading seen."""
+        """Take in running totals, and each arriving row's day of loading, without measures.
+
+        The totals come once per key and are stored as they lie. The days of loading are gathered on
+        the way, so neither needs a shuffle.
+        """
         store, spark = self.store, self.store.spark
+        is_total, loads = F.col("row_count").isNotNull(), Observation()
+        observed = updates.observe(
+            loads,
+            F.collect_set("loaded_on").alias("seen"),
+            F.collect_set(F.when(is_total, F.col("loaded_on"))).alias("counted"),
+            F.count_if(F.col("loaded_on").isNull()).alias("undated"),
+        )
         with intermediates(spark) as keep:
-            updates = keep(updates.distinct())
-            counted = dict(updates.groupBy("loaded_on").agg(F.count("row_count")).collect())
-            if not counted:
+            running = keep(observed.where(is_total))
+            seen, counted, undated = (loads.get[name] for name in ("seen", "counted", "undated"))
+            if undated:
+                raise ValueError("bot_traffic has rows without a loaded_at")
+            if not seen:
                 return
             before = self._newest_load(batch_id)
-            dropped = [day for day, rows in counted.items() if not rows and day < before]
-            totals = union_all([updates.dropna(subset="row_count"), *self._recounted(dropped)])
-            revisited = [day for day in counted if day <= before]
+            dropped = [day for day in seen if day not in counted and day < before]
+            totals = union_all([running, *self._recounted(dropped)])
+            revisited = [day for day in seen if day <= before]
             added = keep(self._increase(totals, revisited, batch_id)) if revisited else totals
 
             is_late = days_between("event_date", "loaded_on") > self._grace_days
@@ -111,7 +124,7 @@ class _DayFeed:
                 lambda: CORRECTIONS.append(store, added.where(corrects), batch_id),
                 lambda: _ON_TIME.append(store, added.where(~corrects), batch_id),
             )
-        if (newest := max(counted)) > before:
+        if (newest := max(seen)) > before:
             has_ended = F.col("event_date") < self._first_open_day(newest)
             numbered = self._open_days(before).where(has_ended).withColumn("batch", F.lit(batch_id))
             store.replace_partitions(BOT_DAY_FEED, numbered, ["batch"])

@@ -3,12 +3,15 @@
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from accountlens import TableStore
 from accountlens.jobs import equivalent_sql
+from accountlens.sources import scratch
 from accountlens.streaming.day_feed import stream_bot_day_feed
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan
 from tests.datasets import arrow_table, deliver
 from tests.stopping import stopped_after_writing
 
@@ -59,3 +62,45 @@ def test_a_file_out_of_order_corrects_a_published_day_without_changing_it(spark,
 
     stragglers = entries((1, 3, 2), (1, 3, 5), (1, 4, 10), (1, 4, 20), (8, 8, 7), (8, 9, 100))
     assert_same_rows(stragglers, [(1, None, 3), (1, 3, 5), (1, 4, 30), (8, None, 107)])
+
+
+def test_totals_are_stored_without_a_shuffle_and_odd_rows_count_once(spark, tmp_path, monkeypatch):
+    plans, write = [], scratch._written
+
+    def explain_and_write(rows, folder):
+        plans.append(physical_plan(rows))
+        return write(rows, folder)
+
+    monkeypatch.setattr(scratch, "_written", explain_and_write)
+    day, on_time, late = date(2026, 3, 1), datetime(2026, 3, 2), datetime(2026, 3, 5)
+    names = "tenant_id", "action_type", "txn_count", "loaded_at"
+    loads = [
+        ("a", "block", 3, on_time),
+        ("a", None, 4, on_time),
+        ("a", "allow", None, late),
+        ("b", "allow", None, late),
+        (None, "allow", 5, on_time),
+    ]
+    rows = [dict(zip(names, load), event_date=day) for load in loads]
+    deliver(tmp_path / "source", "bot_traffic", arrow_table("bot_traffic", rows * 2))
+
+    feed = stream_bot_day_feed(spark, tmp_path / "source", tmp_path / "target").collect()
+    expected = [
+        ("a", day, "final", None, 2, 3, 0, 7),
+        ("a", day, "correction", late.date(), 1, 0, 0, 0),
+        ("b", day, "correction", late.date(), 1, 0, 0, 0),
+        (None, day, "final", None, 1, 0, 5, 5),
+    ]
+    assert_same_rows(feed, expected)
+    assert plans and not any("Exchange" in plan for plan in plans)
+
+
+def test_an_empty_file_adds_nothing_and_a_row_without_a_load_time_stops_the_feed(spark, tmp_path):
+    source, target = tmp_path / "source", tmp_path / "target"
+    deliver(source, "bot_traffic", arrow_table("bot_traffic", []))
+    assert stream_bot_day_feed(spark, source, target).collect() == []
+
+    undated = {"tenant_id": "t", "event_date": date(2026, 3, 1)}
+    deliver(source, "bot_traffic", arrow_table("bot_traffic", [undated]))
+    with pytest.raises(StreamingQueryException):
+        stream_bot_day_feed(spark, source, target)
