Shuffle telemetry once in alert_feedback_rates

Symptom: alert_feedback_rates shuffled 214 MB for 65 MB of input.
Evidence: Telemetry was shuffled by account and day to be summed (99 MB), which only took 4.2 million rows to 3.6 million, and again by account for the rolling means (109 MB).
Fix: Rows go straight to their account's window, which adds up a day's rows itself. Accounts with many rows a day, found by a sketch of fixed size, are still summed first, so a hot account does not fill one task; if most days have many rows, all are.
Effect: at 1 GB of input CPU 438 -> 380 s, shuffle 2.29 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.77 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 604 -> 503 MB; at 6 GB of input CPU 1789 -> 1282 s, shuffle 13.85 -> 7.14 GB, spill 0.64 -> 0.00 GB, read 2.30 -> 4.60 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 906 -> 604 MB; with hot keys, at 1 GB of input CPU 399 -> 359 s, shuffle 1.91 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.81 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -13,7 +13,8 @@ from accountlens.functions.numbers import or_zero, percent, ratio, sum_if
 from accountlens.functions.signals import SIGNAL_GAUGES, SIGNAL_RULES, SignalRule
 from accountlens.functions.timing import days_between, in_last_days
 from accountlens.operators.accounts import per_account, with_known_account
-from accountlens.operators.joins import lookup
+from accountlens.operators.joins import MAX_HOT_KEYS, lookup
+from accountlens.operators.unions import union_all
 from accountlens.sources.tables import Tables
 
 MAX_SILENT_DAYS = 7
@@ -56,15 +57,45 @@ def account_day_totals(telemetry: DataFrame) -> DataFrame:
     )
 
 
+def account_day_parts(telemetry: DataFrame) -> DataFrame:
+    """Like :func:`account_day_totals`, but a day may come in several rows that add up to it.
+
+    This suits work that shuffles by account next. Summing first moves each day twice, which pays
+    only for more than two rows a day. Other accounts' rows stay where they are, each as a part of
+    its own. A first pass over the keys, with sketches of fixed size, tells the two kinds apart; its
+    errors can change the cost, but no sum.
+    """
+    rows, day = telemetry.where(F.col("account_id").isNotNull()), F.col("observation_date")
+    row_count, account_days, span, largest = rows.agg(
+        F.count("*"),
+        F.approx_count_distinct(F.xxhash64("account_id", day)),
+        or_zero(days_between(F.min(day), F.max(day))) + 1,
+        F.expr(f"approx_top_k(account_id, {MAX_HOT_KEYS}, {MAX_HOT_KEYS})"),
+    ).first()
+    busy = {account: count for account, count in largest if count > 2 * span}
+    if row_count - sum(busy.values()) > 2 * account_days:
+        return account_day_totals(rows)
+
+    is_busy = F.col("account_id").isin(list(busy))
+    single = rows.where(~is_busy).select(
+        "account_id",
+        day,
+        F.lit(1).alias("day_rows"),
+        *(F.col(g).alias(f"sum_{g}") for g in SIGNAL_GAUGES),
+        *(F.col(g).isNotNull().cast("int").alias(f"readings_{g}") for g in SIGNAL_GAUGES),
+    )
+    return union_all([account_day_totals(rows.where(is_busy)), single])
+
+
 def rolling_means(day_totals: DataFrame, days: int = SIGNAL_DAYS) -> DataFrame:
     """Gauge means over the ``days`` calendar days that end on each day an account reported.
 
-    The window runs over daily totals, so even the largest account has one row per day in it. Each
-    sum is the difference of two running totals: Spark would add up a sliding frame anew for every
-    row.
+    The window runs over daily totals, so even the largest account has one row per day in it. A day
+    that comes in parts gives the same row for each. Each sum is the difference of two running
+    totals: Spark would add up a sliding frame anew for every row.
     """
     by_day = Window.partitionBy("account_id").orderBy("day")
-    to_date = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    to_date = by_day.rangeBetween(Window.unboundedPreceding, 0)
     expired = by_day.rangeBetween(Window.unboundedPreceding, -days)
     totals = [name for name in day_totals.columns if name not in ("account_id", "observation_date")]
     in_window = day_totals.withColumn("day", F.unix_date("observation_date")).withColumns(
@@ -86,7 +117,7 @@ def signal_changes(
     """The days on which an account's signal, or lack of one, differs from its last reported day.
 
     The changes say all that matters about the days they cover, so a result can be extended by
-    passing it as ``earlier_changes`` with the means of later days.
+    passing it as ``earlier_changes`` with the means of later days. Repeats of a day count once.
     """
     days = daily_means.select(
         "account_id",

@@ -13,7 +13,7 @@ from accountlens.functions.timing import midnight
 from accountlens.operators.accounts import per_account
 from accountlens.operators.joins import attach
 from accountlens.operators.telemetry import (
-    account_day_totals,
+    account_day_parts,
     recent_telemetry,
     rolling_means,
     signal_changes,
@@ -88,7 +88,7 @@ def signal_threshold_tuning(
 
 
 def _detections_and_cases(tables: Tables) -> DataFrame:
-    daily_means = rolling_means(account_day_totals(tables.telemetry_daily))
+    daily_means = rolling_means(account_day_parts(tables.telemetry_daily))
     detections = signal_detections(signal_changes(daily_means)).select(
         "account_id",
         "signal",

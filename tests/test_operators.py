@@ -7,13 +7,20 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
+from accountlens.functions.signals import SIGNAL_GAUGES
 from accountlens.operators.bloom import cannot_match, might_match
 from accountlens.operators.cooccurrence import shared_holders
 from accountlens.operators.hierarchy import find_roots
 from accountlens.operators.history import totals_before
 from accountlens.operators.joins import join_null_safe, lookup, salted_join
-from accountlens.operators.merging import apply_updates, newest_version
+from accountlens.operators.merging import add_up, apply_updates, newest_version
 from accountlens.operators.ranking import number_rows, number_within, top_per_group
+from accountlens.operators.telemetry import (
+    account_day_parts,
+    account_day_totals,
+    rolling_means,
+    signal_changes,
+)
 from accountlens.sources.scratch import materialize
 from tests.comparing import assert_same_rows, column, physical_plan, settings
 from tests.datasets import frame
@@ -158,3 +165,28 @@ def test_totals_before_leave_out_the_day_itself_and_expired_days(spark):
     for window, expected in {None: [0, 1, 3, 7, 15], 2: [0, 1, 3, 6, 12]}.items():
         totals = totals_before(moments.union(moments), daily, ["key"], window).orderBy("as_of")
         assert [row.amount for row in totals.collect()] == expected
+
+
+def readings(spark, count: int, account: str):
+    """Telemetry over 70 days, with some null days and gauges."""
+    gauges = [f"nullif(pmod(xxhash64(id, '{g}'), 52), 7) AS {g}" for g in SIGNAL_GAUGES]
+    day = "date_add(DATE '2026-01-01', nullif(pmod(hash(id), 70), 0)) AS observation_date"
+    return spark.range(count).selectExpr(f"{account} AS account_id", day, *gauges)
+
+
+def test_only_busy_accounts_are_summed_early_and_parts_give_the_same_signals(spark):
+    quiet = readings(spark, 900, "nullif(id % 30, 0)")
+    rows = quiet.union(quiet.where("account_id < 5")).union(readings(spark, 600, "bigint(99)"))
+    parts, totals = account_day_parts(rows), account_day_totals(rows)
+    sizes = dict(parts.groupBy("account_id").count().collect())
+    assert (sizes[99], sizes[1], sizes[5], sizes.get(None)) == (70, 60, 30, None)
+    assert_same_rows(add_up(parts, ["account_id", "observation_date"]).collect(), totals.collect())
+    changes = [signal_changes(rolling_means(days)).collect() for days in (parts, totals)]
+    assert changes[0]
+    assert_same_rows(*changes)
+
+
+def test_all_days_are_summed_early_if_most_have_many_rows(spark):
+    once = readings(spark, 900, "id")
+    assert account_day_parts(once.union(once).union(once)).count() == 900
+    assert account_day_parts(once.limit(0)).count() == 0

@@ -1,10 +1,13 @@
 """Plans keep the shape they need when no table is small."""
 
+from datetime import date
+
 import pytest
 
 from accountlens import Tables
 from accountlens.builds.deals import line_items_flat
 from accountlens.ml.cross_sell_features import PairFeatures, cross_sell_account_features
+from accountlens.reports.alerts import alert_feedback_rates
 from accountlens.reports.signals import signal_open_cases
 from accountlens.transcripts.captions import transcript_lines_parse
 from tests.comparing import assert_same_rows, physical_plan, settings
@@ -72,3 +75,16 @@ def test_chosen_pairs_are_shuffled_by_account_alone(spark, make_source):
     assert shuffles and not any("candidate_sku" in shuffle for shuffle in shuffles)
     scores = chosen.select("account_id", "candidate_sku", "co_purchase_score").collect()
     assert_same_rows(scores, [(2, "b", 0.5), (1, "unknown", 0.0), (1, None, 0.0), (None, "a", 0.0)])
+
+
+def test_ordinary_telemetry_is_shuffled_by_account_alone_for_feedback_rates(spark, make_source):
+    # Account 2 is above the threshold in each of two rows, but not over its whole day.
+    readings = [(1, 30), (1, None), (2, 26), (2, 26), (2, 0), (None, 30), (3, 0), (4, None)]
+    rows = [
+        {"account_id": key, "waf": waf, "observation_date": date(2026, 5, 1 + (key == 4))}
+        for key, waf in readings
+    ]
+    rates = alert_feedback_rates(spark, make_source(telemetry_daily=rows))
+    shuffles = [line for line in physical_plan(rates).splitlines() if "Exchange" in line]
+    assert shuffles and not any("observation_date" in shuffle for shuffle in shuffles)
+    assert rates.where("detections > 0").select("signal", "detections").collect() == [("waf", 1)]
