Drop unneeded telemetry before expansion_deal_prior_features shuffles it

Symptom: expansion_deal_prior_features wrote 313 MB of shuffle for 80 MB of input.
Evidence: 212 MB was telemetry: all 3.6 million account days were shuffled to be summed, and again onto their account's timeline, though a deal looks back on only 60 days of one account.
Fix: Telemetry first passes the library's Bloom filter, of at most 2^19 rows, built from the accounts and periods that some deal looks back on. With more deals than the filter can hold, telemetry goes to the timeline in one shuffle instead.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 793 -> 541 s, shuffle 2.71 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.68 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 638 -> 306 MB; at 6 GB of input CPU 2693 -> 1520 s, shuffle 17.92 -> 6.72 GB, spill 0.88 -> 0.00 GB, read 3.96 -> 4.00 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 738 -> 369 MB; with hot keys, at 1 GB of input CPU 677 -> 642 s, shuffle 2.35 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.72 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 570 -> 363 MB.

@@ -22,10 +22,10 @@ from accountlens.ml.cross_sell_features import (
 )
 from accountlens.ml.registry import DEFAULT_VERSION
 from accountlens.operators.accounts import with_known_account
-from accountlens.operators.history import totals_before
+from accountlens.operators.history import MAX_FILTERED_MOMENTS, might_precede, totals_before
 from accountlens.operators.joins import attach, lookup
 from accountlens.operators.merging import add_up
-from accountlens.operators.telemetry import account_day_totals
+from accountlens.operators.telemetry import account_day_parts, account_day_totals
 from accountlens.operators.unions import union_all
 from accountlens.sources.scratch import materialize, releases_scratch
 from accountlens.sources.store import TableStore, Target
@@ -119,7 +119,7 @@ def _account_features(
     )
     support = totals_before(moments, filed, ["account_id"], HALF_YEAR_DAYS)
 
-    readings = account_day_totals(tables.telemetry_daily).withColumnRenamed(
+    readings = _readings(moments, tables.telemetry_daily).withColumnRenamed(
         "observation_date", "day"
     )
     telemetry = (
@@ -138,6 +138,15 @@ def _account_features(
     return features.join(usage, ["account_id", "month"], "left").select(*_MOMENT, *ACCOUNT_FEATURES)
 
 
+def _readings(moments: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """Daily telemetry, filtered before it is shuffled or, for too many moments, shuffled once."""
+    if moments.count() > MAX_FILTERED_MOMENTS:
+        return account_day_parts(telemetry)
+    return account_day_totals(
+        might_precede(telemetry, moments, ["account_id"], "observation_date", SIGNAL_DAYS)
+    )
+
+
 def _popularity(examples: DataFrame, purchases: DataFrame, acquisitions: DataFrame) -> DataFrame:
     """Each candidate's share of the accounts that had bought anything by then."""
     first_purchases = purchases.groupBy("account_id").agg(F.min("day").alias("day"))

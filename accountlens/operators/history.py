@@ -6,19 +6,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accountlens.functions.numbers import or_zero
+from accountlens.operators.bloom import BLOCK_BITS, might_match
 from accountlens.operators.unions import union_all
 
+PERIODS_PER_LOOK_BACK = 2
+# A moment gives a key per period that it touches. At 32 keys a block, half of all rows would pass.
+MAX_FILTERED_MOMENTS = 32 * 2**BLOCK_BITS // (PERIODS_PER_LOOK_BACK + 1)
+
 
 def totals_before(
     moments: DataFrame, daily: DataFrame, keys: Sequence[str], days: int | None = None
 ) -> DataFrame:
     """For each distinct keys and ``as_of``, the sums of ``daily`` over all earlier days.
 
-    ``daily`` has one row per keys and ``day``, and its other columns are summed; with ``days``,
-    only over that many days before ``as_of``. Empty sums are 0.
+    ``daily`` has one row, or a few, per keys and ``day``, and its other columns are summed; with
+    ``days``, only over that many days before ``as_of``. Empty sums are 0.
 
     Moments and days are laid on one timeline per key instead of being joined, so no pair of them is
-    ever formed, and even the busiest key has two rows per day at most.
+    ever formed, and even the busiest key has only its days and one moment for each.
     """
     asked = moments.select(*keys, "as_of").distinct().withColumn("day", F.col("as_of"))
     timeline = union_all([asked, daily.where(F.col("day").isNotNull())])
@@ -34,3 +39,23 @@ def totals_before(
     totals = [total(name) for name in daily.columns if name not in (*keys, "day")]
     summed = timeline.withColumn("day", F.unix_date("day")).select(*keys, "as_of", *totals)
     return summed.where(F.col("as_of").isNotNull())
+
+
+def might_precede(
+    rows: DataFrame, moments: DataFrame, keys: Sequence[str], day: str, days: int
+) -> DataFrame:
+    """All rows whose ``day`` is 1 to ``days`` before an ``as_of`` of their keys, and some more.
+
+    The others are dropped where they are read, by a Bloom filter of the keys and periods on which
+    some moment looks back. They could add nothing to :func:`totals_before` over as many days.
+    """
+
+    def period(date: Column | str) -> Column:
+        return F.floor(F.unix_date(date) * PERIODS_PER_LOOK_BACK / days)
+
+    periods = F.sequence(period(F.date_sub("as_of", days)), period(F.date_sub("as_of", 1)))
+    # Equal keys hash alike only if they have the same type.
+    same_keys = [F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys]
+    wanted = moments.select(*same_keys, F.explode(periods).alias("_period"))
+    dated = rows.withColumn("_period", period(day))
+    return might_match(dated, wanted, [*keys, "_period"]).drop("_period")

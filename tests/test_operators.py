@@ -11,7 +11,7 @@ from accountlens.functions.signals import SIGNAL_GAUGES
 from accountlens.operators.bloom import cannot_match, might_match
 from accountlens.operators.cooccurrence import shared_holders
 from accountlens.operators.hierarchy import find_roots
-from accountlens.operators.history import totals_before
+from accountlens.operators.history import might_precede, totals_before
 from accountlens.operators.joins import join_null_safe, lookup, salted_join
 from accountlens.operators.merging import add_up, apply_updates, newest_version
 from accountlens.operators.ranking import number_rows, number_within, top_per_group
@@ -167,6 +167,22 @@ def test_totals_before_leave_out_the_day_itself_and_expired_days(spark):
         assert [row.amount for row in totals.collect()] == expected
 
 
+@pytest.mark.parametrize("window", [1, 7, 60])
+def test_dropping_rows_that_precede_no_moment_changes_no_total(spark, window):
+    def day(offset: str) -> str:
+        return f"date_add(DATE '1969-10-01', int({offset}))"
+
+    daily = spark.range(40 * 400).selectExpr(
+        "nullif(id % 40, 0) AS key", f"{day('nullif(id div 40, 0)')} AS day", "id + 1 AS amount"
+    )
+    moments = spark.range(31).selectExpr("int(nullif(id, 0)) AS key", f"{day('80 + id')} AS as_of")
+    kept = might_precede(daily, moments.union(moments), ["key"], "day", window)
+    assert 31 * window <= kept.count() <= 31 * 2 * window
+    totals = [totals_before(moments, rows, ["key"], window).collect() for rows in (kept, daily)]
+    assert_same_rows(*totals)
+    assert might_precede(daily, moments.limit(0), ["key"], "day", window).count() == 0
+
+
 def readings(spark, count: int, account: str):
     """Telemetry over 70 days, with some null days and gauges."""
     gauges = [f"nullif(pmod(xxhash64(id, '{g}'), 52), 7) AS {g}" for g in SIGNAL_GAUGES]

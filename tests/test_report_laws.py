@@ -10,6 +10,7 @@ from accountlens.builds.support import (
     rma_orders_build,
 )
 from accountlens.builds.usage import monthly_usage_build
+from accountlens.ml import prior_features
 from accountlens.ml.prior_features import expansion_deal_prior_features
 from accountlens.reports.account_health import account_family_rollup, account_risk_scorecard
 from accountlens.reports.alerts import alert_feedback_rates
@@ -30,7 +31,7 @@ from accountlens.reports.revenue import (
 from accountlens.reports.service_levels import sla_by_priority
 from accountlens.reports.signals import account_dominant_signal
 from accountlens.reports.usage import entitlement_pressure, heavy_users_without_cases
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 
 CRITICAL, HIGH = "P1 - Critical", "P2 - High"
 LOADED = datetime(2026, 7, 1)
@@ -235,6 +236,36 @@ def test_a_deal_sees_neither_itself_nor_anything_from_its_first_day_on(spark, ma
     assert features.collect() == [("C", june, 1, 0, 1, 30.0)]
 
 
+def test_a_deals_telemetry_is_filtered_early_or_shuffled_once(spark, make_source, monkeypatch):
+    readings, totals_before = [], prior_features.totals_before
+
+    def note_readings(moments, daily, *arguments):
+        if "day_rows" in daily.columns:
+            rows = sum(day.day_rows for day in daily.collect())
+            readings.append((rows, "Exchange" in physical_plan(daily)))
+        return totals_before(moments, daily, *arguments)
+
+    monkeypatch.setattr(prior_features, "totals_before", note_readings)
+    first, last = date(2026, 4, 2), date(2026, 5, 31)
+    seen = (1, first, 30), (1, first, 30), (1, last, 0), (1, last, None)
+    unseen = (1, date(2025, 5, 31), 900), (1, None, 900), (2, last, 900), (None, last, 900)
+    source = make_source(
+        accounts=table("account_id", [1], [2]),
+        products=table("sku", ["A"]),
+        opportunities=table(
+            "opportunity_id", [1], deal_type="Expansion", stage="Closed Lost", created_at=at(15)
+        ),
+        opportunity_lines=table("line_id", [1], opportunity_id=1, account_id=1, sku="A"),
+        telemetry_daily=telemetry("account_id observation_date waf", *seen, *unseen),
+    )
+    assert expansion_deal_prior_features(spark, source).select("avg_waf").collect() == [(20.0,)]
+    assert readings == [(len(seen), True)]
+
+    monkeypatch.setattr(prior_features, "MAX_FILTERED_MOMENTS", 0)
+    assert expansion_deal_prior_features(spark, source).select("avg_waf").collect() == [(20.0,)]
+    assert readings[1:] == [(7, False)]
+
+
 def test_age_bands_include_their_last_day_and_undated_cases_are_oldest(spark, make_source):
     opened = [datetime(2026, 6, 24, 0, 1)], [datetime(2026, 6, 23, 23, 59)], [None]
     cases = table("opened_at", *opened, numbered="case_id", status="open")
